@@ -1,0 +1,174 @@
+"""What one task does with one pair of tiles: score it block by block and keep what matters.
+
+Scores exist only a cache-sized block at a time. What leaves the task is the pairs above the
+threshold, each vector's best few, or the links that hold its groups together.
+"""
+
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from courseshelf.functions.scores import SCORE_STEPS
+from courseshelf.similarity.sparse import SparseRows
+
+BLOCK_ROWS, BLOCK_COLUMNS = 96, 2048
+# A bucket shared by more than this share of the pairs is cheaper to multiply than to look up.
+DENSE_SHARE = 0.008
+SHORTLIST_PAIRS = 1_000_000
+
+# Row numbers of owners and of neighbors, and their scores.
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+# The row numbers at which a block's rows and columns start, and its scores.
+Block = tuple[int, int, np.ndarray]
+
+
+class TilePair(NamedTuple):
+    """The vectors of two tiles in one table. A tile paired with itself has ``left == right``."""
+
+    rows: pa.Table
+    left: range
+    right: range
+
+
+def score_blocks(tiles: TilePair) -> Iterator[Block]:
+    """Dot products of left with right vectors. Within one tile, a pair's second showing is ``-inf``.
+
+    Most buckets are rare, and their products come from an inverted index of the right side, so a
+    pair costs only as much as it has in common. The few frequent buckets are multiplied densely.
+    """
+    frequent, rare, width = _split_buckets(tiles)
+    for first_column in tiles.right[::BLOCK_COLUMNS]:
+        last_column = min(first_column + BLOCK_COLUMNS, tiles.right.stop)
+        columns = frequent.slice(first_column, last_column).dense(width).T
+        add_rare_products = _inverted_index(rare.slice(first_column, last_column), rare.bucket.max(initial=0) + 1)
+        row_stop = min(tiles.left.stop, last_column)
+        for first_row in range(0, row_stop, BLOCK_ROWS):
+            last_row = min(first_row + BLOCK_ROWS, row_stop)
+            scores = frequent.slice(first_row, last_row).dense(width) @ columns
+            add_rare_products(rare.slice(first_row, last_row), scores)
+            if last_row > first_column:
+                scores[np.tri(*scores.shape, first_row - first_column, dtype=bool)] = -np.inf
+            yield first_row, first_column, scores
+
+
+def _split_buckets(tiles: TilePair) -> tuple[SparseRows, SparseRows, int]:
+    """The cells of frequent buckets, renumbered from 0; the other cells; the number of frequent buckets."""
+    cells = SparseRows.of(tiles.rows["buckets"], tiles.rows["weights"])
+    width = cells.bucket.max(initial=0) + 1
+    left, right = (np.bincount(cells.slice(side.start, side.stop).bucket, minlength=width) for side in tiles[1:])
+    is_frequent = left * right > DENSE_SHARE * len(tiles.left) * len(tiles.right)
+    frequent = cells.where(is_frequent[cells.bucket])
+    renumbered = frequent._replace(bucket=(np.cumsum(is_frequent) - 1)[frequent.bucket])
+    return renumbered, cells.where(~is_frequent[cells.bucket]), int(is_frequent.sum())
+
+
+def _inverted_index(indexed: SparseRows, width: int) -> Callable[[SparseRows, np.ndarray], None]:
+    order = np.argsort(indexed.bucket, kind="stable")
+    holders, weights = indexed.row[order], indexed.weight[order]
+    lengths = np.bincount(indexed.bucket, minlength=width)
+    ends = np.cumsum(lengths)
+
+    def add_products(probes: SparseRows, scores: np.ndarray) -> None:
+        hits = lengths[probes.bucket]
+        postings = np.repeat(ends[probes.bucket] - np.cumsum(hits), hits) + np.arange(hits.sum())
+        targets = np.repeat(probes.row * indexed.size, hits) + holders[postings]
+        np.add.at(scores.ravel(), targets, np.repeat(probes.weight, hits) * weights[postings])
+
+    return add_products
+
+
+def score_floor(min_score: float) -> float:
+    """The raw score above which a score exceeds ``min_score`` at nine decimals."""
+    return (round(min_score * SCORE_STEPS) + 0.5) / SCORE_STEPS
+
+
+def _marked(block: Block, marks: np.ndarray) -> Pairs:
+    first_row, first_column, scores = block
+    rows, columns = np.divmod(np.flatnonzero(marks), scores.shape[1])
+    return rows + first_row, columns + first_column, scores[rows, columns]
+
+
+def all_pairs(tiles: TilePair, min_score: float, mutual: bool) -> Iterator[Pairs]:
+    """The pairs above ``min_score``, from left to right and, if ``mutual``, back."""
+    for block in score_blocks(tiles):
+        owners, neighbors, scores = _marked(block, block[2] > score_floor(min_score))
+        yield owners, neighbors, scores
+        if mutual:
+            yield neighbors, owners, scores
+
+
+def best_pairs(
+    tiles: TilePair,
+    min_score: float,
+    mutual: bool,
+    k: int,
+    one_per: str | None = None,
+    scorer: Callable[[TilePair], Iterator[Block]] = score_blocks,
+) -> Iterator[Pairs]:
+    """Of ``all_pairs``, each owner's ``k`` best and whatever ties with them.
+
+    With ``one_per``, neighbors that share a value of that column count as one, and those whose
+    value is null or the owner's own are left out.
+    """
+    floor = score_floor(min_score)
+    if one_per is None:
+        labels = np.arange(len(tiles.rows))
+    else:
+        labels = tiles.rows[one_per].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+    found, room = [], SHORTLIST_PAIRS
+    for first_row, first_column, scores in scorer(tiles):
+        marks = scores > floor
+        if np.count_nonzero(marks) <= k * sum(scores.shape):
+            forward = _marked((first_row, first_column, scores), marks)
+            offers = [forward, (forward[1], forward[0], forward[2])][: 1 + mutual]
+        else:
+            views = [(first_row, first_column, scores), (first_column, first_row, scores.T)][: 1 + mutual]
+            offers = [_leaders(view, floor, k, labels) for view in views]
+        found += offers
+        room -= sum(len(offer[0]) for offer in offers)
+        if room < 0:
+            found = [_shortlist(found, k, labels)]
+            room = max(SHORTLIST_PAIRS, len(found[0][0]))
+    yield _shortlist(found, k, labels)
+
+
+def _leaders(block: Block, floor: float, k: int, labels: np.ndarray) -> Pairs:
+    """A superset of each row's best pairs in a block where most pairs pass, found without sorting."""
+    first_row, first_column, scores = block
+    own, other = labels[first_row:][: scores.shape[0], None], labels[first_column:][: scores.shape[1]]
+    eligible = np.where((other >= 0) & (other != own), scores, -np.inf)
+    depth = min(k + len(other) - len(np.unique(other)), len(other))
+    cut = np.partition(eligible, -depth, axis=1)[:, -depth, None] - 2 / SCORE_STEPS
+    return _marked(block, eligible > np.maximum(cut, floor))
+
+
+def _shortlist(found: list[Pairs], k: int, labels: np.ndarray) -> Pairs:
+    owners, neighbors, scores = (np.concatenate(parts) for parts in zip(*found))
+    levels = np.rint(scores * SCORE_STEPS)
+    order = np.lexsort((-levels, owners))
+    order = order[((labels[neighbors] >= 0) & (labels[neighbors] != labels[owners]))[order]]
+    owners, neighbors, scores, levels = owners[order], neighbors[order], scores[order], levels[order]
+
+    _, best, group = np.unique(owners * len(labels) + labels[neighbors], return_index=True, return_inverse=True)
+    contenders = np.sort(best)
+    place = np.arange(len(contenders)) - np.searchsorted(owners[contenders], owners[contenders])
+    last = contenders[place == k - 1]
+    cut = np.full(len(labels), -np.inf)
+    cut[owners[last]] = levels[last]
+    keep = (levels >= cut[owners]) & (levels == levels[best[group]])
+    return owners[keep], neighbors[keep], scores[keep]
+
+
+def spanning_pairs(tiles: TilePair, min_score: float) -> Iterator[Pairs]:
+    """At most one pair per vector, which together connect just what ``all_pairs`` would. No scores."""
+    root = np.arange(len(tiles.rows))
+    for owners, neighbors, _ in all_pairs(tiles, min_score, mutual=False):
+        while (apart := root[owners] != root[neighbors]).any():
+            owners, neighbors = root[owners[apart]], root[neighbors[apart]]
+            np.minimum.at(root, np.maximum(owners, neighbors), np.minimum(owners, neighbors))
+            while (root != root[root]).any():
+                root = root[root]
+    linked = np.flatnonzero(root != np.arange(len(root)))
+    yield linked, root[linked], np.full(len(linked), np.nan)
