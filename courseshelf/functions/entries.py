@@ -22,8 +22,12 @@ def slug_label(slug: Column) -> Column:
 
 def topic_summary(topics: Column, n: int = SUMMARY_TOPICS) -> Column:
     """A book's description: its first ``n`` topics, skipping the null ones among them."""
-    named = F.array_compact(F.slice(topics, 1, n))
-    return F.when(F.size(named) > 0, F.concat(F.lit("Topics: "), F.array_join(named, ", "))).otherwise(NO_TOPICS)
+
+    def describe(named: Column) -> Column:
+        return F.when(F.size(named) > 0, F.concat(F.lit("Topics: "), F.array_join(named, ", "))).otherwise(NO_TOPICS)
+
+    # Passing the topics through a lambda computes them once, even inside another lambda.
+    return F.transform(F.array(F.array_compact(F.slice(topics, 1, n))), describe)[0]
 
 
 def build_link(base: str, suffix: Column) -> Column:

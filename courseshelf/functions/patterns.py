@@ -28,8 +28,9 @@ def is_valid_pattern(search: Column) -> Column:
 
 def fold_case(text: Column) -> Column:
     """Map characters that a search treats as equal to the same text, whatever surrounds them."""
-    # Lower-casing a dotted capital I adds a combining dot, which the search does not expect.
-    return F.replace(F.upper(F.lower(text)), F.lit("\u0307"), F.lit(""))
+    # Lower-casing a dotted capital I adds a combining dot, which the search does not expect. Removing
+    # it between the two conversions also keeps the optimizer from dropping the first of them.
+    return F.upper(F.replace(F.lower(text), F.lit("\u0307"), F.lit("")))
 
 
 def required_literals(search: Column) -> Column:

@@ -1,49 +1,48 @@
-"""Compacting the catalog, and moving it to and from JSON documents."""
+"""Compacting the catalog, and moving it to and from documents."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
 
+from courseshelf.operators.skew import salted_join
 from courseshelf.operators.stored_lists import course_documents
 from courseshelf.operators.works import find_survivors
 from courseshelf.schemas import CATALOG, STRING, record
 from courseshelf.scratch import materialize
-from courseshelf.sources.tables import Table
+from courseshelf.sources.feeds import FEEDS, Feed
+from courseshelf.sources.tables import DOCUMENT_NAMES, FileTable, Table, open_table
 
-# What a document store calls the key.
-DOCUMENT_KEY = "_id"
-CATALOG_DOCUMENTS = StructType([StructField(DOCUMENT_KEY, STRING), *CATALOG.fields[1:]])
 REDIRECTS = record(id=STRING, kept_id=STRING)
 
 
-def compact(catalog: DataFrame, compacted: Table, redirects: Table) -> DataFrame:
+def compact(catalog: DataFrame, compacted: Table, redirects: Table, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Keep only each work's newest entry, redirect the other ids to it, and return every entry's fate.
 
-    The redirects are written first, so that no id is ever left without an answer.
+    Redirects from earlier compactions follow along when their target is removed. All redirects are
+    written first, so that no id is ever left without an answer.
     """
-    fates = materialize(find_survivors(catalog))
-    redirects.upsert(fates.where("NOT is_kept"))
+    fates = materialize(find_survivors(catalog, feeds))
+    removed = fates.where("NOT is_kept").select("id", "kept_id")
+    earlier = redirects.read().toDF("id", "target")
+    forwarded = salted_join(earlier, removed.toDF("target", "kept_id"), ["target"], spread_by="id")
+    redirects.upsert(removed.unionByName(forwarded.drop("target")))
     compacted.replace(catalog.join(fates.where("is_kept"), "id", "left_semi"))
     return fates
 
 
-def catalog_documents(spark: SparkSession, location: str, format: str = "json") -> Table:
+def catalog_documents(spark: SparkSession, location: str, format: str = "json", **settings) -> Table:
     """The catalog as a document store holds it: keyed by ``_id``, and with null fields left out."""
-    return Table(spark, location, CATALOG_DOCUMENTS, key=[DOCUMENT_KEY], format=format)
-
-
-def dump_catalog(catalog: DataFrame, documents: Table) -> None:
-    """Replace ``documents`` by one document per entry."""
-    documents.replace(catalog.withColumnRenamed("id", DOCUMENT_KEY))
+    return open_table(spark, location, CATALOG, format, stored_names=DOCUMENT_NAMES, **settings)
 
 
-def load_catalog(documents: Table, catalog: Table) -> None:
-    """Replace ``catalog`` by the entries in ``documents``. A malformed document fails the job."""
-    catalog.replace(documents.read().withColumnRenamed(DOCUMENT_KEY, "id"))
+def copy_table(source: Table, target: Table) -> None:
+    """Replace ``target`` by the rows of ``source``. A document that breaks the schema fails the job."""
+    target.replace(source.read())
 
 
 def publish(catalog: DataFrame, recommendations: DataFrame, location: str) -> Table:
     """Replace the publication at ``location`` by one JSON document per entry, with its recommendations."""
     documents = course_documents(catalog, recommendations)
-    publication = Table(catalog.sparkSession, location, documents.schema.toNullable(), format="json")
+    publication = FileTable(catalog.sparkSession, location, documents.schema.toNullable(), format="json")
     publication.replace(documents)
     return publication

@@ -71,7 +71,7 @@ def ingest(harvest: Harvest, catalog: Table, quarantine: Table, batch_id: str) -
 
 def mark_batch(catalog: Table, batch_id: str) -> DataFrame:
     """The stored catalog, with ``is_new`` true for the entries that ``ingest`` appended as ``batch_id``."""
-    return catalog.read(with_label=True).withColumn("is_new", F.col("label") == batch_id).drop("label")
+    return catalog.read_labeled().withColumn("is_new", F.col("write_label") == batch_id).drop("write_label")
 
 
 def append_missing_entries(harvest: Harvest, catalog: Table) -> None:

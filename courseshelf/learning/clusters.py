@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courseshelf.learning.matrices import sum_over_vectors
-from courseshelf.operators.features import NUM_BUCKETS
+from courseshelf.operators.features import NUM_BUCKETS, non_zero
 from courseshelf.similarity.copies import DistinctVectors
 from courseshelf.similarity.hashing import SEED
 from courseshelf.similarity.sparse import SparseRows
@@ -47,7 +47,7 @@ def cluster_entries(
         parts = {"cluster_id": own.astype(np.int32), "cluster_size": sizes[own], "squared_distance": distances}
         return pa.record_batch(parts).to_struct_array()
 
-    return vectors.where("norm > 0").withColumn("cluster", place("buckets", "weights")).select("id", "cluster.*")
+    return non_zero(vectors).withColumn("cluster", place("buckets", "weights")).select("id", "cluster.*")
 
 
 def _regroup(points: DataFrame, centers: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:

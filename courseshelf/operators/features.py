@@ -5,10 +5,10 @@ they can be used by SQL expressions, stored in any format and handed to NumPy th
 """
 
 import json
-import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +17,6 @@ from courseshelf.functions.scores import inverse_frequency, squared_length
 from courseshelf.operators.skew import use_all_cores
 from courseshelf.scratch import stage
 
-log = logging.getLogger(__name__)
-
 NUM_BUCKETS = 1024
 TEXT_COLUMNS = ("title", "description")
 
@@ -26,6 +24,18 @@ TEXT_COLUMNS = ("title", "description")
 _EVERY_ENTRY = -1
 
 
+class BucketWeights(NamedTuple):
+    """The ``idf`` of each bucket, in order, as fitted on ``entry_count`` entries."""
+
+    idf: list[float]
+    entry_count: int
+
+
+def english_stop_words() -> list[str]:
+    """Spark's default English stop list. It needs a running session."""
+    return StopWordsRemover.loadDefaultStopWords("english")
+
+
 def build_text(cols: Sequence[str] = TEXT_COLUMNS) -> Column:
     """The non-null ones of ``cols``, joined by a space and lower-cased."""
     return F.lower(F.concat_ws(" ", *cols))
@@ -101,13 +111,12 @@ def idf_table(frequencies: DataFrame, num_buckets: int = NUM_BUCKETS) -> DataFra
     return every.where(F.col("bucket") != _EVERY_ENTRY).withColumn("idf", idf)
 
 
-def collect_idf(table: DataFrame) -> list[float]:
-    """The weights of an ``idf_table`` in bucket order: a model of fixed size."""
+def collect_weights(table: DataFrame) -> BucketWeights:
+    """An ``idf_table`` as a model. Its size is the number of buckets, whatever the size of the catalog."""
     rows = sorted(table.select("bucket", "idf", "entry_count").collect())
     if not rows:
         raise ValueError("No weights have been fitted yet")
-    log.info("Vectorized %d entries into %d buckets", rows[0].entry_count, len(rows))
-    return [row.idf for row in rows]
+    return BucketWeights([row.idf for row in rows], rows[0].entry_count)
 
 
 def weigh_buckets(buckets: Column, values: Column, factors: Sequence[float]) -> Column:
@@ -129,6 +138,11 @@ def l2_normalize(df: DataFrame) -> DataFrame:
     return df.withColumn("norm", norm).withColumn("weights", scaled.otherwise(F.col("weights")))
 
 
+def non_zero(vectors: DataFrame) -> DataFrame:
+    """The vectors that have a direction. The others are similar to nothing."""
+    return vectors.where(F.exists("weights", lambda weight: weight != 0))
+
+
 def count_buckets(
     entries: DataFrame, stop_words: Sequence[str], keep: Sequence[str] = (), num_buckets: int = NUM_BUCKETS
 ) -> DataFrame:
@@ -144,11 +158,11 @@ def apply_idf(counted: DataFrame, idf: Sequence[float]) -> DataFrame:
 
 def fit_vectors(
     catalog: DataFrame, stop_words: Sequence[str], keep: Sequence[str] = (), num_buckets: int = NUM_BUCKETS
-) -> tuple[DataFrame, list[float]]:
+) -> tuple[DataFrame, BucketWeights]:
     """Fit weights on the whole ``catalog``; return its vectors and the weights. Texts are read once."""
     counted = stage(count_buckets(catalog, stop_words, keep, num_buckets))
-    idf = collect_idf(idf_table(bucket_frequencies(counted), num_buckets))
-    return apply_idf(counted, idf), idf
+    weights = collect_weights(idf_table(bucket_frequencies(counted), num_buckets))
+    return apply_idf(counted, weights.idf), weights
 
 
 def vectorize(

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courseshelf.functions.entries import slug_label
 from courseshelf.functions.json_fields import ROOT, allow_repeated_keys, is_object, parse_document
 from courseshelf.functions.keys import entry_id
 from courseshelf.operators.ordering import greatest_row
@@ -17,6 +18,7 @@ from courseshelf.sources.feeds import FEEDS, Feed, by_feed
 
 OK, BAD_RECORD, NO_RESPONSE, BAD_STATUS = "ok", "bad_record", "no_response", "bad_status"
 RESPONSE_KEY = ["source_name", "fetch_id"]
+ORIGIN = [*RESPONSE_KEY, "run_id", "subject", "page_offset"]
 TASK_KEY = ["run_id", "source_name", "subject_key", "page_offset"]
 
 
@@ -38,7 +40,7 @@ def validate_pages(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataF
         return F.transform("records", lambda record: ~is_object(record) | feed.is_faulty(record))
 
     def entries(feed: Feed) -> Column:
-        return F.transform("records", lambda item: F.when(is_object(item), feed.normalize(item, F.col("subject"))))
+        return F.transform("records", lambda item: F.when(is_object(item), feed.normalize(item, F.col("label"))))
 
     verdict = (
         F.when(F.col("status").isNull(), NO_RESPONSE)
@@ -52,12 +54,12 @@ def validate_pages(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataF
     return (
         use_all_cores(responses)
         .withColumn("document", F.when(F.col("status") == 200, parse_document(F.col("body"))))
-        .withColumn("records", by_feed(feeds, listed))
+        .withColumns({"records": by_feed(feeds, listed), "label": slug_label(F.col("subject"))})
         .withColumns({"faulty": by_feed(feeds, faults), "entries": by_feed(feeds, entries)})
         .withColumns(counts)
         .withColumn("verdict", verdict)
         .withColumn("body", F.when(F.col("verdict") != OK, F.col("body")))
-        .drop("document")
+        .drop("document", "label")
     )
 
 
@@ -92,12 +94,11 @@ def explode_records(pages: DataFrame) -> DataFrame:
 
     ``repaired`` marks an entry in which defaults stand in for faulty fields.
     """
-    origin = ["source_name", "fetch_id", "run_id", "subject", "page_offset"]
     return (
-        pages.select(*origin, "fetched_at", "faulty", F.posexplode("entries").alias("pos", "entry"))
+        pages.select(*ORIGIN, "fetched_at", "faulty", F.posexplode("entries").alias("pos", "entry"))
         .where(F.col("entry").isNotNull())
         .select(
-            *origin,
+            *ORIGIN,
             "pos",
             "entry.*",
             F.col("fetched_at").alias("last_updated"),
@@ -114,4 +115,4 @@ def unusable_records(pages: DataFrame) -> DataFrame:
 
 def assign_ids(entries: DataFrame, batch_id: str = "") -> DataFrame:
     """Give each entry an ``id`` made from where it was found. Another ``batch_id`` gives other ids."""
-    return entries.withColumn("id", entry_id(F.lit(batch_id), *RESPONSE_KEY, "pos"))
+    return entries.withColumn("id", entry_id(F.lit(batch_id), *ORIGIN, "pos"))

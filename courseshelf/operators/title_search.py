@@ -19,9 +19,10 @@ log = logging.getLogger(__name__)
 GRAM_LENGTHS = [0, 1, 2, 4, 8]
 
 
-def invalid_searches(searches: DataFrame) -> DataFrame:
-    """The distinct values of ``search_text`` that are no valid expression."""
-    return _distinct_searches(searches).where(~is_valid_pattern(F.col("search_text")))
+def invalid_searches(requests: DataFrame) -> DataFrame:
+    """Each ``search_text`` that is no valid expression, with its number of requests."""
+    searches = requests.groupBy("search_text").agg(F.count_distinct("request_id").alias("request_count"))
+    return searches.where(F.col("search_text").isNotNull() & ~is_valid_pattern(F.col("search_text")))
 
 
 def match_titles(searches: DataFrame, entries: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def match_titles(searches: DataFrame, entries: DataFrame) -> DataFrame:
     text = F.col("search_text")
     grams = F.when(is_valid_pattern(text), F.array_distinct(F.transform(required_literals(text), _leading_gram)))
     probes, seen = measure(
-        _distinct_searches(searches).select(text, F.explode_outer(grams).alias("gram")),
+        searches.select(text).where(text != "").distinct().select(text, F.explode_outer(grams).alias("gram")),
         lengths=F.collect_set(F.length("gram")),
         invalid=F.count_if(F.col("gram").isNull()),
         example=F.min(F.when(F.col("gram").isNull(), text)),
@@ -45,10 +46,6 @@ def match_titles(searches: DataFrame, entries: DataFrame) -> DataFrame:
     return candidates.join(entries.hint("merge"), "id").where(F.regexp_like("title", ignoring_case(text)))
 
 
-def _distinct_searches(searches: DataFrame) -> DataFrame:
-    return searches.select("search_text").where("search_text != ''").distinct()
-
-
 def _leading_gram(literal: Column) -> Column:
     folded = fold_case(literal).cast("binary")
     length = F.coalesce(*(F.when(F.length(folded) >= length, length) for length in reversed(GRAM_LENGTHS)))

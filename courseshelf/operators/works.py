@@ -36,18 +36,15 @@ def merge_changes(catalog: DataFrame, harvested: DataFrame) -> DataFrame:
     ``action`` is ``inserted`` for an unknown work, which keeps its harvested id. A newer sighting of
     a known work takes the id of its newest entry: ``refreshed`` if only the time moves, else ``updated``.
     """
-    keyed = {
-        "work": digest("link", "category"),
-        "content": digest(*(name for name in ENTRY_COLUMNS if name != "last_updated")),
-    }
+    work = digest("link", "category")
+    content = digest(*(name for name in ENTRY_COLUMNS if name != "last_updated"))
     sighting_order = ["last_updated", "run_id", "page_offset", "pos", "subject"]
-    sightings = greatest_row(harvested.withColumns(keyed), ["work"], sighting_order)
-    targets = greatest_row(catalog.withColumns(keyed), ["work"], RECENCY).select(
-        "work", F.struct(*RECENCY, "content").alias("target")
-    )
+    sightings = greatest_row(harvested.withColumn("work", work), ["work"], sighting_order)
+    stored = catalog.select(work.alias("work"), F.struct(*RECENCY, content.alias("content")).alias("target"))
+    targets = greatest_row(stored, ["work"], ["target"])
     action = (
         F.when(F.col("target").isNull(), "inserted")
-        .when(F.col("content") == F.col("target.content"), "refreshed")
+        .when(content == F.col("target.content"), "refreshed")
         .otherwise("updated")
     )
     is_newer = F.coalesce(F.col("last_updated") > F.col("target.last_updated"), F.lit(True))

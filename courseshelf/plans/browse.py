@@ -1,15 +1,20 @@
 """Queries that answer search, filter and lookup requests and prepare menus and pages."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from courseshelf.functions.keys import canonical_id
 from courseshelf.jobs.cataloging import publish
 from courseshelf.operators import browsing, request_logs
 from courseshelf.operators.features import with_terms
-from courseshelf.operators.title_search import match_titles
+from courseshelf.operators.title_search import invalid_searches, match_titles
 from courseshelf.operators.vocabulary import rank_entries
-from courseshelf.scratch import scratch_path
+from courseshelf.scratch import scratch_folder
 from courseshelf.sources.inputs import Inputs
 
+SAMPLE_SEARCH = "TION"
+SAMPLE_FACETS = {"category": "All", "level": "Unknown", "language": "en", "source_name": "Coursera"}
+
 
 def browse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged browse request's page of matching entries, with its status and totals."""
@@ -17,6 +22,18 @@ def browse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_logs.answer_browse_requests(inputs.table("browse_requests"), inputs.catalog())
 
 
+def browse_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One interactive request: the second page of English courses with "tion" in the title, with totals."""
+    return browsing.browse(Inputs(spark, data_dir).catalog(), SAMPLE_SEARCH, SAMPLE_FACETS, page=2)
+
+
+def requested_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entry that a detail request has asked for, once: what a cache in front of the catalog holds."""
+    inputs = Inputs(spark, data_dir)
+    lookups = inputs.table("lookup_requests").where(F.col("route") == "detail")
+    return browsing.get_items(inputs.catalog(), lookups.select(canonical_id(F.col("course_id")).alias("id")))
+
+
 def course_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged detail request's entry, or the status that says why there is none."""
     inputs = Inputs(spark, data_dir)
@@ -36,6 +53,11 @@ def search_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.select("search_text", "id", "title")
 
 
+def invalid_search_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged searches that are no valid expression, and how many requests each made fail."""
+    return invalid_searches(Inputs(spark, data_dir).table("browse_requests"))
+
+
 def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most relevant entries for every logged search, read as plain words."""
     inputs = Inputs(spark, data_dir)
@@ -75,4 +97,4 @@ def category_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_course_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published JSON documents: one per entry, with everything that its detail view shows."""
     inputs = Inputs(spark, data_dir)
-    return publish(inputs.catalog(), inputs.recommendations(), scratch_path(spark, "publication")).read()
+    return publish(inputs.catalog(), inputs.recommendations(), scratch_folder(spark, "publication")).read()

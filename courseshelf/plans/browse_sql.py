@@ -45,6 +45,15 @@ SELECT request_id, if(is_valid, 200, 500) AS status, CASE WHEN is_valid THEN pag
 FROM requests LEFT JOIN totals USING (request_id) LEFT JOIN matches USING (request_id, page)
      LEFT JOIN courses ON courses.id = matches.id"""
 
+BROWSE_PAGE = """
+SELECT *, 2 AS page, (count(*) OVER () + 19) // 20 AS total_pages, count(*) OVER () AS total_items
+FROM courses WHERE title ILIKE '%tion%' AND level = 'Unknown' AND language = 'en' AND source_name = 'Coursera'
+ORDER BY id LIMIT 20 OFFSET 20"""
+
+INVALID_SEARCH_REPORT = """
+SELECT search_text, count(DISTINCT request_id) AS request_count FROM browse_requests
+WHERE search_text IS NOT NULL AND try(regexp_matches('', search_text)) IS NULL GROUP BY ALL"""
+
 UNANSWERED_SEARCHES = f"""WITH {REQUESTS},
 unanswered AS (
     SELECT search_text, {", ".join(_FACETS)}, count(*) AS request_count, max(received_at) AS last_asked_at
@@ -63,6 +72,8 @@ SELECT request_id, CASE WHEN NOT is_well_formed THEN 400 WHEN id IS NULL THEN 40
        courses.*
 FROM asked LEFT JOIN courses ON is_well_formed AND id = lower(course_id)"""
 
+REQUESTED_ENTRIES = f"SELECT DISTINCT * EXCLUDE (request_id, status) FROM ({COURSE_DETAILS}) WHERE status = 200"
+
 SIMILAR_LOOKUP = f"""WITH {ELEMENTS}
 SELECT request_id, (count(pos) OVER (PARTITION BY request_id))::INT AS neighbor_count, pos, title, link, score,
        {_percent("score")} AS match_percent

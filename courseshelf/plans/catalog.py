@@ -3,22 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courseshelf.jobs.cataloging import REDIRECTS, catalog_documents, compact, dump_catalog, load_catalog
+from courseshelf.jobs.cataloging import REDIRECTS, catalog_documents, compact, copy_table
 from courseshelf.jobs.harvesting import Harvest, merge
 from courseshelf.operators import catalog_reports
 from courseshelf.operators.works import version_history
 from courseshelf.schemas import CATALOG, ENTRY_COLUMNS
-from courseshelf.scratch import scratch_path
+from courseshelf.scratch import scratch_folder
 from courseshelf.sources.inputs import Inputs
 from courseshelf.sources.tables import scratch_copy, scratch_table
 
 
 def catalog_dump_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog after being written as JSON documents and loaded from them, which changes nothing."""
-    documents = catalog_documents(spark, scratch_path(spark, "documents"))
+    documents = catalog_documents(spark, scratch_folder(spark, "documents"))
     catalog = scratch_table(spark, "catalog", CATALOG)
-    dump_catalog(Inputs(spark, data_dir).catalog(), documents)
-    load_catalog(documents, catalog)
+    documents.replace(Inputs(spark, data_dir).catalog())
+    copy_table(documents, catalog)
     return catalog.read()
 
 

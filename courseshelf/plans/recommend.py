@@ -11,7 +11,7 @@ from courseshelf.operators.stored_lists import living_lists
 from courseshelf.plans.features import catalog_vectors
 from courseshelf.plans.harvest import BATCH_ID
 from courseshelf.schemas import RECOMMENDATIONS, REJECTED_RESPONSES
-from courseshelf.scratch import scratch_path
+from courseshelf.scratch import scratch_folder
 from courseshelf.similarity import diagnostics, recommenders
 from courseshelf.similarity.hashing import Hashing, WeightedSampling
 from courseshelf.similarity.recommenders import SHOWN
@@ -33,6 +33,14 @@ def rebuild_recommendations_approx(spark: SparkSession, data_dir: str) -> DataFr
     return rebuild_recommendations(spark, data_dir, WeightedSampling())
 
 
+def recommendation_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table that ``rebuild_recommendations`` stores in place of the old one: an ordered list per entry."""
+    inputs = Inputs(spark, data_dir)
+    stored = scratch_copy(inputs.recommendations(), "recommendations")
+    rebuild(inputs.catalog(), stored, inputs.stop_words())
+    return stored.read()
+
+
 def harvest_then_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommendations after a full refresh. Entries are shown by value, as new ids are arbitrary."""
     inputs = Inputs(spark, data_dir)
@@ -67,7 +75,7 @@ def update_recommendations_incrementally(
     """Index the entries from before ``batch_from``, add the later ones as a batch, and list the outcome."""
     inputs = Inputs(spark, data_dir)
     catalog = inputs.catalog().withColumn("in_batch", F.coalesce(F.col("last_updated") >= batch_from, F.lit(False)))
-    index = RecommendationIndex.at(spark, scratch_path(spark, "index"), inputs.stop_words())
+    index = RecommendationIndex.at(spark, scratch_folder(spark, "index"), inputs.stop_words())
     index.build(catalog.where("NOT in_batch"))
     index.add(catalog.where("in_batch"))
     batch = catalog.select("id", "in_batch")
@@ -83,6 +91,12 @@ def similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("id", "neighbor_id", "category", "distance", "score")
 
 
+def projection_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``similar_pairs`` that can be found through the three buckets of ``projection_signatures``."""
+    pairs = recommenders.lsh_join(catalog_vectors(Inputs(spark, data_dir), "category"))
+    return pairs.select("id", "neighbor_id", "category", "distance", "score")
+
+
 def catalog_wide_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all similar pairs of the whole catalog, including those filed under different categories."""
     vectors = catalog_vectors(Inputs(spark, data_dir), "category")

@@ -21,6 +21,10 @@ STORED_NEIGHBORS = f"{STORED_CORPUS}, {NEIGHBORS}"
 
 REBUILD_RECOMMENDATIONS = f"WITH {STORED_NEIGHBORS} SELECT * FROM recommended"
 
+RECOMMENDATION_LISTS = f"""WITH {STORED_NEIGHBORS}
+SELECT id, list(struct_pack(title, link, score) ORDER BY rank, neighbor_id) AS neighbors
+FROM recommended GROUP BY id"""
+
 HARVEST_THEN_RECOMMEND = f"""WITH {HARVESTED},
 corpus AS (
     SELECT id, {ENTRY_COLUMNS}, false AS is_new, true AS fitted FROM courses

@@ -1,4 +1,8 @@
-"""Queries that read input tables as streams, run a streaming job to their end and return its table."""
+"""Queries that read input tables as streams, run a streaming job on them and return its table.
+
+With a ``location``, the job keeps its tables and progress there and carries on where it stopped.
+With an ``interval`` such as ``"1 minute"``, it keeps watching for new files and does not return.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,74 +12,71 @@ from courseshelf.operators.pages import TASK_KEY
 from courseshelf.schemas import ENTRY_COLUMNS, REJECTED_RESPONSES
 from courseshelf.sources.feeds import COURSES
 from courseshelf.sources.inputs import Inputs
-from courseshelf.sources.tables import scratch_table
 from courseshelf.streaming import catalog, feeds, serving
-from courseshelf.streaming.runner import Schedule
+from courseshelf.streaming.runner import Deployment
 
 
-def stream_harvest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_harvest_pages(spark: SparkSession, data_dir: str, **where: str) -> DataFrame:
     """The catalog built by appending each usable response's records exactly once as it lands."""
-    responses = Inputs(spark, data_dir).responses(streaming=True)
-    entries = scratch_table(spark, "catalog", feeds.TRACED_CATALOG)
-    quarantine = scratch_table(spark, "quarantine", REJECTED_RESPONSES)
-    feeds.ingest_responses(responses, entries, quarantine, Schedule.once(spark)).awaitTermination()
+    inputs, home = Inputs(spark, data_dir), Deployment(spark, **where)
+    entries, quarantine = home.table("catalog", feeds.TRACED_CATALOG), home.table("quarantine", REJECTED_RESPONSES)
+    feeds.ingest_responses(inputs.responses(streaming=True), entries, quarantine, home).awaitTermination()
     return entries.read().select("fetch_id", "pos", *ENTRY_COLUMNS)
 
 
-def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fetch_health(spark: SparkSession, data_dir: str, **where: str) -> DataFrame:
     """Each feed's throttling, outages, broken pages and slowest answer, hour by hour."""
-    responses = Inputs(spark, data_dir).responses(streaming=True)
-    health = scratch_table(spark, "health", feeds.HOURLY_HEALTH, key=feeds.HEALTH_KEY)
-    feeds.watch_health(responses, health, Schedule.once(spark)).awaitTermination()
+    inputs, home = Inputs(spark, data_dir), Deployment(spark, **where)
+    health = home.table("health", feeds.HOURLY_HEALTH, feeds.HEALTH_KEY)
+    feeds.watch_health(inputs.responses(streaming=True), health, home).awaitTermination()
     return health.read()
 
 
-def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_run_progress(spark: SparkSession, data_dir: str, **where: str) -> DataFrame:
     """How many of each run's planned pages have been answered and secured, and whether it is complete."""
-    inputs = Inputs(spark, data_dir)
-    responses, tasks = inputs.responses(streaming=True), Harvest.recorded(inputs).tasks()
-    answered = scratch_table(spark, "answered", feeds.ANSWERED_TASKS, key=TASK_KEY)
-    progress = scratch_table(spark, "progress", feeds.RUN_PROGRESS, key=["run_id"])
-    feeds.track_runs(responses, tasks, answered, progress, Schedule.once(spark)).awaitTermination()
+    inputs, home = Inputs(spark, data_dir), Deployment(spark, **where)
+    answered = home.table("answered", feeds.ANSWERED_TASKS, TASK_KEY)
+    progress = home.table("progress", feeds.RUN_PROGRESS, ["run_id"])
+    tasks = Harvest.recorded(inputs).tasks()
+    feeds.track_runs(inputs.responses(streaming=True), tasks, answered, progress, home).awaitTermination()
     return progress.read()
 
 
-def stream_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_catalog_upsert(spark: SparkSession, data_dir: str, **where: str) -> DataFrame:
     """Each work's newest entry, kept current while entries are appended, with its number of copies."""
-    works = scratch_table(spark, "works", catalog.CURRENT_WORKS, key=["work"])
-    catalog.maintain_works(Inputs(spark, data_dir).stream("courses"), works, Schedule.once(spark)).awaitTermination()
+    inputs, home = Inputs(spark, data_dir), Deployment(spark, **where)
+    works = home.table("works", catalog.CURRENT_WORKS, ["work"])
+    catalog.maintain_works(inputs.stream("courses"), works, home).awaitTermination()
     return works.read().drop("work")
 
 
-def stream_facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_facet_values(spark: SparkSession, data_dir: str, **where: str) -> DataFrame:
     """All four filter menus, kept current as entries arrive."""
-    menus = scratch_table(spark, "menus", catalog.MENUS, key=catalog.MENU_KEY)
-    catalog.maintain_menus(Inputs(spark, data_dir).stream("courses"), menus, Schedule.once(spark)).awaitTermination()
+    inputs, home = Inputs(spark, data_dir), Deployment(spark, **where)
+    menus = home.table("menus", catalog.MENUS, catalog.MENU_KEY)
+    catalog.maintain_menus(inputs.stream("courses"), menus, home).awaitTermination()
     return menus.read()
 
 
-def stream_bucket_idf(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bucket_idf(spark: SparkSession, data_dir: str, **where: str) -> DataFrame:
     """The recommender's bucket weights, kept current without reading earlier entries again."""
-    inputs = Inputs(spark, data_dir)
-    entries, weights = inputs.stream("courses"), scratch_table(spark, "weights", BUCKET_WEIGHTS, key=["bucket"])
-    catalog.maintain_weights(entries, inputs.stop_words(), weights, Schedule.once(spark)).awaitTermination()
+    inputs, home = Inputs(spark, data_dir), Deployment(spark, **where)
+    weights = home.table("weights", BUCKET_WEIGHTS, ["bucket"])
+    catalog.maintain_weights(inputs.stream("courses"), inputs.stop_words(), weights, home).awaitTermination()
     return weights.read()
 
 
-def stream_recommend_new_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_recommend_new_courses(spark: SparkSession, data_dir: str, **where: str) -> DataFrame:
     """Each newly harvested course's neighbors in the stored catalog, found as its page arrives."""
-    inputs = Inputs(spark, data_dir)
-    responses = inputs.responses([COURSES], streaming=True)
-    neighbors = scratch_table(spark, "neighbors", serving.RECORD_NEIGHBORS)
-    stream = serving.recommend_arrivals(responses, inputs.catalog(), inputs.stop_words(), neighbors, Schedule.once(spark))
-    stream.awaitTermination()
+    inputs, home = Inputs(spark, data_dir), Deployment(spark, **where)
+    responses, neighbors = inputs.responses([COURSES], streaming=True), home.table("neighbors", serving.RECORD_NEIGHBORS)
+    serving.recommend_arrivals(responses, inputs.catalog(), inputs.stop_words(), neighbors, home).awaitTermination()
     return neighbors.read()
 
 
-def stream_daily_top_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_top_courses(spark: SparkSession, data_dir: str, **where: str) -> DataFrame:
     """Each day's five most requested entries per category, from counts kept current as lookups arrive."""
-    inputs = Inputs(spark, data_dir)
-    views = scratch_table(spark, "views", serving.DAILY_VIEWS, key=serving.VIEWS_KEY)
-    stream = serving.count_views(inputs.stream("lookup_requests"), inputs.catalog(), views, Schedule.once(spark))
-    stream.awaitTermination()
+    inputs, home = Inputs(spark, data_dir), Deployment(spark, **where)
+    views = home.table("views", serving.DAILY_VIEWS, serving.VIEWS_KEY)
+    serving.count_views(inputs.stream("lookup_requests"), inputs.catalog(), views, home).awaitTermination()
     return serving.daily_top(views.read())

@@ -4,20 +4,28 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``location``, and the location as a path in it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which only local mode may leave unset."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(context.master))
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(context.master)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -29,9 +37,13 @@ def _local_folder(master: str) -> str:
     return folder
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new, empty folder in the shared one. It lasts until the application ends."""
+    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    files, path = hadoop_path(spark, folder)
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -40,15 +52,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stage(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``df`` once into a scratch table and read that, with ``spark`` if given.
+def stage(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a scratch table, and read that.
 
     It costs a little more than ``materialize``, but readers can prune columns and the planner
     learns the true size, where a checkpoint inherits an estimate that compounds in loops.
     """
-    path = scratch_path(df.sparkSession, "stage")
-    df.write.parquet(path)
-    return (spark or df.sparkSession).read.schema(df.schema).parquet(path)
+    folder = scratch_folder(df.sparkSession, "stage")
+    df.write.mode("append").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
@@ -57,15 +69,17 @@ def observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
     return df.observe(observation, *(metric.alias(name) for name, metric in metrics.items())), observation
 
 
-def measure(df: DataFrame, keep=materialize, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Keep ``df`` (by ``materialize`` or ``stage``) and compute ``metrics`` over it in the same pass."""
+def measure(
+    df: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize, **metrics: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Keep ``df``, by ``materialize`` or ``stage``, and compute ``metrics`` over it in the same pass."""
     watched, observation = observed(df, **metrics)
     return keep(watched), observation.get
 
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``df`` for several writes. Its lineage stays, so lost blocks are simply recomputed."""
+    """Cache ``df`` while several actions use it. Its lineage stays, so lost blocks are recomputed."""
     df.persist()
     try:
         yield df

@@ -2,25 +2,26 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A feed page is about 70 KB, so Spark's usual batch of 4,096 rows would take 300 MB in every task.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. ``settings`` win over ``spark-submit`` options, and those over ``DEFAULTS``."""
-    # Options given to spark-submit only show in SparkConf once the JVM is connected.
-    SparkContext._ensure_initialized()
-    conf = SparkConf().setAppName("courseshelf")
-    for name, value in DEFAULTS.items():
-        conf.setIfMissing(name, value)
-    conf.setAll(list((settings or {}).items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session. ``SQL_DEFAULTS`` apply only where neither ``settings`` nor the cluster say otherwise."""
+    spark = SparkSession.builder.appName("courseshelf").config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

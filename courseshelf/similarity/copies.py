@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courseshelf.functions.keys import digest
+from courseshelf.operators.features import non_zero
 from courseshelf.operators.skew import lookup_join, partition_count
 from courseshelf.scratch import measure
 
@@ -24,7 +25,7 @@ class DistinctVectors:
     Only entries with the same non-null value in the column ``block`` can match; with None, all can.
     Entries that differ in an ``apart`` column are not treated as copies.
 
-    ``vectors`` then holds ``size`` rows: each a ``key`` with its number of ``copies`` and their ``first_id``.
+    ``vectors`` then holds one row per ``key``, with its number of ``copies`` and their ``first_id``.
     """
 
     def __init__(self, entries: DataFrame, block: str | None = "category", apart: Sequence[str] = ()):
@@ -35,9 +36,7 @@ class DistinctVectors:
             F.min("id").alias("first_id"),
             *(F.first(name).alias(name) for name in ("block", *apart, "buckets", "weights")),
         )
-        non_zero = distinct.where(F.exists("weights", lambda weight: weight != 0))
-        self.vectors, seen = measure(non_zero, size=F.count("*"), most_copies=F.max("copies"))
-        self.size = seen["size"]
+        self.vectors, seen = measure(non_zero(distinct), most_copies=F.max("copies"))
         self._has_crowds = (seen["most_copies"] or 0) > COPIES_PER_SLICE
 
     def expand(self, rows: DataFrame, *columns: Column | str, side: str = "") -> DataFrame:

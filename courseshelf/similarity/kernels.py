@@ -4,6 +4,7 @@ Scores exist only a cache-sized block at a time. What leaves the task is the pai
 threshold, each vector's best few, or the links that hold its groups together.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -13,7 +14,7 @@ import pyarrow as pa
 from courseshelf.functions.scores import SCORE_STEPS
 from courseshelf.similarity.sparse import SparseRows
 
-BLOCK_ROWS, BLOCK_COLUMNS = 96, 2048
+BLOCK_SCORES, BLOCK_COLUMNS = 49_152, 1536
 # A bucket shared by more than this share of the pairs is cheaper to multiply than to look up.
 DENSE_SHARE = 0.008
 SHORTLIST_PAIRS = 1_000_000
@@ -43,9 +44,9 @@ def score_blocks(tiles: TilePair) -> Iterator[Block]:
         last_column = min(first_column + BLOCK_COLUMNS, tiles.right.stop)
         columns = frequent.slice(first_column, last_column).dense(width).T
         add_rare_products = _inverted_index(rare.slice(first_column, last_column), rare.bucket.max(initial=0) + 1)
-        row_stop = min(tiles.left.stop, last_column)
-        for first_row in range(0, row_stop, BLOCK_ROWS):
-            last_row = min(first_row + BLOCK_ROWS, row_stop)
+        row_stop, block_rows = min(tiles.left.stop, last_column), math.ceil(BLOCK_SCORES / max(columns.shape))
+        for first_row in range(0, row_stop, block_rows):
+            last_row = min(first_row + block_rows, row_stop)
             scores = frequent.slice(first_row, last_row).dense(width) @ columns
             add_rare_products(rare.slice(first_row, last_row), scores)
             if last_row > first_column:
@@ -139,9 +140,13 @@ def _leaders(block: Block, floor: float, k: int, labels: np.ndarray) -> Pairs:
     first_row, first_column, scores = block
     own, other = labels[first_row:][: scores.shape[0], None], labels[first_column:][: scores.shape[1]]
     eligible = np.where((other >= 0) & (other != own), scores, -np.inf)
-    depth = min(k + len(other) - len(np.unique(other)), len(other))
-    cut = np.partition(eligible, -depth, axis=1)[:, -depth, None] - 2 / SCORE_STEPS
-    return _marked(block, eligible > np.maximum(cut, floor))
+    _, first_of_label, label_no = np.unique(other, return_index=True, return_inverse=True)
+    label_best = eligible[:, first_of_label]
+    for repeated in np.flatnonzero(np.bincount(label_no) > 1):
+        label_best[:, repeated] = eligible[:, label_no == repeated].max(axis=1)
+    if len(first_of_label) > k:
+        label_best = np.maximum(label_best, np.partition(label_best, -k, axis=1)[:, -k, None])
+    return _marked(block, eligible > np.maximum(label_best - 2 / SCORE_STEPS, floor)[:, label_no])
 
 
 def _shortlist(found: list[Pairs], k: int, labels: np.ndarray) -> Pairs:

@@ -25,15 +25,10 @@ SHOWN = ("title", "link")
 
 
 def recommend(
-    catalog: DataFrame,
-    stop_words: Sequence[str],
-    rules: Rules = Rules(),
-    hashing: Hashing | None = None,
-    keep: Sequence[str] = (),
+    catalog: DataFrame, stop_words: Sequence[str], rules: Rules = Rules(), hashing: Hashing | None = None
 ) -> Matches:
     """Each entry's most similar entries of the same category, by TF-IDF of title and description."""
-    vectors = vectorize(catalog, stop_words, keep=["category", *SHOWN, *keep])
-    return match_within(DistinctVectors(vectors), rules, hashing)
+    return match_within(DistinctVectors(vectorize(catalog, stop_words, keep=["category", *SHOWN])), rules, hashing)
 
 
 def recommendation_rows(matches: Matches) -> DataFrame:

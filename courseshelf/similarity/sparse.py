@@ -23,7 +23,7 @@ class SparseRows(NamedTuple):
 
     def slice(self, start: int, stop: int) -> "SparseRows":
         """The vectors from ``start`` up to ``stop``."""
-        cells = slice(*np.searchsorted(self.row, [start, stop]))
+        cells = slice(self.row.searchsorted(start), self.row.searchsorted(stop))
         return SparseRows(stop - start, self.row[cells] - start, self.bucket[cells], self.weight[cells])
 
     def where(self, keep: np.ndarray) -> "SparseRows":

@@ -14,7 +14,6 @@ from courseshelf.functions.entries import (
     SUMMARY_TOPICS,
     UNKNOWN_TITLE,
     build_link,
-    slug_label,
     topic_summary,
 )
 from courseshelf.functions.json_fields import first_or_default, is_json_null, is_present, json_field
@@ -22,6 +21,12 @@ from courseshelf.functions.json_fields import first_or_default, is_json_null, is
 PAGE_SIZE = 100
 BOOKS_PER_SUBJECT = 1000
 
+# The book feed's subject slugs that are harvested by default, from the sciences to the humanities.
+BOOK_SUBJECTS = """
+    computer_science mathematics physics chemistry biology medicine engineering architecture education management
+    history art music law economics psychology philosophy political_science anthropology sociology
+""".split()
+
 
 @dataclass(frozen=True)
 class Feed(ABC):
@@ -43,7 +48,7 @@ class Feed(ABC):
         """Whether a JSON object has a fault for which its whole page is rejected."""
 
     @abstractmethod
-    def normalize(self, record: Column, subject: Column) -> Column:
+    def normalize(self, record: Column, subject_label: Column) -> Column:
         """A JSON object as a struct of catalog columns. A faulty field gets its default."""
 
 
@@ -66,7 +71,7 @@ class CourseFeed(Feed):
         lacks_language = ~is_present(record, "$.primaryLanguages[0]") & is_present(record, "$.primaryLanguages")
         return lacks_language | is_json_null(record, "$.domainTypes[0]")
 
-    def normalize(self, record: Column, subject: Column) -> Column:
+    def normalize(self, record: Column, subject_label: Column) -> Column:
         return F.struct(
             json_field(record, "$.name", "").alias("title"),
             json_field(record, "$.description", "").alias("description"),
@@ -92,11 +97,11 @@ class BookFeed(Feed):
         has_null_topic = F.exists(F.slice(self._topics(record), 1, SUMMARY_TOPICS), F.isnull)
         return F.coalesce(has_null_topic, F.lit(False))
 
-    def normalize(self, record: Column, subject: Column) -> Column:
+    def normalize(self, record: Column, subject_label: Column) -> Column:
         return F.struct(
             json_field(record, "$.title", UNKNOWN_TITLE).alias("title"),
             topic_summary(self._topics(record)).alias("description"),
-            slug_label(subject).alias("category"),
+            subject_label.alias("category"),
             F.lit(FALLBACK_LANGUAGE).alias("language"),
             F.lit("N/A").alias("level"),
             build_link(self.link_base, F.try_variant_get(record, "$.key", "string")).alias("link"),

@@ -23,20 +23,15 @@ class Inputs:
     folder: str
     files_per_batch: int = 1000
 
-    def path(self, name: str) -> str:
-        """Where the table lies."""
-        return f"{self.folder}/{name}.parquet"
-
     def table(self, name: str) -> DataFrame:
         """All rows of the table."""
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.path(name))
+        return self.spark.read.schema(INPUT_TABLES[name]).parquet(f"{self._literal_folder()}/{name}.parquet")
 
     def stream(self, name: str) -> DataFrame:
-        """The table's files as they arrive."""
+        """The table's files as they arrive, however old their modification times."""
+        reader = self.spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
         # A file stream takes a folder or a pattern, so a pattern covers single-file tables too.
-        pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self.folder)) + f"/{name}[.]parquet"
-        reader = self.spark.readStream.schema(INPUT_TABLES[name])
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).option("maxFileAge", "36500d").parquet(pattern)
+        return reader.schema(INPUT_TABLES[name]).parquet(f"{self._literal_folder()}/{name}[.]parquet")
 
     def catalog(self) -> DataFrame:
         """The stored catalog."""
@@ -62,6 +57,9 @@ class Inputs:
         """The book subjects that every run harvests."""
         return self._word_list("book_subjects")
 
+    def _literal_folder(self) -> str:
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self.folder))
+
     def _word_list(self, name: str) -> list[str]:
         """A fixed, hand-kept list. It becomes part of the plan, so its length is checked."""
         rows = self.table(name).take(MAX_LISTED_WORDS + 1)

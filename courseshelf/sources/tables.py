@@ -1,18 +1,20 @@
-"""Stored tables whose writes either happen completely or not at all."""
+"""Stored tables: folders of files that change atomically, or tables in a database."""
 
 import re
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from courseshelf.operators.ordering import greatest_row
-from courseshelf.schemas import STRING, conform, record
-from courseshelf.scratch import scratch_path
+from courseshelf.operators.skew import use_all_cores
+from courseshelf.schemas import conform
+from courseshelf.scratch import hadoop_path, materialize, scratch_folder
 
 # The file formats, each with the options that make its values survive a write and a read unchanged.
 FILE_FORMATS = {
@@ -20,10 +22,65 @@ FILE_FORMATS = {
     "orc": {},
     "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timeZone": "UTC", "mode": "FAILFAST"},
 }
+# The database connectors, each with the option that names its table.
+CONNECTORS = {"mongodb": "collection", "jdbc": "dbtable"}
+# What a document store calls the key and the list of neighbors.
+DOCUMENT_NAMES = {"id": "_id", "neighbors": "similar_courses"}
+
 MARKERS = "_done"
 UPSERTS_PER_SNAPSHOT = 16
 
 
+@dataclass(frozen=True)
+class Table(ABC):
+    """Rows with a declared ``schema``. Columns in ``stored_names`` are called otherwise in storage."""
+
+    spark: SparkSession
+    location: str
+    schema: StructType
+    key: Sequence[str] = ("id",)
+    format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+    stored_names: Mapping[str, str] = field(default_factory=dict)
+
+    @abstractmethod
+    def read_labeled(self) -> DataFrame:
+        """The rows, each with the ``write_label`` of the write that stored it, or '' if that is unknown."""
+
+    @abstractmethod
+    def append(self, rows: DataFrame, label: str = "") -> None:
+        """Add ``rows`` and keep all earlier ones."""
+
+    @abstractmethod
+    def replace(self, rows: DataFrame, label: str = "") -> None:
+        """Make ``rows`` the whole table."""
+
+    @abstractmethod
+    def upsert(self, rows: DataFrame, label: str = "") -> None:
+        """Add ``rows``, one per key, in place of the earlier rows with their keys."""
+
+    @abstractmethod
+    def has(self, label: str) -> bool:
+        """Whether a write with this label is known to have finished."""
+
+    def read(self) -> DataFrame:
+        """The table's rows."""
+        return self.read_labeled().drop("write_label")
+
+    def _load(self, options: Mapping[str, str], paths: list[str] | None = None) -> DataFrame:
+        stored = [StructField(self.stored_names.get(one.name, one.name), one.dataType) for one in self.schema]
+        reader = self.spark.read.format(self.format).options(**options).schema(StructType(stored))
+        return reader.load(paths).toDF(*self.schema.names)
+
+    def _save(self, rows: DataFrame, mode: str, options: Mapping[str, str]) -> None:
+        stored = conform(rows, self.schema).withColumnsRenamed(dict(self.stored_names))
+        stored.write.format(self.format).options(**options).mode(mode).save()
+
+    def _without_keys_of(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        keys = others.select(F.struct(*self.key).alias("_key"))
+        return rows.join(keys, F.struct(*self.key) == F.col("_key"), "left_anti")
+
+
 class _Write(NamedTuple):
     """One finished write. Its fields, joined by dots, name its folder and its marker."""
 
@@ -33,110 +90,85 @@ class _Write(NamedTuple):
     attempt: str
 
 
-@dataclass(frozen=True)
-class Table:
+class FileTable(Table):
     """A table of files on any Hadoop file system, for one writer at a time.
 
     Every write is an ordinary Spark write into a new subfolder, and counts once an empty marker
     file names that folder. So readers never see half a write, a job can rewrite the table that it
-    is reading, and nothing is ever deleted. A write given a ``label`` happens only once, however
+    is reading, and nothing is ever deleted. A write with a ``label`` happens only once, however
     often it is repeated.
 
     A plain file or folder written by other tools can be read through this class, but not changed.
     """
 
-    spark: SparkSession
-    location: str
-    schema: StructType
-    key: Sequence[str] = ("id",)
-    format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
-
-    def read(self, with_label: bool = False) -> DataFrame:
-        """The rows as of now, optionally each with the ``label`` of the write that stored it."""
-        rows = self._load(self.location, label="") if self._is_foreign() else self._merge(self._current())
-        return rows if with_label else rows.drop("label")
+    def read_labeled(self) -> DataFrame:
+        if self._is_foreign():
+            return self._load(self._options(), [self.location]).withColumn("write_label", F.lit(""))
+        writes = self._current()
+        if not writes:
+            return self.spark.createDataFrame([], self.schema).limit(0).withColumn("write_label", F.lit(""))
+        upserts = [write for write in writes if write.kind == "upsert"]
+        rows = self._load_writes([write for write in writes if write.kind != "upsert"])
+        if upserts:
+            changes = self._load_writes(upserts)
+            rows = self._without_keys_of(rows, changes).union(greatest_row(changes, self.key, ["write_number"]))
+        return rows.drop("write_number")
 
     def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add ``rows`` and keep all earlier ones."""
         self._write(rows, "append", label)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
-        """Make ``rows`` the whole table."""
         self._write(rows, "replace", label)
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
-        """Add ``rows``, one per key, in place of the earlier rows with their keys.
-
-        Only these rows are written. Now and then the table is rewritten, to keep reads cheap.
-        """
+        """Write only the changed rows. Now and then the whole table is rewritten, to keep reads cheap."""
         current = self._current()
-        if sum(write.kind == "upsert" for write in current) >= UPSERTS_PER_SNAPSHOT:
+        if sum(write.kind == "upsert" for write in current) >= UPSERTS_PER_SNAPSHOT and not self.has(label):
             self.replace(self.read())
         self._write(rows, "upsert" if current else "append", label)
 
     def has(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return any(write.label == label for write in self._finished())
+        return bool(label) and any(write.label == label for write in self._finished())
 
     def folders(self) -> list[str]:
-        """The subfolders that make up the table now. A retention job may remove any older one."""
+        """The subfolders that make up the table now. A retention job may remove those numbered lower."""
         return [self._folder(write) for write in self._current()]
 
-    def _merge(self, writes: list[_Write]) -> DataFrame:
-        def load(chosen: list[_Write]) -> DataFrame:
-            folder_name = F.split(F.element_at(F.split("_metadata.file_path", "/"), -2), r"\.")
-            return self._load([self._folder(write) for write in chosen], label=folder_name[2], _write=folder_name[0])
-
-        if not writes:
-            return self.spark.createDataFrame([], record(self.schema, label=STRING)).limit(0)
-        rows = load([write for write in writes if write.kind != "upsert"]).drop("_write")
-        upserts = [write for write in writes if write.kind == "upsert"]
-        if not upserts:
-            return rows
-        changed = greatest_row(load(upserts), self.key, ["_write"]).drop("_write")
-        keys = load(upserts).select(F.struct(*self.key).alias("_key"))
-        return rows.join(keys, F.struct(*self.key) == F.col("_key"), "left_anti").union(changed)
-
-    def _load(self, paths: str | list[str], **extra: Column | str) -> DataFrame:
-        rows = self.spark.read.format(self.format).options(**self._options()).schema(self.schema).load(paths)
-        return rows.withColumns({name: F.lit(value) for name, value in extra.items()})
-
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         if not re.fullmatch(r"[A-Za-z0-9_-]*", label):
-            raise ValueError(f"A label may hold letters, digits, '_' and '-', not {label!r}")
+            raise ValueError(f"A label may hold letters, digits, '_' and '-', which {label!r} does not")
         if self._is_foreign():
             raise ValueError(f"{self.location} holds other files; copy them into a new table first")
-        if label and self.has(label):
+        if self.has(label):
             return
         number = max((int(write.number) for write in self._finished()), default=0) + 1
         write = _Write(f"{number:010d}", kind, label, uuid.uuid4().hex[:8])
-        files, markers = self._resolve(MARKERS)
-        files.mkdirs(markers)
-        conform(rows, self.schema).write.format(self.format).options(**self._options()).save(self._folder(write))
-        files.create(self._resolve(MARKERS, ".".join(write))[1], False).close()
+        files, marker = hadoop_path(self.spark, f"{self.location}/{MARKERS}/{'.'.join(write)}")
+        files.mkdirs(marker.getParent())
+        self._save(rows, "errorifexists", {**self._options(), "path": self._folder(write)})
+        files.create(marker, False).close()
+
+    def _load_writes(self, writes: list[_Write]) -> DataFrame:
+        rows = self._load(self._options(), [self._folder(write) for write in writes])
+        folder_name = F.split(F.substring_index("_metadata.file_path", "/", -2), r"\.")
+        return rows.withColumns({"write_number": folder_name[0], "write_label": folder_name[2]})
 
     def _finished(self) -> list[_Write]:
-        return sorted(_Write(*name.split(".")) for name in self._names(MARKERS) if name[0].isdigit())
+        files, markers = hadoop_path(self.spark, f"{self.location}/{MARKERS}")
+        names = [status.getPath().getName() for status in files.listStatus(markers)] if files.exists(markers) else []
+        return sorted(_Write(*name.split(".")) for name in names if name[0].isdigit())
 
     def _current(self) -> list[_Write]:
         writes = self._finished()
         return writes[max((at for at, write in enumerate(writes) if write.kind == "replace"), default=0) :]
 
     def _is_foreign(self) -> bool:
-        files, root = self._resolve()
-        if not files.exists(root) or (files.isDirectory(root) and files.exists(self._resolve(MARKERS)[1])):
+        files, markers = hadoop_path(self.spark, f"{self.location}/{MARKERS}")
+        root = markers.getParent()
+        if not files.exists(root) or (files.isDirectory(root) and files.exists(markers)):
             return False
         return files.listStatusIterator(root).hasNext()
 
-    def _names(self, folder: str) -> list[str]:
-        files, path = self._resolve(folder)
-        return [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
-
-    def _resolve(self, *names: str):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path("/".join([self.location, *names]))
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
     def _folder(self, write: _Write) -> str:
         return f"{self.location}/{'.'.join(write)}"
 
@@ -144,13 +176,47 @@ class Table:
         return {**FILE_FORMATS[self.format], **self.options}
 
 
-def scratch_table(spark: SparkSession, name: str, schema: StructType, **settings) -> Table:
+class ConnectorTable(Table):
+    """A collection or table in a database, reached through one of the ``CONNECTORS``.
+
+    Writes are as atomic as the connector makes them. Labels are not kept, so a repeated append appends again.
+    """
+
+    def read_labeled(self) -> DataFrame:
+        return self._load(self._options()).withColumn("write_label", F.lit(""))
+
+    def append(self, rows: DataFrame, label: str = "") -> None:
+        self._save(rows, "append", self._options())
+
+    def replace(self, rows: DataFrame, label: str = "") -> None:
+        # The rows may come from this very table, so they are secured before it is emptied.
+        self._save(materialize(rows), "overwrite", self._options())
+
+    def upsert(self, rows: DataFrame, label: str = "") -> None:
+        self.replace(self._without_keys_of(self.read(), rows).union(conform(rows, self.schema)))
+
+    def has(self, label: str) -> bool:
+        return False
+
+    def _options(self) -> dict[str, str]:
+        return {CONNECTORS[self.format]: self.location, **self.options}
+
+
+def open_table(spark: SparkSession, location: str, schema: StructType, format: str = "parquet", **settings) -> Table:
+    """The table at ``location``: files for a file format, and otherwise the connector called ``format``."""
+    if format not in FILE_FORMATS and format not in CONNECTORS:
+        raise ValueError(f"The format must be one of {[*FILE_FORMATS, *CONNECTORS]}, not {format!r}")
+    kind = FileTable if format in FILE_FORMATS else ConnectorTable
+    return kind(spark, location, schema, format=format, **settings)
+
+
+def scratch_table(spark: SparkSession, name: str, schema: StructType, **settings) -> FileTable:
     """A new, empty table in the cluster's shared scratch folder."""
-    return Table(spark, scratch_path(spark, name), schema, **settings)
+    return FileTable(spark, scratch_folder(spark, name), schema, **settings)
 
 
-def scratch_copy(rows: DataFrame, name: str) -> Table:
+def scratch_copy(rows: DataFrame, name: str) -> FileTable:
     """A scratch table that starts as ``rows``, for running a job without changing its input."""
     table = scratch_table(rows.sparkSession, name, rows.schema)
-    table.replace(rows)
+    table.replace(use_all_cores(rows))
     return table

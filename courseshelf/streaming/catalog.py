@@ -12,34 +12,34 @@ from courseshelf.operators.features import bucket_frequencies, count_buckets, id
 from courseshelf.operators.works import RECENCY, work_key
 from courseshelf.schemas import CATALOG, LONG, STRING, TIMESTAMP, record
 from courseshelf.sources.tables import Table
-from courseshelf.streaming.runner import Schedule, start
+from courseshelf.streaming.runner import Deployment
 
 CURRENT_WORKS = record(CATALOG, copies=LONG, first_seen=TIMESTAMP, work=BinaryType())
 MENU_KEY = ["facet", "value"]
 MENUS = record(facet=STRING, value=STRING, entry_count=LONG, first_seen=TIMESTAMP, last_seen=TIMESTAMP)
 
 
-def maintain_works(entries: DataFrame, works: Table, schedule: Schedule) -> StreamingQuery:
+def maintain_works(entries: DataFrame, works: Table, deployment: Deployment) -> StreamingQuery:
     """Keep each work's newest entry in ``works``, keyed by ``work``. A late, older copy is only counted."""
     current = entries.groupBy(work_key().alias("work")).agg(
         F.max_by(F.struct(*CATALOG.names), F.struct(*RECENCY)).alias("newest"),
         F.count("*").alias("copies"),
         F.min("last_updated").alias("first_seen"),
     )
-    return start(current.select("newest.*", "copies", "first_seen", "work"), schedule, works.upsert)
+    return deployment.start(current.select("newest.*", "copies", "first_seen", "work"), works.upsert)
 
 
-def maintain_menus(entries: DataFrame, menus: Table, schedule: Schedule) -> StreamingQuery:
+def maintain_menus(entries: DataFrame, menus: Table, deployment: Deployment) -> StreamingQuery:
     """Keep the values of all four filter menus current, with their counts and time spans."""
-    return start(facet_values(entries), schedule, menus.upsert)
+    return deployment.start(facet_values(entries), menus.upsert)
 
 
 def maintain_weights(
-    entries: DataFrame, stop_words: Sequence[str], weights: Table, schedule: Schedule
+    entries: DataFrame, stop_words: Sequence[str], weights: Table, deployment: Deployment
 ) -> StreamingQuery:
     """Publish the bucket weights after every batch. The state is one counter per bucket."""
 
     def store(frequencies: DataFrame, label: str) -> None:
         weights.replace(idf_table(frequencies), label)
 
-    return start(bucket_frequencies(count_buckets(entries, stop_words)), schedule, store, mode="complete")
+    return deployment.start(bucket_frequencies(count_buckets(entries, stop_words)), store, mode="complete")

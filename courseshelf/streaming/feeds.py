@@ -25,7 +25,7 @@ from courseshelf.schemas import CATALOG, INT, LONG, STRING, TIMESTAMP, record
 from courseshelf.scratch import stage
 from courseshelf.sources.feeds import FEEDS, Feed
 from courseshelf.sources.tables import Table
-from courseshelf.streaming.runner import Schedule, start
+from courseshelf.streaming.runner import Deployment
 
 TOO_MANY_REQUESTS = 429
 
@@ -54,7 +54,7 @@ RUN_PROGRESS = record(
 
 
 def ingest_responses(
-    responses: DataFrame, catalog: Table, quarantine: Table, schedule: Schedule, feeds: Sequence[Feed] = FEEDS
+    responses: DataFrame, catalog: Table, quarantine: Table, deployment: Deployment, feeds: Sequence[Feed] = FEEDS
 ) -> StreamingQuery:
     """Append the records of every usable response once, planned or not, and quarantine the others."""
 
@@ -62,10 +62,10 @@ def ingest_responses(
         quarantine.append(rejected_pages(pages), label)
         catalog.append(assign_ids(explode_records(usable_pages(pages)), label), label)
 
-    return start(distinct_responses(validate_pages(responses, feeds).drop("records")), schedule, store)
+    return deployment.start(distinct_responses(validate_pages(responses, feeds).drop("records")), store)
 
 
-def watch_health(responses: DataFrame, health: Table, schedule: Schedule) -> StreamingQuery:
+def watch_health(responses: DataFrame, health: Table, deployment: Deployment) -> StreamingQuery:
     """Keep each feed's hourly counts of good, throttled, failed and broken responses current."""
     verdict = F.col("verdict")
     attempts = validate_pages(responses).select(
@@ -84,11 +84,11 @@ def watch_health(responses: DataFrame, health: Table, schedule: Schedule) -> Str
             F.max("elapsed_ms").alias("max_elapsed_ms"),
         )
     )
-    return start(hours, schedule, health.upsert)
+    return deployment.start(hours, health.upsert)
 
 
 def track_runs(
-    responses: DataFrame, tasks: DataFrame, answered: Table, progress: Table, schedule: Schedule
+    responses: DataFrame, tasks: DataFrame, answered: Table, progress: Table, deployment: Deployment
 ) -> StreamingQuery:
     """Keep each run's ``progress`` against ``tasks`` current. A task once secured stays secured.
 
@@ -116,4 +116,4 @@ def track_runs(
         )
         progress.upsert(runs.where("answered_tasks > 0"), label)
 
-    return start(task_states, schedule, store)
+    return deployment.start(task_states, store)

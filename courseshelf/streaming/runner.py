@@ -1,58 +1,62 @@
-"""Starting a stream whose batches change stored tables exactly once."""
+"""Running a stream whose batches change stored tables exactly once."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from courseshelf.scratch import cached, scratch_path
+from courseshelf.scratch import cached, scratch_folder
+from courseshelf.sources.tables import FileTable
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-@dataclass(frozen=True)
-class Schedule:
-    """Where a stream keeps its progress, and how often it looks for new rows.
+class Deployment:
+    """Where one streaming job keeps its progress and tables, and how often it looks for new rows.
 
-    Without an ``interval`` such as ``"1 minute"``, it takes what has arrived so far and then ends.
+    Without a ``location`` it starts afresh in a scratch folder. Without an ``interval`` such as
+    ``"1 minute"``, it takes what has arrived so far and then ends.
     """
 
-    checkpoint: str
-    interval: str | None = None
-
-    @classmethod
-    def once(cls, spark: SparkSession) -> "Schedule":
-        """Read a stream from its beginning to its present end, with a new scratch checkpoint."""
-        return cls(scratch_path(spark, "stream"))
-
-
-def start(
-    stream: DataFrame, schedule: Schedule, store: Callable[[DataFrame, str], None], mode: str = "update"
-) -> StreamingQuery:
-    """Call ``store`` with each batch's rows, in the given output ``mode``, and a label for its writes.
-
-    A batch that Spark repeats after a stop has the same label, so the tables skip what they already
-    hold. No row is ever too late, so state is never evicted; unless the session names a state store,
-    it is therefore kept in RocksDB and not on the executors' heaps.
-    """
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        # Computing the batch is what advances the state, so it happens even if every write is skipped.
-        with cached(batch):
-            batch.write.format("noop").mode("append").save()
-            store(batch, f"{query_id}-{batch_id}")
-
-    trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", schedule.checkpoint)
-    conf = stream.sparkSession.conf
-    is_unset = conf.get(STATE_STORE_SETTING, None) is None
+    def __init__(self, spark: SparkSession, location: str | None = None, interval: str | None = None):
+        self.spark = spark
+        self.location = location or scratch_folder(spark, "stream")
+        self.interval = interval
+
+    def table(self, name: str, schema: StructType, key: Sequence[str] = ("id",)) -> FileTable:
+        """One of the job's own tables."""
+        return FileTable(self.spark, f"{self.location}/{name}", schema, key)
+
+    def start(self, stream: DataFrame, store: Callable[[DataFrame, str], None], mode: str = "update") -> StreamingQuery:
+        """Call ``store`` with each batch's rows, in the given output ``mode``, and a label for its writes.
+
+        A batch that Spark repeats after a stop has the same label, so tables skip what they already hold.
+        """
+
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            with cached(batch):
+                # Computing the batch is what advances the state, so it happens even if every write is skipped.
+                batch.select().write.format("noop").mode("append").save()
+                store(batch, f"{query_id}-{batch_id}")
+
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{self.location}/checkpoint")
+        with _state_on_disk(self.spark):
+            return writer.trigger(**trigger).foreachBatch(on_batch).start()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Use RocksDB unless the session names a state store. No row is ever too late, so state only grows."""
+    if spark.conf.get(STATE_STORE_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(STATE_STORE_SETTING, DISK_STATE_STORE)
     try:
-        if is_unset:
-            conf.set(STATE_STORE_SETTING, DISK_STATE_STORE)
-        return writer.trigger(**trigger).foreachBatch(on_batch).start()
+        yield
     finally:
-        if is_unset:
-            conf.unset(STATE_STORE_SETTING)
+        spark.conf.unset(STATE_STORE_SETTING)

@@ -14,12 +14,12 @@ from courseshelf.operators.ordering import rank_by_count
 from courseshelf.operators.pages import assign_ids, distinct_responses, explode_records, usable_pages, validate_pages
 from courseshelf.operators.request_logs import requests_for_route
 from courseshelf.schemas import DOUBLE, INT, LONG, STRING, record
-from courseshelf.scratch import stage
+from courseshelf.scratch import materialize
 from courseshelf.similarity.copies import DistinctVectors
 from courseshelf.similarity.matching import Rules, match_between
 from courseshelf.similarity.recommenders import SHOWN
 from courseshelf.sources.tables import Table
-from courseshelf.streaming.runner import Schedule, start
+from courseshelf.streaming.runner import Deployment
 
 RECORD_NEIGHBORS = record(
     fetch_id=LONG, pos=INT, neighbor_id=STRING, title=STRING, link=STRING, score=DOUBLE, rank=INT
@@ -33,25 +33,24 @@ def recommend_arrivals(
     catalog: DataFrame,
     stop_words: Sequence[str],
     recommendations: Table,
-    schedule: Schedule,
+    deployment: Deployment,
     rules: Rules = Rules(),
 ) -> StreamingQuery:
     """Append each arriving record's neighbors in ``catalog``, which is vectorized once, at the start."""
-    vectors, idf = fit_vectors(catalog, stop_words, keep=["category", *SHOWN])
+    vectors, weights = fit_vectors(catalog, stop_words, keep=["category", *SHOWN])
     stored = DistinctVectors(vectors)
     origin = ["fetch_id", "pos"]
 
     def store(pages: DataFrame, label: str) -> None:
         records = assign_ids(explode_records(usable_pages(pages)))
-        # The stream's own session has adaptive execution switched off; the catalog's does not.
-        counted = stage(count_buckets(records, stop_words, keep=["category", *origin]), catalog.sparkSession)
-        matches = match_between(DistinctVectors(apply_idf(counted, idf)), stored, rules)
+        counted = materialize(count_buckets(records, stop_words, keep=["category", *origin]))
+        matches = match_between(DistinctVectors(apply_idf(counted, weights.idf)), stored, rules)
         recommendations.append(matches.rows(own=origin, shown=SHOWN), label)
 
-    return start(distinct_responses(validate_pages(responses).drop("records", "body")), schedule, store)
+    return deployment.start(distinct_responses(validate_pages(responses).drop("records", "body")), store)
 
 
-def count_views(lookups: DataFrame, catalog: DataFrame, views: Table, schedule: Schedule) -> StreamingQuery:
+def count_views(lookups: DataFrame, catalog: DataFrame, views: Table, deployment: Deployment) -> StreamingQuery:
     """Keep each entry's number of answered detail requests per UTC day current."""
     wanted = requests_for_route(lookups, "detail").select(
         utc_day(F.col("received_at")).alias("request_day"), canonical_id(F.col("course_id")).alias("id")
@@ -62,7 +61,7 @@ def count_views(lookups: DataFrame, catalog: DataFrame, views: Table, schedule:
     def store(changed: DataFrame, label: str) -> None:
         views.upsert(catalog.join(changed, "id"), label)
 
-    return start(counts, schedule, store)
+    return deployment.start(counts, store)
 
 
 def daily_top(views: DataFrame, k: int = 5) -> DataFrame:

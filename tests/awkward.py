@@ -47,6 +47,7 @@ def courses():
         ),
         *(entry(30 + n, "maps", "rivers", category=None, hours=n, **shared) for n in range(2)),
         *(entry(40 + n, "graphs spark", hours=700 + 5 * n) for n in range(8)),
+        *(entry(60 + n, f"Motion {n % 9}", category="Physics") for n in range(25)),
         entry(50, "Tides", "", category="General", link=f"{COURSE}tides"),
         entry(51, "From the future", category="General", link=f"{COURSE}future", hours=9000),
         entry(52, "Timeless", category="General", link=f"{COURSE}timeless", hours=None),

@@ -1,7 +1,9 @@
 """Building small inputs, and comparing results."""
 
+import importlib
 import json
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -93,6 +95,13 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def sql_of(query):
+    """The DuckDB statement that restates a ready-made query, or None."""
+    if query.__module__.endswith(".learning"):
+        return None
+    return getattr(importlib.import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
+
+
 def run_sql(folder, statement):
     with duckdb.connect() as database:
         for name in INPUT_TABLES:
@@ -134,8 +143,38 @@ def assert_same_rows(actual, expected):
 def _same(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, abs_tol=1e-9) or (math.isnan(got) and math.isnan(wanted))
+    if isinstance(got, list) and isinstance(wanted, list):
+        return len(got) == len(wanted) and all(map(_same, got, wanted))
+    if isinstance(got, dict) and isinstance(wanted, dict):
+        return list(got) == list(wanted) and all(map(_same, got.values(), wanted.values()))
     return got == wanted
 
 
+def evaluate(spark, expression, inputs, kind="string"):
+    """The value of a column expression for each input, in order."""
+    df = spark.createDataFrame([(value,) for value in inputs], f"value {kind}")
+    return df.select(expression(df["value"])).toArrow().column(0).to_pylist()
+
+
+def components(edges):
+    """Each node's smallest connected node."""
+    groups = {}
+    for ends in edges:
+        joined = set().union(*(groups.get(end, {end}) for end in ends))
+        groups.update(dict.fromkeys(joined, joined))
+    return {node: min(group) for node, group in groups.items()}
+
+
+@contextmanager
+def settings(spark, changes):
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in changes:
+            spark.conf.unset(name)
+
+
 def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()

@@ -1,0 +1,83 @@
+"""The in-task scoring against plain matrix products, with blocks small enough to reach every branch."""
+
+from unittest.mock import patch
+
+import numpy as np
+import pyarrow as pa
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from courseshelf.similarity import kernels
+from courseshelf.similarity.kernels import TilePair, all_pairs, best_pairs, spanning_pairs
+from tests.helpers import components, random_vectors
+
+
+@st.composite
+def cases(draw):
+    """A tile pair, block sizes, a threshold, and the score of each ordered pair above it."""
+    count = draw(st.integers(2, 50))
+    matrix = random_vectors(count, draw(st.sampled_from([4, 12, 40])), 3, draw(st.integers(0, 99)))
+    split = draw(st.integers(0, count - 1))
+    left, right = (range(split), range(split, count)) if split else (range(count), range(count))
+    labels = draw(st.lists(st.sampled_from([None, *"aabcdefg"]), min_size=count, max_size=count))
+    columns = {"buckets": [np.flatnonzero(row) for row in matrix], "weights": [row[row != 0] for row in matrix]}
+    tiles = TilePair(pa.table({**columns, "link": pa.array(labels, pa.string())}), left, right)
+    sizes = {
+        "BLOCK_SCORES": draw(st.sampled_from([1, 90, 10_000])),
+        "BLOCK_COLUMNS": draw(st.sampled_from([3, 16, 100])),
+        "DENSE_SHARE": draw(st.sampled_from([0, 0.02, 2])),
+        "SHORTLIST_PAIRS": draw(st.sampled_from([5, 10_000])),
+    }
+    min_score, scores = draw(st.sampled_from([-2.0, 0.395, 0.5])), matrix @ matrix.T
+    above = {(a, b): scores[a, b] for a in left for b in right if a != b and scores[a, b].round(9) > min_score}
+    return tiles, sizes, min_score, above | {(b, a): score for (a, b), score in above.items()}
+
+
+def gathered(batches):
+    triples = [triple for batch in batches for triple in zip(*batch)]
+    pairs = {(owner, neighbor): score for owner, neighbor, score in triples}
+    assert len(pairs) == len(triples)
+    return pairs
+
+
+def best_by_brute_force(above, labels, k):
+    eligible = {(a, b): score.round(9) for (a, b), score in above.items() if labels[b] not in (None, labels[a])}
+    best = {}
+    for (owner, neighbor), score in eligible.items():
+        by_label = best.setdefault(owner, {})
+        by_label[labels[neighbor]] = max(score, by_label.get(labels[neighbor], score))
+    return {
+        (owner, neighbor)
+        for (owner, neighbor), score in eligible.items()
+        if score == best[owner][labels[neighbor]] and sum(other > score for other in best[owner].values()) < k
+    }
+
+
+@settings(deadline=None)
+@given(cases())
+def test_all_pairs(case):
+    tiles, sizes, min_score, above = case
+    with patch.multiple(kernels, **sizes):
+        found = gathered(all_pairs(tiles, min_score, mutual=True))
+    assert found == pytest.approx(above, abs=1e-12)
+    assert all(found[b, a] == score for (a, b), score in found.items())
+
+
+@settings(deadline=None, max_examples=200)
+@given(cases(), st.integers(1, 5), st.sampled_from([None, "link"]))
+def test_best_pairs(case, k, one_per):
+    tiles, sizes, min_score, above = case
+    labels = tiles.rows["link"].to_pylist() if one_per else range(len(tiles.rows))
+    with patch.multiple(kernels, **sizes):
+        assert set(gathered(best_pairs(tiles, min_score, True, k, one_per))) == best_by_brute_force(above, labels, k)
+
+
+@settings(deadline=None)
+@given(cases())
+def test_spanning_pairs(case):
+    tiles, sizes, min_score, above = case
+    with patch.multiple(kernels, **sizes):
+        links = gathered(spanning_pairs(tiles, min_score))
+    assert len(links) < len(tiles.rows)
+    assert components(links) == components(above)

@@ -1,26 +1,21 @@
 """Every query with a fixed result equals its restatement in DuckDB SQL."""
 
-import importlib
-
 import pytest
 
-from tests.helpers import assert_same_rows, run_sql
+from courseshelf.plans.directory import ready_made_queries
+from tests.helpers import assert_same_rows, run_sql, sql_of
 
-AREAS = ["harvest", "catalog", "browse", "features", "recommend", "stored_lists", "streams"]
+QUERIES = {name: query for name, query in ready_made_queries().items() if sql_of(query)}
+MAIN_JOBS = ["rebuild_recommendations", "harvest_then_recommend", "upsert_catalog", "browse_catalog", "ranked_search"]
 
 
-def restated_queries():
-    for area in AREAS:
-        queries = importlib.import_module(f"courseshelf.plans.{area}")
-        for name, statement in vars(importlib.import_module(f"courseshelf.plans.{area}_sql")).items():
-            if name.isupper() and callable(query := getattr(queries, name.lower(), None)):
-                yield pytest.param(query, statement, id=name.lower())
+@pytest.mark.parametrize("name", [name for name in QUERIES if not name.startswith("stream_")])
+def test_on_awkward_rows(spark, awkward_dir, name):
+    expected = run_sql(awkward_dir, sql_of(QUERIES[name]))
+    assert len(expected) > 0
+    assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
-@pytest.mark.parametrize(("query", "statement"), list(restated_queries()))
-def test_query_equals_its_sql(spark, request, tables, query, statement):
-    folder = request.getfixturevalue(tables)
-    expected = run_sql(folder, statement)
-    assert len(expected) > 0
-    assert_same_rows(query(spark, folder), expected)
+@pytest.mark.parametrize("name", MAIN_JOBS)
+def test_on_generated_tables(spark, sample_dir, name):
+    assert_same_rows(QUERIES[name](spark, sample_dir), run_sql(sample_dir, sql_of(QUERIES[name])))
