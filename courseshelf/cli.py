@@ -64,7 +64,11 @@ ARGUMENTS = {
         "--max-distance": {"type": float, "default": Rules().max_distance},
         "--stop-words": {"type": Path, "help": "text file of stop words; English ones by default"},
     },
-    "search": {"--search": {"choices": SEARCHES, "default": "exact"}, "--seed": {"type": int, "default": SEED}},
+    "search": {
+        "--search": {"choices": SEARCHES, "default": "exact", "help": "'sampling' suits very large categories"},
+        "--seed": {"type": int, "default": SEED},
+        "--break-ties": {"action": "store_true", "help": "cut each list at --neighbors, smaller ids first"},
+    },
     "index": {
         "--index": {"required": True, "help": "folder of the saved weights, vectors and lists"},
         "--rebuild": {"action": "store_true", "help": "start over and fit the weights anew"},
@@ -107,7 +111,7 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 def recommend(spark: SparkSession, args: Namespace) -> None:
     """Recompute all recommendations and replace the stored ones."""
     catalog, lists = _catalog(spark, args), _lists(spark, args)
-    recommending.rebuild(catalog.read(), lists, _stop_words(args), _rules(args), _hashing(args))
+    recommending.rebuild(catalog.read_existing(), lists, _stop_words(args), _rules(args), _hashing(args))
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
@@ -118,47 +122,47 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Give lists to the entries that have none, and delete those of removed entries."""
-    recommending.backfill(_catalog(spark, args).read(), _lists(spark, args), _stop_words(args), _rules(args))
+    recommending.backfill(_catalog(spark, args).read_existing(), _lists(spark, args), _stop_words(args), _rules(args))
 
 
 def index(spark: SparkSession, args: Namespace) -> None:
     """Add the catalog's new entries to a saved recommendation index, building it first if there is none."""
     saved = recommending.RecommendationIndex.at(spark, args.index, _stop_words(args), _rules(args))
     update = saved.build if args.rebuild or not saved.is_built() else saved.add
-    update(_catalog(spark, args).read())
+    update(_catalog(spark, args).read_existing())
 
 
 def repair(spark: SparkSession, args: Namespace) -> None:
     """Drop dead, repeated and self-referring links from the stored lists, and refresh their titles."""
     dropped = FileTable(spark, f"{args.records}/dropped_elements", recommending.DROPPED_ELEMENTS)
-    recommending.repair(_catalog(spark, args).read(), _lists(spark, args), dropped)
+    recommending.repair(_catalog(spark, args).read_existing(), _lists(spark, args), dropped)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Keep only each work's newest entry, and record a redirect for every removed id."""
     catalog, redirects = _catalog(spark, args), FileTable(spark, f"{args.records}/redirects", cataloging.REDIRECTS)
-    cataloging.compact(catalog.read(), catalog, redirects, _feeds(args))
+    cataloging.compact(catalog.read_existing(), catalog, redirects, _feeds(args))
 
 
 def dump(spark: SparkSession, args: Namespace) -> None:
     """Write the catalog as JSON documents, as a document store holds them."""
-    cataloging.copy_table(_catalog(spark, args), cataloging.catalog_documents(spark, args.documents))
+    cataloging.catalog_documents(spark, args.documents).replace(_catalog(spark, args).read_existing())
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Replace the catalog by the entries in a folder of JSON documents."""
-    cataloging.copy_table(cataloging.catalog_documents(spark, args.documents), _catalog(spark, args))
+    _catalog(spark, args).replace(cataloging.catalog_documents(spark, args.documents).read_existing())
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish one JSON document per entry, with its details and recommendations."""
-    cataloging.publish(_catalog(spark, args).read(), _lists(spark, args).read(), args.documents)
+    cataloging.publish(_catalog(spark, args).read_existing(), _lists(spark, args).read(), args.documents)
 
 
 def browse(spark: SparkSession, args: Namespace) -> None:
     """Print one page of the entries that match a title expression and facet values, as JSON lines."""
     facets = {facet: getattr(args, facet) for facet in FACETS}
-    page = browsing.browse(_catalog(spark, args).read(), args.title, facets, args.page, args.limit)
+    page = browsing.browse(_catalog(spark, args).read_existing(), args.title, facets, args.page, args.limit)
     for line in page.toJSON().toLocalIterator():
         print(line)
 
@@ -247,7 +251,7 @@ def _harvest(spark: SparkSession, args: Namespace) -> Harvest:
     if args.inputs:
         return Harvest.recorded(Inputs(spark, args.inputs), _feeds(args))
     runs, landing = _landing(spark, args)
-    return Harvest(runs.read(), args.subjects, landing.read(), _feeds(args))
+    return Harvest(runs.read_existing(), args.subjects, landing.read(), _feeds(args))
 
 
 def _stop_words(args: Namespace) -> list[str]:
@@ -255,7 +259,7 @@ def _stop_words(args: Namespace) -> list[str]:
 
 
 def _rules(args: Namespace) -> Rules:
-    return Rules(args.neighbors, args.max_distance)
+    return Rules(args.neighbors, args.max_distance, break_ties=getattr(args, "break_ties", False))
 
 
 def _hashing(args: Namespace) -> Hashing | None:

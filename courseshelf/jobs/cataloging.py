@@ -35,11 +35,6 @@ def catalog_documents(spark: SparkSession, location: str, format: str = "json",
     return open_table(spark, location, CATALOG, format, stored_names=DOCUMENT_NAMES, **settings)
 
 
-def copy_table(source: Table, target: Table) -> None:
-    """Replace ``target`` by the rows of ``source``. A document that breaks the schema fails the job."""
-    target.replace(source.read())
-
-
 def publish(catalog: DataFrame, recommendations: DataFrame, location: str) -> Table:
     """Replace the publication at ``location`` by one JSON document per entry, with its recommendations."""
     documents = course_documents(catalog, recommendations)

@@ -54,13 +54,13 @@ def _regroup(points: DataFrame, centers: np.ndarray, earlier: np.ndarray) -> tup
     """Group by nearest center: the groups' means and sizes, and how many entries left an ``earlier`` group."""
     k, width = centers.shape
 
-    def totals(cells: SparseRows, batch: pa.RecordBatch) -> np.ndarray:
+    def totals(cells: SparseRows, copies: np.ndarray) -> np.ndarray:
         own = _nearest(cells, centers)
-        amounts = np.eye(k)[own] * batch["copies"].to_numpy()[:, None]
+        amounts = np.eye(k)[own] * copies[:, None]
         arrivals = amounts[own != _nearest(cells, earlier)]
         return np.column_stack([cells.combine(amounts, width), amounts.sum(axis=0), arrivals.sum(axis=0)])
 
-    summed = sum_over_vectors(points.select("buckets", "weights", "copies"), (k, width + 2), totals)
+    summed = sum_over_vectors(points, (k, width + 2), totals, columns=["copies"])
     sums, sizes, arrivals = np.split(summed, [width, width + 1], axis=1)
     means = np.where(sizes > 0, sums / np.maximum(sizes, 1), centers)
     return means, sizes.ravel().astype(np.int64), int(arrivals.sum())

@@ -1,7 +1,6 @@
 """Compact dense vectors: a truncated singular value decomposition of the TF-IDF vectors."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +13,11 @@ from courseshelf.similarity.sparse import SparseRows
 def leading_directions(vectors: DataFrame, dimensions: int, num_buckets: int = NUM_BUCKETS) -> np.ndarray:
     """The orthonormal directions, as rows, that keep the most squared length. Exact, and from one pass."""
 
-    def gram(cells: SparseRows, _: pa.RecordBatch) -> np.ndarray:
+    def gram(cells: SparseRows) -> np.ndarray:
         dense = cells.dense(num_buckets)
         return dense.T @ dense
 
-    total = sum_over_vectors(vectors.select("buckets", "weights"), (num_buckets, num_buckets), gram)
+    total = sum_over_vectors(vectors, (num_buckets, num_buckets), gram)
     directions = np.linalg.eigh(total).eigenvectors.T[::-1][:dimensions]
     # A direction's sign is arbitrary. Making its largest number positive gives every run the same one.
     largest = np.take_along_axis(directions, np.abs(directions).argmax(axis=1, keepdims=True), axis=1)

@@ -1,19 +1,25 @@
-"""Topics that span courses and books, by latent Dirichlet allocation."""
+"""Topics that span courses and books, by non-negative matrix factorization of their word vectors.
+
+Each pass fits every text as a mixture of the current topics, where the text lies, and sums up just
+what is needed to refit the topics. Unlike LDA, it works on TF-IDF weights, which keep boilerplate out.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courseshelf.learning.words import choose_vocabulary, with_words
-from courseshelf.operators.skew import partition_count
-from courseshelf.scratch import materialize, measure
+from courseshelf.learning.matrices import sum_over_vectors
+from courseshelf.learning.words import word_vectors
+from courseshelf.similarity.copies import DistinctVectors
 from courseshelf.similarity.hashing import SEED
+from courseshelf.similarity.sparse import SparseRows, list_array
 
-MIXTURES = "id string, source_name string, topic int, leading_terms array<string>, share double"
+SWEEPS = 8
+# Amounts below this are floating-point noise, which must not be scaled up into shares.
+NOISE = 1e-12
 
 
 def learn_topics(
@@ -22,36 +28,55 @@ def learn_topics(
     topics: int = 20,
     leading_terms: int = 8,
     min_share: float = 0.05,
-    passes: int = 10,
-    vocabulary_size: int = 16_384,
+    passes: int = 8,
     seed: int = SEED,
 ) -> DataFrame:
     """One row per entry and topic with at least ``min_share`` of it, with that topic's leading terms.
 
     Each distinct text is learned from once, so a much-copied work cannot claim a topic of its own. An
-    entry without any word of the vocabulary has no row.
+    entry with no word of any topic has no row.
     """
-    spark = catalog.sparkSession
-    worded = materialize(with_words(catalog, stop_words).select("id", "source_name", "terms"))
-    # The optimizer draws random numbers per partition and row, so both are fixed by content.
-    distinct = worded.select("terms").distinct().repartition(partition_count(spark), F.xxhash64("terms"))
-    texts, seen = measure(distinct.sortWithinPartitions("terms"), count=F.count("*"))
-    vocabulary, size = choose_vocabulary(texts, seen["count"], vocabulary_size)
-    if not size:
-        return spark.createDataFrame([], MIXTURES)
-
-    counter = CountVectorizer(inputCol="terms", outputCol="features").fit(
-        vocabulary.agg(F.collect_list("term").alias("terms"))
-    )
-    # Every pass sees all texts, so its estimate needs little averaging with the ones before.
-    lda = LDA(k=topics, maxIter=passes, seed=seed, subsamplingRate=1.0, learningOffset=0.01, learningDecay=0.01)
-    model = lda.setOptimizeDocConcentration(False).fit(counter.transform(texts))
-
-    words = counter.vocabulary
-    names = [[words[at] for at in row.termIndices] for row in sorted(model.describeTopics(leading_terms).collect())]
-    known = counter.transform(worded).where(F.size(F.unwrap_udt("features")["indices"]) > 0)
-    shares = model.transform(known).select(
-        "id", "source_name", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
-    )
-    named = shares.where(F.col("share") >= min_share).withColumn("leading_terms", F.get(F.lit(names), "topic"))
-    return named.select("id", "source_name", "topic", "leading_terms", "share")
+    vectors, words = word_vectors(catalog, stop_words, keep=["source_name"])
+    model = fit_topics(DistinctVectors(vectors, block=None).vectors, topics, len(words), passes, seed)
+    shared = catalog.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("array<double>")
+    def mixture(buckets: pa.Array, weights: pa.Array) -> pa.Array:
+        return list_array(_as_shares(_mixtures(SparseRows.of(buckets, weights), shared.value)))
+
+    names = [[words[at] for at in np.argsort(-topic, kind="stable")[:leading_terms] if topic[at]] for topic in model]
+    shares = vectors.select("id", "source_name", F.posexplode(mixture("buckets", "weights")).alias("topic", "share"))
+    name = F.get(F.lit(names).cast("array<array<string>>"), "topic").alias("leading_terms")
+    return shares.where(F.col("share") >= min_share).select("id", "source_name", "topic", name, "share")
+
+
+def fit_topics(vectors: DataFrame, topics: int, width: int, passes: int, seed: int) -> np.ndarray:
+    """One row per topic, holding its shares of the ``width`` words."""
+    model = _as_shares(np.random.default_rng(seed).gamma(0.2, size=(topics, width)))
+    for _ in range(passes):
+        sums = sum_over_vectors(vectors, (topics, width + topics), _evidence, model)
+        model = _as_shares(_non_negative_fit(sums[:, :width], sums[:, width:]))
+    return model
+
+
+def _evidence(cells: SparseRows, model: np.ndarray) -> np.ndarray:
+    mixtures = _mixtures(cells, model)
+    return np.hstack([cells.combine(mixtures, model.shape[1]), mixtures.T @ mixtures])
+
+
+def _mixtures(cells: SparseRows, model: np.ndarray) -> np.ndarray:
+    return _non_negative_fit(cells.project(model).T, model @ model.T).T
+
+
+def _non_negative_fit(products: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    """Least-squares amounts of each factor, none negative, by coordinate descent on the normal equations."""
+    amounts = np.zeros(products.shape)
+    for _ in range(SWEEPS):
+        for factor, overlaps in enumerate(gram):
+            step = (products[factor] - overlaps @ amounts) / max(overlaps[factor], NOISE)
+            amounts[factor] = np.maximum(amounts[factor] + step, 0)
+    return amounts
+
+
+def _as_shares(matrix: np.ndarray) -> np.ndarray:
+    return matrix / (matrix.sum(axis=1, keepdims=True) + NOISE)

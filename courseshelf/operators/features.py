@@ -178,14 +178,10 @@ def explode_vectors(vectors: DataFrame, *keep: str) -> DataFrame:
     return vectors.select(*keep, cells.alias("bucket", "term_count", "weight")).where("weight > 0")
 
 
-def gather_vectors(cells: DataFrame, *by: str) -> DataFrame:
-    """One unit vector per group, from rows with a ``weight`` and a ``bucket`` that is unique in the group."""
-    gathered = cells.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct("bucket", "weight"))).alias("cells"))
-    parts = {"buckets": F.col("cells.bucket"), "weights": F.col("cells.weight")}
-    return l2_normalize(gathered.withColumns(parts).drop("cells"))
-
-
 def group_profiles(vectors: DataFrame, *by: str) -> DataFrame:
     """The direction of each group's summed vectors, as a unit vector. Groups that sum to zero have none."""
     sums = explode_vectors(vectors, *by).groupBy(*by, "bucket").agg(F.sum("weight").alias("weight"))
-    return gather_vectors(sums, *by)
+    # After the sum, a group has at most one row per bucket.
+    cells = sums.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct("bucket", "weight"))).alias("cells"))
+    parts = {"buckets": F.col("cells.bucket"), "weights": F.col("cells.weight")}
+    return l2_normalize(cells.withColumns(parts).drop("cells"))

@@ -9,19 +9,21 @@ from courseshelf.operators.skew import lookup_join, partition_count
 from courseshelf.scratch import stage
 
 
-def first_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
-    """Each group's first ``n`` rows, numbered in ``rank``.
+def first_rows(
+    df: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int, name: str = "rank"
+) -> DataFrame:
+    """Each group's first ``n`` rows, numbered from 1 in the column ``name``.
 
     Spark plans this as a group limit on both sides of the shuffle, so a hot group sends at most
     ``n`` rows from each task.
     """
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return df.withColumn("rank", rank).where(F.col("rank") <= n)
+    number = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return df.withColumn(name, number).where(F.col(name) <= n)
 
 
 def greatest_row(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each group's row with the greatest values in ``order``, null being the least."""
-    return first_rows(df, by, [F.desc(name) for name in order], 1).drop("rank")
+    return first_rows(df, by, [F.desc(name) for name in order], 1, "_place").drop("_place")
 
 
 def with_ranges(df: DataFrame, *order: str) -> DataFrame:

@@ -20,7 +20,8 @@ def partition_count(spark: SparkSession) -> int:
 def use_all_cores(df: DataFrame) -> DataFrame:
     """Spread a scan too small to occupy the cluster before heavy per-row work. Others are not shuffled."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    is_narrow = not df.isStreaming and 0 < len(df.inputFiles()) < cores and df.rdd.getNumPartitions() < cores
+    # The files are counted in the JVM, because fetching a million names would take minutes.
+    is_narrow = not df.isStreaming and 0 < len(df._jdf.inputFiles()) < cores and df.rdd.getNumPartitions() < cores
     return df.repartition(cores) if is_narrow else df
 
 

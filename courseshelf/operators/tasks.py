@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courseshelf.functions.json_fields import ROOT, allow_repeated_keys, json_integer, parse_document
-from courseshelf.operators.skew import explode_range
+from courseshelf.operators.skew import explode_range, use_all_cores
 from courseshelf.sources.feeds import BOOKS, BOOKS_PER_SUBJECT, COURSES, PAGE_SIZE
 
 TASK_COLUMNS = ["run_id", "source_name", "subject", "page_offset"]
@@ -33,7 +33,7 @@ def task_grid(
     runs: DataFrame, subjects: list[str], max_items: int = BOOKS_PER_SUBJECT, page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """Book tasks: for each run and subject, the offsets 0, ``page_size``, ... below ``max_items``."""
-    lists = runs.select(
+    lists = use_all_cores(runs).select(
         "run_id",
         F.lit(BOOKS.source_name).alias("source_name"),
         F.explode(F.lit(subjects).cast("array<string>")).alias("subject"),

@@ -1,4 +1,4 @@
-"""Statistics and search over the catalog's unhashed terms. Inputs have the ``terms`` of ``with_terms``."""
+"""Statistics of the catalog's unhashed terms. Inputs have the ``terms`` of ``with_terms``."""
 
 import math
 from collections.abc import Iterator, Sequence
@@ -9,11 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courseshelf.functions.scores import SCORE_STEPS, comparable, inverse_frequency
+from courseshelf.functions.scores import comparable, inverse_frequency
 from courseshelf.operators.features import count_terms, with_term_bucket
 from courseshelf.operators.ordering import first_rows
-from courseshelf.operators.skew import lookup_join
-from courseshelf.scratch import materialize
 
 VECTOR_SIZES = (1024, 4096, 16_384, 65_536, 262_144)
 
@@ -52,7 +50,8 @@ def keywords(termed: DataFrame, entry_count: int, n: int = 10) -> DataFrame:
     )
     doc_freq = F.sum("entries").over(Window.partitionBy("term"))
     weighted = counts.withColumn("weight", F.col("occurrences") * inverse_frequency(F.lit(entry_count), doc_freq))
-    best = first_rows(weighted.where("category IS NOT NULL"), ["category"], [comparable(F.col("weight")).desc(), "term"], n)
+    heaviest_first = [comparable(F.col("weight")).desc(), "term"]
+    best = first_rows(weighted.where("category IS NOT NULL"), ["category"], heaviest_first, n)
     return best.select("category", "rank", "term", "occurrences", "weight")
 
 
@@ -70,7 +69,8 @@ def common_terms(termed: DataFrame, share: float = 0.05, error: float = 0.005) -
             owners = codes[pc.list_parent_indices(batch["terms"]).to_numpy()]
             uses = pa.table({"code": owners, "term": pc.list_flatten(batch["terms"])})
             counts = uses.group_by(["code", "term"], use_threads=False).aggregate([([], "count_all")])
-            counts = counts.filter(counts["count_all"].to_numpy() >= error * np.bincount(codes)[counts["code"].to_numpy()])
+            entry_counts = np.bincount(codes)[counts["code"].to_numpy()]
+            counts = counts.filter(counts["count_all"].to_numpy() >= error * entry_counts)
             columns = [pc.take(languages.dictionary, counts["code"]), counts["term"], counts["count_all"]]
             yield from pa.table(columns, ["language", "term", "doc_freq"]).to_batches()
 
@@ -80,42 +80,3 @@ def common_terms(termed: DataFrame, share: float = 0.05, error: float = 0.005) -
     totals = partial.groupBy("language", "term").agg(F.sum("doc_freq").alias("doc_freq"))
     sized = totals.withColumn("entry_count", F.max("doc_freq").over(Window.partitionBy("language")))
     return sized.where((F.col("term") != "") & (F.col("doc_freq") >= (share - error) * F.col("entry_count")))
-
-
-def rank_entries(searches: DataFrame, termed: DataFrame, entry_count: int, n: int = 20) -> DataFrame:
-    """For each ``search_text``, the ``n`` entries with the greatest summed weight for its ``terms``.
-
-    The result is exact, but long posting lists are not paired with every search that touches them. A
-    search's n-th score is at least the n-th weight of any of its terms, and an entry can reach that
-    bar only if one of its terms brings a fair share of it. Only such entries are scored.
-    """
-    searches = materialize(searches.select("search_text", F.sort_array(F.array_except("terms", F.lit([""]))).alias("terms")))
-    asked = searches.select("terms").distinct().withColumn("term", F.explode("terms"))
-    postings = materialize(_postings(termed, entry_count, asked.select("term").distinct()))
-
-    nth_weights = first_rows(postings, ["term"], [F.desc("weight")], n).where(F.col("rank") == n)
-    bar = F.coalesce(F.max("weight").over(Window.partitionBy("terms")), F.lit(0.0)) - 2 / SCORE_STEPS
-    shares = asked.join(nth_weights, "term", "left").select("terms", "term", (bar / F.size("terms")).alias("share"))
-    candidates = lookup_join(postings, shares, ["term"], spread_by="id").where("weight >= share")
-
-    parts = candidates.select("terms", "id").distinct().withColumn("term", F.explode("terms")).join(postings, ["id", "term"])
-    scores = parts.groupBy("terms", "id").agg(F.sum("weight").alias("score"))
-    best = first_rows(scores, ["terms"], [comparable(F.col("score")).desc(), "id"], n)
-    return searches.join(best, "terms").select("search_text", "rank", "id", "score")
-
-
-def _postings(termed: DataFrame, entry_count: int, wanted: DataFrame) -> DataFrame:
-    """The positive weights of the ``wanted`` terms, with each entry's weights for all terms at unit length."""
-    counts = materialize(count_terms(termed, "id"))
-    vocabulary = counts.groupBy("term").agg(inverse_frequency(F.lit(entry_count), F.count("*")).alias("idf"))
-    vocabulary = vocabulary.where("idf > 0").join(wanted.withColumn("is_wanted", F.lit(True)), "term", "left")
-    raw = F.col("term_count") * F.col("idf")
-    entries = (
-        lookup_join(counts, vocabulary, ["term"], spread_by="id")
-        .groupBy("id")
-        .agg(
-            F.sqrt(F.sum(raw * raw)).alias("norm"),
-            F.collect_list(F.when(F.col("is_wanted"), F.struct("term", raw.alias("raw")))).alias("found"),
-        )
-    )
-    return entries.select("id", "norm", F.inline("found")).select("term", "id", (F.col("raw") / F.col("norm")).alias("weight"))

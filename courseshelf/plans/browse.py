@@ -7,8 +7,8 @@ from courseshelf.functions.keys import canonical_id
 from courseshelf.jobs.cataloging import publish
 from courseshelf.operators import browsing, request_logs
 from courseshelf.operators.features import with_terms
+from courseshelf.operators.ranked_search import rank_entries
 from courseshelf.operators.title_search import invalid_searches, match_titles
-from courseshelf.operators.vocabulary import rank_entries
 from courseshelf.scratch import scratch_folder
 from courseshelf.sources.inputs import Inputs
 

@@ -1,7 +1,7 @@
 """The browse queries restated in DuckDB SQL, by brute force. Tests hold the two to each other.
 
-DuckDB's regular expressions lack Java's look-around and back-references, so searches that use those
-are tested apart.
+DuckDB's regular expressions lack some of Java's constructs, such as look-around, so searches that use
+those are tested apart.
 """
 
 from courseshelf.plans.features_sql import STORED_CORPUS, TERM_WEIGHTS, TERMS

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courseshelf.jobs.cataloging import REDIRECTS, catalog_documents, compact, copy_table
+from courseshelf.jobs.cataloging import REDIRECTS, catalog_documents, compact
 from courseshelf.jobs.harvesting import Harvest, merge
 from courseshelf.operators import catalog_reports
 from courseshelf.operators.works import version_history
@@ -18,7 +18,7 @@ def catalog_dump_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = catalog_documents(spark, scratch_folder(spark, "documents"))
     catalog = scratch_table(spark, "catalog", CATALOG)
     documents.replace(Inputs(spark, data_dir).catalog())
-    copy_table(documents, catalog)
+    catalog.replace(documents.read())
     return catalog.read()
 
 

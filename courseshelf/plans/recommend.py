@@ -13,7 +13,9 @@ from courseshelf.plans.harvest import BATCH_ID
 from courseshelf.schemas import RECOMMENDATIONS, REJECTED_RESPONSES
 from courseshelf.scratch import scratch_folder
 from courseshelf.similarity import diagnostics, recommenders
+from courseshelf.similarity.explanations import explain
 from courseshelf.similarity.hashing import Hashing, WeightedSampling
+from courseshelf.similarity.matching import Rules
 from courseshelf.similarity.recommenders import SHOWN
 from courseshelf.sources.inputs import Inputs
 from courseshelf.sources.tables import scratch_copy, scratch_table
@@ -33,14 +35,19 @@ def rebuild_recommendations_approx(spark: SparkSession, data_dir: str) -> DataFr
     return rebuild_recommendations(spark, data_dir, WeightedSampling())
 
 
-def recommendation_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommendation_lists(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
     """The table that ``rebuild_recommendations`` stores in place of the old one: an ordered list per entry."""
     inputs = Inputs(spark, data_dir)
     stored = scratch_copy(inputs.recommendations(), "recommendations")
-    rebuild(inputs.catalog(), stored, inputs.stop_words())
+    rebuild(inputs.catalog(), stored, inputs.stop_words(), rules)
     return stored.read()
 
 
+def five_neighbor_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``recommendation_lists`` as a strict top five, with ties decided by id, for a page with five slots."""
+    return recommendation_lists(spark, data_dir, Rules(break_ties=True))
+
+
 def harvest_then_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommendations after a full refresh. Entries are shown by value, as new ids are arbitrary."""
     inputs = Inputs(spark, data_dir)
@@ -127,7 +134,7 @@ def similar_course_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each recommendation was made, and how much of its score is only hash collision."""
-    return diagnostics.explain(catalog_vectors(Inputs(spark, data_dir), "category", "terms"))
+    return explain(catalog_vectors(Inputs(spark, data_dir), "category", "terms"))
 
 
 def distance_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

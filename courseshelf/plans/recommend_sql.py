@@ -25,6 +25,8 @@ RECOMMENDATION_LISTS = f"""WITH {STORED_NEIGHBORS}
 SELECT id, list(struct_pack(title, link, score) ORDER BY rank, neighbor_id) AS neighbors
 FROM recommended GROUP BY id"""
 
+FIVE_NEIGHBOR_LISTS = f"SELECT id, neighbors[:5] AS neighbors FROM ({RECOMMENDATION_LISTS})"
+
 HARVEST_THEN_RECOMMEND = f"""WITH {HARVESTED},
 corpus AS (
     SELECT id, {ENTRY_COLUMNS}, false AS is_new, true AS fitted FROM courses

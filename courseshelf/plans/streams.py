@@ -69,7 +69,8 @@ def stream_bucket_idf(spark: SparkSession, data_dir: str, **where: str) -> DataF
 def stream_recommend_new_courses(spark: SparkSession, data_dir: str, **where: str) -> DataFrame:
     """Each newly harvested course's neighbors in the stored catalog, found as its page arrives."""
     inputs, home = Inputs(spark, data_dir), Deployment(spark, **where)
-    responses, neighbors = inputs.responses([COURSES], streaming=True), home.table("neighbors", serving.RECORD_NEIGHBORS)
+    responses = inputs.responses([COURSES], streaming=True)
+    neighbors = home.table("neighbors", serving.RECORD_NEIGHBORS)
     serving.recommend_arrivals(responses, inputs.catalog(), inputs.stop_words(), neighbors, home).awaitTermination()
     return neighbors.read()
 

@@ -8,16 +8,11 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
+from courseshelf.files import Folder
 
-def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    """The Hadoop file system that holds ``location``, and the location as a path in it."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,9 +35,7 @@ def _local_folder(master: str) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder in the shared one. It lasts until the application ends."""
     folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-    files, path = hadoop_path(spark, folder)
-    files.mkdirs(path)
-    files.deleteOnExit(path)
+    Folder(spark, folder).create_temporary()
     return folder
 
 

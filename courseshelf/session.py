@@ -20,7 +20,8 @@ SQL_DEFAULTS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. ``SQL_DEFAULTS`` apply only where neither ``settings`` nor the cluster say otherwise."""
-    spark = SparkSession.builder.appName("courseshelf").config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    startup = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName("courseshelf").config(map=startup).getOrCreate()
     for name, value in SQL_DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courseshelf.functions.scores import distance_to_score
+from courseshelf.operators.ordering import first_rows
 from courseshelf.schemas import NEIGHBOR
 from courseshelf.scratch import materialize
 from courseshelf.similarity.copies import DistinctVectors
@@ -21,10 +22,15 @@ MAX_DISTANCE = 1.1
 
 @dataclass(frozen=True)
 class Rules:
-    """What counts as a neighbor: strictly closer than ``max_distance``, and of rank at most ``k`` if given."""
+    """What counts as a neighbor: strictly closer than ``max_distance``, and of rank at most ``k`` if given.
+
+    Tied neighbors all stay, so each of m copies lists the other m - 1. With ``break_ties``, stored
+    lists end after ``k`` neighbors instead, and stay small however many copies there are.
+    """
 
     k: int | None = TOP_K
     max_distance: float = MAX_DISTANCE
+    break_ties: bool = False
 
     def __post_init__(self):
         if self.max_distance <= 0 or (self.k is not None and self.k < 1):
@@ -66,15 +72,24 @@ class Matches:
         rows = self.neighbors.expand(owned, F.col("id").alias("neighbor_id"), *shown, side="neighbor_").drop(*keys)
         return rows.where("id != neighbor_id") if self.owners is self.neighbors else rows
 
-    def lists(self, fields: Sequence[str] = NEIGHBOR.names) -> DataFrame:
-        """One row per entry with its ranked ``neighbors``. Copies share one list, which is built once."""
+    def lists(self, fields: Sequence[str] = NEIGHBOR.names, length: int | None = None) -> DataFrame:
+        """One row per entry with its ranked ``neighbors``, or the first ``length`` of them.
+
+        Copies share one list, which is built once; each copy then takes itself out.
+        """
         shown = [F.col("id").alias("neighbor_id"), "title", "link"]
-        shared = nest_neighbors(self.neighbors.expand(self.pairs, *shown, side="neighbor_"), by=["key", "copies"])
+        if length is None:
+            listed = self.neighbors.expand(self.pairs, *shown, side="neighbor_")
+        else:
+            leading = first_rows(self.neighbors.members, ["key"], ["id"], length + 1)
+            listed = self.pairs.join(leading.select(F.col("key").alias("neighbor_key"), *shown), "neighbor_key")
+            listed = first_rows(listed, ["key"], ["rank", "neighbor_id"], length + 1, name="place")
+        lists = self.owners.expand(nest_neighbors(listed, by=["key", "copies"]), "id")
         neighbors = F.col("neighbors")
-        lists = self.owners.expand(shared, "id")
         if self.owners is self.neighbors:
-            lists = lists.withColumn("neighbors", F.filter(neighbors, lambda one: one["neighbor_id"] != F.col("id")))
-        return lists.select("id", only_fields(neighbors, fields).alias("neighbors"))
+            neighbors = F.filter(neighbors, lambda neighbor: neighbor["neighbor_id"] != F.col("id"))
+        lists = lists.withColumn("neighbors", neighbors if length is None else F.slice(neighbors, 1, length))
+        return lists.select("id", only_fields(F.col("neighbors"), fields).alias("neighbors"))
 
 
 def match_within(distinct: DistinctVectors, rules: Rules = Rules(), hashing: Hashing | None = None) -> Matches:

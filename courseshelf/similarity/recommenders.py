@@ -112,8 +112,5 @@ def similarity_groups(vectors: DataFrame, max_distance: float = MAX_DISTANCE) ->
         .withColumn("group_id", F.coalesce("root", "first_id"))
     )
     sized = with_group_totals(grouped, "group_id", "key", group_size=(F.sum, F.col("copies")))
-    return (
-        vectors.select("id")
-        .join(distinct.expand(sized, "id"), "id", "left")
-        .select("id", F.coalesce("group_id", "id").alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"))
-    )
+    entries = vectors.select("id").join(distinct.expand(sized, "id"), "id", "left").fillna({"group_size": 1})
+    return entries.select("id", F.coalesce("group_id", "id").alias("group_id"), "group_size")

@@ -19,7 +19,8 @@ class SparseRows(NamedTuple):
     def of(cls, buckets: pa.Array, weights: pa.Array) -> "SparseRows":
         """View two Arrow list columns as vectors."""
         row = np.repeat(np.arange(len(buckets)), pc.list_value_length(buckets).to_numpy())
-        return cls(len(buckets), row, pc.list_flatten(buckets).to_numpy(), pc.list_flatten(weights).to_numpy())
+        bucket = pc.list_flatten(buckets).to_numpy().astype(np.intp)
+        return cls(len(buckets), row, bucket, pc.list_flatten(weights).to_numpy())
 
     def slice(self, start: int, stop: int) -> "SparseRows":
         """The vectors from ``start`` up to ``stop``."""

@@ -5,6 +5,7 @@ Each of those is hashed into tiles, and every pair of tiles is scored on its own
 a third of the catalog keeps the whole cluster busy, and no task holds more than two tiles.
 """
 
+import logging
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -18,6 +19,8 @@ from courseshelf.schemas import DOUBLE, record
 from courseshelf.scratch import observed
 from courseshelf.similarity.kernels import Pairs, TilePair
 
+log = logging.getLogger(__name__)
+
 # Tiles grow with the square root of their block, which balances parallelism against copying.
 MIN_TILE_ROWS, MAX_TILE_ROWS = 1024, 16_384
 COMPARISONS_PER_TASK = 20_000_000
@@ -76,8 +79,9 @@ def map_tile_pairs(
 
     # Spark would size these tasks by their bytes, which say little about the arithmetic in them.
     partitions = partition_count(left.sparkSession)
-    wanted = int((work.get["comparisons"] or 0) / COMPARISONS_PER_TASK)
-    tasks = min(max(wanted, partitions), MAX_TASKS_PER_PARTITION * partitions)
+    planned = work.get["comparisons"] or 0
+    tasks = min(max(int(planned / COMPARISONS_PER_TASK), partitions), MAX_TASKS_PER_PARTITION * partitions)
+    log.info("Searching %.3g pairs of distinct vectors in %d tasks", planned, tasks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches)).sort_by([("side", "ascending"), ("key", "ascending")])

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from courseshelf.files import Folder
 from courseshelf.operators.ordering import greatest_row
 from courseshelf.operators.skew import use_all_cores
 from courseshelf.schemas import conform
-from courseshelf.scratch import hadoop_path, materialize, scratch_folder
+from courseshelf.scratch import materialize, scratch_folder
 
 # The file formats, each with the options that make its values survive a write and a read unchanged.
 FILE_FORMATS = {
@@ -67,6 +68,13 @@ class Table(ABC):
         """The table's rows."""
         return self.read_labeled().drop("write_label")
 
+    def read_existing(self) -> DataFrame:
+        """The rows of a table that a job builds on. A mistyped location must not pass for an empty table."""
+        rows = self.read()
+        if rows.isEmpty():
+            raise ValueError(f"There are no rows at {self.location}")
+        return rows
+
     def _load(self, options: Mapping[str, str], paths: list[str] | None = None) -> DataFrame:
         stored = [StructField(self.stored_names.get(one.name, one.name), one.dataType) for one in self.schema]
         reader = self.spark.read.format(self.format).options(**options).schema(StructType(stored))
@@ -102,11 +110,11 @@ class FileTable(Table):
     """
 
     def read_labeled(self) -> DataFrame:
-        if self._is_foreign():
-            return self._load(self._options(), [self.location]).withColumn("write_label", F.lit(""))
         writes = self._current()
         if not writes:
-            return self.spark.createDataFrame([], self.schema).limit(0).withColumn("write_label", F.lit(""))
+            empty = self.spark.createDataFrame([], self.schema).limit(0)
+            rows = self._load(self._options(), [self.location]) if self._is_foreign() else empty
+            return rows.withColumn("write_label", F.lit(""))
         upserts = [write for write in writes if write.kind == "upsert"]
         rows = self._load_writes([write for write in writes if write.kind != "upsert"])
         if upserts:
@@ -136,17 +144,17 @@ class FileTable(Table):
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         if not re.fullmatch(r"[A-Za-z0-9_-]*", label):
-            raise ValueError(f"A label may hold letters, digits, '_' and '-', which {label!r} does not")
+            raise ValueError(f"A label may hold only letters, digits, '_' and '-', unlike {label!r}")
         if self._is_foreign():
             raise ValueError(f"{self.location} holds other files; copy them into a new table first")
         if self.has(label):
             return
         number = max((int(write.number) for write in self._finished()), default=0) + 1
         write = _Write(f"{number:010d}", kind, label, uuid.uuid4().hex[:8])
-        files, marker = hadoop_path(self.spark, f"{self.location}/{MARKERS}/{'.'.join(write)}")
-        files.mkdirs(marker.getParent())
+        markers = self._markers()
+        markers.create()
         self._save(rows, "errorifexists", {**self._options(), "path": self._folder(write)})
-        files.create(marker, False).close()
+        markers.touch(".".join(write))
 
     def _load_writes(self, writes: list[_Write]) -> DataFrame:
         rows = self._load(self._options(), [self._folder(write) for write in writes])
@@ -154,20 +162,18 @@ class FileTable(Table):
         return rows.withColumns({"write_number": folder_name[0], "write_label": folder_name[2]})
 
     def _finished(self) -> list[_Write]:
-        files, markers = hadoop_path(self.spark, f"{self.location}/{MARKERS}")
-        names = [status.getPath().getName() for status in files.listStatus(markers)] if files.exists(markers) else []
-        return sorted(_Write(*name.split(".")) for name in names if name[0].isdigit())
+        return sorted(_Write(*name.split(".")) for name in self._markers().names() if name[0].isdigit())
 
     def _current(self) -> list[_Write]:
         writes = self._finished()
         return writes[max((at for at, write in enumerate(writes) if write.kind == "replace"), default=0) :]
 
     def _is_foreign(self) -> bool:
-        files, markers = hadoop_path(self.spark, f"{self.location}/{MARKERS}")
-        root = markers.getParent()
-        if not files.exists(root) or (files.isDirectory(root) and files.exists(markers)):
-            return False
-        return files.listStatusIterator(root).hasNext()
+        names = Folder(self.spark, self.location).names()
+        return bool(names) and MARKERS not in names
+
+    def _markers(self) -> Folder:
+        return Folder(self.spark, f"{self.location}/{MARKERS}")
 
     def _folder(self, write: _Write) -> str:
         return f"{self.location}/{'.'.join(write)}"

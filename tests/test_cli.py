@@ -13,7 +13,8 @@ def command(spark, tmp_path, awkward_dir):
     """Run a command line in which ``@name`` is a folder of the test and ``INPUTS`` the input tables."""
 
     def run(line):
-        args = parse_arguments([word.replace("@", f"{tmp_path}/").replace("INPUTS", awkward_dir) for word in line.split()])
+        words = [word.replace("@", f"{tmp_path}/").replace("INPUTS", awkward_dir) for word in line.split()]
+        args = parse_arguments(words)
         args.run(spark, args)
 
     return run
@@ -43,6 +44,11 @@ def test_a_query_is_run_by_name(spark, tmp_path, command):
     assert "maps " in values(spark.read.parquet(f"{tmp_path}/menu"), "category")
 
 
+def test_a_mistyped_catalog_does_not_empty_the_recommendations(command):
+    with pytest.raises(ValueError, match="no rows"):
+        command("recommend --catalog @typo --recommendations @lists")
+
+
 def test_a_harvest_needs_exactly_one_origin():
     with pytest.raises(SystemExit):
         parse_arguments("harvest --catalog c --records r --batch-id b".split())

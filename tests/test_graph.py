@@ -11,7 +11,8 @@ def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark):
     chain = random.Random(5).sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((999, n) for n in range(400, 600)), (700, 701), (701, 700), (800, 800)]
     found = graph.connected_components(spark.createDataFrame(edges, "a int, b int"))
-    assert dict(values(found, "node", "root")) == {node: root for node, root in components(edges).items() if node != root}
+    expected = {node: root for node, root in components(edges).items() if node != root}
+    assert dict(values(found, "node", "root")) == expected
 
 
 @pytest.mark.parametrize("query", [recommendation_pagerank, recommendation_reach])

@@ -42,7 +42,8 @@ def themed(spark):
 
 
 def test_reduction_keeps_as_much_as_any_directions_could(spark, sample_dir, vector_of):
-    ids, embeddings, retained = zip(*values(learning.reduce_course_vectors(spark, sample_dir), "id", "embedding", "retained"))
+    reduced = learning.reduce_course_vectors(spark, sample_dir)
+    ids, embeddings, retained = zip(*values(reduced, "id", "embedding", "retained"))
     assert list(ids) == list(vector_of)
     left, strengths, _ = np.linalg.svd(np.array(list(vector_of.values())), full_matrices=False)
     assert np.abs(embeddings) == pytest.approx(np.abs(left[:, :64] * strengths[:64]), abs=1e-7)
@@ -89,7 +90,8 @@ def test_topics_recover_the_themes(themed):
     totals, on_theme = Counter(), Counter()
     for row in rows:
         totals[row["id"]] += row["share"]
-        on_theme[row["id"]] += row["share"] * np.mean([term[:-1] == theme_of(row["id"]) for term in row["leading_terms"]])
+        fitting_terms = [term[:-1] == theme_of(row["id"]) for term in row["leading_terms"]]
+        on_theme[row["id"]] += row["share"] * np.mean(fitting_terms)
     assert len(totals) == 400 and all(0.7 < total <= 1 for total in totals.values())
     assert on_theme.total() / totals.total() > 0.9
 

@@ -53,6 +53,12 @@ def test_neighbors_and_their_lists(vectors):
     assert listed == sorted((owner, rank, neighbor) for owner, neighbor, rank in expected)
 
 
+def test_lists_cut_to_a_length_are_the_beginnings_of_the_whole_ones(vectors):
+    matches = match_within(DistinctVectors(vectors)).materialized()
+    whole, cut = (values(matches.lists(["neighbor_id"], length), "id", "neighbors") for length in (None, 5))
+    assert cut == [(owner, neighbors[:5]) for owner, neighbors in whole]
+
+
 def test_copies_are_searched_once(vectors):
     assert DistinctVectors(vectors, block=None).vectors.count() == len(DIFFERENT)
 

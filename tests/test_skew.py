@@ -86,7 +86,8 @@ def test_adjacent_values_reach_across_ranges(spark):
 
 def test_ranks_from_counts_equal_a_window(rows):
     counted = rows.withColumn("views", F.col("id") % 4)
-    expected = counted.withColumn("rank", F.rank().over(Window.partitionBy("key").orderBy(F.desc("views"))).cast("long"))
+    most_first = Window.partitionBy("key").orderBy(F.desc("views"))
+    expected = counted.withColumn("rank", F.rank().over(most_first).cast("long"))
     assert_same_rows(rank_by_count(counted, ["key"], "views", "id"), expected)
 
 

@@ -105,7 +105,8 @@ def test_a_document_store_gets_its_own_names_and_save_modes(spark, tmp_path, cou
             return Collection(self.options, overwrite)
 
     spark.dataSource.register(StandInStore)
-    store = open_table(spark, "counts", COUNTS, "mongodb", options={"database": str(tmp_path)}, stored_names=DOCUMENT_NAMES)
+    options = {"database": str(tmp_path)}
+    store = open_table(spark, "counts", COUNTS, "mongodb", options=options, stored_names=DOCUMENT_NAMES)
     store.append(counts(("a", 1), ("b", 1)))
     store.upsert(counts(("b", 2)))
     assert values(store.read(), "id", "n") == [("a", 1), ("b", 2)]

@@ -10,7 +10,9 @@ from courseshelf.operators.title_search import match_titles
 from tests.helpers import evaluate, values
 
 LETTERS = "aabbc ßẞİıiσςΣK🎓+|"
-SYNTAX = r". * + ? | ^ $ ( ) (?: (?! (?<= (?x) (?-i) [ ] [^ - && {0} {1,2} {2} \\ \+ \| \( \] \d \b \1 \Q \E \x61 #".split()
+SYNTAX = r"""
+    . * + ? | ^ $ ( ) (?: (?! (?<= (?x) (?-i) [ ] [^ - && {0} {1,2} {2} \\ \+ \| \( \] \d \b \1 \Q \E \x61 #
+""".split()
 
 
 def test_random_expressions_match_as_by_brute_force(spark):
