@@ -57,7 +57,7 @@ ARGUMENTS = {
     "run": {
         "--landing": {"required": True, "help": "folder for the runs and their raw responses"},
         "--run-id": {"type": int, "required": True},
-        "--parallelism": {"type": int, "help": "requests in flight at most"},
+        "--parallelism": {"type": int, "default": 32, "help": "requests in flight at most"},
     },
     "rules": {
         "--neighbors": {"type": int, "default": Rules().k},

@@ -20,7 +20,7 @@ from courseshelf.operators.tasks import plan_tasks
 from courseshelf.operators.works import merge_changes
 from courseshelf.schemas import INT, LONG, STRING, record
 from courseshelf.scratch import cached, materialize, stage
-from courseshelf.sources.feeds import FEEDS, Feed, names_a_work
+from courseshelf.sources.feeds import FEEDS, BookFeed, Feed, names_a_work
 from courseshelf.sources.inputs import Inputs
 from courseshelf.sources.tables import Table
 
@@ -40,7 +40,8 @@ class Harvest:
     @classmethod
     def recorded(cls, inputs: Inputs, feeds: Sequence[Feed] = FEEDS) -> "Harvest":
         """The harvests kept in a folder of input tables."""
-        return cls(inputs.table("harvest_runs"), inputs.subjects(), inputs.responses(feeds), feeds)
+        subjects = inputs.subjects() if any(isinstance(feed, BookFeed) for feed in feeds) else []
+        return cls(inputs.table("harvest_runs"), subjects, inputs.responses(feeds), feeds)
 
     def tasks(self) -> DataFrame:
         """The pages that the runs had to request."""

@@ -43,16 +43,26 @@ def salted_join(
     return salted.join(answers, [*on, "_salt"], how).drop("_salt")
 
 
+class Lookup:
+    """A derived table that is usually small. It is computed once and measured, along with any ``metrics``."""
+
+    def __init__(self, table: DataFrame, **metrics: Column):
+        self.table, self.metrics = measure(table, bytes=F.sum(F.octet_length(F.to_json(F.struct("*")))), **metrics)
+
+    def join(self, rows: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+        """Join ``rows`` to the table: by broadcast if its measured size allows, else by ``salted_join``."""
+        if self.metrics["bytes"] is None:
+            return rows.join(self.table.limit(0), list(on), how)
+        if self.metrics["bytes"] <= BROADCAST_BYTES:
+            return rows.join(F.broadcast(self.table), list(on), how)
+        return salted_join(rows, self.table, on, spread_by, how)
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join to a table that is usually small: broadcast if its measured size allows, else ``salted_join``."""
-    table, size = measure(table, bytes=F.sum(F.octet_length(F.to_json(F.struct("*")))))
-    if size["bytes"] is None:
-        return rows.join(table.limit(0), list(on), how)
-    if size["bytes"] <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table, on, spread_by, how)
+    """Join ``rows`` to a ``Lookup`` of ``table``."""
+    return Lookup(table).join(rows, on, spread_by, how)
 
 
 def with_group_totals(

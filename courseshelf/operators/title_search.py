@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courseshelf.functions.patterns import fold_case, ignoring_case, is_valid_pattern, required_literals
-from courseshelf.operators.skew import lookup_join, partition_count, use_all_cores
-from courseshelf.scratch import measure
+from courseshelf.operators.skew import Lookup, partition_count, use_all_cores
 
 log = logging.getLogger(__name__)
 
@@ -32,16 +31,16 @@ def match_titles(searches: DataFrame, entries: DataFrame) -> DataFrame:
     """
     text = F.col("search_text")
     grams = F.when(is_valid_pattern(text), F.array_distinct(F.transform(required_literals(text), _leading_gram)))
-    probes, seen = measure(
+    probes = Lookup(
         searches.select(text).where(text != "").distinct().select(text, F.explode_outer(grams).alias("gram")),
         lengths=F.collect_set(F.length("gram")),
         invalid=F.count_if(F.col("gram").isNull()),
         example=F.min(F.when(F.col("gram").isNull(), text)),
     )
-    if seen["invalid"]:
-        log.warning("Skipped %d invalid search expressions, such as %r", seen["invalid"], seen["example"])
+    if probes.metrics["invalid"]:
+        log.warning("Skipped %(invalid)d invalid search expressions, such as %(example)r", probes.metrics)
 
-    candidates = lookup_join(_title_grams(entries, seen["lengths"]), probes, ["gram"], spread_by="id")
+    candidates = probes.join(_title_grams(entries, probes.metrics["lengths"]), ["gram"], spread_by="id")
     candidates = candidates.select("id", text).repartition(partition_count(entries.sparkSession), "id").distinct()
     return candidates.join(entries.hint("merge"), "id").where(F.regexp_like("title", ignoring_case(text)))
 

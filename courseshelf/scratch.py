@@ -56,17 +56,12 @@ def stage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def observed(df: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
-    """Attach aggregates to ``df`` that its first action computes on the way."""
-    observation = Observation()
-    return df.observe(observation, *(metric.alias(name) for name, metric in metrics.items())), observation
-
-
 def measure(
     df: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize, **metrics: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Keep ``df``, by ``materialize`` or ``stage``, and compute ``metrics`` over it in the same pass."""
-    watched, observation = observed(df, **metrics)
+    observation = Observation()
+    watched = df.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
     return keep(watched), observation.get
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courseshelf.operators.features import NUM_BUCKETS, weigh_buckets
-from courseshelf.operators.skew import lookup_join
-from courseshelf.scratch import materialize, observed
+from courseshelf.operators.skew import Lookup
+from courseshelf.scratch import materialize
 from courseshelf.similarity.sparse import SparseRows, list_array
 
 SEED = 42
@@ -48,13 +48,14 @@ class WeightedSampling:
 
     def assign_cells(self, vectors: DataFrame) -> DataFrame:
         sizes = vectors.groupBy("block").agg(F.count("*").alias("size")).where(F.col("size") > self.exact_up_to)
-        sizes, seen = observed(sizes, largest=F.max("size"))
-        sized = lookup_join(vectors, sizes, ["block"], spread_by="key", how="left")
-        if seen.get["largest"] is None:
+        large_blocks = Lookup(sizes, largest=F.max("size"))
+        largest = large_blocks.metrics["largest"]
+        if largest is None:
             return vectors.withColumn("cell", F.lit(0))
-        _, samples, signatures = max(shape for shape in SIGNATURE_SHAPES if shape[0] <= seen.get["largest"])
-        cell_count = F.coalesce(F.ceil(F.col("size") * signatures / SIGNATURES_PER_CELL), F.lit(1))
+        _, samples, signatures = max(shape for shape in SIGNATURE_SHAPES if shape[0] <= largest)
+        sized = large_blocks.join(vectors, ["block"], spread_by="key", how="left")
         signed = sized.withColumn("cell", self._signatures(samples, signatures))
+        cell_count = F.coalesce(F.ceil(F.col("size") * signatures / SIGNATURES_PER_CELL), F.lit(1))
         cells = F.array_distinct(F.transform("cell", lambda signature: F.pmod(F.xxhash64(signature), cell_count)))
         return materialize(signed.withColumn("cell", cells).drop("size")).withColumn("cell", F.explode("cell"))
 

@@ -13,8 +13,8 @@ from courseshelf.schemas import NEIGHBOR
 from courseshelf.scratch import materialize
 from courseshelf.similarity.copies import DistinctVectors
 from courseshelf.similarity.hashing import Hashing
-from courseshelf.similarity.kernels import all_pairs, best_pairs
 from courseshelf.similarity.ranking import TOP_K, best_first, nest_neighbors, only_fields, top_neighbors
+from courseshelf.similarity.selection import all_pairs, best_pairs
 from courseshelf.similarity.tiles import scored_pairs
 
 MAX_DISTANCE = 1.1

@@ -15,9 +15,9 @@ from courseshelf.operators.skew import with_group_totals
 from courseshelf.scratch import materialize
 from courseshelf.similarity.copies import DistinctVectors
 from courseshelf.similarity.hashing import SEED, Hashing, RandomProjections
-from courseshelf.similarity.kernels import best_pairs, spanning_pairs
 from courseshelf.similarity.matching import MAX_DISTANCE, Matches, Rules, match_between, match_within
 from courseshelf.similarity.ranking import top_neighbors
+from courseshelf.similarity.selection import best_pairs, spanning_pairs
 from courseshelf.similarity.tiles import scored_pairs
 from courseshelf.sources.feeds import BOOKS, COURSES
 

@@ -27,9 +27,10 @@ class SparseRows(NamedTuple):
         cells = slice(self.row.searchsorted(start), self.row.searchsorted(stop))
         return SparseRows(stop - start, self.row[cells] - start, self.bucket[cells], self.weight[cells])
 
-    def where(self, keep: np.ndarray) -> "SparseRows":
-        """The same vectors with only the cells marked in ``keep``."""
-        return SparseRows(self.size, self.row[keep], self.bucket[keep], self.weight[keep])
+    def only_buckets(self, is_kept: np.ndarray) -> "SparseRows":
+        """The same vectors in just the marked buckets, which are numbered anew from 0."""
+        cells = is_kept[self.bucket]
+        return SparseRows(self.size, self.row[cells], (is_kept.cumsum() - 1)[self.bucket[cells]], self.weight[cells])
 
     def dense(self, width: int) -> np.ndarray:
         """The vectors as the rows of a matrix."""

@@ -10,14 +10,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from courseshelf.operators.skew import lookup_join, partition_count
+from courseshelf.operators.skew import Lookup, partition_count
 from courseshelf.schemas import DOUBLE, record
-from courseshelf.scratch import observed
-from courseshelf.similarity.kernels import Pairs, TilePair
+from courseshelf.similarity.scoring import TilePair
+from courseshelf.similarity.selection import Pairs
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +35,7 @@ _BOTH, _LEFT, _RIGHT = 0, 1, 2
 def scored_pairs(
     left: DataFrame, right: DataFrame | None, select: Callable[[TilePair], Iterator[Pairs]]
 ) -> DataFrame:
-    """The pairs that the kernel ``select`` keeps, of ``left`` with ``right`` or else with itself.
+    """The pairs that ``select`` keeps, of ``left`` with ``right`` or else with itself.
 
     A row has the owner's columns, the neighbor's with the prefix ``neighbor_``, and their ``score``.
     """
@@ -49,8 +49,8 @@ def scored_pairs(
     def emit(tiles: TilePair) -> Iterator[pa.RecordBatch]:
         columns = [tiles.rows[name].combine_chunks() for name in carried]
         for pairs in select(tiles):
-            for start in range(0, len(pairs[0]), OUTPUT_BATCH_ROWS):
-                owners, neighbors, scores = (part[start : start + OUTPUT_BATCH_ROWS] for part in pairs)
+            for start in range(0, len(pairs.owners), OUTPUT_BATCH_ROWS):
+                owners, neighbors, scores = pairs.take(slice(start, start + OUTPUT_BATCH_ROWS))
                 sides = [column.take(rows) for rows in (owners, neighbors) for column in columns]
                 yield pa.RecordBatch.from_arrays([*sides, pa.array(np.minimum(scores, 1.0))], schema.names)
 
@@ -69,19 +69,8 @@ def map_tile_pairs(
         rows = rows.unionByName(right.withColumn("side", F.lit(_RIGHT)))
     if "cell" not in rows.columns:
         rows = rows.withColumn("cell", F.lit(0))
-
-    lefts = F.count_if(F.col("side") == _LEFT)
-    rights = lefts if right is None else F.count_if(F.col("side") == _RIGHT)
-    sizes = rows.groupBy(*_GROUP).agg(lefts.alias("lefts"), rights.alias("rights"))
-    comparisons = F.col("lefts").cast("double") * ((F.col("rights") - 1) / 2 if right is None else F.col("rights"))
-    sizes, work = observed(sizes.where(comparisons > 0), comparisons=F.sum(comparisons))
-    placed = _place(lookup_join(rows, sizes, _GROUP, spread_by="key"), is_self_join=right is None)
-
-    # Spark would size these tasks by their bytes, which say little about the arithmetic in them.
-    partitions = partition_count(left.sparkSession)
-    planned = work.get["comparisons"] or 0
-    tasks = min(max(int(planned / COMPARISONS_PER_TASK), partitions), MAX_TASKS_PER_PARTITION * partitions)
-    log.info("Searching %.3g pairs of distinct vectors in %d tasks", planned, tasks)
+    sizes = _group_sizes(rows, is_self_join=right is None)
+    placed = _place(sizes.join(rows, _GROUP, spread_by="key"), is_self_join=right is None)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches)).sort_by([("side", "ascending"), ("key", "ascending")])
@@ -91,9 +80,27 @@ def map_tile_pairs(
         elif on_left and on_right:
             yield from compute(TilePair(table, range(on_left), range(on_left, len(table))))
 
+    tasks = _task_count(left.sparkSession, sizes.metrics["comparisons"] or 0)
     return placed.repartition(tasks, *_TILE_PAIR).groupBy(*_TILE_PAIR).applyInArrow(run, schema)
 
 
+def _group_sizes(rows: DataFrame, is_self_join: bool) -> Lookup:
+    """How many vectors are on each side, for the groups that have anything to compare."""
+    lefts = F.count_if(F.col("side") == _LEFT)
+    rights = lefts if is_self_join else F.count_if(F.col("side") == _RIGHT)
+    sizes = rows.groupBy(*_GROUP).agg(lefts.alias("lefts"), rights.alias("rights"))
+    comparisons = F.col("lefts").cast("double") * ((F.col("rights") - 1) / 2 if is_self_join else F.col("rights"))
+    return Lookup(sizes.where(comparisons > 0), comparisons=F.sum(comparisons))
+
+
+def _task_count(spark: SparkSession, comparisons: float) -> int:
+    """Spark would size the tasks by their bytes, which say little about the arithmetic in them."""
+    partitions = partition_count(spark)
+    tasks = min(max(int(comparisons / COMPARISONS_PER_TASK), partitions), MAX_TASKS_PER_PARTITION * partitions)
+    log.info("Searching %.3g pairs of distinct vectors in %d tasks", comparisons, tasks)
+    return tasks
+
+
 def _tile_count(rows: Column) -> Column:
     return F.greatest(F.ceil(F.sqrt(rows / MIN_TILE_ROWS)), F.ceil(rows / MAX_TILE_ROWS)).cast("int")
 

@@ -21,6 +21,7 @@ from courseshelf.operators.pages import (
     validate_pages,
     with_task_key,
 )
+from courseshelf.operators.skew import Lookup
 from courseshelf.schemas import CATALOG, INT, LONG, STRING, TIMESTAMP, record
 from courseshelf.scratch import stage
 from courseshelf.sources.feeds import FEEDS, Feed
@@ -101,8 +102,8 @@ def track_runs(
 
     def store(changed: DataFrame, label: str) -> None:
         answered.upsert(changed, label)
-        touched = changed.select("run_id").distinct()
-        planned, states = (rows.join(touched, "run_id", "left_semi") for rows in (plan, answered.read()))
+        touched = Lookup(changed.select("run_id").distinct())
+        planned, states = (touched.join(rows, ["run_id"], spread_by="page_offset") for rows in (plan, answered.read()))
         runs = (
             planned.join(states.withColumn("is_answered", F.lit(True)), TASK_KEY, "left")
             .groupBy("run_id")

@@ -2,10 +2,10 @@ import json
 
 import pytest
 
-from courseshelf.cli import parse_arguments
+from courseshelf import cli
 from courseshelf.schemas import CATALOG, RECOMMENDATIONS
 from courseshelf.sources.tables import FileTable
-from tests.helpers import assert_same_rows, values
+from tests.helpers import assert_same_rows, echoing_feeds, values
 
 
 @pytest.fixture
@@ -14,7 +14,7 @@ def command(spark, tmp_path, awkward_dir):
 
     def run(line):
         words = [word.replace("@", f"{tmp_path}/").replace("INPUTS", awkward_dir) for word in line.split()]
-        args = parse_arguments(words)
+        args = cli.parse_arguments(words)
         args.run(spark, args)
 
     return run
@@ -39,6 +39,22 @@ def test_a_week_in_the_life_of_a_catalog(spark, tmp_path, command, capsys):
     assert [json.loads(line)["title"] for line in capsys.readouterr().out.splitlines()] == ["Votes é"]
 
 
+def test_from_a_fetch_to_an_index(spark, tmp_path, command, monkeypatch):
+    monkeypatch.setattr(cli, "HttpTransport", echoing_feeds)
+    catalog = FileTable(spark, f"{tmp_path}/catalog", CATALOG)
+    feeds = "--landing @landing --subjects art --book-link-base https://shelf.example"
+    for run_id in (1, 2):
+        command(f"fetch {feeds} --run-id {run_id} --parallelism 2")
+        command(f"resume {feeds} --catalog @catalog --records @log")
+        command("index --catalog @catalog --index @index")
+    command(f"merge {feeds} --catalog @catalog --records @log")
+    command("backfill --catalog @catalog --recommendations @lists")
+    assert values(catalog.read(), "link") == ["https://courses.example/learn/"] * 6 + ["https://shelf.example"] * 20
+    for location in ("index/lists", "lists"):
+        lists = FileTable(spark, f"{tmp_path}/{location}", RECOMMENDATIONS).read()
+        assert values(lists, "id") == values(catalog.read(), "id")
+
+
 def test_a_query_is_run_by_name(spark, tmp_path, command):
     command("query list_categories --inputs INPUTS --output @menu")
     assert "maps " in values(spark.read.parquet(f"{tmp_path}/menu"), "category")
@@ -51,4 +67,4 @@ def test_a_mistyped_catalog_does_not_empty_the_recommendations(command):
 
 def test_a_harvest_needs_exactly_one_origin():
     with pytest.raises(SystemExit):
-        parse_arguments("harvest --catalog c --records r --batch-id b".split())
+        cli.parse_arguments("harvest --catalog c --records r --batch-id b".split())

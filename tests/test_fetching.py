@@ -1,5 +1,4 @@
 import io
-import json
 import urllib.error
 import urllib.request
 import urllib.response
@@ -13,23 +12,8 @@ from courseshelf.schemas import HARVEST_RUNS, RESPONSES
 from courseshelf.sources.fetch import fetch_pages
 from courseshelf.sources.inputs import Inputs
 from courseshelf.sources.tables import scratch_table
-from courseshelf.sources.transports import HttpTransport, ReplayTransport, Response, Transport
-from tests.helpers import EPOCH, assert_same_rows, values
-
-
-def echoing_feeds(broken_offset=None):
-    """Feeds of 250 courses, whose pages each hold one record that is named after the request."""
-
-    class Echo(Transport):
-        def send(self, request):
-            if request["url"].endswith("?limit=1"):
-                return Response(200, json.dumps({"paging": {"total": 250}}))
-            if request["page_offset"] == broken_offset:
-                raise TimeoutError("read timed out")
-            text = f"{request['url']} {request['timeout_seconds']}"
-            return Response(200, json.dumps({"elements": [{"name": text}], "works": [{"title": text}]}))
-
-    return Echo()
+from courseshelf.sources.transports import HttpTransport, ReplayTransport, Response
+from tests.helpers import EPOCH, assert_same_rows, echoing_feeds, values
 
 
 def test_a_run_lands_its_pages_and_a_rerun_requests_only_the_failed_ones(spark):

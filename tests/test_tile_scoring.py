@@ -1,5 +1,6 @@
 """The in-task scoring against plain matrix products, with blocks small enough to reach every branch."""
 
+from contextlib import contextmanager
 from unittest.mock import patch
 
 import numpy as np
@@ -8,8 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from courseshelf.similarity import kernels
-from courseshelf.similarity.kernels import TilePair, all_pairs, best_pairs, spanning_pairs
+from courseshelf.similarity import scoring, selection
+from courseshelf.similarity.scoring import TilePair
+from courseshelf.similarity.selection import all_pairs, best_pairs, spanning_pairs
 from tests.helpers import components, random_vectors
 
 
@@ -27,13 +29,19 @@ def cases(draw):
         "BLOCK_SCORES": draw(st.sampled_from([1, 90, 10_000])),
         "BLOCK_COLUMNS": draw(st.sampled_from([3, 16, 100])),
         "DENSE_SHARE": draw(st.sampled_from([0, 0.02, 2])),
-        "SHORTLIST_PAIRS": draw(st.sampled_from([5, 10_000])),
+        "batch_pairs": draw(st.sampled_from([5, 10_000])),
     }
     min_score, scores = draw(st.sampled_from([-2.0, 0.395, 0.5])), matrix @ matrix.T
     above = {(a, b): scores[a, b] for a in left for b in right if a != b and scores[a, b].round(9) > min_score}
     return tiles, sizes, min_score, above | {(b, a): score for (a, b), score in above.items()}
 
 
+@contextmanager
+def resized(batch_pairs, **blocks):
+    with patch.multiple(scoring, **blocks), patch.object(selection, "BATCH_PAIRS", batch_pairs):
+        yield
+
+
 def gathered(batches):
     triples = [triple for batch in batches for triple in zip(*batch)]
     pairs = {(owner, neighbor): score for owner, neighbor, score in triples}
@@ -58,7 +66,7 @@ def best_by_brute_force(above, labels, k):
 @given(cases())
 def test_all_pairs(case):
     tiles, sizes, min_score, above = case
-    with patch.multiple(kernels, **sizes):
+    with resized(**sizes):
         found = gathered(all_pairs(tiles, min_score, mutual=True))
     assert found == pytest.approx(above, abs=1e-12)
     assert all(found[b, a] == score for (a, b), score in found.items())
@@ -69,7 +77,7 @@ def test_all_pairs(case):
 def test_best_pairs(case, k, one_per):
     tiles, sizes, min_score, above = case
     labels = tiles.rows["link"].to_pylist() if one_per else range(len(tiles.rows))
-    with patch.multiple(kernels, **sizes):
+    with resized(**sizes):
         assert set(gathered(best_pairs(tiles, min_score, True, k, one_per))) == best_by_brute_force(above, labels, k)
 
 
@@ -77,7 +85,7 @@ def test_best_pairs(case, k, one_per):
 @given(cases())
 def test_spanning_pairs(case):
     tiles, sizes, min_score, above = case
-    with patch.multiple(kernels, **sizes):
+    with resized(**sizes):
         links = gathered(spanning_pairs(tiles, min_score))
     assert len(links) < len(tiles.rows)
     assert components(links) == components(above)
