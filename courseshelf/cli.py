@@ -62,12 +62,12 @@ ARGUMENTS = {
     "rules": {
         "--neighbors": {"type": int, "default": Rules().k},
         "--max-distance": {"type": float, "default": Rules().max_distance},
+        "--break-ties": {"action": "store_true", "help": "cut each list at --neighbors, smaller ids first"},
         "--stop-words": {"type": Path, "help": "text file of stop words; English ones by default"},
     },
     "search": {
         "--search": {"choices": SEARCHES, "default": "exact", "help": "'sampling' suits very large categories"},
         "--seed": {"type": int, "default": SEED},
-        "--break-ties": {"action": "store_true", "help": "cut each list at --neighbors, smaller ids first"},
     },
     "index": {
         "--index": {"required": True, "help": "folder of the saved weights, vectors and lists"},
@@ -259,7 +259,7 @@ def _stop_words(args: Namespace) -> list[str]:
 
 
 def _rules(args: Namespace) -> Rules:
-    return Rules(args.neighbors, args.max_distance, break_ties=getattr(args, "break_ties", False))
+    return Rules(args.neighbors, args.max_distance, args.break_ties)
 
 
 def _hashing(args: Namespace) -> Hashing | None:

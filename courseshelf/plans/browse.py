@@ -1,5 +1,7 @@
 """Queries that answer search, filter and lookup requests and prepare menus and pages."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,7 @@ from courseshelf.operators.title_search import invalid_searches, match_titles
 from courseshelf.scratch import scratch_folder
 from courseshelf.sources.inputs import Inputs
 
-SAMPLE_SEARCH = "TION"
-SAMPLE_FACETS = {"category": "All", "level": "Unknown", "language": "en", "source_name": "Coursera"}
+ENGLISH_COURSES = {"category": "All", "level": "Unknown", "language": "en", "source_name": "Coursera"}
 
 
 def browse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,9 +23,11 @@ def browse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_logs.answer_browse_requests(inputs.table("browse_requests"), inputs.catalog())
 
 
-def browse_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One interactive request: the second page of English courses with "tion" in the title, with totals."""
-    return browsing.browse(Inputs(spark, data_dir).catalog(), SAMPLE_SEARCH, SAMPLE_FACETS, page=2)
+def browse_page(
+    spark: SparkSession, data_dir: str, search: str = "TION", facets: Mapping[str, str] = ENGLISH_COURSES, page: int = 2
+) -> DataFrame:
+    """One interactive request with its totals; by default page 2 of English courses with "tion" in the title."""
+    return browsing.browse(Inputs(spark, data_dir).catalog(), search, facets, page)
 
 
 def requested_entries(spark: SparkSession, data_dir: str) -> DataFrame:

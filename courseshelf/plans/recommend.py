@@ -31,7 +31,7 @@ def rebuild_recommendations(spark: SparkSession, data_dir: str, hashing: Hashing
 
 
 def rebuild_recommendations_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``rebuild_recommendations`` with hashing in large categories, which misses about 2% of neighbors."""
+    """``rebuild_recommendations`` with hashing in large categories, which may miss a few percent."""
     return rebuild_recommendations(spark, data_dir, WeightedSampling())
 
 

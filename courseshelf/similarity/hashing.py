@@ -20,8 +20,8 @@ from courseshelf.similarity.sparse import SparseRows, list_array
 SEED = 42
 
 # (smallest block, samples per signature, signatures). Longer signatures keep the cells of a larger
-# block small, and more of them keep the recall near 98%.
-SIGNATURE_SHAPES = [(0, 1, 16), (2_000_000, 2, 64), (50_000_000, 3, 256)]
+# block small, and more of them keep the recall up. Three samples cost more in copying than they save.
+SIGNATURE_SHAPES = [(0, 1, 16), (500_000, 2, 96)]
 SIGNATURES_PER_CELL = 256
 # Buckets are sampled in proportion to this power of their weight: matches rest on the heavy ones.
 WEIGHT_POWER = 4

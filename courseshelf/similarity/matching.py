@@ -41,6 +41,11 @@ class Rules:
         """The score that a neighbor must exceed."""
         return distance_to_score(self.max_distance)
 
+    @property
+    def list_length(self) -> int | None:
+        """Where a stored list is cut, if anywhere."""
+        return self.k if self.break_ties else None
+
 
 @dataclass(frozen=True)
 class Matches:

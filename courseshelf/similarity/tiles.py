@@ -96,7 +96,7 @@ def _group_sizes(rows: DataFrame, is_self_join: bool) -> Lookup:
 def _task_count(spark: SparkSession, comparisons: float) -> int:
     """Spark would size the tasks by their bytes, which say little about the arithmetic in them."""
     partitions = partition_count(spark)
-    tasks = min(max(int(comparisons / COMPARISONS_PER_TASK), partitions), MAX_TASKS_PER_PARTITION * partitions)
+    tasks = partitions * min(1 + int(comparisons / partitions / COMPARISONS_PER_TASK), MAX_TASKS_PER_PARTITION)
     log.info("Searching %.3g pairs of distinct vectors in %d tasks", comparisons, tasks)
     return tasks
 

@@ -63,6 +63,7 @@ class ReplayTransport(Transport):
         recording = F.when(F.col("fetch_id").isNotNull(), F.struct(*Response._fields))
         return latest_responses(requests, self.recorded).select(*requests.columns, recording.alias("recording"))
 
+    # Static, so that the DataFrame of recordings is not sent to the executors along with it.
     @staticmethod
     def send(request: Mapping[str, Any]) -> Response:
         return Response(**(request["recording"] or {"error_text": NOT_RECORDED}))
