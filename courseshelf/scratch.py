@@ -11,8 +11,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from courseshelf.files import Folder
+from courseshelf.session import setting
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,9 +52,11 @@ def stage(df: DataFrame) -> DataFrame:
 
     It costs a little more than ``materialize``, but readers can prune columns and the planner
     learns the true size, where a checkpoint inherits an estimate that compounds in loops.
+    Spark releases the shuffles behind the table at once, so a job's disk use is that of its largest step.
     """
     folder = scratch_folder(df.sparkSession, "stage")
-    df.write.mode("append").parquet(folder)
+    with setting(df.sparkSession, SHUFFLE_RELEASE_SETTING, "true"):
+        df.write.mode("append").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
