@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courseshelf.llm import warc
-from courseshelf.llm.columns import utf8
+from courseshelf.llm.columns import covered, utf8
 from courseshelf.llm.decontamination import find_contamination
 from courseshelf.llm.html_text import extract_main_text
 from courseshelf.llm.licences import built_in_licences, scan_licences
 from courseshelf.llm.mixing import Mix, plan_mix
+from courseshelf.llm.near_duplicates import Likeness, near_duplicate_components
+from courseshelf.llm.quality import classify_quality
 from courseshelf.llm.quotas import Source
+from courseshelf.llm.repeats import find_repeats, without_spans
 from courseshelf.llm.token_counts import Vocabulary, count_tokens
 from courseshelf.scratch import scratch_folder
 
@@ -63,6 +66,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses and keeps if all copies of repeated 400-byte strings go, the first included."""
+    found = find_repeats(read_table(spark, data_dir, "documents"), length=400, keep_first=False)
+    data, spans = F.col("data"), F.col("repeats")
+    return found.withColumn("data", utf8("text")).select(
+        "doc_id",
+        F.length(data).cast("long").alias("n_bytes"),
+        covered(spans).alias("n_removed"),
+        F.size(spans).cast("long").alias("n_spans"),
+        F.sha2(without_spans(data, spans), 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in a ten-word window of a benchmark item, and of how many items."""
     found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -91,3 +107,18 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
         "n_tokens",
         (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
     )
+
+
+def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that are labelled as good and not as toxic."""
+    return read_table(spark, data_dir, "labels").where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of the trusted ones, and whether it is good enough to keep."""
+    return classify_quality(read_table(spark, data_dir, "documents"), trusted_ids(spark, data_dir))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group under chains of 80% equal four-word shingles, and whether it is the one that stays."""
+    return near_duplicate_components(read_table(spark, data_dir, "documents"), Likeness(width=4, percent=80))
