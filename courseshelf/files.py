@@ -1,8 +1,15 @@
 """The few file-system calls that Spark has no Python API for. They work on any Hadoop file system."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """``path`` for a reader, which would take brackets and stars in it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
 class Folder:
     """A folder, which need not exist yet."""
 
@@ -20,6 +27,10 @@ class Folder:
         listing = self._scala.Predef.genericWrapArray(paths).mkString("\n")
         return [path.rpartition("/")[2] for path in listing.splitlines()]
 
+    def qualified(self) -> str:
+        """The folder's full name, with its file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def create(self) -> None:
         """Make the folder and any missing parents."""
         self._files.mkdirs(self._path)
@@ -31,6 +42,9 @@ class Folder:
         self.create()
         self._files.deleteOnExit(self._path)
 
-    def touch(self, name: str) -> None:
-        """Add a new, empty file."""
-        self._files.create(self._hadoop.fs.Path(self._path, name), False).close()
+    def move_into(self, parent: "Folder") -> None:
+        """Move the folder with all it holds into ``parent``, which is made if need be. Nothing is overwritten."""
+        parent.create()
+        target = self._hadoop.fs.Path(parent._path, self._path.getName())
+        if self._files.exists(target) or not self._files.rename(self._path, target):
+            raise OSError(f"Cannot move {self._path.toString()} to {target.toString()}")

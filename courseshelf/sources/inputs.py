@@ -1,6 +1,5 @@
 """A folder of input tables, each a Parquet file or folder called ``<name>.parquet``."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -8,8 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courseshelf.files import literal_path
 from courseshelf.schemas import INPUT_TABLES, RESPONSES
 from courseshelf.sources.feeds import BOOKS, COURSES, FEEDS, Feed
+from courseshelf.sources.tables import FileTable
 
 PAGE_TABLES = {COURSES.source_name: "course_pages", BOOKS.source_name: "book_pages"}
 MAX_LISTED_WORDS = 100_000
@@ -24,14 +25,21 @@ class Inputs:
     files_per_batch: int = 1000
 
     def table(self, name: str) -> DataFrame:
-        """All rows of the table."""
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(f"{self._literal_folder()}/{name}.parquet")
+        """All rows of the table, whether this library's jobs or other tools wrote it."""
+        stored = self._stored(name)
+        if stored.is_own():
+            return stored.read()
+        return self.spark.read.schema(stored.schema).parquet(literal_path(stored.location))
 
     def stream(self, name: str) -> DataFrame:
         """The table's files as they arrive, however old their modification times."""
-        reader = self.spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
+        reader = self.spark.readStream.options(
+            maxFilesPerTrigger=self.files_per_batch,
+            maxFileAge="36500d",
+            recursiveFileLookup=self._stored(name).is_own(),
+        )
         # A file stream takes a folder or a pattern, so a pattern covers single-file tables too.
-        return reader.schema(INPUT_TABLES[name]).parquet(f"{self._literal_folder()}/{name}[.]parquet")
+        return reader.schema(INPUT_TABLES[name]).parquet(f"{literal_path(self.folder)}/{name}[.]parquet")
 
     def catalog(self) -> DataFrame:
         """The stored catalog."""
@@ -57,8 +65,8 @@ class Inputs:
         """The book subjects that every run harvests."""
         return self._word_list("book_subjects")
 
-    def _literal_folder(self) -> str:
-        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self.folder))
+    def _stored(self, name: str) -> FileTable:
+        return FileTable(self.spark, f"{self.folder}/{name}.parquet", INPUT_TABLES[name])
 
     def _word_list(self, name: str) -> list[str]:
         """A fixed, hand-kept list. It becomes part of the plan, so its length is checked."""

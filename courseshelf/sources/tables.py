@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from courseshelf.files import Folder
+from courseshelf.files import Folder, literal_path
 from courseshelf.operators.ordering import greatest_row
 from courseshelf.operators.skew import use_all_cores
 from courseshelf.schemas import conform
@@ -28,7 +28,9 @@ CONNECTORS = {"mongodb": "collection", "jdbc": "dbtable"}
 # What a document store calls the key and the list of neighbors.
 DOCUMENT_NAMES = {"id": "_id", "neighbors": "similar_courses"}
 
-MARKERS = "_done"
+# Subfolders that other readers skip: unfinished writes, upserts since the last snapshot, and replaced writes.
+PENDING, CHANGES, HISTORY = "_pending", "_changes", "_history"
+WRITE_PREFIX = "write="
 UPSERTS_PER_SNAPSHOT = 16
 
 
@@ -64,6 +66,9 @@ class Table(ABC):
     def has(self, label: str) -> bool:
         """Whether a write with this label is known to have finished."""
 
+    def settle(self) -> None:
+        """Make all upserts visible to tools that read the storage directly, if they are not yet."""
+
     def read(self) -> DataFrame:
         """The table's rows."""
         return self.read_labeled().drop("write_label")
@@ -90,21 +95,27 @@ class Table(ABC):
 
 
 class _Write(NamedTuple):
-    """One finished write. Its fields, joined by dots, name its folder and its marker."""
+    """One write. Its fields, joined by dots, name its folder."""
 
     number: str
     kind: str
     label: str
     attempt: str
 
+    @property
+    def name(self) -> str:
+        return WRITE_PREFIX + ".".join(self)
+
 
 class FileTable(Table):
     """A table of files on any Hadoop file system, for one writer at a time.
 
-    Every write is an ordinary Spark write into a new subfolder, and counts once an empty marker
-    file names that folder. So readers never see half a write, a job can rewrite the table that it
-    is reading, and nothing is ever deleted. A write with a ``label`` happens only once, however
-    often it is repeated.
+    Every write is an ordinary Spark write into a hidden subfolder, and counts once that is renamed into place. So
+    readers never see half a write, and a job can rewrite the table that it is reading. A write with a ``label``
+    happens only once, however often it is repeated.
+
+    To other tools, the folder is a plain table partitioned by ``write``. It shows upserts after the next ``settle``.
+    Replaced rows are kept in a hidden history, because the library deletes nothing from a place that it was given.
 
     A plain file or folder written by other tools can be read through this class, but not changed.
     """
@@ -113,7 +124,7 @@ class FileTable(Table):
         writes = self._current()
         if not writes:
             empty = self.spark.createDataFrame([], self.schema).limit(0)
-            rows = self._load(self._options(), [self.location]) if self._is_foreign() else empty
+            rows = self._load(self._options(), [literal_path(self.location)]) if self._is_foreign() else empty
             return rows.withColumn("write_label", F.lit(""))
         upserts = [write for write in writes if write.kind == "upsert"]
         rows = self._load_writes([write for write in writes if write.kind != "upsert"])
@@ -126,20 +137,28 @@ class FileTable(Table):
         self._write(rows, "append", label)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
+        """Make ``rows`` the whole table. DataFrames that were read from it earlier end with this."""
         self._write(rows, "replace", label)
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Write only the changed rows. Now and then the whole table is rewritten, to keep reads cheap."""
-        current = self._current()
-        if sum(write.kind == "upsert" for write in current) >= UPSERTS_PER_SNAPSHOT and not self.has(label):
+        self._write(rows, "upsert" if self._current() else "append", label)
+        if len(self._writes_in(CHANGES)) > UPSERTS_PER_SNAPSHOT:
+            self.settle()
+
+    def settle(self) -> None:
+        if self._writes_in(CHANGES):
             self.replace(self.read())
-        self._write(rows, "upsert" if current else "append", label)
 
     def has(self, label: str) -> bool:
-        return bool(label) and any(write.label == label for write in self._finished())
+        return bool(label) and any(write.label == label for write in self._writes_in("", CHANGES, HISTORY))
+
+    def is_own(self) -> bool:
+        """Whether the location was written through this class."""
+        return any(name == PENDING or name.startswith(WRITE_PREFIX) for name in self._place("").names())
 
     def folders(self) -> list[str]:
-        """The subfolders that make up the table now. A retention job may remove those numbered lower."""
+        """The subfolders that make up the table now."""
         return [self._folder(write) for write in self._current()]
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
@@ -147,36 +166,37 @@ class FileTable(Table):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-', unlike {label!r}")
         if self._is_foreign():
             raise ValueError(f"{self.location} holds other files; copy them into a new table first")
-        if self.has(label):
-            return
-        number = max((int(write.number) for write in self._finished()), default=0) + 1
-        write = _Write(f"{number:010d}", kind, label, uuid.uuid4().hex[:8])
-        markers = self._markers()
-        markers.create()
-        self._save(rows, "errorifexists", {**self._options(), "path": self._folder(write)})
-        markers.touch(".".join(write))
+        if not self.has(label):
+            number = max((int(write.number) for write in self._current()), default=0) + 1
+            write = _Write(f"{number:010d}", kind, label, uuid.uuid4().hex[:8])
+            self._place(PENDING).create()
+            self._save(rows, "errorifexists", {**self._options(), "path": f"{self.location}/{PENDING}/{write.name}"})
+            self._place(f"{PENDING}/{write.name}").move_into(self._place(CHANGES if kind == "upsert" else ""))
+        # This also completes a replacement that was stopped just after it began to count.
+        for replaced in sorted(set(self._writes_in("", CHANGES)) - set(self._current())):
+            Folder(self.spark, self._folder(replaced)).move_into(self._place(HISTORY))
 
     def _load_writes(self, writes: list[_Write]) -> DataFrame:
-        rows = self._load(self._options(), [self._folder(write) for write in writes])
+        rows = self._load(self._options(), [literal_path(self._folder(write)) for write in writes])
         folder_name = F.split(F.substring_index("_metadata.file_path", "/", -2), r"\.")
         return rows.withColumns({"write_number": folder_name[0], "write_label": folder_name[2]})
 
-    def _finished(self) -> list[_Write]:
-        return sorted(_Write(*name.split(".")) for name in self._markers().names() if name[0].isdigit())
+    def _writes_in(self, *places: str) -> list[_Write]:
+        names = (name for place in places for name in self._place(place).names() if name.startswith(WRITE_PREFIX))
+        return sorted(_Write(*name.removeprefix(WRITE_PREFIX).split(".")) for name in names)
 
     def _current(self) -> list[_Write]:
-        writes = self._finished()
+        writes = self._writes_in("", CHANGES)
         return writes[max((at for at, write in enumerate(writes) if write.kind == "replace"), default=0) :]
 
     def _is_foreign(self) -> bool:
-        names = Folder(self.spark, self.location).names()
-        return bool(names) and MARKERS not in names
+        return not self.is_own() and bool(self._place("").names())
 
-    def _markers(self) -> Folder:
-        return Folder(self.spark, f"{self.location}/{MARKERS}")
+    def _place(self, subfolder: str) -> Folder:
+        return Folder(self.spark, f"{self.location}/{subfolder}")
 
     def _folder(self, write: _Write) -> str:
-        return f"{self.location}/{'.'.join(write)}"
+        return f"{self.location}/{CHANGES}/{write.name}" if write.kind == "upsert" else f"{self.location}/{write.name}"
 
     def _options(self) -> dict[str, str]:
         return {**FILE_FORMATS[self.format], **self.options}
@@ -185,13 +205,17 @@ class FileTable(Table):
 class ConnectorTable(Table):
     """A collection or table in a database, reached through one of the ``CONNECTORS``.
 
-    Writes are as atomic as the connector makes them. Labels are not kept, so a repeated append appends again.
+    Writes are as atomic as the connector makes them. Labels are not kept. Instead, an append with a label leaves out
+    the rows whose key is stored already, so repeating it adds just what an earlier attempt did not get to.
     """
 
     def read_labeled(self) -> DataFrame:
         return self._load(self._options()).withColumn("write_label", F.lit(""))
 
     def append(self, rows: DataFrame, label: str = "") -> None:
+        if label:
+            self._save(rows.limit(0), "append", self._options())  # Creates the table if it is missing.
+            rows = materialize(self._without_keys_of(rows, self.read()))
         self._save(rows, "append", self._options())
 
     def replace(self, rows: DataFrame, label: str = "") -> None:

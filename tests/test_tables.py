@@ -2,6 +2,7 @@ import json
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -43,19 +44,44 @@ def test_a_labeled_write_happens_once(table, counts):
 
 def test_a_table_can_be_replaced_by_a_query_on_itself_and_nothing_is_deleted(table, counts):
     table.append(counts(("a", 1), ("b", 2)))
-    before = table.read()
-    table.replace(before.where("n > 1"))
+    table.replace(table.read().where("n > 1"))
     assert values(table.read(), "id") == ["b"]
-    assert values(before, "id") == ["a", "b"]
+    assert values(table.spark.read.parquet(f"{table.location}/{tables.HISTORY}/*"), "id") == ["a", "b"]
     assert len(table.folders()) == 1
 
 
+def test_other_tools_read_the_current_rows(spark, table, counts):
+    def plain_reads():
+        recursive = spark.read.option("recursiveFileLookup", True)
+        reads = spark.read.parquet(table.location), recursive.parquet(table.location), pq.read_table(table.location)
+        return {tuple(values(read, "id", "n")) for read in reads}
+
+    table.append(counts(("a", 1)))
+    table.append(counts(("b", 1)))
+    assert plain_reads() == {(("a", 1), ("b", 1))}
+    table.replace(counts(("c", 1)))
+    table.upsert(counts(("c", 2)))
+    assert plain_reads() == {(("c", 1),)}
+    table.settle()
+    assert plain_reads() == {(("c", 2),)}
+
+
+def test_a_replacement_that_stops_after_it_counts_is_completed_by_its_repeat(spark, table, counts):
+    table.append(counts(("old", 1)))
+    (old,) = map(Path, table.folders())
+    table.replace(counts(("new", 1)), "weekly")
+    Path(table.location, tables.HISTORY, old.name).rename(old)
+    assert values(table.read(), "id") == ["new"]
+    table.replace(counts(("again", 1)), "weekly")
+    assert values(spark.read.parquet(table.location), "id") == ["new"]
+
+
 def test_a_failed_write_raises_and_leaves_no_trace(spark, table, counts):
     table.append(counts(("a", 1)))
     failing = spark.range(40, numPartitions=4).withColumn("n", F.when(F.col("id") == 39, F.raise_error("lost")))
     with pytest.raises(PySparkException, match="lost"):
         table.replace(failing, "retry")
-    assert values(table.read(), "id") == ["a"]
+    assert values(table.read(), "id") == values(spark.read.parquet(table.location), "id") == ["a"]
     table.replace(counts(("b", 2)), "retry")
     assert values(table.read(), "id") == ["b"]
 
@@ -66,7 +92,10 @@ def test_upserts_replace_by_key_across_snapshots(table, counts, monkeypatch):
         table.upsert(counts((None, n), (f"k{n % 3}", n)), f"batch{n}")
     table.upsert(counts((None, 99)), "batch1")
     assert values(table.read(), "id", "n") == [("k0", 3), ("k1", 4), ("k2", 2), (None, 4)]
-    assert len(table.folders()) == 3
+    assert len(table.folders()) == 2
+    for _ in range(3):
+        table.upsert(table.read().withColumn("n", F.col("n") + 1))
+    assert values(table.read(), "n") == [5, 6, 7, 7]
 
 
 def test_files_of_other_tools_are_read_but_never_changed(table, counts):
@@ -107,7 +136,10 @@ def test_a_document_store_gets_its_own_names_and_save_modes(spark, tmp_path, cou
     spark.dataSource.register(StandInStore)
     options = {"database": str(tmp_path)}
     store = open_table(spark, "counts", COUNTS, "mongodb", options=options, stored_names=DOCUMENT_NAMES)
-    store.append(counts(("a", 1), ("b", 1)))
+    # A load that stopped halfway, and two restarts.
+    for rows in ([("a", 1)], [("a", 1), ("b", 1)], [("a", 1), ("b", 1)]):
+        store.append(counts(*rows), "weekly")
+    assert values(store.read(), "id") == ["a", "b"]
     store.upsert(counts(("b", 2)))
     assert values(store.read(), "id", "n") == [("a", 1), ("b", 2)]
 
@@ -116,6 +148,12 @@ def test_scratch_data_goes_to_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stage(spark.range(3)).inputFiles())
 
 
+def test_staging_leaves_the_session_as_it_was(spark):
+    before = spark.conf.getAll
+    stage(spark.range(3).repartition(2))
+    assert spark.conf.getAll == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
