@@ -1,17 +1,21 @@
 """Search texts as Java regular expressions that ignore case in every script."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 IGNORE_CASE = "(?iu)"
+QUICK_STEPS = 10**9
 
-# Constructs that spell no fixed text, each replaced by a wildcard in this order.
-_WILDCARDS = [
-    r"\\(?:[dDsSwWbBAzZ]|\p{Punct})",  # a shorthand class, a boundary or escaped punctuation
-    r"\[\^?[^\[\]^\\][^\[\]\\]*\]",  # a flat character class
-    r"\([^()\[\]?\\][^()\[\]\\]*\)",  # a flat group
-    r"(?s)[^\\()\[\]{}|]\+?(?:[*?]|\{[0-9]+(?:,[0-9]*)?\})",  # a character that may be left out
-]
+# Constructs that stand for one character of several, or for none.
+_ESCAPE = r"\\(?:[dDsSwWbBAzZ]|[pP]\{[\w=]+\}|[pP][A-Z]|\p{Punct})"
+_FLAT_CLASS = r"\[\^?[^\[\]^\\][^\[\]\\]*\]"
+# A group or look-around with no other inside, and the content of a flat group that no match can skip.
+_FLAT_GROUP = r"\((?:\?<?[=!]|\?:|(?!\?))[^()\[\]\\]*\)"
+_REQUIRED_GROUP = r"\((?:\?:|(?!\?))([^()\[\]\\]*)\)(?!\+*[*?{])"
+_OPTIONAL_CHARACTER = r"(?s)[^\\()\[\]{}|]\+?(?:[*?]|\{[0-9]+(?:,[0-9]*)?\})"
+_GROUP_DEPTH = 3
 _INTRICATE = r"[\\()\[\]{}]"
 _NOT_LITERAL = r"[.^$+*?]"
 
@@ -36,15 +40,61 @@ def fold_case(text: Column) -> Column:
 def required_literals(search: Column) -> Column:
     """Texts of which every match of a valid ``search`` contains at least one, ignoring case.
 
-    There is one for each alternative: its longest run of plain characters. Where none is certain it
-    is the empty text, which every title contains, so a match is never ruled out by mistake.
+    There is one for each alternative, of the whole search or of a group that it needs: its longest run of plain
+    characters. Where none is certain it is the empty text, which every title contains, so a match is never ruled
+    out by mistake.
     """
-    plain = search
-    for construct in _WILDCARDS:
-        plain = F.regexp_replace(plain, construct, ".")
+
+    def best_choice(plain: Column) -> Column:
+        outlines = [plain]
+        for _ in range(_GROUP_DEPTH):
+            outlines.append(F.regexp_replace(outlines[-1], _FLAT_GROUP, "."))
+        needs_its_groups = ~outlines[1].rlike(r"[\\()\[\]|]")
+        groups = F.regexp_extract_all(F.when(needs_its_groups, plain).otherwise(""), F.lit(_REQUIRED_GROUP), 1)
+        choices = F.transform(F.array_prepend(groups, outlines[-1]), _literals)
+        return F.array_max(F.transform(choices, _by_selectivity))["literals"]
+
+    plain = F.regexp_replace(F.regexp_replace(search, _ESCAPE, "."), _FLAT_CLASS, ".")
+    return F.transform(F.array(plain), best_choice)[0]
+
+
+def worst_case_cost(search: Column) -> Column:
+    """What bounds the steps of a backtracking match, for ``is_surely_quick``."""
+    unescaped = F.regexp_replace(search, r"(?s)\\c?.|\(\?[imsu-]+\)", "_")
+
+    def count(construct: str) -> Column:
+        return F.regexp_count(unescaped, F.lit(construct))
+
+    return F.struct(
+        count("[*+{]").alias("loops"),
+        count(r"\||(?<!\()\?").alias("forks"),
+        count(r"[0-9](?=[0-9,]*\})").alias("digits"),
+        unescaped.rlike(r"\)[*+{]|\(\?[a-zA-Z]*x").alias("repeats_groups"),
+    )
+
+
+def is_surely_quick(cost: Column, text: Column) -> Column:
+    """Whether a search of this ``worst_case_cost`` can neither run long on ``text`` nor overflow the JVM's stack.
+
+    A match may start, and each loop may end, anywhere, and each fork doubles the ways. A repeated group brings all
+    choices back, and deepens the stack, at every character.
+    """
+    length = F.length(text) + 2
+    flat = (cost["loops"] + 1) * F.log10(length) + cost["forks"] * math.log10(2)
+    repeated = length * F.log10(cost["loops"] + cost["forks"] + 1) + cost["digits"]
+    return F.when(cost["repeats_groups"], F.greatest(flat, repeated)).otherwise(flat) <= math.log10(QUICK_STEPS)
+
+
+def _literals(flat: Column) -> Column:
+    plain = F.regexp_replace(flat, _OPTIONAL_CHARACTER, ".")
     return F.transform(F.split(F.when(~plain.rlike(_INTRICATE), plain).otherwise(""), r"\|"), _longest_run)
 
 
+def _by_selectivity(literals: Column) -> Column:
+    shortest = F.array_min(F.transform(literals, lambda literal: F.length(literal)))
+    return F.struct(shortest, -F.size(literals), literals.alias("literals"))
+
+
 def _longest_run(alternative: Column) -> Column:
     runs = F.split(alternative, _NOT_LITERAL)
     return F.array_max(F.transform(runs, lambda run: F.struct(F.length(run), run.alias("run"))))["run"]

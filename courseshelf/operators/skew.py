@@ -49,11 +49,16 @@ class Lookup:
     def __init__(self, table: DataFrame, **metrics: Column):
         self.table, self.metrics = measure(table, bytes=F.sum(F.octet_length(F.to_json(F.struct("*")))), **metrics)
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table is small enough to broadcast."""
+        return (self.metrics["bytes"] or 0) <= BROADCAST_BYTES
+
     def join(self, rows: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
         """Join ``rows`` to the table: by broadcast if its measured size allows, else by ``salted_join``."""
         if self.metrics["bytes"] is None:
             return rows.join(self.table.limit(0), list(on), how)
-        if self.metrics["bytes"] <= BROADCAST_BYTES:
+        if self.is_small:
             return rows.join(F.broadcast(self.table), list(on), how)
         return salted_join(rows, self.table, on, spread_by, how)
 

@@ -6,12 +6,22 @@ without such a literal has the empty gram, which every title has, so no match is
 """
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courseshelf.functions.patterns import fold_case, ignoring_case, is_valid_pattern, required_literals
-from courseshelf.operators.skew import Lookup, partition_count, use_all_cores
+from courseshelf.functions.guarded_patterns import guarded_match
+from courseshelf.functions.patterns import (
+    fold_case,
+    ignoring_case,
+    is_surely_quick,
+    is_valid_pattern,
+    required_literals,
+    worst_case_cost,
+)
+from courseshelf.operators.skew import Lookup, lookup_join, partition_count, salted_join, use_all_cores
+from courseshelf.scratch import measure, stage
 
 log = logging.getLogger(__name__)
 
@@ -24,41 +34,85 @@ def invalid_searches(requests: DataFrame) -> DataFrame:
     return searches.where(F.col("search_text").isNotNull() & ~is_valid_pattern(F.col("search_text")))
 
 
-def match_titles(searches: DataFrame, entries: DataFrame) -> DataFrame:
-    """One row per distinct non-empty ``search_text`` and matching entry, with all of the entry's columns.
+class SearchResults(NamedTuple):
+    """The ``hits`` of the searches that could be carried out, and the ``search_text`` of those that ``failed``."""
+
+    hits: DataFrame
+    failed: Lookup | None
+
+    def with_failures(self, requests: DataFrame, spread_by: str) -> DataFrame:
+        """Add ``has_failed`` to rows with a ``search_text``."""
+        if self.failed is None:
+            return requests.withColumn("has_failed", F.lit(False))
+        return self.failed.join(requests, ["search_text"], spread_by, "left").fillna({"has_failed": False})
 
-    ``entries`` needs a unique ``id`` and a ``title``. Invalid searches are reported and match nothing.
+
+def run_searches(searches: DataFrame, entries: DataFrame) -> SearchResults:
+    """One hit per distinct non-empty ``search_text`` and matching entry, with all of the entry's columns.
+
+    ``entries`` needs a unique ``id`` and a ``title``. Invalid searches are reported and match nothing. A valid one
+    runs in the JVM wherever it is sure to end soon, and else under a time limit. If it exceeds that, it fails alone.
     """
+    text, is_match = F.col("search_text"), F.col("is_match")
+    quick_match = F.when(is_surely_quick(F.col("cost"), F.col("title")), F.regexp_like("title", ignoring_case(text)))
+    tried = _candidates(searches, entries).select(text, *entries.columns, quick_match.alias("is_match"))
+    unrefuted = tried.where(~is_match.eqNullSafe(False)).dropDuplicates(["id", "search_text"])
+    outcomes, seen = measure(unrefuted, keep=stage, open=F.count_if(is_match.isNull()))
+    if seen["open"]:
+        risky = outcomes.where(is_match.isNull()).repartition(partition_count(entries.sparkSession), "id")
+        guarded = risky.withColumn("is_match", guarded_match(F.col("title"), text))
+        guarded, seen = measure(guarded, keep=stage, open=F.count_if(is_match.isNull()))
+        outcomes = outcomes.union(guarded)
+    hits = outcomes.where(is_match).drop("is_match")
+    if not seen["open"]:
+        return SearchResults(hits, None)
+
+    failures = guarded.where(is_match.isNull()).select(text, F.lit(True).alias("has_failed")).distinct()
+    failed = Lookup(failures, searches=F.count("*"), example=F.min(text))
+    log.warning("Gave up on %(searches)d searches that take too long, such as %(example)r", failed.metrics)
+    marked = SearchResults(hits, failed).with_failures(hits, spread_by="id")
+    return SearchResults(marked.where("NOT has_failed").drop("has_failed"), failed)
+
+
+def match_titles(searches: DataFrame, entries: DataFrame) -> DataFrame:
+    """The hits of ``run_searches``."""
+    return run_searches(searches, entries).hits
+
+
+def _candidates(searches: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each valid search with its ``cost``, beside the entries whose title has the rarest gram of one of its literals."""
     text = F.col("search_text")
-    grams = F.when(is_valid_pattern(text), F.array_distinct(F.transform(required_literals(text), _leading_gram)))
-    probes = Lookup(
-        searches.select(text).where(text != "").distinct().select(text, F.explode_outer(grams).alias("gram")),
-        lengths=F.collect_set(F.length("gram")),
-        invalid=F.count_if(F.col("gram").isNull()),
-        example=F.min(F.when(F.col("gram").isNull(), text)),
-    )
-    if probes.metrics["invalid"]:
-        log.warning("Skipped %(invalid)d invalid search expressions, such as %(example)r", probes.metrics)
-
-    candidates = probes.join(_title_grams(entries, probes.metrics["lengths"]), ["gram"], spread_by="id")
-    candidates = candidates.select("id", text).repartition(partition_count(entries.sparkSession), "id").distinct()
-    return candidates.join(entries.hint("merge"), "id").where(F.regexp_like("title", ignoring_case(text)))
-
-
-def _leading_gram(literal: Column) -> Column:
-    folded = fold_case(literal).cast("binary")
-    length = F.coalesce(*(F.when(F.length(folded) >= length, length) for length in reversed(GRAM_LENGTHS)))
-    return F.substring(folded, F.lit(1), length)
-
-
-def _title_grams(entries: DataFrame, lengths: list[int]) -> DataFrame:
-    titles = use_all_cores(entries.select("id", "title").where("title IS NOT NULL"))
-    size = F.length("folded")
-    last_start = F.when(F.col("length") == 0, 1).otherwise(size - F.col("length") + 1)
-    return (
-        titles.select("id", fold_case(F.col("title")).cast("binary").alias("folded"))
-        .withColumn("length", F.explode(F.lit(sorted(lengths)).cast("array<int>")))
-        .where(F.col("length") <= size)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-        .select("id", F.substring("folded", F.col("start"), F.col("length")).alias("gram"))
+    literals = F.explode_outer(F.when(is_valid_pattern(text), F.array_distinct(required_literals(text))))
+    size = F.octet_length(fold_case(F.col("literal")))
+    length = F.coalesce(*(F.when(size >= length, length) for length in reversed(GRAM_LENGTHS)))
+    literals, seen = measure(
+        searches.select(text).where(text != "").distinct().withColumn("literal", literals).withColumn("length", length),
+        lengths=F.collect_set("length"),
+        invalid=F.count_if(F.col("literal").isNull()),
+        example=F.min(F.when(F.col("literal").isNull(), text)),
     )
+    if seen["invalid"]:
+        log.warning("Skipped %(invalid)d invalid search expressions, such as %(example)r", seen)
+
+    titled = use_all_cores(entries.where("title IS NOT NULL"))
+    each_length = F.explode(F.lit(sorted(seen["lengths"])).cast("array<int>"))
+    title_grams = _with_grams(titled, "title", each_length)
+    options = _with_grams(literals, "literal", F.col("length"))
+    counts = lookup_join(title_grams, options.select("gram").distinct(), ["gram"], "id").groupBy("gram").count()
+    counted = salted_join(options, counts, ["gram"], "search_text", "left")
+    # A literal with a gram that no title has sorts first, by its null count, and needs no probe at all.
+    rarest = counted.groupBy(text, "literal").agg(F.min(F.struct("count", "gram")).alias("rarest"))
+    probes = rarest.where("rarest.count > 0").select(text, "rarest.gram", worst_case_cost(text).alias("cost"))
+    probes = Lookup(probes)
+    if probes.is_small:
+        return probes.join(title_grams, ["gram"], spread_by="id")
+    found = probes.join(title_grams.select("id", "gram"), ["gram"], spread_by="id")
+    return found.drop("gram").distinct().join(titled, "id")
+
+
+def _with_grams(rows: DataFrame, column: str, length: Column) -> DataFrame:
+    """One row for each distinct ``gram`` of ``length`` bytes in the case-folded ``column``."""
+    folded = rows.withColumn("folded", fold_case(F.col(column)).cast("binary")).withColumn("length", length)
+    starts = F.sequence(F.lit(1), F.length("folded") - F.col("length") + 1)
+    grams = F.array_distinct(F.transform(starts, lambda start: F.substring("folded", start, F.col("length"))))
+    return folded.where(F.col("length") <= F.length("folded")).withColumn("gram", F.explode(grams)).drop("folded")

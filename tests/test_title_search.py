@@ -3,11 +3,14 @@
 import logging
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from courseshelf.functions.patterns import fold_case, ignoring_case, is_valid_pattern, required_literals
+from courseshelf.operators import skew, title_search
 from courseshelf.operators.title_search import match_titles
-from tests.helpers import evaluate, values
+from courseshelf.plans import browse
+from tests.helpers import EPOCH, entry, evaluate, hex_id, values, write_tables
 
 LETTERS = "aabbc ßẞİıiσςΣK🎓+|"
 SYNTAX = r"""
@@ -49,6 +52,12 @@ def test_everyday_searches_have_a_literal_to_join_on(spark):
         "colou?r (maps|atlas)": ["colo"],
         "a.*basics[0-9]{2}": ["basics"],
         "(?x) s p a c e d": [""],
+        "(python|java)": ["python", "java"],
+        "(?:intro) to python": [" to python"],
+        r"python\p{L}": ["python"],
+        "((a|b)c)+ (?!for)beginners": ["beginners"],
+        "(python|java)?": [""],
+        "(python)|r": ["", "r"],
     }
     assert evaluate(spark, required_literals, cases) == list(cases.values())
 
@@ -59,3 +68,27 @@ def test_invalid_searches_are_reported_and_fail_alone(spark, caplog):
     with caplog.at_level(logging.WARNING):
         assert values(match_titles(asked, entries), "search_text") == ["δεδο"]
     assert "1 invalid search" in caplog.text
+
+
+@pytest.mark.parametrize("broadcast_bytes", [skew.BROADCAST_BYTES, 0])
+def test_an_expression_meets_only_the_titles_with_its_rarest_gram(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+    titles = [f"Introduction to {topic}" for topic in ("Python", "Java", "maps", "art")]
+    searches = ["introduction to maps", "(python|java)", "introduction to nothing"]
+    asked = spark.createDataFrame([(text,) for text in searches], "search_text string")
+    tried = title_search._candidates(asked, spark.createDataFrame(list(enumerate(titles)), "id int, title string"))
+    assert values(tried, "search_text", "id") == [(searches[1], 0), (searches[1], 1), (searches[0], 2)]
+
+
+def test_a_search_that_would_overflow_is_answered_and_one_that_would_hang_fails_alone(spark, tmp_path, caplog):
+    # Made-up attacks: deep recursion on a long title, and exponential backtracking.
+    searches = [r"(\w|\s)*$", r"^(x|xx)+\1y\d", "maps", "nothing"]
+    requests = [{"request_id": n, "search_text": text, "received_at": EPOCH} for n, text in enumerate(searches)]
+    titles = ["word " * 1000, "x" * 80 + "y", "maps", "xxy1"]
+    folder = write_tables(tmp_path, courses=[entry(*one) for one in enumerate(titles)], browse_requests=requests)
+    answers = set(values(browse.browse_catalog(spark, folder), "request_id", "status", "total_items"))
+    assert answers == {(0, 200, 4), (1, 500, None), (2, 200, 1), (3, 200, 0)}
+    assert "Gave up on 1 searches" in caplog.text
+    hits = [*((searches[0], hex_id(n)) for n in range(4)), ("maps", hex_id(2))]
+    assert values(browse.search_titles(spark, folder), "search_text", "id") == hits
+    assert values(browse.unanswered_searches(spark, folder), "search_text") == ["nothing"]
