@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from courseshelf.jobs.harvesting import Harvest
 from courseshelf.jobs.recommending import RecommendationIndex, backfill, rebuild, refresh
+from courseshelf.operators.skew import salted_join
 from courseshelf.operators.stored_lists import living_lists
 from courseshelf.plans.features import catalog_vectors
 from courseshelf.plans.harvest import BATCH_ID
@@ -31,7 +32,7 @@ def rebuild_recommendations(spark: SparkSession, data_dir: str, hashing: Hashing
 
 
 def rebuild_recommendations_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``rebuild_recommendations`` with hashing in large categories, which may miss a few percent."""
+    """``rebuild_recommendations`` with hashing, which may miss a few percent."""
     return rebuild_recommendations(spark, data_dir, WeightedSampling())
 
 
@@ -69,7 +70,7 @@ def backfill_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lists after dead ones were deleted and missing ones ``filled``; the others are ``kept``."""
     inputs = Inputs(spark, data_dir)
     stored = scratch_copy(inputs.recommendations(), "recommendations")
-    kept = living_lists(stored.read(), inputs.catalog()).select("id", F.lit("kept").alias("action"))
+    kept = living_lists(inputs.recommendations(), inputs.catalog()).select("id", F.lit("kept").alias("action"))
     backfill(inputs.catalog(), stored, inputs.stop_words())
     lists = stored.read().join(kept, "id", "left").fillna({"action": "filled"})
     elements = lists.select("id", "action", F.posexplode("neighbors").alias("pos", "neighbor"))
@@ -87,7 +88,7 @@ def update_recommendations_incrementally(
     index.add(catalog.where("in_batch"))
     batch = catalog.select("id", "in_batch")
     rows = index.lists.read().join(batch, "id").select("id", "in_batch", F.inline("neighbors"))
-    rows = rows.join(batch.toDF("neighbor_id", "neighbor_in_batch"), "neighbor_id")
+    rows = salted_join(rows, batch.toDF("neighbor_id", "neighbor_in_batch"), ["neighbor_id"], spread_by="id")
     is_added = F.col("in_batch") | F.col("neighbor_in_batch")
     return rows.select("id", "neighbor_id", "score", "rank", is_added.alias("is_added"))
 
@@ -99,7 +100,7 @@ def similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def projection_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``similar_pairs`` that can be found through the three buckets of ``projection_signatures``."""
+    """The ``similar_pairs`` that can be found through signatures of random projections."""
     pairs = recommenders.lsh_join(catalog_vectors(Inputs(spark, data_dir), "category"))
     return pairs.select("id", "neighbor_id", "category", "distance", "score")
 

@@ -4,6 +4,8 @@ With a ``location``, the job keeps its tables and progress there and carries on
 With an ``interval`` such as ``"1 minute"``, it keeps watching for new files and does not return.
 """
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 
 from courseshelf.jobs.harvesting import Harvest
@@ -71,7 +73,8 @@ def stream_recommend_new_courses(spark: SparkSession, data_dir: str, **where: st
     inputs, home = Inputs(spark, data_dir), Deployment(spark, **where)
     responses = inputs.responses([COURSES], streaming=True)
     neighbors = home.table("neighbors", serving.RECORD_NEIGHBORS)
-    serving.recommend_arrivals(responses, inputs.catalog(), inputs.stop_words(), neighbors, home).awaitTermination()
+    with closing(serving.ArrivalRecommender(inputs.catalog(), inputs.stop_words())) as recommender:
+        recommender.start(responses, neighbors, home).awaitTermination()
     return neighbors.read()
 
 

@@ -5,14 +5,14 @@ group of copies, however large, cost as much as one entry.
 """
 
 from collections.abc import Sequence
-from functools import cached_property
+from copy import copy
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courseshelf.functions.keys import digest
 from courseshelf.operators.features import non_zero
-from courseshelf.operators.skew import lookup_join, partition_count
+from courseshelf.operators.skew import Lookup, lookup_join, partition_count, salted_join
 from courseshelf.scratch import measure
 
 COPIES_PER_SLICE = 256
@@ -39,21 +39,30 @@ class DistinctVectors:
         self.vectors, seen = measure(non_zero(distinct), most_copies=F.max("copies"))
         self._has_crowds = (seen["most_copies"] or 0) > COPIES_PER_SLICE
 
-    def expand(self, rows: DataFrame, *columns: Column | str, side: str = "") -> DataFrame:
+    def only(self, keys: DataFrame) -> "DistinctVectors":
+        """A view for expanding just the given keys, which picks their entries out without shuffling the others."""
+        view, wanted = copy(self), Lookup(keys.toDF("key").distinct())
+        view.members = wanted.join(self.members, ["key"], spread_by="id")
+        return view
+
+    def expand(self, rows: DataFrame, *columns: Column | str, side: str = "", spread_by: str | None = None) -> DataFrame:
         """Repeat each row for every entry behind its ``{side}key``, adding that entry's ``columns``.
 
         The work follows the output, which Spark's own skew handling cannot see. So the entries of a
-        crowded key are cut into slices, and each slice is joined in a task of its own.
+        crowded key are cut into slices, and each slice is joined in a task of its own. Where very many
+        rows may have one key, name a column to salt them by; ``rows`` is then read twice.
         """
-        key = f"{side}key"
-        if not self._has_crowds:
-            return rows.join(self.members.select(F.col("key").alias(key), *columns).hint("merge"), key)
-        members = self._sliced_members.select(F.col("key").alias(key), "slice", *columns)
-        sliced = rows.withColumn("slice", F.explode(F.sequence(F.lit(0), _slice_count(F.col(f"{side}copies")) - 1)))
-        dealt = sliced.repartition(partition_count(rows.sparkSession), key, "slice")
-        return dealt.join(members.hint("merge"), [key, "slice"]).drop("slice")
-
-    @cached_property
+        on, members = [f"{side}key"], self.members.select(F.col("key").alias(f"{side}key"), *columns)
+        if self._has_crowds:
+            members = self._sliced_members().select(F.col("key").alias(f"{side}key"), "slice", *columns)
+            slices = F.explode(F.sequence(F.lit(0), _slice_count(F.col(f"{side}copies")) - 1))
+            on.append("slice")
+            rows = rows.withColumn("slice", slices)
+            if not spread_by:
+                rows = rows.repartition(partition_count(rows.sparkSession), *on)
+        joined = salted_join(rows, members, on, spread_by) if spread_by else rows.join(members.hint("merge"), on)
+        return joined.drop("slice")
+
     def _sliced_members(self) -> DataFrame:
         crowds = self.vectors.select("key", _slice_count(F.col("copies")).alias("slices")).where("slices > 1")
         members = lookup_join(self.members, crowds, ["key"], spread_by="id", how="left")

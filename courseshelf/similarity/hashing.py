@@ -1,7 +1,7 @@
 """Locality-sensitive hashing: ways to compare only the vectors that are likely to be similar.
 
-A scheme puts each vector into a few cells of its block. Vectors that share a cell are scored
-exactly, so hashing can miss a pair but never reports a wrong one.
+A scheme gives each vector some signatures. Two vectors of a block are scored, exactly, if and only if they share one.
+So hashing can miss a pair but never reports a wrong one, and what it finds does not depend on the catalog's size.
 """
 
 from dataclasses import dataclass
@@ -14,94 +14,127 @@ from pyspark.sql import functions as F
 
 from courseshelf.operators.features import NUM_BUCKETS, weigh_buckets
 from courseshelf.operators.skew import Lookup
-from courseshelf.scratch import materialize
+from courseshelf.scratch import stage
 from courseshelf.similarity.sparse import SparseRows, list_array
+from courseshelf.similarity.tiles import MAX_TILE_ROWS, MIN_TILE_ROWS
 
 SEED = 42
 
-# (smallest block, samples per signature, signatures). Longer signatures keep the cells of a larger
-# block small, and more of them keep the recall up. Three samples cost more in copying than they save.
-SIGNATURE_SHAPES = [(0, 1, 16), (500_000, 2, 96)]
-SIGNATURES_PER_CELL = 256
 # Buckets are sampled in proportion to this power of their weight: matches rest on the heavy ones.
-WEIGHT_POWER = 4
+WEIGHT_POWER = 3
+SIGNED_AT_ONCE = 512
 
 
 class Hashing(Protocol):
-    """A scheme for narrowing the search."""
+    """A scheme for narrowing the search, with one signature for each of its ``tables``."""
 
-    def assign_cells(self, vectors: DataFrame) -> DataFrame:
-        """One row for each vector and ``cell`` that it is searched in."""
+    tables: int
+
+    def signatures(self) -> Column:
+        """A vector's signatures, as an array of integers."""
+
+
+def assign_cells(vectors: DataFrame, hashing: Hashing) -> DataFrame:
+    """Add ``signatures``, and deal the blocks that are too large to tile into a ``cell`` per range of signatures.
+
+    Tiling copies a vector once per tile of its block, and dealing once per signature. Each block takes the cheaper
+    way; the same pairs meet in both.
+    """
+    signed = vectors.withColumn("signatures", F.array_distinct(hashing.signatures()))
+    sizes = vectors.groupBy("block").count().where(F.col("count") > hashing.tables * MAX_TILE_ROWS)
+    large_blocks = Lookup(sizes, blocks=F.count("*"))
+    if not large_blocks.metrics["blocks"]:
+        return signed
+    cell_count = F.coalesce(F.ceil(F.col("count") * hashing.tables / MIN_TILE_ROWS), F.lit(1))
+
+    def cell_of(signature: Column) -> Column:
+        return F.pmod(F.xxhash64(signature), cell_count)
+
+    sized = stage(large_blocks.join(signed, ["block"], spread_by="key", how="left"))
+    dealt = sized.withColumn("cell", F.explode(F.array_distinct(F.transform("signatures", cell_of))))
+    return dealt.withColumn("signatures", F.filter("signatures", lambda one: cell_of(one) == F.col("cell"))).drop("count")
+
+
+def combine_lines(stretches: np.ndarray, tables: int) -> pa.ListArray:
+    """From whole numbers, one column per random line, a signature per table that stands for all of its lines."""
+    grouped = stretches.astype(np.int64).reshape(len(stretches), tables, stretches.shape[1] // tables)
+    factors = np.random.default_rng(0).integers(2**62, size=grouped.shape[1:])
+    return list_array((grouped * factors).sum(axis=2) + np.arange(tables))
 
 
 @dataclass(frozen=True)
 class WeightedSampling:
     """Weighted MinHash (Moulton and Jiang, 2018), which suits sparse vectors and low thresholds.
 
-    All vectors draw buckets with the same random numbers, so two of them draw the same bucket about
-    as often as their weight overlaps. Blocks of up to ``exact_up_to`` vectors are cheaper to search
-    whole and stay one cell.
+    All vectors draw buckets with the same random numbers, so two of them draw the same bucket about as often as their
+    weight overlaps. A signature is a set of ``samples`` different buckets: more of them rule out more pairs, and more
+    ``tables`` keep the recall up. Short texts can match through one word, so a bucket that weighs over ``alone_above``
+    is also a signature by itself.
     """
 
     seed: int = SEED
-    exact_up_to: int = 2048
-
-    def assign_cells(self, vectors: DataFrame) -> DataFrame:
-        sizes = vectors.groupBy("block").agg(F.count("*").alias("size")).where(F.col("size") > self.exact_up_to)
-        large_blocks = Lookup(sizes, largest=F.max("size"))
-        largest = large_blocks.metrics["largest"]
-        if largest is None:
-            return vectors.withColumn("cell", F.lit(0))
-        _, samples, signatures = max(shape for shape in SIGNATURE_SHAPES if shape[0] <= largest)
-        sized = large_blocks.join(vectors, ["block"], spread_by="key", how="left")
-        signed = sized.withColumn("cell", self._signatures(samples, signatures))
-        cell_count = F.coalesce(F.ceil(F.col("size") * signatures / SIGNATURES_PER_CELL), F.lit(1))
-        cells = F.array_distinct(F.transform("cell", lambda signature: F.pmod(F.xxhash64(signature), cell_count)))
-        return materialize(signed.withColumn("cell", cells).drop("size")).withColumn("cell", F.explode("cell"))
-
-    def _signatures(self, samples: int, signatures: int) -> Column:
-        seed = self.seed
-
-        @F.arrow_udf("array<long>")
-        def sign(buckets: pa.Array, weights: pa.Array) -> pa.Array:
-            cells = SparseRows.of(buckets, weights)
-            starts = np.searchsorted(cells.row, np.arange(cells.size))
-            # A bucket's delays do not depend on how many buckets this batch happens to use.
-            delays = np.random.default_rng(seed).exponential(size=(cells.bucket.max() + 1, samples * signatures))
-            strength = cells.weight**WEIGHT_POWER
-            drawn = np.empty((cells.size, samples * signatures), dtype=np.int64)
-            for draw, delay in enumerate(delays.T):
-                speed = strength / delay[cells.bucket]
-                wins = speed == np.maximum.reduceat(speed, starts)[cells.row]
-                drawn[cells.row[wins], draw] = cells.bucket[wins]
-            unordered = np.sort(drawn.reshape(cells.size, signatures, samples), axis=2)
-            return list_array(unordered @ (2**21) ** np.arange(samples))
-
-        return sign("buckets", "weights")
+    samples: int = 2
+    tables: int = 48
+    alone_above: float = 0.4
+
+    def signatures(self) -> Column:
+        return F.arrow_udf(self._sign, "array<long>")("buckets", "weights")
+
+    def _sign(self, buckets: pa.Array, weights: pa.Array) -> pa.Array:
+        cells = SparseRows.of(buckets, weights)
+        starts = np.searchsorted(cells.row, np.arange(cells.size))
+        # A bucket's random numbers do not depend on how many buckets this batch happens to use.
+        delays = np.random.default_rng(self.seed).exponential(size=(cells.bucket.max() + 1, self.tables))
+        names = np.random.default_rng(self.seed).integers(2**58, size=len(delays))
+        strength = cells.weight**WEIGHT_POWER
+        drawn = np.zeros((cells.size, self.tables), dtype=np.int64)
+        for table, delay in enumerate(delays.T):
+            speed = strength / delay[cells.bucket]
+            for _ in range(self.samples):
+                wins = np.flatnonzero((speed == np.maximum.reduceat(speed, starts)[cells.row]) & (speed > 0))
+                drawn[cells.row[wins], table] += names[cells.bucket[wins]]
+                speed[wins] = 0
+        heavy = np.flatnonzero(cells.weight > self.alone_above)
+        rows = np.arange(cells.size + 1)
+        values = np.insert(drawn.ravel(), cells.row[heavy] * self.tables, names[cells.bucket[heavy]])
+        return pa.ListArray.from_arrays(rows * self.tables + cells.row[heavy].searchsorted(rows), values)
 
 
 @dataclass(frozen=True)
 class RandomProjections:
-    """Bucketed random projections (Datar et al., 2004): one cell per table and stretch of a random line.
+    """Bucketed random projections (Datar et al., 2004): a signature names a stretch on each of some random ``lines``.
 
-    On unit vectors the default stretch amounts to one sign bit per table. That is a compact index
-    for other systems to store, but it rules out few pairs; ``WeightedSampling`` searches faster.
+    On unit vectors the default stretch amounts to a sign bit. Three tables of one line are a compact index for other
+    systems to store, but rule out few pairs; ``for_search`` has many more. ``WeightedSampling`` searches faster still.
     """
 
     seed: int = SEED
     tables: int = 3
+    lines: int = 1
     bucket_length: float = 1.0
     num_buckets: int = NUM_BUCKETS
 
+    @classmethod
+    def for_search(cls, seed: int = SEED) -> "RandomProjections":
+        """Enough lines to rule out most unrelated pairs, in enough tables to keep most matches."""
+        return cls(seed, tables=96, lines=8)
+
     def lsh_buckets(self, vectors: DataFrame) -> DataFrame:
-        """One row for each vector and ``table_no``, with its ``projection`` and ``signature``."""
-        directions = np.random.default_rng(self.seed).standard_normal((self.tables, self.num_buckets))
-        directions /= np.linalg.norm(directions, axis=1, keepdims=True)
-        products = (weigh_buckets(F.col("buckets"), F.col("weights"), line.tolist()) for line in directions)
+        """One row for each vector and line, numbered in ``table_no``, with its ``projection`` and ``signature``."""
+        products = (weigh_buckets(F.col("buckets"), F.col("weights"), line.tolist()) for line in self._directions())
         projections = F.array(*(F.aggregate(part, F.lit(0.0), lambda total, one: total + one) for part in products))
         projected = vectors.select("*", F.posexplode(projections).alias("table_no", "projection"))
         return projected.withColumn("signature", F.floor(F.col("projection") / self.bucket_length).cast("int"))
 
-    def assign_cells(self, vectors: DataFrame) -> DataFrame:
-        cell = F.col("signature").cast("long") * self.tables + F.col("table_no")
-        return self.lsh_buckets(vectors).select(*vectors.columns, cell.alias("cell"))
+    def signatures(self) -> Column:
+        return F.arrow_udf(self._sign, "array<long>")("buckets", "weights")
+
+    def _sign(self, buckets: pa.Array, weights: pa.Array) -> pa.Array:
+        cells, directions = SparseRows.of(buckets, weights), self._directions()
+        parts = (cells.slice(at, min(at + SIGNED_AT_ONCE, cells.size)) for at in range(0, cells.size, SIGNED_AT_ONCE))
+        projections = np.vstack([part.dense(self.num_buckets) @ directions.T for part in parts])
+        return combine_lines(np.floor(projections / self.bucket_length), self.tables)
+
+    def _directions(self) -> np.ndarray:
+        directions = np.random.default_rng(self.seed).standard_normal((self.tables * self.lines, self.num_buckets))
+        return directions / np.linalg.norm(directions, axis=1, keepdims=True)

@@ -1,6 +1,6 @@
 """The similarity join: which distinct vectors match, and what that means for their entries."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from courseshelf.functions.scores import distance_to_score
 from courseshelf.operators.ordering import first_rows
+from courseshelf.operators.skew import salted_join
 from courseshelf.schemas import NEIGHBOR
-from courseshelf.scratch import materialize
+from courseshelf.scratch import measure
 from courseshelf.similarity.copies import DistinctVectors
-from courseshelf.similarity.hashing import Hashing
+from courseshelf.similarity.hashing import Hashing, assign_cells
 from courseshelf.similarity.ranking import TOP_K, best_first, nest_neighbors, only_fields, top_neighbors
-from courseshelf.similarity.selection import all_pairs, best_pairs
-from courseshelf.similarity.tiles import scored_pairs
+from courseshelf.similarity.selection import all_pairs, best_pairs, hashed_pairs
+from courseshelf.similarity.tiles import StoredTiles, scored_pairs
 
 MAX_DISTANCE = 1.1
+# So many pairs are no burden even for a single task. More are salted on their way to a much-recommended neighbor.
+UNSALTED_PAIRS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -57,10 +60,23 @@ class Matches:
     pairs: DataFrame
     owners: DistinctVectors
     neighbors: DistinctVectors
+    pair_count: int | None = None
 
     def materialized(self) -> "Matches":
         """The same matches, searched once however often they are used."""
-        return replace(self, pairs=materialize(self.pairs))
+        if self.pair_count is not None:
+            return self
+        pairs, seen = measure(self.pairs, pair_count=F.count("*"))
+        return replace(self, pairs=pairs, **seen)
+
+    def _with_neighbors(self, carried: Sequence[str], *shown: Column | str) -> DataFrame:
+        """Each owning ``key`` with every entry behind its neighbors."""
+        searched = self.materialized()
+        pairs = searched.pairs.select("key", "copies", "neighbor_key", "neighbor_copies", *carried)
+        spread_by = "key" if searched.pair_count > UNSALTED_PAIRS else None
+        named = F.col("id").alias("neighbor_id")
+        listed = self.neighbors.expand(pairs, named, *shown, side="neighbor_", spread_by=spread_by)
+        return listed.drop("neighbor_key", "neighbor_copies")
 
     def rows(
         self,
@@ -72,9 +88,7 @@ class Matches:
 
         It has the entry's ``own`` columns, the neighbor's ``shown`` ones and their pair's ``carried`` ones.
         """
-        keys = ["key", "copies", "neighbor_key", "neighbor_copies"]
-        owned = self.owners.expand(self.pairs.select(*keys, *carried), "id", *own)
-        rows = self.neighbors.expand(owned, F.col("id").alias("neighbor_id"), *shown, side="neighbor_").drop(*keys)
+        rows = self.owners.expand(self._with_neighbors(carried, *shown), "id", *own).drop("key", "copies")
         return rows.where("id != neighbor_id") if self.owners is self.neighbors else rows
 
     def lists(self, fields: Sequence[str] = NEIGHBOR.names, length: int | None = None) -> DataFrame:
@@ -82,12 +96,12 @@ class Matches:
 
         Copies share one list, which is built once; each copy then takes itself out.
         """
-        shown = [F.col("id").alias("neighbor_id"), "title", "link"]
         if length is None:
-            listed = self.neighbors.expand(self.pairs, *shown, side="neighbor_")
+            listed = self._with_neighbors(["score", "rank"], "title", "link")
         else:
             leading = first_rows(self.neighbors.members, ["key"], ["id"], length + 1)
-            listed = self.pairs.join(leading.select(F.col("key").alias("neighbor_key"), *shown), "neighbor_key")
+            leading = leading.selectExpr("key AS neighbor_key", "id AS neighbor_id", "title", "link")
+            listed = salted_join(self.materialized().pairs, leading, ["neighbor_key"], spread_by="key")
             listed = first_rows(listed, ["key"], ["rank", "neighbor_id"], length + 1, name="place")
         lists = self.owners.expand(nest_neighbors(listed, by=["key", "copies"]), "id")
         neighbors = F.col("neighbors")
@@ -103,7 +117,8 @@ def match_within(distinct: DistinctVectors, rules: Rules = Rules(), hashing: Has
     if hashing is None:
         found = _search(vectors, None, rules, mutual=True)
     else:
-        found = once_per_pair(_search(hashing.assign_cells(vectors), None, rules, mutual=True))
+        select = partial(hashed_pairs, min_score=rules.min_score, k=rules.k)
+        found = _counted(once_per_pair(scored_pairs(assign_cells(vectors, hashing), None, select)))
     return Matches(ranked_pairs(found.unionByName(_copy_pairs(vectors, found)), rules.k), distinct, distinct)
 
 
@@ -113,6 +128,13 @@ def match_between(owners: DistinctVectors, neighbors: DistinctVectors, rules: Ru
     return Matches(ranked_pairs(found, rules.k), owners, neighbors)
 
 
+def match_stored(batch: DistinctVectors, stored: DistinctVectors, tiles: StoredTiles, rules: Rules = Rules()) -> Matches:
+    """``match_between`` for one of many small batches, which is sent to the ``tiles`` of the ``stored`` vectors."""
+    found = _counted(tiles.scored_pairs(batch.vectors, _selection(rules, mutual=False)))
+    matches = Matches(ranked_pairs(found, rules.k), batch, stored).materialized()
+    return replace(matches, neighbors=stored.only(matches.pairs.select("neighbor_key")))
+
+
 def match_flagged(distinct: DistinctVectors, flag: str, rules: Rules = Rules(), mutual: bool = False) -> Matches:
     """The neighbors, among all entries, of those for which the ``apart`` column ``flag`` is true.
 
@@ -125,7 +147,8 @@ def match_flagged(distinct: DistinctVectors, flag: str, rules: Rules = Rules(),
 
 def once_per_pair(pairs: DataFrame) -> DataFrame:
     """Merge the findings of a pair that met in several cells."""
-    return pairs.groupBy(*(name for name in pairs.columns if name != "score")).agg(F.max("score").alias("score"))
+    by_owner = pairs.repartition("key")
+    return by_owner.groupBy(*(name for name in pairs.columns if name != "score")).agg(F.max("score").alias("score"))
 
 
 def ranked_pairs(pairs: DataFrame, k: int | None) -> DataFrame:
@@ -138,8 +161,15 @@ def ranked_pairs(pairs: DataFrame, k: int | None) -> DataFrame:
 
 
 def _search(left: DataFrame, right: DataFrame | None, rules: Rules, mutual: bool) -> DataFrame:
+    return _counted(scored_pairs(left, right, _selection(rules, mutual)))
+
+
+def _selection(rules: Rules, mutual: bool) -> Callable:
     select = all_pairs if rules.k is None else partial(best_pairs, k=rules.k)
-    found = scored_pairs(left, right, partial(select, min_score=rules.min_score, mutual=mutual))
+    return partial(select, min_score=rules.min_score, mutual=mutual)
+
+
+def _counted(found: DataFrame) -> DataFrame:
     return found.withColumn("neighbor_count", F.col("neighbor_copies"))
 
 

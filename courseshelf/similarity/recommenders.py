@@ -11,8 +11,8 @@ from courseshelf.functions.scores import comparable, score_to_distance
 from courseshelf.operators.features import group_profiles, vectorize
 from courseshelf.operators.graph import connected_components
 from courseshelf.operators.ordering import first_rows
-from courseshelf.operators.skew import with_group_totals
-from courseshelf.scratch import materialize
+from courseshelf.operators.skew import salted_join, with_group_totals
+from courseshelf.scratch import materialize, stage
 from courseshelf.similarity.copies import DistinctVectors
 from courseshelf.similarity.hashing import SEED, Hashing, RandomProjections
 from courseshelf.similarity.matching import MAX_DISTANCE, Matches, Rules, match_between, match_within
@@ -49,8 +49,8 @@ def similar_pairs(
 
 
 def lsh_join(vectors: DataFrame, max_distance: float = MAX_DISTANCE, seed: int = SEED) -> DataFrame:
-    """The ``similar_pairs`` that share a random-projection bucket in at least one table."""
-    return similar_pairs(vectors, "category", max_distance, RandomProjections(seed))
+    """The ``similar_pairs`` that share a random-projection signature in at least one table."""
+    return similar_pairs(vectors, "category", max_distance, RandomProjections.for_search(seed))
 
 
 def distinct_work_neighbors(vectors: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -67,7 +67,8 @@ def one_neighbor_per_link(found: DataFrame, distinct: DistinctVectors, k: int) -
     ranked = top_neighbors(best, k, by="key").select(
         "key", "copies", F.col("neighbor_first_id").alias("neighbor_id"), "score", "rank"
     )
-    shown = ranked.join(distinct.members.select(F.col("id").alias("neighbor_id"), *SHOWN).hint("merge"), "neighbor_id")
+    entries = distinct.members.select(F.col("id").alias("neighbor_id"), *SHOWN)
+    shown = salted_join(stage(ranked), entries, ["neighbor_id"], spread_by="key")
     return distinct.expand(shown, "id").select("id", "link", "neighbor_id", "title", "score", "rank")
 
 

@@ -8,6 +8,7 @@ from typing import NamedTuple
 import numpy as np
 
 from courseshelf.functions.scores import SCORE_STEPS, score_floor
+from courseshelf.similarity.candidates import PairScores, dot_products, sharing_a_signature
 from courseshelf.similarity.scoring import Block, TilePair, score_blocks
 
 BATCH_PAIRS = 500_000
@@ -47,14 +48,7 @@ def all_pairs(tiles: TilePair, min_score: float, mutual: bool) -> Iterator[Pairs
         yield from _directions(pairs, mutual)
 
 
-def best_pairs(
-    tiles: TilePair,
-    min_score: float,
-    mutual: bool,
-    k: int,
-    one_per: str | None = None,
-    scorer: Callable[[TilePair], Iterator[Block]] = score_blocks,
-) -> Iterator[Pairs]:
+def best_pairs(tiles: TilePair, min_score: float, mutual: bool, k: int, one_per: str | None = None) -> Iterator[Pairs]:
     """Of ``all_pairs``, each owner's ``k`` best and whatever ties with them.
 
     With ``one_per``, neighbors that share a value of that column count as one, and those whose
@@ -68,10 +62,22 @@ def best_pairs(
             return _directions(Pairs.marked(block, marks), mutual)
         return [_leaders(side, floor, k, labels) for side in _directions(block, mutual)]
 
-    kept = []
-    for batch in _in_batches(offer for block in scorer(tiles) for offer in offers(block)):
-        kept = [_shortlist(Pairs.joined([*kept, batch]), k, labels)]
-    yield from kept
+    yield from _best_of((offer for block in score_blocks(tiles) for offer in offers(block)), k, labels)
+
+
+def hashed_pairs(
+    tiles: TilePair,
+    min_score: float,
+    k: int | None,
+    one_per: str | None = None,
+    scorer: Callable[[TilePair], PairScores] = dot_products,
+) -> Iterator[Pairs]:
+    """Mutual ``best_pairs``, or ``all_pairs`` without a ``k``, where only pairs that share a signature are scored."""
+    score = scorer(tiles)
+    scored = (Pairs(*ends, score(*ends)) for ends in sharing_a_signature(tiles))
+    close = (pairs.take(pairs.scores > score_floor(min_score)) for pairs in scored)
+    offers = (offer for pairs in close for offer in _directions(pairs, mutual=True))
+    yield from _in_batches(offers) if k is None else _best_of(offers, k, _labels(tiles, one_per))
 
 
 def spanning_pairs(tiles: TilePair, min_score: float) -> Iterator[Pairs]:
@@ -103,6 +109,13 @@ def _in_batches(parts: Iterable[Pairs]) -> Iterator[Pairs]:
         yield Pairs.joined(batch)
 
 
+def _best_of(offers: Iterable[Pairs], k: int, labels: np.ndarray) -> list[Pairs]:
+    kept = []
+    for batch in _in_batches(offers):
+        kept = [_shortlist(Pairs.joined([*kept, batch]), k, labels)]
+    return kept
+
+
 def _labels(tiles: TilePair, column: str | None) -> np.ndarray:
     """A number for each row's value in ``column``, -1 for null. Without a column, all rows differ."""
     if column is None:

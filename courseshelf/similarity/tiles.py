@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from courseshelf.operators.skew import Lookup, partition_count
@@ -39,6 +40,49 @@ def scored_pairs(
 
     A row has the owner's columns, the neighbor's with the prefix ``neighbor_``, and their ``score``.
     """
+    return map_tile_pairs(left, right, *_as_rows(left, select))
+
+
+class StoredTiles:
+    """Vectors that are laid out in tiles once, and then searched by one batch after another without moving again."""
+
+    def __init__(self, vectors: DataFrame):
+        self._vectors = vectors
+        self._counts = Lookup(vectors.groupBy("block").agg(_tile_count(F.count("*")).alias("tile")))
+        counted = self._counts.join(vectors, ["block"], spread_by="key")
+        tiled = counted.withColumn("tile", F.pmod(F.xxhash64("key"), "tile").cast("int"))
+        self._tiles = self._dealt(tiled).sortWithinPartitions("block", "tile").persist()
+        # The planner relies on a cache's partitioning only once the cache is filled.
+        self._tiles.count()
+
+    def scored_pairs(self, batch: DataFrame, select: Callable[[TilePair], Iterator[Pairs]]) -> DataFrame:
+        """As the function of this name. A batch with more than a tile's worth of one block is tiled as well."""
+        blocks = Lookup(batch.groupBy("block").count(), largest=F.max("count"))
+        if (blocks.metrics["largest"] or 0) > MAX_TILE_ROWS:
+            return scored_pairs(batch, self._vectors, select)
+        emit, schema = _as_rows(batch, select)
+
+        def run(left: pa.Table, right: pa.Table) -> pa.Table:
+            rows = pa.concat_tables([left, right], promote_options="default")
+            found = list(emit(TilePair(rows, range(len(left)), range(len(left), len(rows)))))
+            return pa.Table.from_batches(found) if found else to_arrow_schema(schema).empty_table()
+
+        each_tile = F.explode(F.sequence(F.lit(0), F.col("tile") - 1))
+        copies = self._dealt(self._counts.join(batch, ["block"], spread_by="key").withColumn("tile", each_tile))
+        touched = blocks.join(self._tiles, ["block"], spread_by="key").drop("count")
+        return copies.groupBy("block", "tile").cogroup(touched.groupBy("block", "tile")).applyInArrow(run, schema)
+
+    def close(self) -> None:
+        """Free the cached tiles."""
+        self._tiles.unpersist()
+
+    @staticmethod
+    def _dealt(rows: DataFrame) -> DataFrame:
+        return rows.repartition(partition_count(rows.sparkSession), "block", "tile")
+
+
+def _as_rows(left: DataFrame, select: Callable[[TilePair], Iterator[Pairs]]) -> tuple[Callable, StructType]:
+    """What turns the selected pairs of two tiles into rows, and the schema of those."""
     carried = {
         field.name: field.dataType
         for field in left.schema
@@ -54,7 +98,7 @@ def scored_pairs(
                 sides = [column.take(rows) for rows in (owners, neighbors) for column in columns]
                 yield pa.RecordBatch.from_arrays([*sides, pa.array(np.minimum(scores, 1.0))], schema.names)
 
-    return map_tile_pairs(left, right, emit, schema)
+    return emit, schema
 
 
 def map_tile_pairs(
@@ -97,7 +141,7 @@ def _task_count(spark: SparkSession, comparisons: float) -> int:
     """Spark would size the tasks by their bytes, which say little about the arithmetic in them."""
     partitions = partition_count(spark)
     tasks = partitions * min(1 + int(comparisons / partitions / COMPARISONS_PER_TASK), MAX_TASKS_PER_PARTITION)
-    log.info("Searching %.3g pairs of distinct vectors in %d tasks", comparisons, tasks)
+    log.info("Searching up to %.3g pairs of distinct vectors in %d tasks", comparisons, tasks)
     return tasks
 
 

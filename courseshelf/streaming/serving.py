@@ -16,8 +16,9 @@ from courseshelf.operators.request_logs import requests_for_route
 from courseshelf.schemas import DOUBLE, INT, LONG, STRING, record
 from courseshelf.scratch import materialize
 from courseshelf.similarity.copies import DistinctVectors
-from courseshelf.similarity.matching import Rules, match_between
+from courseshelf.similarity.matching import Rules, match_stored
 from courseshelf.similarity.recommenders import SHOWN
+from courseshelf.similarity.tiles import StoredTiles
 from courseshelf.sources.tables import Table
 from courseshelf.streaming.runner import Deployment
 
@@ -28,26 +29,30 @@ VIEWS_KEY = ["request_day", "id"]
 DAILY_VIEWS = record(request_day=DateType(), id=STRING, category=STRING, title=STRING, views=LONG)
 
 
-def recommend_arrivals(
-    responses: DataFrame,
-    catalog: DataFrame,
-    stop_words: Sequence[str],
-    recommendations: Table,
-    deployment: Deployment,
-    rules: Rules = Rules(),
-) -> StreamingQuery:
-    """Append each arriving record's neighbors in ``catalog``, which is vectorized once, at the start."""
-    vectors, weights = fit_vectors(catalog, stop_words, keep=["category", *SHOWN])
-    stored = DistinctVectors(vectors)
-    origin = ["fetch_id", "pos"]
-
-    def store(pages: DataFrame, label: str) -> None:
-        records = assign_ids(explode_records(usable_pages(pages)))
-        counted = materialize(count_buckets(records, stop_words, keep=["category", *origin]))
-        matches = match_between(DistinctVectors(apply_idf(counted, weights.idf)), stored, rules)
-        recommendations.append(matches.rows(own=origin, shown=SHOWN), label)
-
-    return deployment.start(distinct_responses(validate_pages(responses).drop("records", "body")), store)
+class ArrivalRecommender:
+    """Finds the neighbors of arriving records in a ``catalog`` that is vectorized and tiled once, at the start."""
+
+    def __init__(self, catalog: DataFrame, stop_words: Sequence[str], rules: Rules = Rules()):
+        vectors, self._weights = fit_vectors(catalog, stop_words, keep=["category", *SHOWN])
+        self._stop_words, self._rules, self._stored = stop_words, rules, DistinctVectors(vectors)
+        self._tiles = StoredTiles(self._stored.vectors)
+
+    def start(self, responses: DataFrame, recommendations: Table, deployment: Deployment) -> StreamingQuery:
+        """Append each arriving record's neighbors to ``recommendations``."""
+        origin = ["fetch_id", "pos"]
+
+        def store(pages: DataFrame, label: str) -> None:
+            records = assign_ids(explode_records(usable_pages(pages)))
+            counted = materialize(count_buckets(records, self._stop_words, keep=["category", *origin]))
+            batch = DistinctVectors(apply_idf(counted, self._weights.idf))
+            matches = match_stored(batch, self._stored, self._tiles, self._rules)
+            recommendations.append(matches.rows(own=origin, shown=SHOWN), label)
+
+        return deployment.start(distinct_responses(validate_pages(responses).drop("records", "body")), store)
+
+    def close(self) -> None:
+        """Free the tiles, once the stream has ended."""
+        self._tiles.close()
 
 
 def count_views(lookups: DataFrame, catalog: DataFrame, views: Table, deployment: Deployment) -> StreamingQuery:

@@ -1,18 +1,23 @@
 """The distributed join against brute force, with tiles and slices small enough that a test needs many."""
 
+import re
+from contextlib import closing
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from courseshelf.plans import recommend
-from courseshelf.plans.recommend_sql import ALL_CATALOG_WIDE_PAIRS, SIMILAR_PAIRS
-from courseshelf.similarity import copies, hashing, tiles
+from courseshelf.plans.recommend_sql import ALL_CATALOG_WIDE_PAIRS, REBUILD_RECOMMENDATIONS, SIMILAR_PAIRS
+from courseshelf.similarity import copies, hashing, matching, tiles
 from courseshelf.similarity.copies import DistinctVectors
 from courseshelf.similarity.diagnostics import recall_by_category
 from courseshelf.similarity.hashing import RandomProjections, WeightedSampling
-from courseshelf.similarity.matching import Rules, match_between, match_flagged, match_within
+from courseshelf.similarity.matching import Rules, match_between, match_flagged, match_stored, match_within
 from courseshelf.similarity.recommenders import similarity_groups
-from tests.helpers import assert_same_rows, components, random_vectors, run_sql, sql_of, values, vector_frame
+from courseshelf.similarity.selection import all_pairs
+from tests.helpers import assert_same_rows, components, plan_of, random_vectors, run_sql, sql_of, values, vector_frame
 
 # A third of the entries are copies of one vector, others come in twos, and two are zero.
 DIFFERENT = random_vectors(150)
@@ -86,21 +91,57 @@ def test_tiling_does_not_change_a_query(spark, awkward_dir, query):
     assert_same_rows(query(spark, awkward_dir), run_sql(awkward_dir, sql_of(query)))
 
 
-@pytest.mark.parametrize("shape", hashing.SIGNATURE_SHAPES)
-def test_sampling_finds_nearly_all_pairs_and_no_others(spark, monkeypatch, shape):
+@pytest.mark.parametrize("scheme", [WeightedSampling(), WeightedSampling(samples=1, tables=16)])
+def test_sampling_finds_nearly_all_pairs_and_no_others(spark, monkeypatch, scheme):
     monkeypatch.setattr(tiles, "MIN_TILE_ROWS", 1024)
-    monkeypatch.setattr(hashing, "SIGNATURE_SHAPES", [(0, *shape[1:])])
     matrix = random_vectors(600, width=300, filled=6)
     distinct = DistinctVectors(vector_frame(spark, matrix))
-    found = match_within(distinct, Rules(None), WeightedSampling(exact_up_to=0)).rows(carried=[])
-    pairs = values(found, "id", "neighbor_id")
+    pairs = values(match_within(distinct, Rules(None), scheme).rows(carried=[]), "id", "neighbor_id")
     expected = {(a, b) for a, b in np.argwhere((matrix @ matrix.T).round(9) > 0.395).tolist() if a != b}
     assert len(pairs) == len(set(pairs) & expected) >= 0.95 * len(expected)
 
 
+@pytest.mark.parametrize("largest_tile", [hashing.MAX_TILE_ROWS, 1], ids=["tiled", "dealt_by_signature"])
+def test_exactly_the_pairs_that_share_a_signature_meet_at_any_size(vectors, monkeypatch, largest_tile):
+    monkeypatch.setattr(hashing, "MAX_TILE_ROWS", largest_tile)
+    monkeypatch.setattr(hashing, "MIN_TILE_ROWS", 30)
+    scheme = WeightedSampling(tables=4, alone_above=0.7)
+    signed = dict(vectors.where("size(buckets) > 0").select("id", scheme.signatures()).collect())
+    expected = brute_force(5, lambda owner, other: owner != other and set(signed[owner]) & set(signed[other]))
+    assert ranks(match_within(DistinctVectors(vectors), hashing=scheme)) == expected != brute_force()
+
+
+@pytest.mark.parametrize("copies_per_slice", [4, 256])
+def test_a_much_recommended_neighbor_is_joined_in_salted_parts(spark, monkeypatch, copies_per_slice):
+    monkeypatch.setattr(matching, "UNSALTED_PAIRS", 0)
+    monkeypatch.setattr(copies, "COPIES_PER_SLICE", copies_per_slice)
+    # Every spoke matches the five copies of the hub, and no other spoke.
+    hubs, spokes = np.eye(61)[[0] * 5], np.hstack([np.full((60, 1), 0.6), 0.8 * np.eye(60)])
+    rows = match_within(DistinctVectors(vector_frame(spark, np.vstack([hubs, spokes])))).rows()
+    assert re.search(r"hashpartitioning\(neighbor_key#\d+, (slice#\w+, )?_salt", plan_of(rows))
+    assert values(rows.where("id >= 5"), "id", "neighbor_id") == [(n, hub) for n in range(5, 65) for hub in range(5)]
+
+
+@pytest.mark.parametrize("largest_tile", [tiles.MAX_TILE_ROWS, 20], ids=["small_batch", "large_batch"])
+def test_a_batch_finds_its_neighbors_in_stored_tiles(vectors, monkeypatch, largest_tile):
+    monkeypatch.setattr(tiles, "MAX_TILE_ROWS", largest_tile)
+    batch, stored = (DistinctVectors(vectors.where(f"id % 4 {test} 0")) for test in ("=", ">"))
+    with closing(tiles.StoredTiles(stored.vectors)) as laid_out:
+        found = ranks(match_stored(batch, stored, laid_out, Rules(2)))
+    assert found == brute_force(2, lambda owner, neighbor: owner % 4 == 0 and neighbor % 4 > 0)
+
+
+def test_stored_tiles_are_not_shuffled_again(vectors):
+    batch, stored = (DistinctVectors(vectors.where(f"id % 4 {test} 0")).vectors for test in ("=", ">"))
+    with closing(tiles.StoredTiles(stored)) as laid_out:
+        plan = plan_of(laid_out.scored_pairs(batch, partial(all_pairs, min_score=0.5, mutual=False)))
+    above_the_cache, _ = plan.split("InMemoryRelation")
+    assert above_the_cache.count("Exchange hashpartitioning") == 1
+
+
 def test_a_seed_gives_the_same_rows_however_the_input_is_partitioned(vectors):
     first, second = (
-        match_within(DistinctVectors(vectors.repartition(count)), hashing=WeightedSampling(7, exact_up_to=0)).rows()
+        match_within(DistinctVectors(vectors.repartition(count)), hashing=WeightedSampling(7)).rows()
         for count in (1, 5)
     )
     assert values(first, *first.columns) == values(second, *first.columns)
@@ -130,3 +171,15 @@ def test_approximate_pairs_of_a_generated_catalog(spark, sample_dir, monkeypatch
     mirrored = found.select("neighbor_id", "id").toDF("id", "neighbor_id")
     assert_same_rows(found, expected.join(mirrored, ["id", "neighbor_id"], "left_semi"))
     assert found.count() >= 0.9 * expected.count()
+
+
+def test_approximate_recommendations_of_a_generated_catalog_and_their_report(spark, sample_dir, monkeypatch):
+    monkeypatch.undo()
+    found = recommend.rebuild_recommendations_approx(spark, sample_dir).toArrow()
+    true_scores = {(a, b): score for a, b, score in values(run_sql(sample_dir, SIMILAR_PAIRS), "id", "neighbor_id", "score")}
+    assert all(score == pytest.approx(true_scores[a, b]) for a, b, score in values(found, "id", "neighbor_id", "score"))
+    approx, exact = (set(values(rows, "id", "neighbor_id")) for rows in (found, run_sql(sample_dir, REBUILD_RECOMMENDATIONS)))
+    assert len(approx) == len(found) and 0 < len(exact - approx) <= len(exact) / 10
+
+    report = recommend.approx_recall_report(spark, sample_dir).groupBy().sum("exact_rows", "approx_rows", "found_rows")
+    assert report.first() == (len(exact), len(approx), len(exact & approx))
