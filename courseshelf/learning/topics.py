@@ -4,7 +4,9 @@ Each pass fits every text as a mixture of the current topics, where the text lie
 what is needed to refit the topics. Unlike LDA, it works on TF-IDF weights, which keep boilerplate out.
 """
 
+import logging
 from collections.abc import Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courseshelf.learning.matrices import sum_over_vectors
-from courseshelf.learning.words import word_vectors
+from courseshelf.learning.words import WORD_BUCKETS, WordVectors
 from courseshelf.similarity.copies import DistinctVectors
 from courseshelf.similarity.hashing import SEED
 from courseshelf.similarity.sparse import SparseRows, list_array
 
-SWEEPS = 8
+log = logging.getLogger(__name__)
+
+# A text's or word's amounts are fitted until a sweep moves less than this share of them.
+SWEEP_TOLERANCE = 0.01
 # Amounts below this are floating-point noise, which must not be scaled up into shares.
 NOISE = 1e-12
 
@@ -27,36 +32,45 @@ def learn_topics(
     stop_words: Sequence[str],
     topics: int = 20,
     leading_terms: int = 8,
-    min_share: float = 0.05,
-    passes: int = 8,
+    tolerance: float = 0.01,
+    width: int = WORD_BUCKETS,
     seed: int = SEED,
 ) -> DataFrame:
-    """One row per entry and topic with at least ``min_share`` of it, with that topic's leading terms.
+    """One row per entry and topic that has any ``share`` in it, with that topic's leading terms.
 
-    Each distinct text is learned from once, so a much-copied work cannot claim a topic of its own. An
-    entry with no word of any topic has no row.
+    An entry's shares add up to 1; they are equal if no topic has any of its words. An entry without words has one
+    row without a topic. Each distinct text is learned from once, so a much-copied work cannot claim a topic.
     """
-    vectors, words = word_vectors(catalog, stop_words, keep=["source_name"])
-    model = fit_topics(DistinctVectors(vectors, block=None).vectors, topics, len(words), passes, seed)
+    words = WordVectors(catalog, stop_words, ["source_name"], width)
+    model = fit_topics(DistinctVectors(words.vectors, block=None).vectors, topics, width, tolerance, seed)
     shared = catalog.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("array<double>")
     def mixture(buckets: pa.Array, weights: pa.Array) -> pa.Array:
-        return list_array(_as_shares(_mixtures(SparseRows.of(buckets, weights), shared.value)))
+        shares = _as_shares(_mixtures(SparseRows.of(buckets, weights), shared.value))
+        return list_array(np.where(shares.any(axis=1, keepdims=True), shares, 1 / topics))
+
+    leading = [[int(at) for at in np.argsort(-topic, kind="stable")[:leading_terms] if topic[at]] for topic in model]
+    word_of = words.names_of(chain(*leading))
+    names = F.lit([[word_of[bucket] for bucket in buckets] for buckets in leading]).cast("array<array<string>>")
+    each_topic = F.posexplode_outer(F.when(F.size("buckets") > 0, mixture("buckets", "weights"))).alias("topic", "share")
+    shares = words.vectors.select("id", "source_name", each_topic).where("share IS DISTINCT FROM 0")
+    return shares.select("id", "source_name", "topic", F.get(names, "topic").alias("leading_terms"), "share")
 
-    names = [[words[at] for at in np.argsort(-topic, kind="stable")[:leading_terms] if topic[at]] for topic in model]
-    shares = vectors.select("id", "source_name", F.posexplode(mixture("buckets", "weights")).alias("topic", "share"))
-    name = F.get(F.lit(names).cast("array<array<string>>"), "topic").alias("leading_terms")
-    return shares.where(F.col("share") >= min_share).select("id", "source_name", "topic", name, "share")
 
+def fit_topics(vectors: DataFrame, topics: int, width: int, tolerance: float, seed: int) -> np.ndarray:
+    """One row per topic, holding its shares of the ``width`` buckets.
 
-def fit_topics(vectors: DataFrame, topics: int, width: int, passes: int, seed: int) -> np.ndarray:
-    """One row per topic, holding its shares of the ``width`` words."""
-    model = _as_shares(np.random.default_rng(seed).gamma(0.2, size=(topics, width)))
-    for _ in range(passes):
-        sums = sum_over_vectors(vectors, (topics, width + topics), _evidence, model)
-        model = _as_shares(_non_negative_fit(sums[:, :width], sums[:, width:]))
-    return model
+    It stops when a pass adds less than the share ``tolerance`` to the squared length that the topics explain.
+    """
+    model, explained = _as_shares(np.random.default_rng(seed).gamma(0.2, size=(topics, width))), 0.0
+    while True:
+        products, gram = np.hsplit(sum_over_vectors(vectors, (topics, width + topics), _evidence, model), [width])
+        fitted = _non_negative_fit(products, gram)
+        model, before, explained = _as_shares(fitted), explained, np.vdot(fitted, 2 * products - gram @ fitted)
+        log.info("The topics explain a squared length of %.1f", explained)
+        if explained - before <= tolerance * explained:
+            return model
 
 
 def _evidence(cells: SparseRows, model: np.ndarray) -> np.ndarray:
@@ -69,14 +83,21 @@ def _mixtures(cells: SparseRows, model: np.ndarray) -> np.ndarray:
 
 
 def _non_negative_fit(products: np.ndarray, gram: np.ndarray) -> np.ndarray:
-    """Least-squares amounts of each factor, none negative, by coordinate descent on the normal equations."""
-    amounts = np.zeros(products.shape)
-    for _ in range(SWEEPS):
+    """Least-squares amounts of each factor, none negative, by coordinate descent on the normal equations.
+
+    Every column stops on its own, so its amounts do not depend on what else is in the batch.
+    """
+    amounts, moving = np.zeros(products.shape), np.flatnonzero(products.any(axis=0))
+    while len(moving):
+        swept, wanted = np.ascontiguousarray(amounts[:, moving]), products[:, moving]
         for factor, overlaps in enumerate(gram):
-            step = (products[factor] - overlaps @ amounts) / max(overlaps[factor], NOISE)
-            amounts[factor] = np.maximum(amounts[factor] + step, 0)
-    return amounts
+            step = (wanted[factor] - overlaps @ swept) / max(overlaps[factor], NOISE)
+            swept[factor] = np.maximum(swept[factor] + step, 0)
+        moved = np.abs(swept - amounts[:, moving]).sum(axis=0)
+        amounts[:, moving] = swept
+        moving = moving[moved > SWEEP_TOLERANCE * swept.sum(axis=0) + NOISE]
+    return amounts * (amounts > NOISE)
 
 
 def _as_shares(matrix: np.ndarray) -> np.ndarray:
-    return matrix / (matrix.sum(axis=1, keepdims=True) + NOISE)
+    return matrix / np.maximum(matrix.sum(axis=1, keepdims=True), NOISE)

@@ -1,19 +1,26 @@
 """Models against dense NumPy on the same vectors, and against themes planted in made-up texts."""
 
 import random
-from collections import Counter
+import zlib
+from collections import Counter, defaultdict
+from itertools import islice, product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from courseshelf.learning import matrices
 from courseshelf.learning.categories import predict_categories
 from courseshelf.learning.clusters import cluster_entries
-from courseshelf.learning.meanings import semantic_neighbors
+from courseshelf.learning.meanings import Hyperplanes, semantic_neighbors
 from courseshelf.learning.topics import learn_topics
+from courseshelf.learning.words import WordVectors
 from courseshelf.operators.features import vectorize
 from courseshelf.plans import learning
 from courseshelf.plans.features_sql import COURSE_VECTORS
-from tests.helpers import assert_same_rows, entry, frame, random_vectors, rows_of, run_sql, values, vector_frame
+from courseshelf.sources.inputs import Inputs
+from tests.helpers import assert_same_rows, entry, frame, hex_id, random_vectors, rows_of, run_sql, values, vector_frame
 
 THEMES = ["sea", "soil", "star", "song"]
 
@@ -85,17 +92,64 @@ def test_categories_are_learned_without_seeing_the_held_out_ones(themed):
     assert (set(values(untrained, "predicted_category")), accuracy) == ({None}, 0)
 
 
+def test_categories_of_a_generated_catalog_are_as_good_as_the_nearest_centroid(spark, sample_dir, vector_of):
+    labelled = run_sql(sample_dir, "FROM courses WHERE source_name = 'Coursera' AND category NOT IN ('', 'General')")
+    held_out, sums = {}, defaultdict(float)
+    for one, link, category in values(labelled, "id", "link", "category"):
+        if zlib.crc32((link or "").encode()) % 5:
+            sums[category] += vector_of[one]
+        else:
+            held_out[one] = category
+    nearest = {one: max(sorted(sums), key=lambda c: vector_of[one] @ sums[c] / np.linalg.norm(sums[c])) for one in held_out}
+    result = learning.classify_general_courses(spark, sample_dir).where("role = 'held_out'")
+    predicted = dict(values(result, "id", "predicted_category"))
+    assert predicted.keys() == held_out.keys() and len(held_out) >= 200
+    accuracy, baseline = (np.mean([guess[one] == held_out[one] for one in held_out]) for guess in (predicted, nearest))
+    assert accuracy >= baseline - 0.05
+
+
+def test_partial_sums_add_up_through_several_levels(spark, monkeypatch):
+    monkeypatch.setattr(matrices, "FAN_IN", 2)
+    matrix = random_vectors(40)
+    total = matrices.sum_over_vectors(vector_frame(spark, matrix).repartition(7), (1, 60), lambda c: c.dense(60).sum(axis=0))
+    assert total[0] == pytest.approx(matrix.sum(axis=0))
+
+
+def test_no_word_is_left_out_however_many_or_common_they_are(spark):
+    words = ["".join(letters) for letters in islice(product(ascii_lowercase, repeat=4), 70_000)]
+    titles = [" ".join(words[:69_990]), *words[69_990:], ""]
+    catalog = frame(spark, [entry(n, title, "everywhere") for n, title in enumerate(titles)])
+    vectors = values(WordVectors(catalog, [], []).vectors, "id", "counts", "weights")
+    assert [sum(counts) for _, counts, _ in vectors] == [69_991, *[2] * 10, 1]
+    assert all(min(weights) > 0 for *_, weights in vectors)
+    assert values(learn_topics(catalog, [], topics=3).groupBy("id").sum("share"), "sum(share)") == pytest.approx([1] * 12)
+
+
 def test_topics_recover_the_themes(themed):
     rows = rows_of(learn_topics(themed, [], topics=8))
+    assert [row["id"] for row in rows if row["topic"] is None] == [hex_id(400)]
     totals, on_theme = Counter(), Counter()
-    for row in rows:
+    for row in (row for row in rows if row["topic"] is not None):
         totals[row["id"]] += row["share"]
         fitting_terms = [term[:-1] == theme_of(row["id"]) for term in row["leading_terms"]]
         on_theme[row["id"]] += row["share"] * np.mean(fitting_terms)
-    assert len(totals) == 400 and all(0.7 < total <= 1 for total in totals.values())
+    assert list(totals.values()) == pytest.approx([1] * 400)
     assert on_theme.total() / totals.total() > 0.9
 
 
+def test_every_entry_of_a_generated_catalog_has_its_whole_mixture(spark, sample_dir):
+    mixtures = learning.topic_mixtures(spark, sample_dir).groupBy("id")
+    rows = values(mixtures.agg(F.sum("share").alias("total"), F.max_by("topic", "share").alias("top")), "id", "total", "top")
+    category = dict(values(run_sql(sample_dir, "FROM courses"), "id", "category"))
+    assert sorted(one for one, *_ in rows) == sorted(category)
+    assert {round(total, 9) for _, total, _ in rows if total is not None} == {1}
+    # Entries of one category agree in their main topic far more often than any two entries.
+    same_topic, same_category = Counter(top for *_, top in rows), Counter(category.values())
+    both = Counter((category[one], top) for one, _, top in rows)
+    pairs = [sum(count**2 for count in counts.values()) for counts in (both, same_category, same_topic)]
+    assert pairs[0] / pairs[1] > 2 * pairs[2] / len(rows) ** 2
+
+
 def test_semantic_neighbors_share_the_theme_but_no_word(themed):
     rows = rows_of(semantic_neighbors(themed, [], max_word_score=0, dimensions=6))
     words = {one: set((title or "").split()) for one, title in values(themed, "id", "title")}
@@ -109,3 +163,13 @@ def test_semantic_neighbors_agree_with_categories_that_they_never_saw(spark, sam
     pairs = values(learning.semantic_recommendations(spark, sample_dir), "id", "neighbor_id")
     by_chance = sum((count / len(category)) ** 2 for count in Counter(category.values()).values())
     assert np.mean([category[a] == category[b] for a, b in pairs]) > 10 * by_chance
+
+
+def test_hashing_finds_nine_in_ten_semantic_neighbors(spark, sample_dir):
+    inputs = Inputs(spark, sample_dir)
+    # Signatures of no bits are all equal, which makes the search exhaustive.
+    exact, found = (
+        set(values(semantic_neighbors(inputs.catalog(), inputs.stop_words(), hashing=scheme), "id", "neighbor_id"))
+        for scheme in (Hyperplanes(bits=0, tables=1), Hyperplanes())
+    )
+    assert len(found & exact) >= 0.9 * len(exact) > 0
