@@ -1,13 +1,14 @@
 """Iterative graph algorithms. Every step is stored, so a lost executor costs one step at most."""
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import count, cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courseshelf.operators.skew import partition_count, salted_join, with_group_totals
-from courseshelf.scratch import cached, materialize, measure, stage
+from courseshelf.operators.skew import Lookup, partition_count, salted_join, with_group_totals
+from courseshelf.scratch import cached, materialize, measure, scratch_folder, stage
 
 DAMPING = 0.85
 PAGERANK_STEPS = 20
@@ -82,25 +83,30 @@ def pagerank(graph: LinkGraph, steps: int = PAGERANK_STEPS, damping: float = DAM
 
 
 def shortest_hops(graph: LinkGraph, starts: DataFrame) -> DataFrame:
-    """Each node's least ``hops`` from any ``link`` in ``starts``, and the smallest such ``nearest_start``."""
+    """Each node's least ``hops`` from any ``link`` in ``starts``, and the smallest such ``nearest_start``.
 
-    def route(hops: int, start: str) -> Column:
-        return F.struct(F.lit(hops).alias("hops"), F.col(start).alias("nearest_start"))
+    A hop shuffles and writes only its frontier. The edges and the nodes reached so far are merely scanned, unless the
+    frontier is itself too large to broadcast.
+    """
+    spark = graph.nodes.sparkSession
+    folder = scratch_folder(spark, "frontiers")
+    hubs = Lookup(graph.nodes.where(F.col("out_links") > EDGES_PER_LANE).select("link", "out_links"))
+
+    def store(frontier: DataFrame, hops: int) -> DataFrame:
+        frontier.write.parquet(f"{folder}/hops={hops}")
+        return spark.read.schema("link string, nearest_start string, hops int").parquet(folder)
 
-    state, offers = graph.nodes, starts.select("link", route(0, "link").alias("route"))
+    frontier = starts.select("link", F.col("link").alias("nearest_start")).dropna().distinct()
     with cached(_partitioned_edges(graph)) as edges:
         for hops in count():
-            merged = (
-                state.unionByName(offers, allowMissingColumns=True)
-                .groupBy("link")
-                .agg(F.max("out_links").alias("out_links"), F.min("route").alias("route"))
-            )
-            on_frontier = F.col("route.hops") == hops
-            state, frontier = measure(merged.where("out_links IS NOT NULL"), size=F.count_if(on_frontier))
-            if not frontier["size"]:
+            reached, seen = measure(frontier, keep=partial(store, hops=hops), size=F.count("*"))
+            if not seen["size"]:
                 break
-            offers = _send(state.where(on_frontier), edges, route(hops + 1, "route.nearest_start"), "route")
-    return state.select("link", "route.*")
+            senders = hubs.join(reached.where(F.col("hops") == hops), ["link"], "link", "left").fillna({"out_links": 1})
+            sent = _send(senders, edges, F.col("nearest_start"), "nearest_start")
+            offers = Lookup(sent.groupBy("link").agg(F.min("nearest_start").alias("nearest_start")))
+            frontier = offers.table.subtract(offers.join(reached.select("link"), ["link"], "link"))
+    return graph.nodes.join(reached, "link", "left").select("link", "hops", "nearest_start")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from courseshelf.functions.scores import comparable, inverse_frequency
 from courseshelf.operators.features import count_terms, with_term_bucket
 from courseshelf.operators.ordering import first_rows
+from courseshelf.operators.skew import with_group_totals
+from courseshelf.scratch import stage
 
 VECTOR_SIZES = (1024, 4096, 16_384, 65_536, 262_144)
 
@@ -78,5 +80,6 @@ def common_terms(termed: DataFrame, share: float = 0.05, error: float = 0.005) -
     entries = termed.select("language", F.array_union("terms", F.lit([""])).alias("terms"))
     partial = entries.mapInArrow(count_batches, "language string, term string, doc_freq long")
     totals = partial.groupBy("language", "term").agg(F.sum("doc_freq").alias("doc_freq"))
-    sized = totals.withColumn("entry_count", F.max("doc_freq").over(Window.partitionBy("language")))
+    totals = stage(totals.withColumn("group", F.struct("language")))
+    sized = with_group_totals(totals, "group", "term", entry_count=(F.max, F.col("doc_freq"))).drop("group")
     return sized.where((F.col("term") != "") & (F.col("doc_freq") >= (share - error) * F.col("entry_count")))
