@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from courseshelf.jobs import cataloging, fetching, harvesting, recommending
 from courseshelf.jobs.harvesting import Harvest
-from courseshelf.operators import browsing
+from courseshelf.operators import browsing, request_logs
 from courseshelf.operators.features import english_stop_words
 from courseshelf.plans.directory import ready_made_queries
 from courseshelf.schemas import CATALOG, FACETS, HARVEST_RUNS, RECOMMENDATIONS, REJECTED_RESPONSES, RESPONSES
@@ -25,7 +25,7 @@ from courseshelf.sources.inputs import Inputs
 from courseshelf.sources.tables import CONNECTORS, DOCUMENT_NAMES, FILE_FORMATS, FileTable, Table, open_table
 from courseshelf.sources.transports import HttpTransport
 
-SEARCHES = {"exact": None, "sampling": WeightedSampling, "projections": RandomProjections}
+SEARCHES = {"exact": None, "sampling": WeightedSampling, "projections": RandomProjections.for_search}
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -35,8 +35,8 @@ def _setting(text: str) -> tuple[str, str]:
 
 # The arguments that commands choose from, in groups.
 ARGUMENTS = {
-    "catalog": {
-        "--catalog": {"required": True, "help": "location of the catalog table"},
+    "catalog": {"--catalog": {"required": True, "help": "location of the catalog table"}},
+    "storage": {
         "--format": {"default": "parquet", "choices": [*FILE_FORMATS, *CONNECTORS], "help": "of catalog and lists"},
         "--option": {"type": _setting, "action": "append", "default": [], "help": "NAME=VALUE for that format"},
     },
@@ -75,6 +75,7 @@ ARGUMENTS = {
     },
     "documents": {"--documents": {"required": True, "help": "folder of JSON documents"}},
     "request": {f"--{name.replace('_', '-')}": {} for name in ["title", *FACETS, "page", "limit"]},
+    "ids": {"ids": {"nargs": "+", "metavar": "ID", "help": "ids of entries"}},
     "query": {
         "name": {"choices": ready_made_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
         "--inputs": {"required": True, "help": "folder of input tables"},
@@ -106,6 +107,7 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge the records of all runs into the catalog, so that known works keep their ids."""
     quarantine = FileTable(spark, f"{args.records}/bare_links", CATALOG)
     harvesting.merge(_harvest(spark, args), _catalog(spark, args), quarantine)
+    _catalog(spark, args).settle()
 
 
 def recommend(spark: SparkSession, args: Namespace) -> None:
@@ -162,9 +164,24 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 def browse(spark: SparkSession, args: Namespace) -> None:
     """Print one page of the entries that match a title expression and facet values, as JSON lines."""
     facets = {facet: getattr(args, facet) for facet in FACETS}
-    page = browsing.browse(_catalog(spark, args).read_existing(), args.title, facets, args.page, args.limit)
-    for line in page.toJSON().toLocalIterator():
-        print(line)
+    _print(browsing.browse(_catalog(spark, args).read_existing(), args.title, facets, args.page, args.limit))
+
+
+def categories(spark: SparkSession, args: Namespace) -> None:
+    """Print the catalog's categories, as JSON lines."""
+    _print(browsing.list_categories(_catalog(spark, args).read_existing()).orderBy("category"))
+
+
+def details(spark: SparkSession, args: Namespace) -> None:
+    """Print the entry for each id, or the status that says why there is none, as JSON lines."""
+    answers = request_logs.answer_detail_requests(_lookups(spark, args, "detail"), _catalog(spark, args).read_existing())
+    _print(answers.orderBy("request_id"))
+
+
+def similar(spark: SparkSession, args: Namespace) -> None:
+    """Print the stored recommendations for each id with their match percentages, as JSON lines."""
+    answers = request_logs.answer_similar_requests(_lookups(spark, args, "similar"), _lists(spark, args).read_existing())
+    _print(answers.orderBy("request_id", "pos"))
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -192,6 +209,9 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], list[str]] = {
     load: ["documents", "catalog"],
     publish: ["catalog", "lists", "documents"],
     browse: ["catalog", "request"],
+    categories: ["catalog"],
+    details: ["catalog", "ids"],
+    similar: ["lists", "ids"],
     query: ["query"],
 }
 
@@ -203,7 +223,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     for run, groups in COMMANDS.items():
         command = commands.add_parser(run.__name__, help=inspect.getdoc(run), description=inspect.getdoc(run))
         command.set_defaults(run=run)
-        for group in groups:
+        for group in [*groups, "storage"] if {"catalog", "lists"} & set(groups) else groups:
             section = command.add_mutually_exclusive_group(required=True) if group == "responses" else command
             for flag, settings in ARGUMENTS[group].items():
                 section.add_argument(flag, **settings)
@@ -219,6 +239,17 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.run(spark, args)
 
 
+def _print(rows: DataFrame) -> None:
+    for line in rows.toJSON().toLocalIterator():
+        print(line)
+
+
+def _lookups(spark: SparkSession, args: Namespace, route: str) -> DataFrame:
+    """The ids of the command line as requests, numbered from 0."""
+    requests = [(number, route, course_id) for number, course_id in enumerate(args.ids)]
+    return spark.createDataFrame(requests, "request_id bigint, route string, course_id string")
+
+
 def _stored(spark: SparkSession, args: Namespace, location: str, schema: StructType) -> Table:
     names = DOCUMENT_NAMES if args.format == "mongodb" else {}
     return open_table(spark, location, schema, args.format, options=dict(args.option), stored_names=names)

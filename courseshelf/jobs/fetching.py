@@ -1,5 +1,6 @@
 """Landing raw feed responses, so that parsing never has to fetch again."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from courseshelf.sources.fetch import fetch_pages, probe_runs
 from courseshelf.sources.tables import Table
 from courseshelf.sources.transports import Transport
 
+log = logging.getLogger(__name__)
+
 
 def land_pages(
     tasks: DataFrame,
@@ -36,9 +39,24 @@ def fetch_run(
 ) -> None:
     """Carry out one harvest run: probe the course feed's size, then land every planned page.
 
-    Started again with the same ``run_id``, it requests only the pages that are missing or failed.
+    Started again with the same ``run_id``, it requests only the pages that are missing or failed. What is still
+    owed afterwards is logged, and a run without a single usable page raises, once its responses are landed.
     """
     label, this_run = f"run{run_id}", F.col("run_id") == run_id
     runs.append(probe_runs(runs.spark.range(run_id, run_id + 1).toDF("run_id"), transport, courses), label)
     tasks = plan_tasks(runs.read().where(this_run), subjects)
     land_pages(owed_tasks(tasks, landing.read().where(this_run)), transport, landing, parallelism, (courses, books))
+    _report(run_id, tasks, owed_tasks(tasks, landing.read().where(this_run)), (courses, books))
+
+
+def _report(run_id: int, tasks: DataFrame, owed: DataFrame, feeds: Sequence[Feed]) -> None:
+    planned = dict(tasks.groupBy("source_name").count().collect())
+    failures = sorted(owed.groupBy("source_name", "reason").count().collect())
+    for feed in feeds:
+        reasons = {reason: count for name, reason, count in failures if name == feed.source_name}
+        pages = planned.get(feed.source_name, 0)
+        level = logging.INFO if pages and not reasons else logging.WARNING
+        usable = pages - sum(reasons.values())
+        log.log(level, "Run %d, %s: %d of %d pages are usable; owed: %s", run_id, feed.source_name, usable, pages, reasons)
+    if sum(count for *_, count in failures) == sum(planned.values()):
+        raise ConnectionError(f"Run {run_id} got no usable page; check the feeds' endpoints")

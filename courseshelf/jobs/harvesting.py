@@ -1,5 +1,6 @@
 """Loading landed feed responses into the catalog."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -19,11 +20,13 @@ from courseshelf.operators.pages import (
 from courseshelf.operators.tasks import plan_tasks
 from courseshelf.operators.works import merge_changes
 from courseshelf.schemas import INT, LONG, STRING, record
-from courseshelf.scratch import cached, materialize, stage
+from courseshelf.scratch import cached, materialize, measure, stage
 from courseshelf.sources.feeds import FEEDS, BookFeed, Feed, names_a_work
 from courseshelf.sources.inputs import Inputs
 from courseshelf.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 LOADED_RUNS = record(run_id=LONG)
 UNUSABLE_RECORDS = record(source_name=STRING, fetch_id=LONG, pos=INT, record=STRING)
 
@@ -64,10 +67,15 @@ def ingest(harvest: Harvest, catalog: Table, quarantine: Table, batch_id: str) -
     A ``batch_id`` that is already in the catalog changes nothing.
     """
     if catalog.has(batch_id):
+        log.info("Batch %s is already in the catalog", batch_id)
         return
     with cached(harvest.pages().drop("records")) as pages:
         quarantine.append(rejected_pages(pages), batch_id)
         catalog.append(assign_ids(explode_records(usable_pages(pages)), batch_id), batch_id)
+        if log.isEnabledFor(logging.INFO):
+            outcomes = pages.groupBy("source_name", F.coalesce("verdict", F.lit("missing")))
+            for outcome in sorted(outcomes.agg(F.count("*"), F.coalesce(F.sum("record_count"), F.lit(0))).collect()):
+                log.info("Batch %s, %s, %s: %d pages with %d records", batch_id, *outcome)
 
 
 def mark_batch(catalog: Table, batch_id: str) -> DataFrame:
@@ -86,10 +94,11 @@ def load_unfinished_runs(harvest: Harvest, catalog: Table, loaded_runs: Table) -
     Ids follow from where a record was found, so after a stop between the two steps the rows that
     were written are recognized and not doubled.
     """
-    unfinished = materialize(harvest.runs.join(loaded_runs.read(), "run_id", "left_anti"))
-    if not unfinished.isEmpty():
+    unfinished, seen = measure(harvest.runs.join(loaded_runs.read(), "run_id", "left_anti"), runs=F.count("*"))
+    if seen["runs"]:
         append_missing_entries(replace(harvest, runs=unfinished), catalog)
         loaded_runs.append(unfinished)
+    log.info("Loaded %d runs", seen["runs"])
 
 
 def merge(harvest: Harvest, catalog: Table, quarantine: Table) -> DataFrame:
@@ -101,9 +110,10 @@ def merge(harvest: Harvest, catalog: Table, quarantine: Table) -> DataFrame:
     entries = stage(assign_ids(harvest.entries()))
     is_named = names_a_work(F.col("link"), harvest.feeds)
     quarantine.upsert(entries.where(~is_named))
-    changes = stage(merge_changes(catalog.read(), entries.where(is_named)))
-    if not changes.isEmpty():
+    changes, seen = measure(merge_changes(catalog.read(), entries.where(is_named)), keep=stage, rows=F.count("*"))
+    if seen["rows"]:
         catalog.upsert(changes)
+    log.info("Inserted or changed %d entries", seen["rows"])
     return changes
 
 

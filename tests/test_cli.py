@@ -3,8 +3,11 @@ import json
 import pytest
 
 from courseshelf import cli
+from courseshelf.plans.browse import list_categories
+from courseshelf.plans.streams import stream_facet_values
 from courseshelf.schemas import CATALOG, RECOMMENDATIONS
 from courseshelf.sources.tables import FileTable
+from courseshelf.sources.transports import Transport
 from tests.helpers import assert_same_rows, echoing_feeds, values
 
 
@@ -33,12 +36,44 @@ def test_a_week_in_the_life_of_a_catalog(spark, tmp_path, command, capsys):
     command(f"publish {stored} --recommendations @lists --documents @site")
     assert catalog.read().count() < harvested
     assert set() < set(values(lists.read(), "id")) < set(values(catalog.read(), "id"))
-    assert_same_rows(spark.read.json(f"{tmp_path}/site/0*").select("id"), catalog.read().select("id"))
+    assert_same_rows(spark.read.json(f"{tmp_path}/site").select("id"), catalog.read().select("id"))
 
     command(f"browse {stored} --title ^votes --category Sci-fi")
     assert [json.loads(line)["title"] for line in capsys.readouterr().out.splitlines()] == ["Votes é"]
 
 
+def test_what_the_jobs_stored_is_served_and_queried(spark, tmp_path, command, capsys):
+    def printed(line):
+        command(line)
+        return [json.loads(row) for row in capsys.readouterr().out.splitlines()]
+
+    stored = "--catalog @lake/courses.parquet"
+    command(f"refresh --inputs INPUTS {stored} --recommendations @lists --records @log --batch-id w1")
+    catalog = spark.read.parquet(f"{tmp_path}/lake/courses.parquet")
+    categories = set(values(catalog, "category"))
+    assert len(categories) > 1
+    assert {row.get("category") for row in printed(f"categories {stored}")} == categories
+    assert set(values(list_categories(spark, f"{tmp_path}/lake"), "category")) == categories
+    assert set(values(stream_facet_values(spark, f"{tmp_path}/lake").where("facet = 'category'"), "value")) == categories
+
+    owner = spark.read.parquet(f"{tmp_path}/lists").join(catalog, "id").first()
+    answers = printed(f"details {stored} {owner.id} {'0' * 24} nonsense")
+    assert [(row["status"], row.get("link")) for row in answers] == [(200, owner.link), (404, None), (400, None)]
+    answers = printed(f"similar --recommendations @lists {owner.id} unknown")
+    assert [row.get("link") for row in answers] == [*(neighbor.link for neighbor in owner.neighbors), None]
+
+
+def test_a_fetch_in_which_every_request_fails_says_so(command, monkeypatch, caplog):
+    class Unreachable(Transport):
+        def send(self, request):
+            raise OSError("no such host")
+
+    monkeypatch.setattr(cli, "HttpTransport", Unreachable)
+    with pytest.raises(ConnectionError, match="no usable page"):
+        command("fetch --landing @landing --subjects art --run-id 1 --parallelism 2")
+    assert "OpenLibrary: 0 of 10 pages are usable; owed: {'no_response': 10}" in caplog.text
+
+
 def test_from_a_fetch_to_an_index(spark, tmp_path, command, monkeypatch):
     monkeypatch.setattr(cli, "HttpTransport", echoing_feeds)
     catalog = FileTable(spark, f"{tmp_path}/catalog", CATALOG)
