@@ -1,16 +1,24 @@
 """Reading schemaless JSON as VARIANT, which tells an absent key from an explicit null."""
 
+import secrets
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The path of a parsed document's top-level value.
 ROOT = "$[0]"
-_END_MARK = "end-of-document"
+# Random, so that no text can close the array itself and pass its remainder off as the end.
+_END_MARK = secrets.token_hex(16)
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
-    """Let the last of two equal keys win, as JSON readers do. By default Spark rejects the whole text."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Let the last of two equal keys win, as JSON readers do. By default Spark rejects the whole text.
+
+    Spark reads the setting only when a query runs, so it has to stay. A session's own choice is left alone.
+    """
+    if spark.conf.get(REPEATED_KEYS_SETTING, None) is None:
+        spark.conf.set(REPEATED_KEYS_SETTING, "true")
 
 
 def parse_document(text: Column) -> Column:

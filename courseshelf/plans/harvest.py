@@ -18,10 +18,10 @@ from courseshelf.operators import feed_reports
 from courseshelf.operators.pages import RESPONSE_KEY, distinct_responses, rejected_pages, validate_pages
 from courseshelf.operators.tasks import TASK_COLUMNS
 from courseshelf.schemas import CATALOG, ENTRY_COLUMNS, LONG, REJECTED_RESPONSES, RESPONSES, record
-from courseshelf.scratch import materialize
+from courseshelf.scratch import materialize, scratch_folder
 from courseshelf.sources.feeds import BOOKS, COURSES
 from courseshelf.sources.inputs import Inputs
-from courseshelf.sources.tables import scratch_copy, scratch_table
+from courseshelf.sources.tables import FileTable, scratch_copy, scratch_table
 from courseshelf.sources.transports import ReplayTransport
 
 BATCH_ID = "recorded-runs"
@@ -41,11 +41,11 @@ def fetch_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.read().select(*TASK_COLUMNS, "status", "error_text", body_bytes)
 
 
-def validate_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on every recorded response, planned or not. Rejected ones are quarantined whole."""
+def validate_feed_pages(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """The verdict on every recorded response, planned or not. Rejected ones are added whole to ``quarantine``."""
     pages = validate_pages(Inputs(spark, data_dir).responses()).drop("records", "faulty", "entries")
     pages = materialize(distinct_responses(pages))
-    scratch_table(spark, "quarantine", REJECTED_RESPONSES).append(rejected_pages(pages))
+    FileTable(spark, quarantine or scratch_folder(spark, "quarantine"), REJECTED_RESPONSES).append(rejected_pages(pages))
     return pages.select(*RESPONSE_KEY, "verdict", "record_count", "faulty_count")
 
 

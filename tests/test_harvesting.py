@@ -9,6 +9,7 @@ from courseshelf.jobs import cataloging, harvesting
 from courseshelf.jobs.harvesting import Harvest
 from courseshelf.plans import harvest as harvest_plans
 from courseshelf.plans.harvest_sql import HARVESTED_CATALOG_WITHOUT_NEW_IDS
+from courseshelf.plans.streams import stream_harvest_pages
 from courseshelf.schemas import CATALOG, ENTRY_COLUMNS, RECOMMENDATIONS, REJECTED_RESPONSES
 from courseshelf.sources.inputs import Inputs
 from courseshelf.sources.tables import scratch_copy, scratch_table
@@ -107,3 +108,22 @@ def test_a_publication_replaces_the_one_before(spark, tmp_path):
     for number in (1, 2):
         published = cataloging.publish(frame(spark, [entry(number)]), frame(spark, [], RECOMMENDATIONS), str(tmp_path))
     assert values(published.read(), "id", "neighbors") == [(hex_id(2), [])]
+    for recursive in (False, True):
+        assert values(spark.read.json(str(tmp_path), recursiveFileLookup=recursive), "id") == [hex_id(2)]
+
+
+def test_rejected_pages_can_be_read_back_from_both_quarantines(spark, awkward_dir, tmp_path):
+    verdicts = harvest_plans.validate_feed_pages(spark, awkward_dir, quarantine=f"{tmp_path}/batch")
+    stream_harvest_pages(spark, awkward_dir, location=f"{tmp_path}/stream")
+    columns = ["source_name", "fetch_id", "verdict", "status", "body"]
+    responses = Inputs(spark, awkward_dir).responses().distinct()
+    expected = verdicts.where("verdict != 'ok'").join(responses, columns[:2]).select(columns)
+    assert len(set(values(expected, "verdict"))) == 5
+    for quarantine in ("batch", "stream/quarantine"):
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{quarantine}").select(columns), expected)
+
+
+def test_a_body_cannot_fake_its_own_end(spark, tmp_path):
+    bodies = ['{"elements":[]},"end-of-document"', '{"elements":[]},"end-of-document"]', '{"elements":[]}]']
+    folder = write_tables(tmp_path, course_pages=[page(number, body) for number, body in enumerate(bodies)])
+    assert values(harvest_plans.validate_feed_pages(spark, folder), "verdict") == ["bad_json"] * 3
