@@ -6,8 +6,9 @@ keep a long comment, so the markup is heard twice: link text and declared furnit
 content region is widened to the element that holds most of it.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from courseshelf.llm.html_lines import HEADINGS, Element, Line, parse_lines
 from courseshelf.operators.skew import use_all_cores
 
 SIGMA = 1.0
+# Without a class name to show that it continues the article, a sibling needs this share of the main part's content.
+SIBLING_SHARE = 0.25
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -68,21 +71,34 @@ def _article_around(container: Element) -> Element:
 
 
 def _region(content: list[Line], elements: list[Element]) -> set[Element]:
-    """The elements of the article: the container with most content, and its siblings of the same kind."""
-    prose, kinds = Counter(), Counter()
+    """The elements of the article: the container with most content, and its siblings of one kind that have some."""
+    prose = Counter()
     for line in content:
         prose[line.block.container] += len(line.text) - line.linked
+    kinds = defaultdict(Counter)
     for container, characters in prose.items():
         article = _article_around(container)
-        kinds[article.parent, article.tag, article.classes] += characters
-    best = max(kinds, key=lambda kind: (kind[1] in ("article", "main"), kinds[kind]))
-    inside = set()
+        kinds[article.parent, article.tag, article.classes][article] += characters
+    parts = kinds[max(kinds, key=lambda kind: (kind[1] in ("article", "main"), kinds[kind].total()))]
+    least = SIBLING_SHARE * max(parts.values())
+    inside = {part for part in parts if part.classes or part.tag == "section" or parts[part] >= least}
     for element in elements:
-        if element.parent in inside or (element.parent, element.tag, element.classes) == best:
+        if element.parent in inside:
             inside.add(element)
     return inside
 
 
+def _link_lists(lines: list[Line], is_dense: np.ndarray) -> set[int]:
+    """The lines in runs of links that do not lie wholly within dense text."""
+
+    def is_link(index: int) -> bool:
+        line = lines[index]
+        return 2 * line.linked > len(line.text) and line.block.tag != "p" and line.block.tag not in HEADINGS
+
+    runs = (list(run) for are_links, run in groupby(range(len(lines)), is_link) if are_links)
+    return {index for run in runs if not is_dense[run].all() for index in run}
+
+
 def main_text(html: str, sigma: float = SIGMA) -> str:
     """The blocks of one page's article, one per line, with references decoded and white space collapsed."""
     lines, elements = parse_lines(html)
@@ -91,22 +107,25 @@ def main_text(html: str, sigma: float = SIGMA) -> str:
     if not prose.any():
         return ""
     # On a log scale, one very long paragraph cannot pull the threshold above all the others.
-    ratios = smooth(np.log1p(prose / np.array([line.tags or 1 for line in lines])), sigma)
-    is_content = ratios >= min(cluster_threshold(ratios), ratios[prose > 0].max())
-    region = _region([lines[index] for index in np.flatnonzero(is_content & (prose > 0))], elements)
-
-    def belongs(index: int, line: Line) -> bool:
-        block, is_heading = line.block, line.block.tag in HEADINGS
+    ratios = np.log1p(prose / np.array([line.tags or 1 for line in lines]))
+    smoothed = smooth(ratios, sigma)
+    # A line is content if it is dense both by itself and with its neighbors. The best line always is.
+    density = np.minimum(ratios, smoothed)
+    threshold = min(cluster_threshold(smoothed), density.max())
+    region = _region([lines[index] for index in np.flatnonzero(density >= threshold)], elements)
+    link_lists = _link_lists(lines, smoothed >= threshold)
+
+    def belongs(index: int, block: Element) -> bool:
         if block not in region:
             introduces_it = index + 1 < len(lines) and lines[index + 1].block in region
-            return is_heading and introduces_it and prose[index] > 0
+            return block.tag in HEADINGS and introduces_it and prose[index] > 0
         if block in furniture:
             header = block.container
-            is_headline = is_heading and header.tag == "header" and header.parent.tag == "article"
+            is_headline = block.tag in HEADINGS and header.tag == "header" and header.parent.tag == "article"
             return is_headline and header.parent not in furniture
-        return is_content[index] or is_heading or block.tag == "p" or 2 * line.linked <= len(line.text)
+        return index not in link_lists
 
-    return "\n".join(line.text for index, line in enumerate(lines) if belongs(index, line))
+    return "\n".join(line.text for index, line in enumerate(lines) if belongs(index, line.block))
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", sigma: float = SIGMA) -> DataFrame:

@@ -9,11 +9,13 @@ import base64
 import hashlib
 import io
 import math
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -120,6 +122,13 @@ def chunk_pages(
     )
 
 
+def _locate(path: str) -> tuple[FileSystem, str]:
+    """The file system and name of a path as Spark spells it, which is a URI without escapes."""
+    if path.startswith("/"):
+        return FileSystem.from_uri(path)
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
+
+
 def _write_record(sink: BinaryIO, chunk: dict, following: Iterator[dict], level: int) -> None:
     """Stream the record that starts with ``chunk`` into a gzip member of its own, as indexers expect."""
     member = zlib.compressobj(level, wbits=31)
@@ -142,12 +151,14 @@ def write_archives(chunks: DataFrame, folder: str, archive_bytes: int = ARCHIVE_
     archive has a hidden name until it is complete, so a lost task leaves nothing partial, and its retry replaces
     what it had finished.
     """
-    if Folder(chunks.sparkSession, folder).names():
+    target = Folder(chunks.sparkSession, folder)
+    if target.names():
         raise FileExistsError(f"{folder} is not empty")
-    Folder(chunks.sparkSession, folder).create()
+    target.create()
+    folder = target.qualified()
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(folder)
+        files, root = _locate(folder)
         task = TaskContext.get()
         rows = chain.from_iterable(batch.to_pylist() for batch in batches)
         for serial, first in enumerate(rows):
@@ -231,7 +242,7 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
     """
 
     def rows_of(path: str) -> Iterator[dict]:
-        files, name = FileSystem.from_uri(path)
+        files, name = _locate(path)
         try:
             with io.BufferedReader(files.open_input_stream(name), 2**18) as stream:
                 yield from ({"path": path, **chunk} for chunk in stream_chunks(stream, chunk_bytes))

@@ -63,11 +63,14 @@ def test_perplexities_equal_the_textbook_however_much_of_the_model_is_joined(spa
     rows = [(number, text, lang) for number, text in enumerate(texts) for lang in (*trusted, "untrained")]
     rows += [rows[0], (None, "ba ce", "xx")]
     textbook = {lang: KneserNey(texts, 5) for lang, texts in trusted.items()}
-    expected = {(id_, lang): textbook[lang].perplexity(text) if lang in textbook else None for id_, text, lang in rows}
+    expected = {
+        (doc_id, lang): pytest.approx(textbook[lang].perplexity(text), rel=1e-5) if lang in textbook else None
+        for doc_id, text, lang in rows
+    }
     for max_replicated in (0, 200, 10**6):
         result = model.perplexities(spark.createDataFrame(rows, SCHEMA), max_replicated).collect()
         assert len(result) == len(rows)
-        assert {(row.doc_id, row.lang): row.perplexity for row in result} == pytest.approx(expected, rel=1e-5)
+        assert {(row.doc_id, row.lang): row.perplexity for row in result} == expected
 
 
 def test_each_language_has_its_own_limit_and_odd_rows_are_judged(spark):
