@@ -25,7 +25,7 @@ from courseshelf.scratch import measure, stage
 MIN_REPEAT_BYTES = 400
 SEGMENTS_PER_ANCHOR = 1024
 # Each time an anchor is divided, the number of places that an anchor can have in a window shrinks by this factor.
-NARROWING = 8
+NARROWING = 18
 
 _DOCUMENT = ["doc", "variant"]
 _PLACE = [*_DOCUMENT, "start"]
@@ -40,42 +40,44 @@ def _distinct_segments(texts: DataFrame, length: int, anchor_length: int) -> tup
     ranked = segments.withColumn("digest_high", content).select(
         *_PLACE,
         "stop",
+        "origin",
         "anchor",
         (F.col("has_copy") | F.lead("start").over(equal).isNotNull()).alias("has_copy"),
         (F.col("is_later") | (F.rank().over(equal) > 1)).alias("is_later"),
         (~F.col("is_later") & (F.row_number().over(equal) == 1)).alias("is_first"),
     )
     ranked = stage(ranked)
-    return ranked.where("is_first").select(*_PLACE, "stop", "anchor"), ranked.where("has_copy OR is_later")
+    return ranked.where("is_first").select(*_PLACE, "stop", "origin", "anchor"), ranked.where("has_copy OR is_later")
 
 
 def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add each segment's ``data``. Requests are gathered per document, so a text moves once and is never multiplied."""
-    wanted = segments.groupBy(*_DOCUMENT).agg(
-        F.collect_list(F.struct("start", "stop", "anchor", "group_size")).alias("wanted")
-    )
+    """Add each segment's ``data``. Requests are gathered per text, so a text moves once and is never multiplied."""
+    origin = [*_DOCUMENT, "origin"]
+    requests = F.collect_list(F.struct("start", "stop", "anchor", "group_size"))
+    wanted = segments.groupBy(origin).agg(requests.alias("wanted"))
+    sources = texts.groupBy(*_DOCUMENT, F.col("start").alias("origin")).agg(F.max("data").alias("data"))
 
     def filled(segment: Column) -> Column:
-        return segment.withField("data", F.substring("data", segment["start"] + 1, segment["stop"] - segment["start"]))
+        start, stop = segment["start"], segment["stop"]
+        return segment.withField("data", F.substring("data", start - F.col("origin") + 1, stop - start))
 
-    joined = texts.select(*_DOCUMENT, "data").dropDuplicates(_DOCUMENT).join(wanted, _DOCUMENT)
-    return joined.select(*_DOCUMENT, F.inline(F.transform("wanted", filled)))
+    return sources.join(wanted, origin).select(*_DOCUMENT, F.inline(F.transform("wanted", filled)))
 
 
 def _repeated_segments(texts: DataFrame, length: int, segments_per_anchor: int) -> Iterator[DataFrame]:
-    unsettled, places = texts, length - length // 4
+    places = length - length // 4
     while True:
-        distinct, whole_repeats = _distinct_segments(unsettled, length, anchor_length=length - places + 1)
+        distinct, whole_repeats = _distinct_segments(texts, length, anchor_length=length - places + 1)
         yield whole_repeats
         # Once an anchor is the whole window, its distinct segments differ only by a collision of hashes.
         is_crowded = (F.col("group_size") > segments_per_anchor) & F.lit(places > 1)
-        contested = _with_bytes(stage(shared_groups(distinct, "anchor", spread_by="variant")), texts)
+        contested = _with_bytes(shared_groups(distinct, "anchor", spread_by="variant"), texts)
         contested, seen = measure(contested, keep=stage, crowded=F.count_if(is_crowded))
         dealt = contested.where(~is_crowded).repartition(partition_count(texts.sparkSession), "anchor")
         yield dealt.sortWithinPartitions("anchor", *_PLACE).mapInArrow(partial(match_segments, length=length), SEGMENTS)
         if not seen["crowded"]:
             return
-        unsettled, places = contested.where(is_crowded), max(places // NARROWING, 1)
+        texts, places = contested.where(is_crowded), max(places // NARROWING, 1)
 
 
 def find_repeats(
@@ -100,7 +102,7 @@ def find_repeats(
     key, spans = unused_name(docs, "key"), unused_name(docs, "spans")
     gathered = segments.groupBy(F.struct(*_DOCUMENT).alias(key)).agg(F.collect_list(F.struct("start", "stop")).alias(spans))
     merged = stage(gathered.withColumn(spans, merge_spans(F.col(spans))))
-    joined = docs.withColumn(key, document_key("text")).join(merged, key, "left")
+    joined = docs.withColumn(key, document_key("text")).join(merged.hint("shuffle_hash"), key, "left")
     return joined.withColumn("repeats", F.coalesce(spans, F.array().cast(SPANS))).drop(key, spans)
 
 

@@ -18,8 +18,9 @@ from courseshelf.llm.suffix_arrays import longest_previous_factors, suffix_array
 HASHED_WINDOWS, SORTED_WINDOWS = 2**17, 2**13
 
 # Bytes ``start`` up to ``stop`` of a document. ``has_copy`` says that all its windows also occur elsewhere, and
-# ``is_later`` that they all occur earlier. ``digest_high`` and ``digest_low`` identify the bytes.
-_NUMBERS = ("doc", "variant", "start", "stop", "anchor", "digest_high", "digest_low")
+# ``is_later`` that they all occur earlier. ``digest_high`` and ``digest_low`` identify the bytes, and ``origin`` is
+# the start of the row that they were cut from.
+_NUMBERS = ("doc", "variant", "origin", "start", "stop", "anchor", "digest_high", "digest_low")
 _SEGMENT = np.dtype([*((name, np.int64) for name in _NUMBERS), ("has_copy", bool), ("is_later", bool)])
 SEGMENTS = ", ".join(f"{name} {'bigint' if name in _NUMBERS else 'boolean'}" for name in _SEGMENT.names)
 
@@ -37,9 +38,10 @@ def _slide(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.nda
 def _located(batch: pa.RecordBatch, offsets: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """Segments for stretches of the batch's flat bytes, with their places in the documents."""
     rows = np.searchsorted(offsets, starts, "right") - 1
-    shift = batch["start"].to_numpy()[rows] - offsets[rows]
     segments = np.zeros(len(starts), _SEGMENT)
-    segments["doc"], segments["variant"] = batch["doc"].to_numpy()[rows], batch["variant"].to_numpy()[rows]
+    for name, column in (("doc", "doc"), ("variant", "variant"), ("origin", "start")):
+        segments[name] = batch[column].to_numpy()[rows]
+    shift = segments["origin"] - offsets[rows]
     segments["start"], segments["stop"] = starts + shift, stops + shift
     return segments
 
