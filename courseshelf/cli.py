@@ -174,14 +174,14 @@ def categories(spark: SparkSession, args: Namespace) -> None:
 
 def details(spark: SparkSession, args: Namespace) -> None:
     """Print the entry for each id, or the status that says why there is none, as JSON lines."""
-    answers = request_logs.answer_detail_requests(_lookups(spark, args, "detail"), _catalog(spark, args).read_existing())
-    _print(answers.orderBy("request_id"))
+    requests, catalog = _lookups(spark, args, "detail"), _catalog(spark, args).read_existing()
+    _print(request_logs.answer_detail_requests(requests, catalog).orderBy("request_id"))
 
 
 def similar(spark: SparkSession, args: Namespace) -> None:
     """Print the stored recommendations for each id with their match percentages, as JSON lines."""
-    answers = request_logs.answer_similar_requests(_lookups(spark, args, "similar"), _lists(spark, args).read_existing())
-    _print(answers.orderBy("request_id", "pos"))
+    requests, lists = _lookups(spark, args, "similar"), _lists(spark, args).read_existing()
+    _print(request_logs.answer_similar_requests(requests, lists).orderBy("request_id", "pos"))
 
 
 def query(spark: SparkSession, args: Namespace) -> None:

@@ -52,11 +52,11 @@ def fetch_run(
 def _report(run_id: int, tasks: DataFrame, owed: DataFrame, feeds: Sequence[Feed]) -> None:
     planned = dict(tasks.groupBy("source_name").count().collect())
     failures = sorted(owed.groupBy("source_name", "reason").count().collect())
-    for feed in feeds:
-        reasons = {reason: count for name, reason, count in failures if name == feed.source_name}
-        pages = planned.get(feed.source_name, 0)
-        level = logging.INFO if pages and not reasons else logging.WARNING
+    for feed in (feed.source_name for feed in feeds):
+        reasons = {reason: count for name, reason, count in failures if name == feed}
+        pages = planned.get(feed, 0)
         usable = pages - sum(reasons.values())
-        log.log(level, "Run %d, %s: %d of %d pages are usable; owed: %s", run_id, feed.source_name, usable, pages, reasons)
+        level = logging.INFO if pages and not reasons else logging.WARNING
+        log.log(level, "Run %d, %s: %d of %d pages are usable; owed: %s", run_id, feed, usable, pages, reasons)
     if sum(count for *_, count in failures) == sum(planned.values()):
         raise ConnectionError(f"Run {run_id} got no usable page; check the feeds' endpoints")

@@ -53,7 +53,8 @@ def learn_topics(
     leading = [[int(at) for at in np.argsort(-topic, kind="stable")[:leading_terms] if topic[at]] for topic in model]
     word_of = words.names_of(chain(*leading))
     names = F.lit([[word_of[bucket] for bucket in buckets] for buckets in leading]).cast("array<array<string>>")
-    each_topic = F.posexplode_outer(F.when(F.size("buckets") > 0, mixture("buckets", "weights"))).alias("topic", "share")
+    mixtures = F.when(F.size("buckets") > 0, mixture("buckets", "weights"))
+    each_topic = F.posexplode_outer(mixtures).alias("topic", "share")
     shares = words.vectors.select("id", "source_name", each_topic).where("share IS DISTINCT FROM 0")
     return shares.select("id", "source_name", "topic", F.get(names, "topic").alias("leading_terms"), "share")
 

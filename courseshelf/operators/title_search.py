@@ -80,7 +80,7 @@ def match_titles(searches: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _candidates(searches: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each valid search with its ``cost``, beside the entries whose title has the rarest gram of one of its literals."""
+    """Each valid search with its ``cost``, beside the entries whose title has the rarest gram of a literal."""
     text = F.col("search_text")
     literals = F.explode_outer(F.when(is_valid_pattern(text), F.array_distinct(required_literals(text))))
     size = F.octet_length(fold_case(F.col("literal")))

@@ -45,7 +45,8 @@ def validate_feed_pages(spark: SparkSession, data_dir: str, quarantine: str | No
     """The verdict on every recorded response, planned or not. Rejected ones are added whole to ``quarantine``."""
     pages = validate_pages(Inputs(spark, data_dir).responses()).drop("records", "faulty", "entries")
     pages = materialize(distinct_responses(pages))
-    FileTable(spark, quarantine or scratch_folder(spark, "quarantine"), REJECTED_RESPONSES).append(rejected_pages(pages))
+    rejected = FileTable(spark, quarantine or scratch_folder(spark, "quarantine"), REJECTED_RESPONSES)
+    rejected.append(rejected_pages(pages))
     return pages.select(*RESPONSE_KEY, "verdict", "record_count", "faulty_count")
 
 

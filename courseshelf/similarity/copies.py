@@ -45,7 +45,9 @@ class DistinctVectors:
         view.members = wanted.join(self.members, ["key"], spread_by="id")
         return view
 
-    def expand(self, rows: DataFrame, *columns: Column | str, side: str = "", spread_by: str | None = None) -> DataFrame:
+    def expand(
+        self, rows: DataFrame, *columns: Column | str, side: str = "", spread_by: str | None = None
+    ) -> DataFrame:
         """Repeat each row for every entry behind its ``{side}key``, adding that entry's ``columns``.
 
         The work follows the output, which Spark's own skew handling cannot see. So the entries of a

@@ -52,7 +52,8 @@ def assign_cells(vectors: DataFrame, hashing: Hashing) -> DataFrame:
 
     sized = stage(large_blocks.join(signed, ["block"], spread_by="key", how="left"))
     dealt = sized.withColumn("cell", F.explode(F.array_distinct(F.transform("signatures", cell_of))))
-    return dealt.withColumn("signatures", F.filter("signatures", lambda one: cell_of(one) == F.col("cell"))).drop("count")
+    in_this_cell = F.filter("signatures", lambda signature: cell_of(signature) == F.col("cell"))
+    return dealt.withColumn("signatures", in_this_cell).drop("count")
 
 
 def combine_lines(stretches: np.ndarray, tables: int) -> pa.ListArray:

@@ -128,7 +128,9 @@ def match_between(owners: DistinctVectors, neighbors: DistinctVectors, rules: Ru
     return Matches(ranked_pairs(found, rules.k), owners, neighbors)
 
 
-def match_stored(batch: DistinctVectors, stored: DistinctVectors, tiles: StoredTiles, rules: Rules = Rules()) -> Matches:
+def match_stored(
+    batch: DistinctVectors, stored: DistinctVectors, tiles: StoredTiles, rules: Rules = Rules()
+) -> Matches:
     """``match_between`` for one of many small batches, which is sent to the ``tiles`` of the ``stored`` vectors."""
     found = _counted(tiles.scored_pairs(batch.vectors, _selection(rules, mutual=False)))
     matches = Matches(ranked_pairs(found, rules.k), batch, stored).materialized()

@@ -54,7 +54,8 @@ def test_what_the_jobs_stored_is_served_and_queried(spark, tmp_path, command, ca
     assert len(categories) > 1
     assert {row.get("category") for row in printed(f"categories {stored}")} == categories
     assert set(values(list_categories(spark, f"{tmp_path}/lake"), "category")) == categories
-    assert set(values(stream_facet_values(spark, f"{tmp_path}/lake").where("facet = 'category'"), "value")) == categories
+    menus = stream_facet_values(spark, f"{tmp_path}/lake")
+    assert set(values(menus.where("facet = 'category'"), "value")) == categories
 
     owner = spark.read.parquet(f"{tmp_path}/lists").join(catalog, "id").first()
     answers = printed(f"details {stored} {owner.id} {'0' * 24} nonsense")

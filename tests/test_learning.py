@@ -100,7 +100,8 @@ def test_categories_of_a_generated_catalog_are_as_good_as_the_nearest_centroid(s
             sums[category] += vector_of[one]
         else:
             held_out[one] = category
-    nearest = {one: max(sorted(sums), key=lambda c: vector_of[one] @ sums[c] / np.linalg.norm(sums[c])) for one in held_out}
+    centroids = {category: sums[category] / np.linalg.norm(sums[category]) for category in sorted(sums)}
+    nearest = {one: max(centroids, key=lambda category: vector_of[one] @ centroids[category]) for one in held_out}
     result = learning.classify_general_courses(spark, sample_dir).where("role = 'held_out'")
     predicted = dict(values(result, "id", "predicted_category"))
     assert predicted.keys() == held_out.keys() and len(held_out) >= 200
@@ -111,7 +112,8 @@ def test_categories_of_a_generated_catalog_are_as_good_as_the_nearest_centroid(s
 def test_partial_sums_add_up_through_several_levels(spark, monkeypatch):
     monkeypatch.setattr(matrices, "FAN_IN", 2)
     matrix = random_vectors(40)
-    total = matrices.sum_over_vectors(vector_frame(spark, matrix).repartition(7), (1, 60), lambda c: c.dense(60).sum(axis=0))
+    vectors = vector_frame(spark, matrix).repartition(7)
+    total = matrices.sum_over_vectors(vectors, (1, 60), lambda cells: cells.dense(60).sum(axis=0))
     assert total[0] == pytest.approx(matrix.sum(axis=0))
 
 
@@ -122,7 +124,8 @@ def test_no_word_is_left_out_however_many_or_common_they_are(spark):
     vectors = values(WordVectors(catalog, [], []).vectors, "id", "counts", "weights")
     assert [sum(counts) for _, counts, _ in vectors] == [69_991, *[2] * 10, 1]
     assert all(min(weights) > 0 for *_, weights in vectors)
-    assert values(learn_topics(catalog, [], topics=3).groupBy("id").sum("share"), "sum(share)") == pytest.approx([1] * 12)
+    totals = learn_topics(catalog, [], topics=3).groupBy("id").sum("share")
+    assert values(totals, "sum(share)") == pytest.approx([1] * 12)
 
 
 def test_topics_recover_the_themes(themed):
@@ -139,7 +142,7 @@ def test_topics_recover_the_themes(themed):
 
 def test_every_entry_of_a_generated_catalog_has_its_whole_mixture(spark, sample_dir):
     mixtures = learning.topic_mixtures(spark, sample_dir).groupBy("id")
-    rows = values(mixtures.agg(F.sum("share").alias("total"), F.max_by("topic", "share").alias("top")), "id", "total", "top")
+    rows = mixtures.agg(F.sum("share"), F.max_by("topic", "share")).collect()
     category = dict(values(run_sql(sample_dir, "FROM courses"), "id", "category"))
     assert sorted(one for one, *_ in rows) == sorted(category)
     assert {round(total, 9) for _, total, _ in rows if total is not None} == {1}

@@ -176,9 +176,10 @@ def test_approximate_pairs_of_a_generated_catalog(spark, sample_dir, monkeypatch
 def test_approximate_recommendations_of_a_generated_catalog_and_their_report(spark, sample_dir, monkeypatch):
     monkeypatch.undo()
     found = recommend.rebuild_recommendations_approx(spark, sample_dir).toArrow()
-    true_scores = {(a, b): score for a, b, score in values(run_sql(sample_dir, SIMILAR_PAIRS), "id", "neighbor_id", "score")}
+    true_pairs, true_lists = run_sql(sample_dir, SIMILAR_PAIRS), run_sql(sample_dir, REBUILD_RECOMMENDATIONS)
+    true_scores = {(a, b): score for a, b, score in values(true_pairs, "id", "neighbor_id", "score")}
     assert all(score == pytest.approx(true_scores[a, b]) for a, b, score in values(found, "id", "neighbor_id", "score"))
-    approx, exact = (set(values(rows, "id", "neighbor_id")) for rows in (found, run_sql(sample_dir, REBUILD_RECOMMENDATIONS)))
+    approx, exact = (set(values(rows, "id", "neighbor_id")) for rows in (found, true_lists))
     assert len(approx) == len(found) and 0 < len(exact - approx) <= len(exact) / 10
 
     report = recommend.approx_recall_report(spark, sample_dir).groupBy().sum("exact_rows", "approx_rows", "found_rows")
