@@ -46,11 +46,13 @@ def _adjusted_counts(trusted: DataFrame, order: int) -> DataFrame:
     parts = _padded(trusted, order).mapInArrow(partial(count_grams, order=order), "language long, gram long, uses long")
     gram = F.col("gram")
     top = parts.where(gram % 256 != BEGIN).groupBy("language", "gram").agg(F.sum("uses").alias("uses"))
-    suffixes = (
-        F.struct(F.lit(n).alias("order"), _suffix(gram, n).alias("gram"), (F.shiftright(gram, 8 * n) % 256).alias("before"))
-        for n in range(1, order + 1)
-    )
-    counted = top.select("language", "uses", F.inline(F.array(*suffixes))).groupBy("language", "order", "gram")
+
+    def suffix(length: int) -> Column:
+        before = F.shiftright(gram, 8 * length) % 256
+        return F.struct(F.lit(length).alias("order"), _suffix(gram, length).alias("gram"), before.alias("before"))
+
+    suffixes = top.select("language", "uses", F.inline(F.array(*map(suffix, range(1, order + 1)))))
+    counted = suffixes.groupBy("language", "order", "gram")
     count = F.when(F.col("order") == order, F.sum("uses")).otherwise(F.count_distinct("before"))
     return stage(counted.agg(F.sum("uses").alias("uses"), count.alias("count")))
 
@@ -83,7 +85,8 @@ def _interpolated(counts: DataFrame, order: int) -> DataFrame:
     for n in range(2, order + 1):
         below = levels[-1].select("language", F.col("gram").alias("suffix"), F.col("probability").alias("lower"))
         level = shares.where(F.col("order") == n).withColumn("suffix", _suffix(F.col("gram"), n - 1))
-        levels.append(stage(level.join(below, ["language", "suffix"]).drop("suffix").withColumn("probability", probability)))
+        joined = level.join(below, ["language", "suffix"]).drop("suffix")
+        levels.append(stage(joined.withColumn("probability", probability)))
     return reduce(DataFrame.unionByName, levels)
 
 
@@ -122,7 +125,8 @@ class LanguageModel:
         rare = self.weights.where(~is_common).select("key", "weight")
 
         slots = rare.select(F.pmod("key", F.lit(FILTER_BITS)).alias("slot"))
-        words = slots.groupBy(F.expr("slot DIV 64 AS word")).agg(F.expr("bit_or(1L << int(slot % 64)) AS bits")).toArrow()
+        by_word = slots.groupBy(F.expr("slot DIV 64 AS word"))
+        words = by_word.agg(F.expr("bit_or(1L << int(slot % 64)) AS bits")).toArrow()
         bits = np.zeros(FILTER_BITS // 64 + 1, np.int64)
         bits[words["word"].to_numpy()] = words["bits"].to_numpy()
         return Replica(common["key"].to_numpy(), common["weight"].to_numpy(), bits), rare

@@ -79,7 +79,8 @@ def known_texts() -> list[tuple[str, str]]:
     """Every known wording with its licence."""
     texts = [(RESERVED, RESERVED_NOTICE)]
     for licence, (title, body) in FULL_TEXTS.items():
-        texts += [(licence, f"{heading}\n{body}") for heading in ("", title, f"The {title}", f"The {title} ({licence})")]
+        headings = "", title, f"The {title}", f"The {title} ({licence})"
+        texts += [(licence, f"{heading}\n{body}") for heading in headings]
     for licence, names in NAMES.items():
         texts += [(licence, f"{opening} {name}") for opening in NOTICE_OPENINGS for name in names]
         texts.append((licence, f"SPDX-License-Identifier: {licence}"))

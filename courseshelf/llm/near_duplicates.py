@@ -117,13 +117,13 @@ def _undecided(crowd: DataFrame, likeness: Likeness) -> DataFrame:
 
     texts = crowd.select("doc_id", "label", "text")
     sets = texts.mapInArrow(explode_shingles, "doc_id bigint, label bigint, shingles array<bigint>")
-    rows = sets.select("doc_id", "label", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("shingle"))
+    rows = sets.selectExpr("doc_id", "label", "size(shingles) AS n_shingles", "explode(shingles) AS shingle")
     crossing = shared_groups(rows, "shingle", "doc_id", crosses=F.min("label") < F.max("label")).where("crosses")
     counts = crossing.groupBy("doc_id").agg(F.count("*").alias("crossing"), F.min("n_shingles").alias("n_shingles"))
 
     percent, size = likeness.percent, F.col("n_shingles").cast("long")
     least_union = F.greatest(size, size + F.col("smallest") - F.col("crossing"))
-    members = crowd.join(counts, "doc_id").select("doc_id", "label", "text", "crossing", "n_shingles", F.inline("groups"))
+    members = crowd.join(counts, "doc_id").select(*counts.columns, "label", "text", F.inline("groups"))
     return members.where((F.col("blocks") > 1) & (100 * F.col("crossing") >= percent * least_union))
 
 

@@ -16,7 +16,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courseshelf.llm.columns import SPANS, make_spans, merge_spans, unused_name, utf8
+from courseshelf.llm.columns import SPANS, let, make_spans, merge_spans, unused_name, utf8
 from courseshelf.llm.groups import document_key, shared_groups
 from courseshelf.llm.segments import SEGMENTS, cut_into_segments, match_segments
 from courseshelf.operators.skew import partition_count, use_all_cores
@@ -96,19 +96,22 @@ def find_repeats(
         raise ValueError("A repeat has at least one byte")
     keyed = use_all_cores(docs).select(document_key("text").alias("key"), utf8("text").alias("data"))
     texts = keyed.where(F.length("data") >= length).select("key.*", F.lit(0).cast("long").alias("start"), "data")
-    found = (part.select(*_PLACE, "stop", "is_later") for part in _repeated_segments(texts, length, segments_per_anchor))
-    segments = reduce(DataFrame.union, found).where(F.col("is_later") | F.lit(not keep_first))
+    parts = _repeated_segments(texts, length, segments_per_anchor)
+    segments = reduce(DataFrame.union, (part.select(*_PLACE, "stop", "is_later") for part in parts))
+    if keep_first:
+        segments = segments.where("is_later")
 
     key, spans = unused_name(docs, "key"), unused_name(docs, "spans")
-    gathered = segments.groupBy(F.struct(*_DOCUMENT).alias(key)).agg(F.collect_list(F.struct("start", "stop")).alias(spans))
-    merged = stage(gathered.withColumn(spans, merge_spans(F.col(spans))))
+    by_document = segments.groupBy(F.struct(*_DOCUMENT).alias(key))
+    merged = stage(by_document.agg(merge_spans(F.collect_list(F.struct("start", "stop"))).alias(spans)))
     joined = docs.withColumn(key, document_key("text")).join(merged.hint("shuffle_hash"), key, "left")
     return joined.withColumn("repeats", F.coalesce(spans, F.array().cast(SPANS))).drop(key, spans)
 
 
 def without_spans(data: Column, spans: Column) -> Column:
-    """The bytes of ``data`` outside sorted ``spans``. Both should be plain columns."""
-    starts, stops = F.array_prepend(spans["stop"], F.lit(0)), F.array_append(spans["start"], F.length(data).cast("long"))
+    """The bytes of ``data`` outside sorted ``spans``. ``data`` is evaluated once for every piece."""
+    starts = F.array_prepend(spans["stop"], F.lit(0))
+    stops = F.array_append(spans["start"], F.length(data).cast("long"))
     pieces = F.zip_with(starts, stops, lambda start, stop: F.substring(data, start + 1, stop - start).cast("string"))
     return F.concat_ws("", pieces).cast("binary")
 
@@ -121,14 +124,18 @@ def _whole_characters(data: Column, spans: Column) -> Column:
         is_inside = [F.substring(data, place + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf")) for place in places]
         return F.coalesce(*(F.when(~inside, place) for inside, place in zip(is_inside, places)))
 
-    starts, stops = F.transform(spans["start"], lambda at: moved(at, 1)), F.transform(spans["stop"], lambda at: moved(at, -1))
+    starts = F.transform(spans["start"], lambda offset: moved(offset, 1))
+    stops = F.transform(spans["stop"], lambda offset: moved(offset, -1))
     return F.filter(make_spans(starts, stops), lambda span: span["start"] < span["stop"])
 
 
 def remove_repeats(docs: DataFrame, length: int = MIN_REPEAT_BYTES, **options) -> DataFrame:
-    """``docs`` with the ``find_repeats`` cut out of their ``text``, as whole characters. Every row stays, null as null."""
+    """``docs`` with the ``find_repeats`` cut out of their ``text``, in whole characters.
+
+    Every row stays, even if nothing of its text does, and a null text stays null.
+    """
     found = find_repeats(docs.select(F.struct("*").alias("row"), "doc_id", "text"), length, **options)
-    encoded = found.select("row", "repeats", F.col("row.text").cast("binary").alias("data"))
-    spanned = encoded.withColumn("repeats", _whole_characters(F.col("data"), F.col("repeats")))
-    text = without_spans(F.col("data"), F.col("repeats")).cast("string")
-    return spanned.select(F.col("row").withField("text", F.when(F.col("data").isNotNull(), text)).alias("row")).select("row.*")
+    spans, row = F.col("repeats"), F.col("row")
+    kept = let(row["text"].cast("binary"), lambda data: without_spans(data, _whole_characters(data, spans)))
+    text = F.when(F.size(spans) > 0, kept.cast("string")).otherwise(row["text"])
+    return found.select(row.withField("text", text).alias("row")).select("row.*")

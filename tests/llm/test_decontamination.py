@@ -43,7 +43,8 @@ def test_the_automaton_equals_brute_force(text, texts, window):
 @pytest.mark.parametrize("automaton_bytes", [10**6, 30], ids=["one_automaton", "several"])
 def test_questions_and_answers_are_found_in_odd_rows(spark, automaton_bytes):
     # A made-up quiz.
-    quiz = [(9, "Which river is the longest?", "Forty two"), (10, "river is the", None), (None, "", "secret"), (11, "?", "")]
+    quiz = [(9, "Which river is the longest?", "Forty two"), (10, "river is the", None)]
+    quiz += [(None, "", "secret"), (11, "?", "")]
     benchmark = spark.createDataFrame(quiz * 2, "item_id bigint, question string, answer string")
     options = {"item_texts": ["question", "answer"], "window": 3, "automaton_bytes": automaton_bytes}
     clean = [(3, None), (4, ""), (None, "forty twofold secrets"), (5, "é"), (5, "é")]

@@ -15,16 +15,19 @@ from tests.llm.corpus import has_its_own_columns, prose, unordered, with_clashin
 
 FIRST, SECOND, CHATTER = prose(1, 60), prose(2, 45), prose(3, 200)
 BLOCKS = ["A title", f"{FIRST} & a link.", "Short.", "Part two", "one", "two", SECOND, "End"]
-ARTICLE = f"""<h1>A title</h1><p>{FIRST}\n  &amp; a <a href="/x">li<b>nk</b></a>.<p>Short.<h2 id="comments">Part two</h2>
-    <div class="inline-ad">Buy this now</div><ul><li>one<li>two</ul><script>let end = "</p>";</script>
+ARTICLE = f"""<h1>A title</h1><p>{FIRST}\n  &amp; a <a href="/x">li<b>nk</b></a>.<p>Short.
+    <h2 id="comments">Part two</h2><div class="inline-ad">Buy this now</div>
+    <ul><li>one<li>two</ul><script>let end = "</p>";</script>
     <blockquote>{SECOND}<span hidden>unseen</span></blockquote><p>&#69;nd</p>"""
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(6))
+MARKUP = "<p> </p> <div> </div> <nav> <a <![x <!-- --> </a> <td> <h1> <header> <main> & &# x é < >".split()
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>{ARTICLE}</article>
         <section id="comments"><article><p>{CHATTER}</p></article></section></main><aside><p>{CHATTER}</p></aside>
         <form><label>Your address</label><input></form><footer>&copy; Site</footer>""",
-    "named": f"""<div id="cookieNotice">{CHATTER}</div><div class="top-menu">{LINKS}</div><div class="post">{ARTICLE}</div>
-        <div class="comment_list"><p>{CHATTER}</p></div><div role="contentinfo">Site</div>""",
+    "named": f"""<div id="cookieNotice">{CHATTER}</div><div class="top-menu">{LINKS}</div>
+        <div class="post">{ARTICLE}</div><div class="comment_list"><p>{CHATTER}</p></div>
+        <div role="contentinfo">Site</div>""",
     "unnamed": f"""<div class="a">{LINKS}</div><div class="b">We use biscuits.</div><div class="c">{ARTICLE}</div>
         <div class="d"><div><b>ann</b> <i>says</i> {prose(4, 25)}</div></div><div class="e">&copy; Site</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<td>Sponsored words</table><center>&copy; Site</center>",
@@ -39,7 +42,8 @@ def test_the_whole_article_and_nothing_else_is_found(layout):
 
 
 def test_a_headline_stays_and_a_list_of_links_goes():
-    page = f"<article><header><h1>Title</h1>By someone</header><p>{FIRST}</p><p>{SECOND}</p><ul>{LINKS * 2}</ul></article>"
+    header = "<header><h1>Title</h1>By someone</header>"
+    page = f"<article>{header}<p>{FIRST}</p><p>{SECOND}</p><ul>{LINKS * 2}</ul></article>"
     assert main_text(page).split("\n") == ["Title", FIRST, SECOND]
 
 
@@ -57,7 +61,7 @@ def test_smoothing_and_clustering_equal_brute_force(numbers):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <nav> <a <![x <!-- --> </a> <td> <h1> <header> <main> & &# x é < >".split())))
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_broken_markup_never_raises(pieces):
     assert all(line == line.strip() != "" for line in main_text(" ".join(pieces)).splitlines())
 
@@ -66,8 +70,8 @@ def test_odd_pages(spark):
     long = prose(1, 100_000)
     cases = [(None, ""), ("", ""), ("404", "404"), ("404", "404"), (f"<nav>{LINKS}</nav>", "")]
     cases += [(f"<p>{long.replace('é', '&eacute;')}", long), ("<div>" * 5000 + "deep", "deep")]
-    pages = with_clashing_columns(spark.createDataFrame([(page, "old") for page, _ in cases], "html string, text string"))
-    rows = extract_main_text(pages).collect()
+    pages = spark.createDataFrame([(page, "old") for page, _ in cases], "html string, text string")
+    rows = extract_main_text(with_clashing_columns(pages)).collect()
     assert unordered(row[:2] for row in rows) == unordered(cases) and has_its_own_columns(rows)
     assert extract_main_text(pages.limit(0)).collect() == []
 

@@ -21,11 +21,12 @@ def test_every_known_wording_is_its_own_licence(spark):
 
 
 def test_form_does_not_matter_but_wording_does(spark):
+    reworded = BSD.replace("HOLDER", "OWNER").replace("1.", "(a)")
     # The copyright holders are made up.
     cases = {
         f"The MIT Licence\r\n\r\nCopyright (c) 2021 Ann Example\r\n\r\n{MIT.upper()}\r\n": "MIT",
         textwrap.indent(textwrap.fill(MIT.replace("sublicense", "sub-licence").replace('"', "”"), 31), " * "): "MIT",
-        f"© Example & Sons\nAll rights reserved.\n{BSD.replace('HOLDER', 'OWNER').replace('1.', '(a)')}": "BSD-2-Clause",
+        f"© Example & Sons\nAll rights reserved.\n{reworded}": "BSD-2-Clause",
         f"// Copyright 1999-2004 <name>\n{ISC.replace(' and this', ' & this')}": "ISC",
         MIT.replace("free of charge", "for a fee"): None,
         f"{MIT} The Software shall be used for good.": None,
@@ -47,7 +48,8 @@ def test_licences_inside_a_document_and_odd_rows(spark):
 def test_licences_can_come_from_files(spark, tmp_path):
     for name, text in {"Own-1.0": "Do as you\nplease.", "Own-1.0-or-later": "do as you please", "Blank": ""}.items():
         (tmp_path / f"{name}.txt").write_text(text)
-    assert scan(spark, ["DO AS YOU PLEASE!", ""], read_licences(spark, str(tmp_path))) == [("Own-1.0", ["Own-1.0"]), (None, [])]
+    known = read_licences(spark, str(tmp_path))
+    assert scan(spark, ["DO AS YOU PLEASE!", ""], known) == [("Own-1.0", ["Own-1.0"]), (None, [])]
 
 
 def test_the_query_finds_the_generated_notices_without_python(spark, sample_dir):

@@ -13,8 +13,8 @@ PATTERNS = [("a",), ("a", "b"), ("b", "c"), ("a", "c")]
 
 
 def test_the_excess_of_capped_sources_is_shared_again_and_again():
-    targets = capped_targets({"a": 3, "b": 2, None: 1, "absent": 5}, {"a": 10, "b": 50, None: 500, "unweighted": 9}, 120)
-    assert targets == {"a": 10, "b": 50, None: 60, "unweighted": 0}
+    weights, caps = {"a": 3, "b": 2, None: 1, "absent": 5}, {"a": 10, "b": 50, None: 500, "unweighted": 9}
+    assert capped_targets(weights, caps, 120) == {"a": 10, "b": 50, None: 60, "unweighted": 0}
 
 
 @settings(deadline=None)
@@ -50,14 +50,16 @@ def test_odd_rows_are_mixed_alike_under_any_partitioning(spark):
     docs = with_clashing_columns(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
     weights = {"hot": 1, "b": 2, None: 9, "empty": 1}
     mix, again, other = (
-        mixing.plan_mix(docs.repartition(parts), weights, share=0.09, seed=seed) for parts, seed in ((1, 0), (7, 0), (1, 1))
+        mixing.plan_mix(docs.repartition(parts), weights, share=0.09, seed=seed)
+        for parts, seed in ((1, 0), (7, 0), (1, 1))
     )
     report, mixed = mix.report().collect(), mix.apply(docs).collect()
     assert len(report) == len(rows)
     assert unordered(report) == unordered(again.report().collect()) != unordered(other.report().collect())
     assert Counter(row.doc_id for row in mixed) == Counter(row.doc_id for row in report for _ in row.drawn_for)
     for source, target in mix.targets.items():
-        assert sum(len((row.text or "").split()) for row in mixed if row.source == source) == pytest.approx(target, abs=11)
+        taken = sum(len((row.text or "").split()) for row in mixed if row.source == source)
+        assert taken == pytest.approx(target, abs=11)
     assert mix.targets[None] == 2400 and mix.targets["b"] == pytest.approx(2 * mix.targets["hot"])
     assert has_its_own_columns(mixed)
     assert mixing.plan_mix(docs.limit(0), weights).report().collect() == []

@@ -65,7 +65,8 @@ def test_components_equal_brute_force_even_when_groups_are_divided(spark, block_
     texts += [f"{passage} {prose(seed, 2 + seed % 16)}" for seed in range(100, 160)]
     for seed in range(12):
         texts.append(edited(texts[-1], seed, 1))
-    texts += [None, "", " \n", "", "Two words", "two  WORDS", "É", "é", prose(3, 30_000), edited(prose(3, 30_000), 0, 50)]
+    texts += [None, "", " \n", "", "Two words", "two  WORDS", "É", "é"]
+    texts += [prose(3, 30_000), edited(prose(3, 30_000), 0, 50)]
     # Four of five shingles: exactly at the threshold.
     texts += ["a b c d e f g", "a b c d e f g h"]
     result = near_duplicate_components(documents(spark, texts), Likeness(width=4, block_shingles=block_shingles))

@@ -32,7 +32,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
         None: prose(141, 200),
     }
     rows = [(n, text, "xx", "hot" if (n or 0) % 3 else None, None) for n, text in texts.items()]
-    folder = write_corpus(spark, tmp_path, [*rows, rows[7], (150, "no model", None, "b", 8), (151, None, None, None, None)])
+    rows += [rows[7], (150, "no model", None, "b", 8), (151, None, None, None, None)]
+    folder = write_corpus(spark, tmp_path, rows)
     expected_losses = [[100, 101, 102], [7, 110, 111], [122, 151], [130]]
 
     docs = spark.read.parquet(f"{folder}/documents.parquet")

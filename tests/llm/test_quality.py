@@ -58,7 +58,8 @@ def test_the_textbook_model_is_a_distribution():
 
 def test_perplexities_equal_the_textbook_however_much_of_the_model_is_joined(spark):
     trusted = {"xx": [prose(seed, 60) for seed in range(20)] + ["", None], None: ["aaaa ab", "aaaa ab", "b"]}
-    model = LanguageModel.train(spark.createDataFrame([(0, text, lang) for lang in trusted for text in trusted[lang]], SCHEMA))
+    training = [(0, text, lang) for lang in trusted for text in trusted[lang]]
+    model = LanguageModel.train(spark.createDataFrame(training, SCHEMA))
     texts = [prose(1, 60), prose(99, 5000), "UNSEEN 語 \0", "a", "", None]
     rows = [(number, text, lang) for number, text in enumerate(texts) for lang in (*trusted, "untrained")]
     rows += [rows[0], (None, "ba ce", "xx")]
@@ -77,9 +78,11 @@ def test_each_language_has_its_own_limit_and_odd_rows_are_judged(spark):
     good = [(seed, prose(seed, 150), "xx") for seed in range(60)]
     good += [(seed, prose(seed, 150).upper(), None) for seed in range(60, 120)]
     good += [good[1], (None, prose(500, 150), "xx"), (200, "no model for this", "untrained")]
-    bad = [(300, prose(300, 150).upper(), "xx"), (301, prose(301, 150), None), (302, None, "xx"), (None, "#$%" * 9, "xx")]
+    bad = [(300, prose(300, 150).upper(), "xx"), (301, prose(301, 150), None)]
+    bad += [(302, None, "xx"), (None, "#$%" * 9, "xx")]
     trusted = spark.createDataFrame([(None,), (0,), *((seed,) for seed in range(0, 120, 3))], "doc_id bigint")
-    result = drop_low_quality(with_clashing_columns(spark.createDataFrame(good + bad, SCHEMA)), trusted, order=3).collect()
+    docs = with_clashing_columns(spark.createDataFrame(good + bad, SCHEMA))
+    result = drop_low_quality(docs, trusted, order=3).collect()
     assert unordered(row[:3] for row in result) == unordered(good)
     assert has_its_own_columns(result)
 

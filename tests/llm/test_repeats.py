@@ -81,9 +81,10 @@ def test_spans_equal_brute_force_even_when_anchors_are_divided(spark, keep_first
 def test_removal_keeps_the_first_copy_whole_characters_and_odd_rows(spark):
     shared, twice = "0123456789abcdefghij", "a row that is there twice"
     # The two accented letters have the same first byte, which therefore belongs to the repeat.
-    rows = [(2, f"<{shared}è"), (1, f"{shared}é"), (None, f"{shared}!"), (1, "another text"), (3, None), *[(4, twice)] * 2]
+    untouched = [(1, f"{shared}é"), (1, "another text"), (3, None), (4, twice), (4, twice)]
+    rows = [(2, f"<{shared}è"), (None, f"{shared}!"), *untouched]
     result = remove_repeats(with_clashing_columns(documents(spark, rows)), 20).collect()
-    expected = [(2, "<è"), (1, f"{shared}é"), (None, "!"), (1, "another text"), (3, None), *[(4, twice)] * 2]
+    expected = [(2, "<è"), (None, "!"), *untouched]
     assert unordered(row[:2] for row in result) == unordered(expected)
     assert has_its_own_columns(result)
 

@@ -49,14 +49,16 @@ def test_a_tokenizer_that_merges_across_spaces_gets_whole_texts():
 
 
 def test_batches_are_balanced_by_bytes():
-    assert list(balanced_slices(np.array([4, 6, 25, 0, 9, 2]), 10)) == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]
+    sizes = np.array([4, 6, 25, 0, 9, 2])
+    assert list(balanced_slices(sizes, 10)) == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]
 
 
 def test_odd_rows_are_counted(spark, whole_length):
     rows = [(1, None), (2, ""), (None, "<|endoftext|> x"), (3, "twice"), (3, "twice"), (4, prose(1, 100_000))]
     docs, vocabulary = with_clashing_columns(documents(spark, rows)), Vocabulary.from_file(vocabulary_file(FILES[0]))
     result = count_tokens(docs, vocabulary).collect()
-    assert unordered((row.doc_id, row.n_tokens) for row in result) == unordered((n, whole_length(text)) for n, text in rows)
+    expected = [(doc_id, whole_length(text)) for doc_id, text in rows]
+    assert unordered((row.doc_id, row.n_tokens) for row in result) == unordered(expected)
     assert has_its_own_columns(result)
     assert count_tokens(docs.limit(0), vocabulary).collect() == []
 

@@ -21,8 +21,8 @@ def sha1(data):
 
 
 def record(kind, block, extra=""):
-    head = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <urn:{kind}>\r\n{extra}content-length: {len(block)}\r\n\r\n"
-    return head.encode() + block + b"\r\n\r\n"
+    fields = f"warc-type: {kind}\r\nWARC-Record-ID: <urn:{kind}>\r\n{extra}content-length: {len(block)}"
+    return f"WARC/1.0\r\n{fields}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
 def test_pages_survive_the_round_trip_and_repeated_payloads_are_stored_once(spark, tmp_path):
@@ -50,8 +50,8 @@ def test_pages_survive_the_round_trip_and_repeated_payloads_are_stored_once(spar
     assert [part.digest_so_far for part in response] == [sha1(long.encode()[: part.bytes_so_far]) for part in response]
     assert revisit.headers["WARC-Refers-To"] == response[0].record_id
 
-    copied = warc.read_chunks(warc.write_archives(read, f"{tmp_path}/copy"))
-    assert unordered(row[:7] for row in warc.describe_records(copied).collect()) == unordered(row[:7] for row in records)
+    copied = warc.describe_records(warc.read_chunks(warc.write_archives(read, f"{tmp_path}/copy")))
+    assert unordered(row[:7] for row in copied.collect()) == unordered(row[:7] for row in records)
 
 
 def test_small_payloads_can_stay_responses(spark):
@@ -80,7 +80,9 @@ def test_an_oversized_record_is_never_held_whole():
 
 
 # These archives are damaged on purpose.
-@pytest.mark.parametrize("damaged", [record("resource", b"12345")[:-6], b"WARC/1.1\r\nA: b", b"WARC/1.1\r\n\r\n", b"<html>"])
+@pytest.mark.parametrize(
+    "damaged", [record("resource", b"12345")[:-6], b"WARC/1.1\r\nA: b", b"WARC/1.1\r\n\r\n", b"<html>"]
+)
 def test_damage_is_noticed(damaged):
     with pytest.raises(ValueError):
         list(warc.stream_chunks(io.BytesIO(damaged)))
