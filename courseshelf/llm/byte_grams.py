@@ -11,11 +11,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from courseshelf.llm.batches import balanced_slices, flat_bytes
+from courseshelf.llm.batches import flat_bytes
 
 BEGIN, END = 0xFF, 0xFE
 MAX_ORDER = 7
-POSITIONS_AT_ONCE = 2**22
+POSITIONS_AT_ONCE = 2**21
 # The number of bits in the filter of rare n-grams, a prime.
 FILTER_BITS = 2**26 - 5
 
@@ -93,11 +93,11 @@ def weigh_grams(batches: Iterable[pa.RecordBatch], order: int, replica: Replica)
             weights, is_rare = (found[key_codes] for found in replica.look_up(distinct))
             np.add.at(settled, run.rows, weights.sum(axis=1)[run.codes])
 
-            positions = np.flatnonzero(is_rare.any(axis=1)[run.codes])
-            for part in balanced_slices(np.full(len(positions), order), POSITIONS_AT_ONCE):
-                codes, rows = run.codes[positions[part]], run.rows[positions[part]].astype(np.int64)
-                pairs, uses = np.unique((rows[:, None] * len(distinct) + key_codes[codes])[is_rare[codes]], return_counts=True)
-                rows, asked = np.divmod(pairs, len(distinct))
-                yield terms(batch["document"].take(rows), key=distinct[asked], uses=uses)
+            asks = is_rare.any(axis=1)[run.codes]
+            codes, rows = run.codes[asks], run.rows[asks].astype(np.int64)
+            pairs = (rows[:, None] * len(distinct) + key_codes[codes])[is_rare[codes]]
+            pairs, uses = np.unique(pairs, return_counts=True)
+            rows, asked = np.divmod(pairs, len(distinct))
+            yield terms(batch["document"].take(rows), key=distinct[asked], uses=uses)
         symbols = pc.binary_length(batch["padded"]).to_numpy().astype(np.int64) - order
         yield terms(batch["document"], settled=settled, symbols=symbols)

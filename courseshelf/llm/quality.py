@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courseshelf.llm.columns import unused_name
@@ -11,7 +11,7 @@ from courseshelf.llm.language_model import ORDER, LanguageModel
 from courseshelf.operators.skew import Lookup, lookup_join, use_all_cores
 from courseshelf.scratch import stage
 
-# Quantiles come from a histogram of log perplexities with this many bins per unit, which is small for any corpus.
+# Log perplexities are rounded to this many bins per unit, so exact quantiles take only a small, mergeable histogram.
 BINS_PER_NAT = 1000
 
 
@@ -30,38 +30,31 @@ class Cutoff:
 
 def _limits(scored: DataFrame, cutoff: Cutoff) -> DataFrame:
     """Each ``language``'s ``max_perplexity``, from all its scored documents."""
-    histogram = scored.dropna(subset="perplexity").groupBy(
-        "language", F.ceil(F.log("perplexity") * BINS_PER_NAT).alias("bin")
-    )
-    language = Window.partitionBy("language")
-    counts = histogram.agg(F.count("*").alias("all"), F.count_if("is_trusted").alias("trusted"))
-    shares = counts.withColumns(
-        {
-            name: F.try_divide(F.sum(name).over(language.orderBy("bin")), F.sum(name).over(language))
-            for name in ("all", "trusted")
-        }
-    )
+    binned = scored.withColumn("bin", F.ceil(F.log("perplexity") * BINS_PER_NAT))
+    binned = binned.withColumn("trusted_bin", F.when(F.col("is_trusted"), F.col("bin")))
 
     def quantile(of: str, level: float) -> Column:
-        return F.min(F.when(F.col(of) >= level, F.col("bin")))
+        return F.expr(f"percentile_disc({level}) WITHIN GROUP (ORDER BY {of})")
 
-    fence = quantile("all", 0.5) + cutoff.fence * (quantile("all", 0.5) - quantile("all", 0.25))
-    limit = F.greatest(quantile("trusted", cutoff.trusted_quantile), fence)
-    return shares.groupBy("language").agg(F.exp(limit / BINS_PER_NAT).alias("max_perplexity"))
+    fence = quantile("bin", 0.5) + cutoff.fence * (quantile("bin", 0.5) - quantile("bin", 0.25))
+    limit = F.greatest(quantile("trusted_bin", cutoff.trusted_quantile), fence)
+    return binned.groupBy("language").agg(F.exp(limit / BINS_PER_NAT).alias("max_perplexity"))
 
 
 def _verdicts(docs: DataFrame, trusted_ids: DataFrame, cutoff: Cutoff, order: int) -> DataFrame:
     trusted = Lookup(trusted_ids.select("doc_id").dropna().distinct().withColumn("is_trusted", F.lit(True)))
     texts = docs.select("doc_id", "lang", "text")
     model = LanguageModel.train(trusted.join(use_all_cores(texts), ["doc_id"], "text"), order)
-    flagged = trusted.join(stage(model.perplexities(texts)), ["doc_id"], "key", "left").fillna({"is_trusted": False})
+    flagged = trusted.join(stage(model.perplexities(texts)), ["doc_id"], "key", "left")
     scored = flagged.withColumn("language", F.xxhash64("lang"))
     limited = lookup_join(scored, _limits(scored, cutoff), ["language"], "key", "left")
     keep = F.coalesce(F.col("perplexity") <= F.col("max_perplexity"), F.lit(True))
     return limited.select("key", "doc_id", "lang", "perplexity", "max_perplexity", keep.alias("keep"))
 
 
-def classify_quality(docs: DataFrame, trusted_ids: DataFrame, cutoff: Cutoff = Cutoff(), order: int = ORDER) -> DataFrame:
+def classify_quality(
+    docs: DataFrame, trusted_ids: DataFrame, cutoff: Cutoff = Cutoff(), order: int = ORDER
+) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``lang``, ``perplexity``, its language's ``max_perplexity``, and ``keep``.
 
     The model is trained on all documents whose ``doc_id`` is in ``trusted_ids``. A null language is one of its own. A
@@ -71,7 +64,9 @@ def classify_quality(docs: DataFrame, trusted_ids: DataFrame, cutoff: Cutoff = C
     return _verdicts(docs, trusted_ids, cutoff, order).drop("key")
 
 
-def drop_low_quality(docs: DataFrame, trusted_ids: DataFrame, cutoff: Cutoff = Cutoff(), order: int = ORDER) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, trusted_ids: DataFrame, cutoff: Cutoff = Cutoff(), order: int = ORDER
+) -> DataFrame:
     """The unchanged rows that ``classify_quality`` keeps."""
     key = unused_name(docs, "key")
     rejected = _verdicts(docs, trusted_ids, cutoff, order).where("NOT keep").select(F.col("key").alias(key))
