@@ -157,7 +157,11 @@ def _roots(docs: DataFrame, sketches: DataFrame, likeness: Likeness) -> DataFram
     crowd = candidates.where(is_divided).join(roots.toDF("doc_id", "root"), "doc_id", "left")
     members = stage(_undecided(stage(crowd.withColumn("label", F.coalesce("root", "doc_id"))), likeness))
     links, seen = measure(_link_blocks(_in_tile_pairs(members, likeness), likeness), keep=stage, found=F.count("*"))
-    return connected_components(roots.union(links)) if seen["found"] else roots
+    if not seen["found"]:
+        return roots
+    merged = connected_components(links)
+    lowered = lookup_join(roots, merged.toDF("root", "lower"), ["root"], "node", "left")
+    return lowered.select("node", F.coalesce("lower", "root").alias("root")).union(merged)
 
 
 def _components(docs: DataFrame, likeness: Likeness) -> DataFrame:

@@ -70,4 +70,5 @@ def drop_low_quality(
     """The unchanged rows that ``classify_quality`` keeps."""
     key = unused_name(docs, "key")
     rejected = _verdicts(docs, trusted_ids, cutoff, order).where("NOT keep").select(F.col("key").alias(key))
-    return docs.withColumn(key, document_key("text", "lang")).join(rejected, key, "left_anti").drop(key)
+    keyed = docs.withColumn(key, document_key("text", "lang"))
+    return keyed.join(rejected.hint("shuffle_hash"), key, "left_anti").drop(key)
