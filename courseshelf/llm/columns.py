@@ -19,7 +19,10 @@ def utf8(name: str) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once. Inside a lambda, Spark would compute it for every element."""
+    """``body(value)`` with ``value`` computed once.
+
+    Inside a lambda, Spark would compute it anew for every element, and even copy a plain binary column each time.
+    """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

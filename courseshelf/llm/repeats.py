@@ -57,11 +57,12 @@ def _with_bytes(segments: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = segments.groupBy(origin).agg(requests.alias("wanted"))
     sources = texts.groupBy(*_DOCUMENT, F.col("start").alias("origin")).agg(F.max("data").alias("data"))
 
-    def filled(segment: Column) -> Column:
+    def filled(segment: Column, data: Column) -> Column:
         start, stop = segment["start"], segment["stop"]
-        return segment.withField("data", F.substring("data", start - F.col("origin") + 1, stop - start))
+        return segment.withField("data", F.substring(data, start - F.col("origin") + 1, stop - start))
 
-    return sources.join(wanted, origin).select(*_DOCUMENT, F.inline(F.transform("wanted", filled)))
+    pieces = let(F.col("data"), lambda data: F.transform("wanted", lambda segment: filled(segment, data)))
+    return sources.join(wanted, origin).select(*_DOCUMENT, F.inline(pieces))
 
 
 def _repeated_segments(texts: DataFrame, length: int, segments_per_anchor: int) -> Iterator[DataFrame]:
@@ -109,11 +110,11 @@ def find_repeats(
 
 
 def without_spans(data: Column, spans: Column) -> Column:
-    """The bytes of ``data`` outside sorted ``spans``. ``data`` is evaluated once for every piece."""
+    """The bytes of ``data`` outside sorted ``spans``."""
     starts = F.array_prepend(spans["stop"], F.lit(0))
     stops = F.array_append(spans["start"], F.length(data).cast("long"))
-    pieces = F.zip_with(starts, stops, lambda start, stop: F.substring(data, start + 1, stop - start).cast("string"))
-    return F.concat_ws("", pieces).cast("binary")
+    pieces = let(data, lambda whole: F.zip_with(starts, stops, lambda at, stop: F.substring(whole, at + 1, stop - at)))
+    return F.concat_ws("", pieces.cast("array<string>")).cast("binary")
 
 
 def _whole_characters(data: Column, spans: Column) -> Column:

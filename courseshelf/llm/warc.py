@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from courseshelf.files import Folder
-from courseshelf.llm.columns import utf8
+from courseshelf.llm.columns import let, utf8
 from courseshelf.operators.skew import lookup_join, partition_count, use_all_cores
 from courseshelf.scratch import stage
 
@@ -109,7 +109,8 @@ def chunk_pages(
         }
     )
     last = F.greatest(F.ceil(F.length("stored") / chunk_bytes) - 1, F.lit(0))
-    chunks = F.transform(F.sequence(F.lit(0), last), lambda n: F.substring("stored", n * chunk_bytes + 1, chunk_bytes))
+    starts = F.sequence(F.lit(1), last * chunk_bytes + 1, F.lit(chunk_bytes))
+    chunks = let(F.col("stored"), lambda whole: F.transform(starts, lambda at: F.substring(whole, at, chunk_bytes)))
     described = records.select(_headers(is_revisit, captured_at).alias("headers"), "http_head", "stored")
     rows = described.select("headers", "http_head", last.alias("last"), chunks.alias("chunks"))
     return rows.select("*", F.posexplode_outer("chunks").alias("chunk_no", "data")).select(
