@@ -40,6 +40,8 @@ FURNITURE_NAMES = ADVERT_NAMES | frozenset(
     "sharing side sidebar signup social subscribe toolbar topbar widget".split()
 )
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Class names such as "has-comments" or "tag-social" describe an element without saying what it is.
+MODIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -78,7 +80,7 @@ def _open_element(tag: str, attributes: dict[str, str | None], parent: Element)
         identifier = attributes.get("id") or ""
         if tag in HEADINGS or tag == "section" and len(NAME_WORD.findall(identifier)) > 1:
             identifier = ""
-        names = {word.lower() for word in NAME_WORD.findall(f"{element.classes} {identifier}")}
+        names = {word.lower() for word in NAME_WORD.findall(MODIFIER.sub("", f"{element.classes} {identifier}"))}
         element.is_furniture |= attributes.get("role") in FURNITURE_ROLES or bool(names & FURNITURE_NAMES)
         element.is_silent |= "hidden" in attributes or bool(INVISIBLE.search(attributes.get("style") or ""))
         element.is_silent |= tag not in BLOCKS and bool(names & ADVERT_NAMES)

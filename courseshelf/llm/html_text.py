@@ -20,8 +20,9 @@ from courseshelf.llm.html_lines import HEADINGS, Element, Line, parse_lines
 from courseshelf.operators.skew import use_all_cores
 
 SIGMA = 1.0
-# Without a class name to show that it continues the article, a sibling needs this share of the main part's content.
-SIBLING_SHARE = 0.25
+# The share of the largest container's content that lets another count: an unnamed sibling, or one under the headline.
+FAIR_SHARE = 0.25
+ARTICLES, WHOLE_PAGE = ("article", "main"), ("", "body", "main")
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -32,13 +33,12 @@ def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
 
 
 def cluster_threshold(values: np.ndarray) -> float:
-    """The lowest value of the upper cluster, under the split in two with the least squared error."""
-    if len(values) < 2:
-        return values[0]
-    ordered = np.sort(values)
-    below, sums = np.arange(1, len(values)), np.cumsum(ordered)
-    separation = (sums[-1] * below / len(values) - sums[:-1]) ** 2 / (below * below[::-1])
-    return ordered[separation.argmax() + 1]
+    """The lowest value of the upper of two clusters with the least squared error, the lower being centered on zero.
+
+    With that center fixed, a page that is all content is not split in two.
+    """
+    falling = np.sort(values)[::-1]
+    return falling[(np.cumsum(falling) ** 2 / np.arange(1, len(values) + 1)).argmax()]
 
 
 def _furniture(lines: list[Line], elements: list[Element]) -> set[Element]:
@@ -65,27 +65,52 @@ def _furniture(lines: list[Line], elements: list[Element]) -> set[Element]:
 def _article_around(container: Element) -> Element:
     """The nearest ancestor that calls itself the content, or else the container."""
     element = container
-    while element and element.tag not in ("article", "main"):
+    while element and element.tag not in ARTICLES:
         element = element.parent
     return element or container
 
 
-def _region(content: list[Line], elements: list[Element]) -> set[Element]:
-    """The elements of the article: the container with most content, and its siblings of one kind that have some."""
+def _kinds(content: list[Line]) -> list[Counter[Element]]:
+    """How much content each container holds, in groups of siblings that are built alike."""
     prose = Counter()
     for line in content:
         prose[line.block.container] += len(line.text) - line.linked
+    with_blocks = {line.block.container for line in content if line.block is not line.block.container}
     kinds = defaultdict(Counter)
     for container, characters in prose.items():
-        article = _article_around(container)
-        kinds[article.parent, article.tag, article.classes][article] += characters
-    parts = kinds[max(kinds, key=lambda kind: (kind[1] in ("article", "main"), kinds[kind].total()))]
-    least = SIBLING_SHARE * max(parts.values())
-    inside = {part for part in parts if part.classes or part.tag == "section" or parts[part] >= least}
+        part = _article_around(container)
+        kinds[part.parent, part.tag, part.classes, part.tag in ARTICLES or part in with_blocks][part] += characters
+    return list(kinds.values())
+
+
+def _main_parts(content: list[Line], lead: Line | None) -> set[Element]:
+    """The containers of the article: those with most content, unless that of the ``lead`` paragraph has enough."""
+    kinds = _kinds(content)
+    kinds = [parts for parts in kinds if next(iter(parts)).tag in ARTICLES] or kinds
+    parts = max(kinds, key=Counter.total)
+    leading = lead and _article_around(lead.block.container)
+    parts = next((one for one in kinds if leading in one and one.total() >= FAIR_SHARE * max(parts.values())), parts)
+    blocks = [line.block for line in content if line.block.container in parts]
+    if len(blocks) == len(parts) > 1 and all(block.tag == "div" for block in blocks):
+        return {blocks[0].parent}  # The parts are mere paragraphs.
+    least = FAIR_SHARE * max(parts.values())
+    return {part for part in parts if part.classes or part.tag == "section" or part is leading or parts[part] >= least}
+
+
+def _region(lines: list[Line], elements: list[Element], content: np.ndarray, headline: int) -> set[int]:
+    """The lines of the article, given the numbers of the ``content`` lines and of the ``headline``."""
+    lead = next((lines[index] for index in content if index > headline), None)
+    parts = _main_parts([lines[index] for index in content], lead)
+    inside = set(parts)
     for element in elements:
         if element.parent in inside:
             inside.add(element)
-    return inside
+    region = {index for index, line in enumerate(lines) if line.block in inside}
+    if any(part.tag in WHOLE_PAGE for part in parts):
+        # No element sets the article apart, so the boxes before and after the content are not part of it.
+        first = headline if headline in region else content[0]
+        return {at for at in region if first <= at <= content[-1] or lines[at].block.container in parts}
+    return region
 
 
 def _link_lists(lines: list[Line], is_dense: np.ndarray) -> set[int]:
@@ -112,17 +137,17 @@ def main_text(html: str, sigma: float = SIGMA) -> str:
     # A line is content if it is dense both by itself and with its neighbors. The best line always is.
     density = np.minimum(ratios, smoothed)
     threshold = min(cluster_threshold(smoothed), density.max())
-    region = _region([lines[index] for index in np.flatnonzero(density >= threshold)], elements)
+    headline = next((at for at, line in enumerate(lines) if line.block.tag == "h1" and prose[at]), len(lines))
+    region = _region(lines, elements, np.flatnonzero(density >= threshold), headline)
     link_lists = _link_lists(lines, smoothed >= threshold)
 
     def belongs(index: int, block: Element) -> bool:
-        if block not in region:
-            introduces_it = index + 1 < len(lines) and lines[index + 1].block in region
-            return block.tag in HEADINGS and introduces_it and prose[index] > 0
+        if index not in region:
+            return block.tag in HEADINGS and index + 1 in region and prose[index] > 0
         if block in furniture:
-            header = block.container
-            is_headline = block.tag in HEADINGS and header.tag == "header" and header.parent.tag == "article"
-            return is_headline and header.parent not in furniture
+            box = block.container
+            is_headline = block.tag == "h1" or block.tag in HEADINGS and box.tag == "header"
+            return is_headline and box.parent is not None and box.parent.tag in ARTICLES and box.parent not in furniture
         return index not in link_lists
 
     return "\n".join(line.text for index, line in enumerate(lines) if belongs(index, line.block))

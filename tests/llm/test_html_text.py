@@ -20,7 +20,7 @@ ARTICLE = f"""<h1>A title</h1><p>{FIRST}\n  &amp; a <a href="/x">li<b>nk</b></a>
     <ul><li>one<li>two</ul><script>let end = "</p>";</script>
     <blockquote>{SECOND}<span hidden>unseen</span></blockquote><p>&#69;nd</p>"""
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(6))
-MARKUP = "<p> </p> <div> </div> <nav> <a <![x <!-- --> </a> <td> <h1> <header> <main> & &# x é < >".split()
+MARKUP = "<p> </p> <div> </div> <nav> <a <![x <!-- --> </a> <td> <h1> <h1/class=ad> <header> <main> &# x < >".split()
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>{ARTICLE}</article>
         <section id="comments"><article><p>{CHATTER}</p></article></section></main><aside><p>{CHATTER}</p></aside>
@@ -31,7 +31,10 @@ LAYOUTS = {
     "unnamed": f"""<div class="a">{LINKS}</div><div class="b">We use biscuits.</div><div class="c">{ARTICLE}</div>
         <div class="d"><div><b>ann</b> <i>says</i> {prose(4, 25)}</div></div><div class="e">&copy; Site</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<td>Sponsored words</table><center>&copy; Site</center>",
-    "wrapped": f'<form><div class="with-sidebar"><div>{ARTICLE}</div><div class="sidebar">More</div></div></form>',
+    "flat": f"<div>{LINKS}</div><div>We use biscuits.</div>{ARTICLE}<div>{LINKS}</div><div>&copy; Site</div>",
+    "outweighed": f"""<div>{LINKS}</div><div class="has-comments">{ARTICLE}</div>
+        <div>{f'<div class="c"><p>{CHATTER}</p></div>' * 3}</div>""",
+    "wrapped": f'<form><div class="sidebar-layout"><div>{ARTICLE}</div><div class="sidebar">More</div></div></form>',
 }
 
 
@@ -41,6 +44,11 @@ def test_the_whole_article_and_nothing_else_is_found(layout):
     assert main_text(page).split("\n") == BLOCKS
 
 
+def test_paragraphs_may_be_plain_boxes():
+    boxes = "".join(f"<div>{text}</div>" for text in ["Brief.", FIRST, "Short.", SECOND])
+    assert main_text(f"<ul>{LINKS}</ul><div>{boxes}</div><div>Site</div>") == f"Brief.\n{FIRST}\nShort.\n{SECOND}"
+
+
 def test_a_headline_stays_and_a_list_of_links_goes():
     header = "<header><h1>Title</h1>By someone</header>"
     page = f"<article>{header}<p>{FIRST}</p><p>{SECOND}</p><ul>{LINKS * 2}</ul></article>"
@@ -55,9 +63,10 @@ def test_smoothing_and_clustering_equal_brute_force(numbers):
     assert smooth(values, 1.0) == pytest.approx(kernel @ values / kernel.sum(axis=1))
 
     def error(threshold):
-        return sum(len(part) * part.var() for part in (values[values < threshold], values[values >= threshold]))
+        lower, upper = values[values < threshold], values[values >= threshold]
+        return np.square(lower).sum() + len(upper) * upper.var()
 
-    assert error(cluster_threshold(values)) == pytest.approx(min(map(error, sorted(values)[1:])), abs=1e-9)
+    assert error(cluster_threshold(values)) == pytest.approx(min(map(error, values)), abs=1e-9)
 
 
 @settings(deadline=None, max_examples=300)
