@@ -4,6 +4,8 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` holds th
 All but the last return the columns of the documents, so any of them can be run or inspected alone.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from courseshelf.llm.quality import drop_low_quality
 from courseshelf.llm.queries import read_table, training_mix, trusted_ids
 from courseshelf.llm.repeats import remove_repeats
 from courseshelf.scratch import stage
+from courseshelf.session import build_session
 
 # About 50 tokens, the threshold of Lee et al. (ACL 2022). A passage of 50 ordinary words is well above it.
 REPEAT_BYTES = 200
@@ -59,3 +62,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Write the training mix of a folder of tables, in a session of its own."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("inputs", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new Parquet folder for the mix")
+    args = parser.parse_args()
+    with build_session() as spark:
+        run(spark, args.inputs).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
