@@ -56,7 +56,7 @@ def run_searches(searches: DataFrame, entries: DataFrame) -> SearchResults:
     text, is_match = F.col("search_text"), F.col("is_match")
     quick_match = F.when(is_surely_quick(F.col("cost"), F.col("title")), F.regexp_like("title", ignoring_case(text)))
     tried = _candidates(searches, entries).select(text, *entries.columns, quick_match.alias("is_match"))
-    unrefuted = tried.where(~is_match.eqNullSafe(False)).dropDuplicates(["id", "search_text"])
+    unrefuted = tried.where(~is_match.eqNullSafe(False)).distinct()
     outcomes, seen = measure(unrefuted, keep=stage, open=F.count_if(is_match.isNull()))
     if seen["open"]:
         risky = outcomes.where(is_match.isNull()).repartition(partition_count(entries.sparkSession), "id")
@@ -111,8 +111,8 @@ def _candidates(searches: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _with_grams(rows: DataFrame, column: str, length: Column) -> DataFrame:
-    """One row for each distinct ``gram`` of ``length`` bytes in the case-folded ``column``."""
+    """One row for each ``gram`` of ``length`` bytes in the case-folded ``column``, and just one for the empty gram."""
     folded = rows.withColumn("folded", fold_case(F.col(column)).cast("binary")).withColumn("length", length)
-    starts = F.sequence(F.lit(1), F.length("folded") - F.col("length") + 1)
-    grams = F.array_distinct(F.transform(starts, lambda start: F.substring("folded", start, F.col("length"))))
-    return folded.where(F.col("length") <= F.length("folded")).withColumn("gram", F.explode(grams)).drop("folded")
+    last_start = F.when(F.col("length") == 0, 1).otherwise(F.length("folded") - F.col("length") + 1)
+    placed = folded.where(last_start > 0).withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
+    return placed.select(*rows.columns, F.substring("folded", F.col("start"), F.col("length")).alias("gram"))

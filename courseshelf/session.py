@@ -8,11 +8,15 @@ from pyspark.sql import SparkSession
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job has hundreds of generated classes, which the usual cache of 100 would have compiled again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Shuffles of keys are small in bytes but not in work, so they are not merged as eagerly as usual.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A feed page is about 70 KB, so Spark's usual batch of 4,096 rows would take 300 MB in every task.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
