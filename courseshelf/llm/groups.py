@@ -15,7 +15,8 @@ def document_key(*columns: str) -> Column:
     Keys sort by id, null last. Only rows that agree in all of these share a key.
     """
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
-    return F.struct(doc.alias("doc"), F.xxhash64(*columns).alias("variant"))
+    # With the type that a stored key has, a join needs no cast, which would cost it a shuffle.
+    return F.struct(doc, F.xxhash64(*columns)).cast("struct<doc: bigint, variant: bigint>")
 
 
 def shared_groups(rows: DataFrame, key: str, spread_by: str, **aggregates: Column) -> DataFrame:

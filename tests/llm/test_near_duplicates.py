@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from courseshelf.llm import queries
 from courseshelf.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_components
 from courseshelf.llm.shingles import MinMaxHashing, link_sets, shingle_sets
+from tests.helpers import plan_of
 from tests.llm.corpus import documents, edited, has_its_own_columns, prose, unordered, with_clashing_columns
 
 
@@ -77,7 +78,9 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     text, other = prose(1, 200), prose(2, 200)
     staying = [(-5, text), (None, text), (7, other), (8, None), (9, None), (10, "one text"), (10, "another")]
     docs = documents(spark, [(3, edited(text, 0, 2)), (4, text), (7, other), *staying])
-    result = drop_near_duplicates(with_clashing_columns(docs)).collect()
+    kept = drop_near_duplicates(with_clashing_columns(docs))
+    assert "cast(key" not in plan_of(kept)
+    result = kept.collect()
     assert unordered(row[:2] for row in result) == unordered(staying)
     assert has_its_own_columns(result)
 
