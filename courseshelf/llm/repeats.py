@@ -72,7 +72,8 @@ def _repeated_segments(texts: DataFrame, length: int, segments_per_anchor: int)
         yield whole_repeats
         # Once an anchor is the whole window, its distinct segments differ only by a collision of hashes.
         is_crowded = (F.col("group_size") > segments_per_anchor) & F.lit(places > 1)
-        contested = _with_bytes(shared_groups(distinct, "anchor", spread_by="variant"), texts)
+        # Storing the requests frees the shuffle of all segments before that of the texts begins.
+        contested = _with_bytes(stage(shared_groups(distinct, "anchor", spread_by="variant")), texts)
         contested, seen = measure(contested, keep=stage, crowded=F.count_if(is_crowded))
         dealt = contested.where(~is_crowded).repartition(partition_count(texts.sparkSession), "anchor")
         yield dealt.sortWithinPartitions("anchor", *_PLACE).mapInArrow(partial(match_segments, length=length), SEGMENTS)
