@@ -11,9 +11,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from courseshelf.jobs import cataloging, fetching, harvesting, recommending
+from courseshelf.jobs import cataloging, fetching, harvesting, ingesting, recommending
 from courseshelf.jobs.harvesting import Harvest
-from courseshelf.operators import browsing, request_logs
+from courseshelf.operators import browsing, request_logs, spelling
 from courseshelf.operators.features import english_stop_words
 from courseshelf.plans.directory import ready_made_queries
 from courseshelf.schemas import CATALOG, FACETS, HARVEST_RUNS, RECOMMENDATIONS, REJECTED_RESPONSES, RESPONSES
@@ -75,6 +75,9 @@ ARGUMENTS = {
     },
     "documents": {"--documents": {"required": True, "help": "folder of JSON documents"}},
     "request": {f"--{name.replace('_', '-')}": {} for name in ["title", *FACETS, "page", "limit"]},
+    "archive": {"--archive": {"required": True, "help": "folder for the retired entries"}},
+    "redirects": {"--records": {"help": "the folder given to 'compact', to follow the redirects of removed ids"}},
+    "searches": {"searches": {"nargs": "+", "metavar": "SEARCH", "help": "title searches"}},
     "ids": {"ids": {"nargs": "+", "metavar": "ID", "help": "ids of entries"}},
     "query": {
         "name": {"choices": ready_made_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -92,6 +95,18 @@ def fetch(spark: SparkSession, args: Namespace) -> None:
     fetching.fetch_run(args.run_id, args.subjects, HttpTransport(), runs, landing, args.parallelism, *_feeds(args))
 
 
+def ingest(spark: SparkSession, args: Namespace) -> None:
+    """Fetch one run, append its entries to the catalog and log its outcome. Fails if no page is usable."""
+    this_run = spark.range(args.run_id, args.run_id + 1).toDF("run_id")
+    tables = *_landing(spark, args), _catalog(spark, args), ingesting.open_run_log(spark, f"{args.records}/run_log")
+    logged = ingesting.fetch_and_load(
+        this_run, args.subjects, HttpTransport(), *tables, args.parallelism, *_feeds(args)
+    )
+    _print(logged.orderBy("source_name"))
+    if logged.where("lost_pages < requested_pages").isEmpty():
+        raise ConnectionError(f"Run {args.run_id} got no usable page; check the feeds' endpoints")
+
+
 def harvest(spark: SparkSession, args: Namespace) -> None:
     """Append the records of all runs to the catalog, as one batch."""
     harvesting.ingest(_harvest(spark, args), _catalog(spark, args), _rejected_pages(spark, args), args.batch_id)
@@ -142,8 +157,13 @@ def repair(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Keep only each work's newest entry, and record a redirect for every removed id."""
-    catalog, redirects = _catalog(spark, args), FileTable(spark, f"{args.records}/redirects", cataloging.REDIRECTS)
-    cataloging.compact(catalog.read_existing(), catalog, redirects, _feeds(args))
+    catalog = _catalog(spark, args)
+    cataloging.compact(catalog.read_existing(), catalog, _redirects(spark, args), _feeds(args))
+
+
+def retire(spark: SparkSession, args: Namespace) -> None:
+    """Move the works that complete listings of the feeds no longer hold from the catalog to an archive."""
+    cataloging.retire(_harvest(spark, args), _catalog(spark, args), FileTable(spark, args.archive, CATALOG))
 
 
 def dump(spark: SparkSession, args: Namespace) -> None:
@@ -167,6 +187,12 @@ def browse(spark: SparkSession, args: Namespace) -> None:
     _print(browsing.browse(_catalog(spark, args).read_existing(), args.title, facets, args.page, args.limit))
 
 
+def suggest(spark: SparkSession, args: Namespace) -> None:
+    """Print the nearest title word for each unknown word of the searches that find nothing, as JSON lines."""
+    searches = spark.createDataFrame([(text,) for text in args.searches], "search_text string")
+    _print(spelling.suggest_corrections(searches, _catalog(spark, args).read_existing()).orderBy("search_text", "word"))
+
+
 def categories(spark: SparkSession, args: Namespace) -> None:
     """Print the catalog's categories, as JSON lines."""
     _print(browsing.list_categories(_catalog(spark, args).read_existing()).orderBy("category"))
@@ -175,7 +201,11 @@ def categories(spark: SparkSession, args: Namespace) -> None:
 def details(spark: SparkSession, args: Namespace) -> None:
     """Print the entry for each id, or the status that says why there is none, as JSON lines."""
     requests, catalog = _lookups(spark, args, "detail"), _catalog(spark, args).read_existing()
-    _print(request_logs.answer_detail_requests(requests, catalog).orderBy("request_id"))
+    if args.records:
+        answers = request_logs.answer_redirected_requests(requests, catalog, _redirects(spark, args).read())
+    else:
+        answers = request_logs.answer_detail_requests(requests, catalog)
+    _print(answers.orderBy("request_id"))
 
 
 def similar(spark: SparkSession, args: Namespace) -> None:
@@ -196,6 +226,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 COMMANDS: dict[Callable[[SparkSession, Namespace], None], list[str]] = {
     fetch: ["run", "feeds"],
+    ingest: ["run", "catalog", "records", "feeds"],
     harvest: ["responses", "catalog", "records", "batch", "feeds"],
     resume: ["responses", "catalog", "records", "feeds"],
     merge: ["responses", "catalog", "records", "feeds"],
@@ -205,12 +236,14 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], list[str]] = {
     index: ["catalog", "index", "rules"],
     repair: ["catalog", "lists", "records"],
     compact: ["catalog", "records", "feeds"],
+    retire: ["responses", "catalog", "archive", "feeds"],
     dump: ["catalog", "documents"],
     load: ["documents", "catalog"],
     publish: ["catalog", "lists", "documents"],
     browse: ["catalog", "request"],
+    suggest: ["catalog", "searches"],
     categories: ["catalog"],
-    details: ["catalog", "ids"],
+    details: ["catalog", "redirects", "ids"],
     similar: ["lists", "ids"],
     query: ["query"],
 }
@@ -263,6 +296,10 @@ def _lists(spark: SparkSession, args: Namespace) -> Table:
     return _stored(spark, args, args.recommendations, RECOMMENDATIONS)
 
 
+def _redirects(spark: SparkSession, args: Namespace) -> Table:
+    return FileTable(spark, f"{args.records}/redirects", cataloging.REDIRECTS)
+
+
 def _rejected_pages(spark: SparkSession, args: Namespace) -> Table:
     return FileTable(spark, f"{args.records}/rejected_pages", REJECTED_RESPONSES)
 

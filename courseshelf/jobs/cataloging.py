@@ -1,17 +1,23 @@
-"""Compacting the catalog, and moving it to and from documents."""
+"""Compacting the catalog, retiring withdrawn works, and moving it to and from documents."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from courseshelf.jobs.harvesting import Harvest
 from courseshelf.operators.skew import salted_join
 from courseshelf.operators.stored_lists import course_documents
+from courseshelf.operators.withdrawals import RETIRED, judge_entries
 from courseshelf.operators.works import find_survivors
 from courseshelf.schemas import CATALOG, STRING, record
-from courseshelf.scratch import materialize
+from courseshelf.scratch import materialize, measure, stage
 from courseshelf.sources.feeds import FEEDS, Feed
 from courseshelf.sources.tables import DOCUMENT_NAMES, FileTable, Table, open_table
 
+log = logging.getLogger(__name__)
+
 REDIRECTS = record(id=STRING, kept_id=STRING)
 
 
@@ -30,6 +36,24 @@ def compact(catalog: DataFrame, compacted: Table, redirects: Table, feeds: Seque
     return fates
 
 
+def retire(harvest: Harvest, catalog: Table, archive: Table) -> DataFrame:
+    """Move the entries whose works the feeds no longer list to ``archive``, and return every entry's fate.
+
+    The archive is written first and takes no id twice, so a job that was stopped in between can simply run again.
+    With nothing to retire, neither table is touched.
+    """
+    is_retired = F.col("action") == RETIRED
+    judged = judge_entries(catalog.read(), harvest.runs, harvest.tasks(), harvest.responses, harvest.feeds)
+    fates, seen = measure(judged, keep=stage, retired=F.count_if(is_retired))
+    if seen["retired"]:
+        retired = fates.where(is_retired).select("id")
+        unarchived = retired.join(archive.read().select("id"), "id", "left_anti")
+        archive.append(catalog.read().join(unarchived, "id", "left_semi"))
+        catalog.replace(catalog.read().join(retired, "id", "left_anti"))
+    log.info("Retired %d entries", seen["retired"])
+    return fates
+
+
 def catalog_documents(spark: SparkSession, location: str, format: str = "json", **settings) -> Table:
     """The catalog as a document store holds it: keyed by ``_id``, and with null fields left out."""
     return open_table(spark, location, CATALOG, format, stored_names=DOCUMENT_NAMES, **settings)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courseshelf.jobs.harvesting import Harvest
 from courseshelf.operators.feed_reports import owed_tasks
 from courseshelf.operators.tasks import plan_tasks
 from courseshelf.sources.feeds import BOOKS, COURSES, FEEDS, BookFeed, CourseFeed, Feed
@@ -27,6 +28,30 @@ def land_pages(
     landing.append(fetch_pages(tasks, transport, parallelism, feeds))
 
 
+def fetch_runs(
+    run_ids: DataFrame,
+    subjects: list[str],
+    transport: Transport,
+    runs: Table,
+    landing: Table,
+    parallelism: int | None = None,
+    courses: CourseFeed = COURSES,
+    books: BookFeed = BOOKS,
+) -> Harvest:
+    """Probe for each ``run_id`` that is not in ``runs`` yet, land all pages that are owed, and return the harvest."""
+    wanted, feeds = run_ids.select("run_id").distinct(), (courses, books)
+    # The range reaches the scan, which then skips the files of earlier runs.
+    in_range = F.col("run_id").between(*wanted.agg(F.min("run_id"), F.max("run_id")).first())
+
+    def stored(table: Table) -> DataFrame:
+        return table.read().where(in_range).join(wanted, "run_id", "left_semi")
+
+    runs.append(probe_runs(wanted.join(runs.read(), "run_id", "left_anti"), transport, courses, parallelism))
+    tasks = plan_tasks(stored(runs), subjects)
+    land_pages(owed_tasks(tasks, stored(landing)), transport, landing, parallelism, feeds)
+    return Harvest(stored(runs), subjects, stored(landing), feeds)
+
+
 def fetch_run(
     run_id: int,
     subjects: list[str],
@@ -42,11 +67,10 @@ def fetch_run(
     Started again with the same ``run_id``, it requests only the pages that are missing or failed. What is still
     owed afterwards is logged, and a run without a single usable page raises, once its responses are landed.
     """
-    label, this_run = f"run{run_id}", F.col("run_id") == run_id
-    runs.append(probe_runs(runs.spark.range(run_id, run_id + 1).toDF("run_id"), transport, courses), label)
-    tasks = plan_tasks(runs.read().where(this_run), subjects)
-    land_pages(owed_tasks(tasks, landing.read().where(this_run)), transport, landing, parallelism, (courses, books))
-    _report(run_id, tasks, owed_tasks(tasks, landing.read().where(this_run)), (courses, books))
+    this_run = runs.spark.range(run_id, run_id + 1).toDF("run_id")
+    harvest = fetch_runs(this_run, subjects, transport, runs, landing, parallelism, courses, books)
+    tasks = harvest.tasks()
+    _report(run_id, tasks, owed_tasks(tasks, harvest.responses), harvest.feeds)
 
 
 def _report(run_id: int, tasks: DataFrame, owed: DataFrame, feeds: Sequence[Feed]) -> None:

@@ -21,6 +21,7 @@ from courseshelf.operators.tasks import TASK_COLUMNS, reported_totals
 from courseshelf.scratch import materialize
 from courseshelf.sources.feeds import COURSES, FEEDS, names_a_work
 
+COMPLETE = "complete"
 LATENCY_QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 LATENCY_ACCURACY = 2000
 
@@ -37,6 +38,35 @@ def owed_tasks(tasks: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def _each_feed(runs: DataFrame) -> DataFrame:
+    return reported_totals(runs).withColumn("source_name", F.explode(F.lit([feed.source_name for feed in FEEDS])))
+
+
+def run_outcomes(runs: DataFrame, pages: DataFrame, written: DataFrame) -> DataFrame:
+    """Per run and feed: its ``outcome``, and how many pages were requested and lost and how many entries ``written``.
+
+    The outcome is the first of these that applies: ``probe_failed`` (courses only), ``failed`` (all pages lost),
+    ``partial`` (some lost), ``empty`` (no entries) and ``complete``. Only a good probe gives a ``reported_total``.
+    """
+    by = ["run_id", "source_name"]
+    is_lost = ~F.col("verdict").eqNullSafe(OK)
+    page_counts = pages.groupBy(*by).agg(F.count("*").alias("requested_pages"), F.count_if(is_lost).alias("lost_pages"))
+    row_counts = written.groupBy(*by).agg(F.count("*").alias("written_rows"))
+    counts = ["requested_pages", "lost_pages", "written_rows"]
+    counted = _each_feed(runs).join(page_counts, by, "left").join(row_counts, by, "left").fillna(0, counts)
+
+    is_probed, has_losses = F.col("source_name") == COURSES.source_name, F.col("lost_pages") > 0
+    outcome = (
+        F.when(is_probed & F.col("probe_failed"), "probe_failed")
+        .when(has_losses & (F.col("lost_pages") == F.col("requested_pages")), "failed")
+        .when(has_losses, "partial")
+        .when(F.col("written_rows") == 0, "empty")
+        .otherwise(COMPLETE)
+    )
+    total = F.when(is_probed & ~F.col("probe_failed"), F.col("reported_total"))
+    return counted.select(*by, outcome.alias("outcome"), total.alias("reported_total"), *counts)
+
+
 def run_report(runs: DataFrame, tasks: DataFrame, responses: DataFrame) -> DataFrame:
     """Per run and feed: what became of the planned pages, and how many entries and links they gave."""
     by = ["run_id", "source_name"]
@@ -54,9 +84,9 @@ def run_report(runs: DataFrame, tasks: DataFrame, responses: DataFrame) -> DataF
     page_counts = pages.groupBy(*by).agg(*(count.alias(name) for name, count in counts.items()))
     links = pages.select(*by, F.explode("links").alias("link"))
     link_counts = links.groupBy(*by).agg(F.count_distinct("link").alias("distinct_links"))
-    feeds = reported_totals(runs).withColumn("source_name", F.explode(F.lit([feed.source_name for feed in FEEDS])))
     return (
-        feeds.join(page_counts, by, "left")
+        _each_feed(runs)
+        .join(page_counts, by, "left")
         .join(link_counts, by, "left")
         .select(
             *by,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courseshelf.functions.json_fields import ROOT, allow_repeated_keys, json_integer, parse_document
+from courseshelf.functions.json_fields import ROOT, allow_repeated_keys, is_object, json_integer, parse_document
 from courseshelf.operators.skew import explode_range, use_all_cores
 from courseshelf.sources.feeds import BOOKS, BOOKS_PER_SUBJECT, COURSES, PAGE_SIZE
 
@@ -11,11 +11,12 @@ TASK_COLUMNS = ["run_id", "source_name", "subject", "page_offset"]
 
 
 def reported_totals(runs: DataFrame) -> DataFrame:
-    """Each run's ``reported_total`` of courses; 0 if its probe gave no readable number."""
+    """Each run's ``reported_total`` of courses, 0 without a readable number; ``probe_failed`` if no object came."""
     allow_repeated_keys(runs.sparkSession)
     probes = runs.select("run_id", parse_document(F.col("probe_body")).alias("probe"))
     total = json_integer(F.col("probe"), f"{ROOT}.paging.total")
-    return probes.select("run_id", F.coalesce(total, F.lit(0)).alias("reported_total"))
+    has_failed = ~is_object(F.try_variant_get("probe", ROOT, "variant"))
+    return probes.select("run_id", F.nvl(total, F.lit(0)).alias("reported_total"), has_failed.alias("probe_failed"))
 
 
 def plan_pages(runs: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:

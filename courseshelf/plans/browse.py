@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courseshelf.functions.keys import canonical_id
-from courseshelf.jobs.cataloging import publish
+from courseshelf.jobs.cataloging import REDIRECTS, compact, publish
+from courseshelf.jobs.harvesting import Harvest
+from courseshelf.jobs.recommending import refresh
+from courseshelf.jobs.serving import Shelf
 from courseshelf.operators import browsing, request_logs
 from courseshelf.operators.features import with_terms
 from courseshelf.operators.ranked_search import rank_entries
+from courseshelf.operators.spelling import suggest_corrections
 from courseshelf.operators.title_search import invalid_searches, match_titles
+from courseshelf.plans.harvest import BATCH_ID
+from courseshelf.schemas import CATALOG, REJECTED_RESPONSES
 from courseshelf.scratch import scratch_folder
 from courseshelf.sources.inputs import Inputs
+from courseshelf.sources.tables import scratch_copy, scratch_table
 
 ENGLISH_COURSES = {"category": "All", "level": "Unknown", "language": "en", "source_name": "Coursera"}
 
@@ -43,12 +50,29 @@ def course_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_logs.answer_detail_requests(inputs.table("lookup_requests"), inputs.catalog())
 
 
+def redirected_course_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``course_details`` from the compacted catalog, where a removed id leads to the entry that took its place."""
+    inputs = Inputs(spark, data_dir)
+    compacted, redirects = scratch_table(spark, "catalog", CATALOG), scratch_table(spark, "redirects", REDIRECTS)
+    compact(inputs.catalog(), compacted, redirects)
+    return request_logs.answer_redirected_requests(inputs.table("lookup_requests"), compacted.read(), redirects.read())
+
+
 def similar_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged request for similar entries, answered from the stored lists with match percentages."""
     inputs = Inputs(spark, data_dir)
     return request_logs.answer_similar_requests(inputs.table("lookup_requests"), inputs.recommendations())
 
 
+def refresh_then_serve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Harvest and recommend, then answer the category menu and every logged lookup from the tables as stored."""
+    inputs = Inputs(spark, data_dir)
+    catalog, lists = scratch_copy(inputs.catalog(), "catalog"), scratch_copy(inputs.recommendations(), "lists")
+    quarantine = scratch_table(spark, "quarantine", REJECTED_RESPONSES)
+    refresh(Harvest.recorded(inputs), catalog, quarantine, lists, inputs.stop_words(), BATCH_ID)
+    return Shelf.at(spark, catalog.location, lists.location).answers(inputs.table("lookup_requests"))
+
+
 def search_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete result of every title search that users have sent."""
     inputs = Inputs(spark, data_dir)
@@ -76,6 +100,12 @@ def unanswered_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_logs.unanswered_choices(inputs.table("browse_requests"), inputs.catalog())
 
 
+def suggest_search_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest title word for each unknown word in the logged searches that match no title."""
+    inputs = Inputs(spark, data_dir)
+    return suggest_corrections(inputs.table("browse_requests"), inputs.catalog())
+
+
 def list_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of the category menu."""
     return browsing.list_categories(Inputs(spark, data_dir).catalog())

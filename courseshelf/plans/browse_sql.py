@@ -4,7 +4,9 @@ DuckDB's regular expressions lack some of Java's constructs, such as look-around
 those are tested apart.
 """
 
+from courseshelf.plans.catalog_sql import COMPACT_CATALOG
 from courseshelf.plans.features_sql import STORED_CORPUS, TERM_WEIGHTS, TERMS
+from courseshelf.plans.recommend_sql import REFRESHED_NEIGHBORS
 from courseshelf.plans.stored_lists_sql import ELEMENTS
 
 _FACETS = ["category", "level", "language", "source_name"]
@@ -72,6 +74,21 @@ SELECT request_id, CASE WHEN NOT is_well_formed THEN 400 WHEN id IS NULL THEN 40
        courses.*
 FROM asked LEFT JOIN courses ON is_well_formed AND id = lower(course_id)"""
 
+REDIRECTED_COURSE_DETAILS = f"""
+SELECT request_id, status, coalesce(NOT is_kept, false) AS redirected, courses.*
+FROM ({COURSE_DETAILS}) d LEFT JOIN ({COMPACT_CATALOG}) f ON f.id = d.id LEFT JOIN courses ON courses.id = kept_id"""
+
+# No logged request names a harvested entry, so the details are those of the earlier catalog.
+REFRESH_THEN_SERVE = f"""WITH {REFRESHED_NEIGHBORS}
+SELECT 'detail' AS route, * FROM ({COURSE_DETAILS})
+UNION ALL BY NAME
+SELECT DISTINCT 'categories' AS route, 200 AS status, category FROM corpus
+UNION ALL BY NAME
+SELECT 'similar' AS route, request_id, 200 AS status, title, link, score,
+       (count(id) OVER (PARTITION BY request_id))::INT AS neighbor_count
+FROM (SELECT DISTINCT request_id, course_id FROM lookup_requests WHERE route = 'similar')
+     LEFT JOIN recommended ON id = course_id"""
+
 REQUESTED_ENTRIES = f"SELECT DISTINCT * EXCLUDE (request_id, status) FROM ({COURSE_DETAILS}) WHERE status = 200"
 
 SIMILAR_LOOKUP = f"""WITH {ELEMENTS}

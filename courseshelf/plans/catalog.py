@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courseshelf.jobs.cataloging import REDIRECTS, catalog_documents, compact
+from courseshelf.jobs.cataloging import REDIRECTS, catalog_documents, compact, retire
 from courseshelf.jobs.harvesting import Harvest, merge
 from courseshelf.operators import catalog_reports
 from courseshelf.operators.works import version_history
@@ -38,6 +38,13 @@ def compact_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact(Inputs(spark, data_dir).catalog(), compacted, redirects)
 
 
+def retire_withdrawn_works(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the works that complete listings no longer hold; each entry is listed, retired or unchecked."""
+    inputs = Inputs(spark, data_dir)
+    catalog, archive = scratch_copy(inputs.catalog(), "catalog"), scratch_table(spark, "archive", CATALOG)
+    return retire(Harvest.recorded(inputs), catalog, archive)
+
+
 def course_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions that each work went through, with the period in which each was valid."""
     return version_history(Inputs(spark, data_dir).catalog())

@@ -1,6 +1,6 @@
 """The catalog queries restated in DuckDB SQL over the input tables. Tests hold the two to each other."""
 
-from courseshelf.plans.harvest_sql import BARE_LINKS, ENTRY_COLUMNS, HARVESTED
+from courseshelf.plans.harvest_sql import BARE_LINKS, ENTRY_COLUMNS, HARVESTED, SUBJECT_LABEL
 
 WORK = f"PARTITION BY link, category, CASE WHEN link IS NULL OR link IN {BARE_LINKS} THEN id END"
 NEWEST_FIRST = "ORDER BY last_updated DESC NULLS LAST, id DESC"
@@ -33,6 +33,23 @@ SELECT id, first_value(id) OVER ({WORK} {NEWEST_FIRST}) AS kept_id, id = kept_id
        count(*) OVER ({WORK}) AS copies
 FROM courses"""
 
+RETIRE_WITHDRAWN_WORKS = f"""WITH {HARVESTED},
+complete AS (
+    SELECT source_name, {SUBJECT_LABEL} AS category, started_at
+    FROM outcomes JOIN harvest_runs USING (run_id) GROUP BY run_id, started_at, source_name, subject
+    HAVING count(*) = count(*) FILTER (verdict = 'ok')
+       AND count(*) FILTER (source_name = 'OpenLibrary' AND page_offset = 900 AND record_count >= 100) = 0
+),
+seen AS (SELECT link, max(last_updated) AS last_seen_at FROM harvested WHERE link NOT IN {BARE_LINKS} GROUP BY link)
+SELECT id, CASE WHEN link IS NULL OR link IN {BARE_LINKS} THEN 'unchecked'
+                WHEN last_seen_at IS NOT NULL THEN 'listed'
+                WHEN EXISTS (FROM complete l WHERE l.source_name = c.source_name
+                             AND (l.source_name = 'Coursera' OR l.category = c.category)
+                             AND (c.last_updated IS NULL OR c.last_updated < l.started_at)) THEN 'retired'
+                ELSE 'unchecked' END AS action,
+       last_seen_at
+FROM courses c LEFT JOIN seen USING (link)"""
+
 COURSE_HISTORY = f"""WITH
 marked AS (
     SELECT *, [title, description, language, level] AS content,

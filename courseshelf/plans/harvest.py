@@ -14,10 +14,11 @@ from courseshelf.jobs.harvesting import (
     mark_batch,
     salvage,
 )
+from courseshelf.jobs.ingesting import fetch_and_load, open_run_log
 from courseshelf.operators import feed_reports
 from courseshelf.operators.pages import RESPONSE_KEY, distinct_responses, rejected_pages, validate_pages
 from courseshelf.operators.tasks import TASK_COLUMNS
-from courseshelf.schemas import CATALOG, ENTRY_COLUMNS, LONG, REJECTED_RESPONSES, RESPONSES, record
+from courseshelf.schemas import CATALOG, ENTRY_COLUMNS, HARVEST_RUNS, LONG, REJECTED_RESPONSES, RESPONSES, record
 from courseshelf.scratch import materialize, scratch_folder
 from courseshelf.sources.feeds import BOOKS, COURSES
 from courseshelf.sources.inputs import Inputs
@@ -70,6 +71,22 @@ def harvest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_batch(catalog, BATCH_ID)
 
 
+def fetch_and_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run log after every run was probed, fetched and appended, against a replay of the recorded feeds."""
+    inputs = Inputs(spark, data_dir)
+    recorded, run_log = Harvest.recorded(inputs), open_run_log(spark, scratch_folder(spark, "run-log"))
+    fetch_and_load(
+        recorded.runs.select("run_id"),
+        recorded.subjects,
+        ReplayTransport(recorded.responses, recorded.runs),
+        scratch_table(spark, "runs", HARVEST_RUNS),
+        scratch_table(spark, "landing", RESPONSES),
+        scratch_copy(inputs.catalog(), "catalog"),
+        run_log,
+    )
+    return run_log.read().drop("write_error")
+
+
 def resume_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: stop a load between the two feeds, finish it, start it again, and count per run."""
     inputs = Inputs(spark, data_dir)

@@ -2,6 +2,8 @@
 
 BARE_LINKS = "('https://courses.example/learn/', 'https://books.example')"
 ENTRY_COLUMNS = "title, description, category, language, level, source_name, link, last_updated"
+SUBJECT_LABEL = """array_to_string([upper(word[1]) || lower(word[2:])
+                                    FOR word IN split(replace(subject, '_', ' '), ' ')], ' ')"""
 
 TASKS = """
 totals AS (
@@ -18,7 +20,7 @@ tasks AS (
     SELECT run_id, 'OpenLibrary', subject, unnest(range(0, 1000, 100)) FROM harvest_runs, book_subjects
 )"""
 
-RESPONSES = """
+RESPONSES = f"""
 responses AS (
     SELECT DISTINCT 'Coursera' AS source_name, 'elements' AS list_key, * FROM course_pages
     UNION ALL BY NAME
@@ -53,7 +55,7 @@ verdicts AS (
 mapped AS (
     SELECT source_name, fetch_id, run_id, subject, page_offset, verdict, pos, faulty,
            fetched_at AS last_updated,
-           unnest(CASE source_name WHEN 'Coursera' THEN {
+           unnest(CASE source_name WHEN 'Coursera' THEN {{
                title: if(json_exists(item, '$.name'), item ->> '$.name', ''),
                description: if(json_exists(item, '$.description'), item ->> '$.description', ''),
                category: if(json_exists(item, '$.domainTypes[0].subdomainId'),
@@ -62,16 +64,15 @@ mapped AS (
                             item ->> '$.primaryLanguages[0]', 'en'),
                level: 'Unknown',
                link: concat('https://courses.example/learn/', item ->> '$.slug')
-           } ELSE {
+           }} ELSE {{
                title: if(json_exists(item, '$.title'), item ->> '$.title', 'Unknown Title'),
                description: if(list_count(topics) > 0, 'Topics: ' || array_to_string(topics, ', '),
                                'No description available'),
-               category: array_to_string([upper(word[1]) || lower(word[2:])
-                                          FOR word IN split(replace(subject, '_', ' '), ' ')], ' '),
+               category: {SUBJECT_LABEL},
                language: 'en',
                level: 'N/A',
                link: concat('https://books.example', item ->> '$.key')
-           } END)
+           }} END)
     FROM records JOIN verdicts USING (source_name, fetch_id) WHERE is_object
 )"""
 
@@ -109,6 +110,26 @@ SELECT id, {ENTRY_COLUMNS}, false AS is_new FROM courses
 UNION ALL
 SELECT NULL, {ENTRY_COLUMNS}, true FROM harvested"""
 
+FETCH_AND_LOAD_RUNS = f"""WITH {HARVESTED},
+feeds AS (
+    SELECT run_id, total, json_type(try_cast(probe_body AS JSON)) IS DISTINCT FROM 'OBJECT' AS probe_failed,
+           unnest(['Coursera', 'OpenLibrary']) AS source_name
+    FROM totals JOIN harvest_runs USING (run_id)
+),
+counted AS (
+    SELECT run_id, source_name, total, probe_failed, count(page_offset) AS requested_pages,
+           count(page_offset) FILTER (verdict IS DISTINCT FROM 'ok') AS lost_pages,
+           coalesce(sum(record_count) FILTER (verdict = 'ok'), 0)::BIGINT AS written_rows
+    FROM feeds LEFT JOIN outcomes USING (run_id, source_name) GROUP BY ALL
+)
+SELECT run_id, source_name,
+       CASE WHEN source_name = 'Coursera' AND probe_failed THEN 'probe_failed'
+            WHEN requested_pages > 0 AND lost_pages = requested_pages THEN 'failed'
+            WHEN lost_pages > 0 THEN 'partial' WHEN written_rows = 0 THEN 'empty' ELSE 'complete' END AS outcome,
+       CASE WHEN source_name = 'Coursera' AND NOT probe_failed THEN total END AS reported_total,
+       requested_pages, lost_pages, written_rows
+FROM counted"""
+
 RESUME_HARVEST = f"""WITH {HARVESTED}
 SELECT run_id, count(*) FILTER (source_name = 'Coursera') AS course_rows,
        count(*) FILTER (source_name = 'OpenLibrary') AS book_rows,

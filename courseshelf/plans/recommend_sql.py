@@ -27,12 +27,14 @@ FROM recommended GROUP BY id"""
 
 FIVE_NEIGHBOR_LISTS = f"SELECT id, neighbors[:5] AS neighbors FROM ({RECOMMENDATION_LISTS})"
 
-HARVEST_THEN_RECOMMEND = f"""WITH {HARVESTED},
+REFRESHED_NEIGHBORS = f"""{HARVESTED},
 corpus AS (
     SELECT id, {ENTRY_COLUMNS}, false AS is_new, true AS fitted FROM courses
     UNION ALL
     SELECT concat_ws('/', source_name, fetch_id, pos), {ENTRY_COLUMNS}, true, true FROM harvested
-), {NEIGHBORS}
+), {NEIGHBORS}"""
+
+HARVEST_THEN_RECOMMEND = f"""WITH {REFRESHED_NEIGHBORS}
 SELECT e.link, e.category, e.last_updated, e.is_new, n.title AS neighbor_title, n.link AS neighbor_link,
        n.is_new AS neighbor_is_new, score, rank
 FROM ranked r JOIN corpus e ON e.id = r.id JOIN corpus n ON n.id = neighbor_id"""

@@ -41,7 +41,9 @@ def fetch_pages(
     return conform(answers.withColumn("fetch_id", F.xxhash64(*TASK_COLUMNS, "fetched_at")), RESPONSES)
 
 
-def probe_runs(runs: DataFrame, transport: Transport, feed: CourseFeed = COURSES) -> DataFrame:
+def probe_runs(
+    runs: DataFrame, transport: Transport, feed: CourseFeed = COURSES, parallelism: int | None = None
+) -> DataFrame:
     """Ask the course feed for its size on behalf of each ``run_id``, giving rows of ``HARVEST_RUNS``."""
     requests = runs.select(
         "run_id",
@@ -51,7 +53,7 @@ def probe_runs(runs: DataFrame, transport: Transport, feed: CourseFeed = COURSES
         F.lit(feed.probe_url()).alias("url"),
         F.lit(feed.timeout_seconds).cast("double").alias("timeout_seconds"),
     )
-    return _send_all(requests, transport, None).select(
+    return _send_all(requests, transport, parallelism).select(
         "run_id",
         ingest_time().alias("started_at"),
         F.col("status").alias("probe_status"),

@@ -53,16 +53,28 @@ class HttpTransport(Transport):
 class ReplayTransport(Transport):
     """Answers each page request with its task's latest recorded response, failures included.
 
-    The recordings are joined to the requests, so there may be as many as the cluster can shuffle.
+    A probe, which has no offset, gets the answer that ``runs`` recorded for its run. The recordings are joined to the
+    requests, so there may be as many as the cluster can shuffle.
     """
 
-    def __init__(self, recorded: DataFrame):
+    def __init__(self, recorded: DataFrame, runs: DataFrame | None = None):
         self.recorded = recorded
+        self.runs = runs
 
     def prepare(self, requests: DataFrame) -> DataFrame:
+        if self.runs is None:
+            return self._with_pages(requests)
+        is_probe = F.col("page_offset").isNull()
+        return self._with_pages(requests.where(~is_probe)).unionByName(self._with_probes(requests.where(is_probe)))
+
+    def _with_pages(self, requests: DataFrame) -> DataFrame:
         recording = F.when(F.col("fetch_id").isNotNull(), F.struct(*Response._fields))
         return latest_responses(requests, self.recorded).select(*requests.columns, recording.alias("recording"))
 
+    def _with_probes(self, requests: DataFrame) -> DataFrame:
+        answers = self.runs.selectExpr("run_id", "probe_status AS status", "probe_body AS body", "NULL AS error_text")
+        return requests.join(answers.select("run_id", F.struct(*Response._fields).alias("recording")), "run_id", "left")
+
     # Static, so that the DataFrame of recordings is not sent to the executors along with it.
     @staticmethod
     def send(request: Mapping[str, Any]) -> Response:
