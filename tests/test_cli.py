@@ -8,7 +8,7 @@ from courseshelf.plans.streams import stream_facet_values
 from courseshelf.schemas import CATALOG, RECOMMENDATIONS
 from courseshelf.sources.tables import FileTable
 from courseshelf.sources.transports import Transport
-from tests.helpers import assert_same_rows, echoing_feeds, values
+from tests.helpers import assert_same_rows, echoing_feeds, entry, frame, hex_id, values
 
 
 @pytest.fixture
@@ -91,6 +91,23 @@ def test_from_a_fetch_to_an_index(spark, tmp_path, command, monkeypatch):
         assert values(lists, "id") == values(catalog.read(), "id")
 
 
+def test_from_an_ingest_to_retirement(spark, tmp_path, command, monkeypatch, capsys):
+    def printed(line, name):
+        command(line)
+        return [json.loads(row)[name] for row in capsys.readouterr().out.splitlines()]
+
+    monkeypatch.setattr(cli, "HttpTransport", echoing_feeds)
+    copies = [entry(number, "Cartography", hours=None, link="https://courses.example/learn/maps") for number in (1, 2)]
+    FileTable(spark, f"{tmp_path}/catalog", CATALOG).append(frame(spark, copies))
+    stored, feeds = "--catalog @catalog --records @log", "--landing @landing --subjects art"
+    assert printed(f"ingest {feeds} {stored} --run-id 1 --parallelism 2", "written_rows") == [3, 10]
+    command(f"compact {stored}")
+    assert printed(f"details {stored} {hex_id(1)}", "id") == [hex_id(2)]
+    assert printed("suggest --catalog @catalog kartographi", "suggestion") == ["cartography"]
+    command(f"retire {feeds} --catalog @catalog --archive @archive")
+    assert values(spark.read.parquet(f"{tmp_path}/archive"), "id") == [hex_id(2)]
+
+
 def test_a_query_is_run_by_name(spark, tmp_path, command):
     command("query list_categories --inputs INPUTS --output @menu")
     assert "maps " in values(spark.read.parquet(f"{tmp_path}/menu"), "category")
