@@ -2,11 +2,12 @@
 
 Texts are normalised to words: A-Z is lower-cased, and every other ASCII character but letters and digits separates
 words. The automaton holds every window of consecutive words of every test question and answer. Matches are mapped
-back to the characters of the original text, so that they can be shown or cut out. No document is shuffled.
+back to the characters of the original text, so that they can be shown or cut out. Texts are scanned where they lie.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 
 import ahocorasick
 import numpy as np
@@ -14,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courseshelf.functions.keys import digest
 from courseshelf.llm.columns import SPANS, covered, merge_spans, unused_name, utf8
-from courseshelf.operators.skew import use_all_cores
+from courseshelf.operators.skew import lookup_join, use_all_cores
 from courseshelf.scratch import stage
 
 WINDOW_WORDS = 10
@@ -24,6 +26,7 @@ AUTOMATON_BYTES = 2**20
 FOLDING = bytes(byte if byte > 127 or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
 
 FINDINGS = f"n_words bigint, words {SPANS}, characters {SPANS}, items array<string>"
+_LISTS = ("words", "characters", "items")
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))
 _FINDINGS = pa.struct({"n_words": pa.int64(), "words": _SPANS, "characters": _SPANS, "items": pa.list_(pa.string())})
 
@@ -72,7 +75,7 @@ class WindowMatcher:
             "n_words": len(words),
             "words": list(zip(starts.tolist(), stops.tolist())),
             "characters": list(zip(first.tolist(), last.tolist())),
-            "items": list(set().union(*(self._owners[window] for window in np.unique(windows)))),
+            "items": sorted(set().union(*(self._owners[window] for window in np.unique(windows)))),
         }
 
 
@@ -88,9 +91,23 @@ def _scan_for(items: DataFrame, window: int, text: Column) -> Column:
     return scan(text)
 
 
-def _combined(earlier: Column, later: Column) -> Column:
-    lists = (F.concat(earlier[name], later[name]).alias(name) for name in ("words", "characters", "items"))
-    return F.struct(earlier["n_words"].alias("n_words"), *lists)
+def _with_findings(docs: DataFrame, scans: Iterator[Column], name: str) -> DataFrame:
+    """Add what all ``scans`` find, with one automaton in memory at a time. Only hits are stored between the scans."""
+    direct = next(scans)
+    key, spread, stored = (unused_name(docs, column) for column in ("text_key", "spread", "stored"))
+    keyed = docs.withColumn(key, F.unhex(F.sha2(utf8("text"), 256)))
+    hits = [stage(keyed.select(key, scan.alias("found")).where(F.size("found.words") > 0)) for scan in scans]
+    if not hits:
+        return docs.withColumn(name, direct)
+
+    # Copies of a text have equal findings, so a set holds at most one for each scan.
+    by_text = reduce(DataFrame.union, hits).groupBy(key).agg(F.collect_set("found").alias(stored))
+    joined = lookup_join(keyed.withColumn(spread, digest(F.struct("*"))), by_text, [key], spread, "left")
+
+    found, others = F.col(name), F.col(stored)
+    lists = (F.concat(found[one], F.coalesce(F.flatten(others[one]), F.array())).alias(one) for one in _LISTS)
+    combined = F.struct(found["n_words"].alias("n_words"), *lists)
+    return joined.withColumn(name, direct).withColumn(name, combined).drop(key, spread, stored)
 
 
 def find_contamination(
@@ -108,7 +125,8 @@ def find_contamination(
     distinct and sorted as strings; an item with a null id hits words but is not listed. Repeated documents stay.
 
     The benchmark is measured before it is sent out. If it has more than ``automaton_bytes``, it is dealt into parts
-    of about that size, and the documents are scanned once for each part, with the same result.
+    of about that size, and the documents are scanned once for each part, with the same result. The hits of those scans
+    are joined back at the end, which shuffles the documents once if the hits are too many to broadcast.
     """
     texts = F.explode(F.array(*(utf8(name) for name in item_texts)))
     items = benchmark.select(F.col("item_id").cast("string"), texts.alias("data")).where(F.length("data") > 0)
@@ -119,9 +137,7 @@ def find_contamination(
 
     name = unused_name(docs, "findings")
     found = F.col(name)
-    scanned = use_all_cores(docs).withColumn(name, next(scans))
-    for scan in scans:
-        scanned = stage(scanned).withColumn(name, _combined(found, scan))
+    scanned = _with_findings(use_all_cores(docs), scans, name)
     results = {
         "n_words": found["n_words"],
         "n_hit": covered(merge_spans(found["words"])),

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from courseshelf.llm import queries
 from courseshelf.llm.decontamination import WindowMatcher, drop_contaminated, find_contamination
+from courseshelf.operators import skew
 from tests.llm.corpus import documents, has_its_own_columns, prose, unordered, with_clashing_columns
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -59,6 +60,16 @@ def test_questions_and_answers_are_found_in_odd_rows(spark, automaton_bytes):
     assert unordered(row[:2] for row in kept) == unordered(clean) and has_its_own_columns([first, *kept])
 
 
+def test_hits_too_many_to_broadcast_give_the_same_result(spark, monkeypatch):
+    items = [(number, prose(number, 12)) for number in range(6)]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    leak = " and ".join(text for _, text in items)
+    docs = documents(spark, [*[leak] * 30, (0, leak), (None, items[0][1]), prose(9, 12), None])
+    expected = find_contamination(docs, benchmark).collect()
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    assert unordered(find_contamination(docs, benchmark, automaton_bytes=150).collect()) == unordered(expected)
+
+
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, "text")], "item_id bigint, text string")
     assert drop_contaminated(documents(spark, ["text"]), benchmark.limit(0)).count() == 1
