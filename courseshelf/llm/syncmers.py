@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courseshelf.llm.columns import let
-from courseshelf.operators.skew import use_all_cores
+from courseshelf.operators.skew import salted_join, use_all_cores
 
 # What a symbol is. Chinese and Japanese are written without spaces, so each of their characters is a word.
 WORDS = r"[^\s⺀-鿿]+|\S"
@@ -85,12 +85,13 @@ def align(pairs: DataFrame, fingerprinted: DataFrame) -> DataFrame:
 
     Returns a row per pair and ``shift``, the distance by which shared anchors lie later in the other document, with
     their number and the ``first`` and ``last`` position in this one. An anchor that a document repeats is ambiguous
-    and not used, so the work is linear in the anchors of the pairs.
+    and not used, so the work is linear in the anchors of the pairs. The pairs of one document are spread over tasks.
     """
     placed = fingerprinted.select("doc_id", F.inline("anchors")).groupBy("doc_id", "hash")
     unique = placed.agg(F.min("position").alias("position"), F.max("position").alias("last")).where("position = last")
     others = unique.select(F.col("doc_id").alias("other_id"), "hash", F.col("position").alias("other_position"))
-    matched = pairs.select("doc_id", "other_id").distinct().join(unique, "doc_id").join(others, ["other_id", "hash"])
+    asked = salted_join(pairs.select("doc_id", "other_id").distinct(), unique, ["doc_id"], spread_by="other_id")
+    matched = salted_join(asked, others, ["other_id", "hash"], spread_by="doc_id")
     return matched.groupBy("doc_id", "other_id", (F.col("other_position") - F.col("position")).alias("shift")).agg(
         F.count("*").alias("n_anchors"), F.min("position").alias("first"), F.max("position").alias("last")
     )

@@ -35,6 +35,14 @@ def test_a_passage_has_the_same_anchors_in_any_context_and_is_located(spark):
     assert [value for (value,) in to_first.collect()] == [1, pytest.approx(0.5, abs=0.08), 0]
 
 
+def test_a_document_in_every_pair_is_aligned_from_either_side(spark):
+    passage, shifts = prose(0, 60), range(1, 40)
+    printed = fingerprint_documents(documents(spark, [passage, *(f"{prose(n, n)} {passage}" for n in shifts)]))
+    expected = sorted([(0, n, n) for n in shifts] + [(n, 0, -n) for n in shifts])
+    pairs = spark.createDataFrame([row[:2] for row in expected], "doc_id bigint, other_id bigint")
+    assert sorted(row[:3] for row in align(pairs, printed).collect()) == expected
+
+
 def test_odd_texts_have_fingerprints(spark):
     texts = [None, "", " \n", "two words", (3, "two  words"), (None, "words two"), "漢字" * 9, prose(1, 200_000)]
     printed = fingerprint_documents(with_clashing_columns(documents(spark, texts)).withColumn("anchors", F.lit(0)))
