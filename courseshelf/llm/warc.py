@@ -26,13 +26,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from courseshelf.files import Folder
 from courseshelf.llm.columns import let, utf8
-from courseshelf.operators.skew import lookup_join, partition_count, use_all_cores
+from courseshelf.operators.skew import lookup_join, partition_count, salted_join, use_all_cores
 from courseshelf.scratch import stage
 
 CHUNK_BYTES = 2**16
 BATCH_BYTES = 8 * 2**20
 ARCHIVE_BYTES = 256 * 2**20
 MAX_HEAD_BYTES = 2**20
+MAX_PAGE_BYTES = 64 * 2**20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
 # Extension fields that tie a record, and the record that it revisits, to the table of pages.
@@ -286,3 +287,25 @@ def describe_records(chunks: DataFrame) -> DataFrame:
         (F.col("chunk_no") + 1).alias("n_chunks"),
         (digest == declared).alias("is_intact"),
     )
+
+
+def restore_pages(chunks: DataFrame, max_bytes: int = MAX_PAGE_BYTES) -> DataFrame:
+    """The ``page_id``, ``url``, ``html`` and ``record_id`` of every response and revisit of ``read_chunks``.
+
+    A revisit gets the payload of the record that it names. Payloads are read as UTF-8, with invalid bytes replaced.
+    ``html`` is null if that record is not among the chunks, or if it has over ``max_bytes``: such a payload would not
+    fit into one row, and is to be used chunk by chunk.
+    """
+    headers, is_response = F.col("headers"), F.col("record_type") == "response"
+    records = chunks.where("is_last AND record_type IN ('response', 'revisit')").select(
+        headers[PAGE_ID].try_cast("long").alias("page_id"),
+        headers["WARC-Target-URI"].alias("url"),
+        "record_id",
+        F.when(is_response, F.col("record_id")).otherwise(headers["WARC-Refers-To"]).alias("stored_in"),
+    )
+    pieces = chunks.where(is_response & F.col("record_id").isNotNull() & (F.col("bytes_so_far") <= max_bytes))
+    ordered = F.sort_array(F.collect_set(F.struct("chunk_no", F.col("data").cast("string").alias("piece"))))
+    html = F.when(F.bool_or("is_last"), F.make_valid_utf8(F.concat_ws("", ordered["piece"])))
+    payloads = pieces.groupBy(F.col("record_id").alias("stored_in")).agg(html.alias("html"))
+    pages = salted_join(stage(records), payloads, ["stored_in"], spread_by="record_id", how="left")
+    return pages.select("page_id", "url", "html", "record_id")

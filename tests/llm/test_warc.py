@@ -54,6 +54,19 @@ def test_pages_survive_the_round_trip_and_repeated_payloads_are_stored_once(spar
     assert unordered(row[:7] for row in copied.collect()) == unordered(row[:7] for row in records)
 
 
+def test_pages_are_restored_from_their_chunks_and_revisits(spark, tmp_path):
+    # The chunks cut through the four-byte characters.
+    cut, oversized = "a" + "🎓" * 40, "x" * 501
+    rows = [(1, "a", cut), (2, "b", cut), (None, "c", cut), (3, "d", ""), *[(4, "e", prose(1, 9))] * 2]
+    pages = spark.createDataFrame([*rows, (5, "f", None), (6, "g", oversized), (7, "h", oversized)], PAGES)
+    chunks = warc.read_chunks(warc.write_archives(warc.chunk_pages(pages, CAPTURED), str(tmp_path)), chunk_bytes=7)
+    restored = warc.restore_pages(chunks, max_bytes=500).drop("record_id")
+    assert unordered(restored.collect()) == unordered([*rows, (5, "f", ""), (6, "g", None), (7, "h", None)])
+    orphans = warc.restore_pages(chunks.where("record_type = 'revisit'")).collect()
+    assert [row.html for row in orphans] == [None] * 4
+    assert warc.restore_pages(chunks.limit(0)).collect() == []
+
+
 def test_small_payloads_can_stay_responses(spark):
     pages = spark.createDataFrame([(n, "u", "abc"[: 2 + n // 2]) for n in range(4)], PAGES)
     chunks = warc.chunk_pages(pages, CAPTURED, min_revisit_bytes=3).collect()
