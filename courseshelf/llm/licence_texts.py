@@ -6,6 +6,21 @@ IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR
 INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE."""
+_BSD_CONDITIONS = """
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution."""
+_BSD_DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
 # The standard wording of some short licences, each with the title that may stand above it.
 FULL_TEXTS = {
@@ -17,19 +32,15 @@ hereby granted."""
     ),
     "BSD-2-Clause": (
         "BSD 2-Clause License",
-        """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
-the following conditions are met:
-1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
-disclaimer.
-2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
-disclaimer in the documentation and/or other materials provided with the distribution.
-THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
-INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
-DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
-SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
-SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
-WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
-THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.""",
+        _BSD_CONDITIONS + _BSD_DISCLAIMER,
+    ),
+    "BSD-3-Clause": (
+        "BSD 3-Clause License",
+        _BSD_CONDITIONS
+        + """
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission."""
+        + _BSD_DISCLAIMER,
     ),
     "ISC": (
         "ISC License",
@@ -72,6 +83,32 @@ NAMES = {
     "MIT": ("the MIT License",),
     "MPL-2.0": ("the Mozilla Public License, version 2.0",),
 }
+# The paragraphs with which source files declare a licence.
+HEADERS = {
+    "Apache-2.0": (
+        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at""",
+        """Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements. See the
+NOTICE file distributed with this work for additional information regarding copyright ownership. The ASF licenses this
+file to You under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with
+the License. You may obtain a copy of the License at""",
+    ),
+    "MPL-2.0": (
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    ),
+}
+# The GNU licences share one such paragraph, which names the work, the licence and its earliest version.
+GNU_HEADER = """This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name}
+Public License as published by the Free Software Foundation, either version {version} of the License, or (at your
+option) any later version."""
+GNU_LICENCES = {
+    "AGPL-3.0-or-later": ("Affero General", "3"),
+    "GPL-2.0-or-later": ("General", "2"),
+    "GPL-3.0-or-later": ("General", "3"),
+    "LGPL-2.1-or-later": ("Lesser General", "2.1"),
+    "LGPL-3.0-or-later": ("Lesser General", "3"),
+}
 RESERVED, RESERVED_NOTICE = "LicenseRef-All-Rights-Reserved", "All rights reserved."
 
 
@@ -83,5 +120,9 @@ def known_texts() -> list[tuple[str, str]]:
         texts += [(licence, f"{heading}\n{body}") for heading in headings]
     for licence, names in NAMES.items():
         texts += [(licence, f"{opening} {name}") for opening in NOTICE_OPENINGS for name in names]
-        texts.append((licence, f"SPDX-License-Identifier: {licence}"))
-    return texts
+    for licence, headers in HEADERS.items():
+        texts += [(licence, header) for header in headers]
+    for licence, (name, version) in GNU_LICENCES.items():
+        works = "program", "library"
+        texts += [(licence, GNU_HEADER.format(work=work, name=name, version=version)) for work in works]
+    return texts + [(licence, f"SPDX-License-Identifier: {licence}") for licence in FULL_TEXTS | NAMES | GNU_LICENCES]

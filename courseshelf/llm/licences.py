@@ -76,7 +76,7 @@ def _whole(lines: Column) -> Column:
 
 
 def built_in_licences(spark: SparkSession) -> DataFrame:
-    """The ``licence`` and ``text`` of some short licences and of common one-line notices."""
+    """The ``licence`` and ``text`` of some short licences, and of common notices and source file headers."""
     licences, texts = zip(*known_texts())
     pairs = F.arrays_zip(F.lit(list(licences)).alias("licence"), F.lit(list(texts)).alias("text"))
     return spark.range(1, numPartitions=1).select(F.inline(pairs))

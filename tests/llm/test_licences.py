@@ -1,6 +1,8 @@
+import inspect
 import textwrap
 
 import pyarrow.parquet as pq
+import pyspark
 
 from courseshelf.llm import queries
 from courseshelf.llm.licence_texts import FULL_TEXTS, RESERVED, known_texts
@@ -45,6 +47,20 @@ def test_licences_inside_a_document_and_odd_rows(spark):
     assert scan(spark, [MIT], built_in_licences(spark).limit(0)) == [nothing]
 
 
+def test_the_headers_of_source_files_are_found(spark):
+    # The second file and its author are made up.
+    commented = """/* Copyright (C) 2001 Ann Example
+     *
+     * This program is free software; you can redistribute it and/or modify
+     * it under the terms of the GNU General Public License as published by
+     * the Free Software Foundation; either version 2 of the License, or
+     * (at your option) any later version.
+     */
+    int main() { return 0; }"""
+    sources = [inspect.getsource(pyspark), commented]
+    assert scan(spark, sources) == [(None, ["Apache-2.0"]), (None, ["GPL-2.0-or-later"])]
+
+
 def test_licences_can_come_from_files(spark, tmp_path):
     for name, text in {"Own-1.0": "Do as you\nplease.", "Own-1.0-or-later": "do as you please", "Blank": ""}.items():
         (tmp_path / f"{name}.txt").write_text(text)
