@@ -1,8 +1,9 @@
 """Exact token counts under a published tokenizer, without ever returning the tokens to Spark.
 
-Texts are cut before single spaces, which tokenizers do not merge across. That bounds the encoder's memory on very
-long texts, and a piece that occurs many times in a batch is encoded once. Whether a tokenizer allows such cuts is
-probed when it is loaded; one that does not gets whole texts.
+Texts are cut before single spaces, which tokenizers do not merge across, and before single line breaks, which is where
+scripts without spaces can be cut. That bounds the encoder's memory on very long texts, and a piece that occurs many
+times in a batch is encoded once. Which cuts a tokenizer allows is probed when it is loaded; one that allows none gets
+whole texts.
 """
 
 import base64
@@ -26,10 +27,18 @@ MAX_VOCABULARY_BYTES = 128 * 2**20
 TEXT_BATCH_BYTES, ENCODER_BATCH_BYTES = 32 * 2**20, 64 * 2**10
 # The split pattern of GPT-2, for rank files, which do not state their own.
 GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SPACE = 0x20
+SPACE, LINE_BREAK = 0x20, 0x0A
+# Ways to cut, finest first: before which bytes, and how many characters of each further piece to leave out. A tokenizer
+# that puts a space before every input must get the pieces without their own.
+CUTS = [((SPACE, LINE_BREAK), 0), ((SPACE,), 0), ((SPACE,), 1)]
 # The first bytes of the non-ASCII white space characters, and the last byte of SentencePiece's space mark.
 WIDE_SPACE_LEADS, SPACE_MARK_END = (0xC2, 0xE1, 0xE2, 0xE3), 0x81
-PROBES = ["one of the cats sat in a hat , it 's 12 34 !", " a  b\n c \td é ß 中 文 x. (y) - z ", "I a m"]
+PROBES = [
+    "one of the cats sat in a hat , it 's 12 34 !",
+    " a  b\n c \td é ß 中 文 x. (y) - z ",
+    "I a m",
+    *(f"x{end}\n{start}y" for end in "a1.,:;)}>。" for start in "aT/中"),
+]
 
 Lengths = Callable[[list[str]], list[int]]
 
@@ -74,15 +83,17 @@ class Vocabulary:
         return lambda texts: [len(encoding.encode_ordinary(text)) for text in texts]
 
 
-def split_at_safe_boundaries(texts: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
-    """Cut texts before every space that stands alone between two other characters.
+def split_at_safe_boundaries(
+    texts: pa.Array, blanks: tuple[int, ...] = (SPACE,)
+) -> tuple[pa.Array, pa.Array, np.ndarray]:
+    """Cut texts before every one of the ``blanks`` that stands alone between two other characters.
 
-    Returns each text's first piece, all further pieces with their leading space, and the n + 1 offsets that divide
+    Returns each text's first piece, all further pieces with their leading blank, and the n + 1 offsets that divide
     the further pieces among the texts.
     """
     data, offsets = flat_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-2] = (data[1:-1] == SPACE) & (data[:-2] > SPACE) & (data[2:] > SPACE)
+    is_cut[1:-2] = np.isin(data[1:-1], np.uint8(blanks), kind="sort") & (data[:-2] > SPACE) & (data[2:] > SPACE)
     is_cut[offsets] = is_cut[offsets - 1] = False
     cuts = np.flatnonzero(is_cut)
     cuts = cuts[(data[cuts - 1] != SPACE_MARK_END) & ~np.isin(data[cuts + 1], WIDE_SPACE_LEADS)]
@@ -99,21 +110,20 @@ class TokenCounter:
     def __init__(self, lengths: Lengths):
         self._lengths = lengths
         probes = pa.array(PROBES)
-        # A tokenizer that puts a space before every input must get the pieces without their own.
-        exact = [skip for skip in (0, 1) if np.array_equal(self._by_pieces(probes, skip), self._encode(probes))]
-        self._skip = exact[0] if exact else None
+        exact = (cut for cut in CUTS if np.array_equal(self._by_pieces(probes, *cut), self._encode(probes)))
+        self._cut = next(exact, None)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
-        if self._skip is None:
+        if self._cut is None:
             return self._encode(texts)
         counts = np.zeros(len(texts), np.int64)
         for part in balanced_slices(pc.binary_length(texts).to_numpy(), TEXT_BATCH_BYTES):
-            counts[part] = self._by_pieces(texts[part], self._skip)
+            counts[part] = self._by_pieces(texts[part], *self._cut)
         return counts
 
-    def _by_pieces(self, texts: pa.Array, skip: int) -> np.ndarray:
-        first, further, offsets = split_at_safe_boundaries(texts)
+    def _by_pieces(self, texts: pa.Array, blanks: tuple[int, ...], skip: int) -> np.ndarray:
+        first, further, offsets = split_at_safe_boundaries(texts, blanks)
         coded = pc.dictionary_encode(further)
         lengths = self._encode(pc.utf8_replace_slice(coded.dictionary, 0, skip, ""))[coded.indices.to_numpy()]
         return self._encode(first) + np.diff(np.append(0, np.cumsum(lengths))[offsets])

@@ -48,6 +48,23 @@ def test_a_tokenizer_that_merges_across_spaces_gets_whole_texts():
     assert counter.count(pa.array(["most of the day"])).tolist() == [10]
 
 
+def test_a_long_text_without_spaces_is_cut_at_its_line_breaks(whole_length):
+    lengths, longest = Vocabulary.from_file(vocabulary_file(FILES[0])).load(), []
+
+    def watched(batch):
+        longest.append(max(map(len, batch)))
+        return lengths(batch)
+
+    text = "\n".join(f"第{number}行。" for number in range(20_000))
+    assert TokenCounter(watched).count(pa.array([text])).tolist() == [whole_length(text)]
+    assert max(longest) < 100
+
+
+def test_a_tokenizer_that_merges_line_breaks_is_cut_at_spaces_only():
+    counter = TokenCounter(lambda texts: [len(text.replace(".\n", "#")) for text in texts])
+    assert counter.count(pa.array(["a b.\nc"])).tolist() == [5]
+
+
 def test_batches_are_balanced_by_bytes():
     sizes = np.array([4, 6, 25, 0, 9, 2])
     assert list(balanced_slices(sizes, 10)) == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]
