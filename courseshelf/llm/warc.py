@@ -6,6 +6,7 @@ Tasks stream archives through ``pyarrow.fs``, so a folder may be on any file sys
 """
 
 import base64
+import gzip
 import hashlib
 import io
 import math
@@ -51,6 +52,7 @@ CHUNKS = pa.schema(
         "data": pa.binary(),
         "bytes_so_far": pa.int64(),
         "digest_so_far": pa.string(),
+        "damage": pa.string(),
     }
 )
 
@@ -236,26 +238,35 @@ def stream_chunks(stream: BinaryIO, chunk_bytes: int = CHUNK_BYTES) -> Iterator[
             yield {**record, "chunk_no": number, "is_last": stop == size, "data": data, **progress}
 
 
-def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES, report_damage: bool = False) -> DataFrame:
     """The chunk table of the archives at ``path``. A damaged archive fails the job, with its name.
 
     ``bytes_so_far`` and ``digest_so_far`` (base32 SHA-1) cover the payload up to the end of each chunk, so those of the
     last chunk describe the whole payload, and a copy that broke off can be checked as far as it came.
+
+    With ``report_damage``, a damaged archive gives its chunks as far as they can be read, and then one row with only
+    ``path`` and ``damage``. A record that breaks off has no last chunk. Errors of the storage still fail the task, so
+    that it is tried again.
     """
 
     def rows_of(path: str) -> Iterator[dict]:
         files, name = _locate(path)
         try:
-            with io.BufferedReader(files.open_input_stream(name), 2**18) as stream:
+            with io.BufferedReader(files.open_input_stream(name, compression=None), 2**18) as stored:
+                # Unlike Arrow's, this decompressor's errors can be told from those of the storage.
+                stream = gzip.GzipFile(fileobj=stored, mode="rb") if name.endswith(".gz") else stored
                 yield from ({"path": path, **chunk} for chunk in stream_chunks(stream, chunk_bytes))
-        except (OSError, ValueError) as error:
-            raise ValueError(f"Cannot read the archive {path}: {error}") from error
+        except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
+            if not report_damage:
+                raise ValueError(f"Cannot read the archive {path}: {error}") from error
+            yield {"path": path, "damage": str(error)}
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for row in (row for batch in batches for path in batch["path"].to_pylist() for row in rows_of(path)):
             rows.append(row)
-            size += len(row["data"]) + len(row["http_head"]) + sum(map(len, chain(*row["headers"].items())))
+            if "damage" not in row:
+                size += len(row["data"]) + len(row["http_head"]) + sum(map(len, chain(*row["headers"].items())))
             if size >= BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, CHUNKS)
                 rows, size = [], 0

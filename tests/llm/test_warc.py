@@ -67,6 +67,22 @@ def test_pages_are_restored_from_their_chunks_and_revisits(spark, tmp_path):
     assert warc.restore_pages(chunks.limit(0)).collect() == []
 
 
+def test_damage_can_be_reported_without_losing_what_came_before(spark, tmp_path):
+    # The archives are damaged on purpose.
+    first, second = (gzip.compress(record(kind, prose(1, 500).encode())) for kind in ("resource", "metadata"))
+    endings = {"whole": second, "cut": second[:300], "foreign": b"no gzip", "garbled": second[:10] + b"\xff" * 50}
+    for name, ending in endings.items():
+        (tmp_path / f"{name}.warc.gz").write_bytes(first + ending)
+    chunks = warc.read_chunks(warc.list_archives(spark, str(tmp_path)), chunk_bytes=100, report_damage=True)
+    damaged = [row.path.rpartition("/")[2] for row in chunks.where("damage IS NOT NULL").collect()]
+    assert sorted(damaged) == ["cut.warc.gz", "foreign.warc.gz", "garbled.warc.gz"]
+    assert sorted(row.record_type for row in warc.describe_records(chunks).collect()) == ["metadata", *["resource"] * 4]
+
+    missing = spark.createDataFrame([(f"{tmp_path}/missing.warc.gz",)], "path string")
+    with pytest.raises(PySparkException, match="missing.warc.gz"):
+        warc.read_chunks(missing, report_damage=True).collect()
+
+
 def test_small_payloads_can_stay_responses(spark):
     pages = spark.createDataFrame([(n, "u", "abc"[: 2 + n // 2]) for n in range(4)], PAGES)
     chunks = warc.chunk_pages(pages, CAPTURED, min_revisit_bytes=3).collect()
