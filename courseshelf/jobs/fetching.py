@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from courseshelf.jobs.harvesting import Harvest
 from courseshelf.operators.feed_reports import owed_tasks
+from courseshelf.operators.skew import Lookup
 from courseshelf.operators.tasks import plan_tasks
 from courseshelf.sources.feeds import BOOKS, COURSES, FEEDS, BookFeed, CourseFeed, Feed
 from courseshelf.sources.fetch import fetch_pages, probe_runs
@@ -39,17 +40,17 @@ def fetch_runs(
     books: BookFeed = BOOKS,
 ) -> Harvest:
     """Probe for each ``run_id`` that is not in ``runs`` yet, land all pages that are owed, and return the harvest."""
-    wanted, feeds = run_ids.select("run_id").distinct(), (courses, books)
+    wanted = Lookup(run_ids.select("run_id").distinct(), first=F.min("run_id"), last=F.max("run_id"))
     # The range reaches the scan, which then skips the files of earlier runs.
-    in_range = F.col("run_id").between(*wanted.agg(F.min("run_id"), F.max("run_id")).first())
+    in_range = F.col("run_id").between(wanted.metrics["first"], wanted.metrics["last"])
 
-    def stored(table: Table) -> DataFrame:
-        return table.read().where(in_range).join(wanted, "run_id", "left_semi")
+    def landed() -> DataFrame:
+        return wanted.join(landing.read().where(in_range), ["run_id"], spread_by="fetch_id")
 
-    runs.append(probe_runs(wanted.join(runs.read(), "run_id", "left_anti"), transport, courses, parallelism))
-    tasks = plan_tasks(stored(runs), subjects)
-    land_pages(owed_tasks(tasks, stored(landing)), transport, landing, parallelism, feeds)
-    return Harvest(stored(runs), subjects, stored(landing), feeds)
+    runs.append(probe_runs(wanted.table.join(runs.read(), "run_id", "left_anti"), transport, courses, parallelism))
+    probed, feeds = wanted.join(runs.read(), ["run_id"], spread_by="run_id"), (courses, books)
+    land_pages(owed_tasks(plan_tasks(probed, subjects), landed()), transport, landing, parallelism, feeds)
+    return Harvest(probed, subjects, landed(), feeds)
 
 
 def fetch_run(

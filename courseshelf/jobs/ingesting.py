@@ -9,7 +9,7 @@ from courseshelf.jobs.fetching import fetch_runs
 from courseshelf.operators.feed_reports import COMPLETE, run_outcomes
 from courseshelf.operators.pages import assign_ids, explode_records, usable_pages
 from courseshelf.schemas import LONG, STRING, record
-from courseshelf.scratch import stage
+from courseshelf.scratch import measure, stage
 from courseshelf.sources.feeds import BOOKS, COURSES, BookFeed, CourseFeed
 from courseshelf.sources.tables import FileTable, Table
 from courseshelf.sources.transports import Transport
@@ -54,15 +54,21 @@ def fetch_and_load(
     Started again, the job requests only the pages that are still owed, and appends no entry twice.
     """
     harvest = fetch_runs(run_ids, subjects, transport, runs, landing, parallelism, courses, books)
-    pages = stage(harvest.pages().drop("records", "body"))
+    first_second = F.min(F.unix_seconds("fetched_at"))
+    pages, seen = measure(harvest.pages().drop("records", "body"), keep=stage, since=first_second)
     entries = assign_ids(explode_records(usable_pages(pages)))
+
+    def stored_ids() -> DataFrame:
+        # No entry is older than its page, so the scan can skip the files of all earlier harvests.
+        return catalog.read().where(F.col("last_updated") >= F.timestamp_seconds(F.lit(seen["since"]))).select("id")
+
     try:
-        catalog.append(entries.join(catalog.read().select("id"), "id", "left_anti"))
+        catalog.append(entries.join(stored_ids(), "id", "left_anti"))
     except Exception as error:
         unwritten = run_outcomes(harvest.runs, pages, entries.limit(0))
         _record(unwritten.withColumn("outcome", F.lit(WRITE_FAILED)), run_log, f"{type(error).__name__}: {error}")
         raise
-    written = entries.join(catalog.read().select("id"), "id", "left_semi")
+    written = entries.join(stored_ids(), "id", "left_semi")
     return _record(run_outcomes(harvest.runs, pages, written), run_log)
 
 
