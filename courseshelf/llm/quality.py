@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courseshelf.llm.columns import unused_name
+from courseshelf.llm.columns import or_empty, unused_name
 from courseshelf.llm.groups import document_key
 from courseshelf.llm.language_model import ORDER, LanguageModel
 from courseshelf.operators.skew import Lookup, lookup_join, use_all_cores
@@ -17,37 +17,65 @@ BINS_PER_NAT = 1000
 
 @dataclass(frozen=True)
 class Cutoff:
-    """A document is rejected if its perplexity is above both of two limits of its language.
+    """A document is rejected if its perplexity is above both of two quantiles of its language's distinct trusted texts.
 
-    One is the ``trusted_quantile`` of the trusted documents. The other lies ``fence`` times as far above the median of
-    all documents as the lower quartile lies below it, on a log scale. That one protects languages with little trusted
-    text, which the model knows by heart. Neither rejects a fixed share, so a clean corpus stays nearly whole.
+    One is the ``trusted_quantile`` of their perplexities under the model itself. The other is the ``held_out_quantile``
+    of those that each half of them gets from a model of the other half. That one protects languages with little trusted
+    text, which the model knows by heart. No other document has a say, so no amount of junk can move a limit.
     """
 
     trusted_quantile: float = 0.995
-    fence: float = 6.0
+    held_out_quantile: float = 0.98
 
 
-def _limits(scored: DataFrame, cutoff: Cutoff) -> DataFrame:
-    """Each ``language``'s ``max_perplexity``, from all its scored documents."""
-    binned = scored.withColumn("bin", F.ceil(F.log("perplexity") * BINS_PER_NAT))
-    binned = binned.withColumn("trusted_bin", F.when(F.col("is_trusted"), F.col("bin")))
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """One row for each ``lang`` and ``text``, with a ``digest`` of both. Only texts that share a digest are grouped."""
+    texts = docs.withColumn("text", or_empty("text")).withColumn("digest", F.xxhash64("text", "lang"))
+    counted = lookup_join(texts, texts.groupBy("digest").count().where("count > 1"), ["digest"], "doc_id", "left")
+    copied = counted.where("count > 1").groupBy("digest", "lang", "text").agg(F.min("doc_id").alias("doc_id"))
+    return counted.where("count IS NULL").drop("count").unionByName(stage(copied))
 
-    def quantile(of: str, level: float) -> Column:
-        return F.expr(f"percentile_disc({level}) WITHIN GROUP (ORDER BY {of})")
 
-    fence = quantile("bin", 0.5) + cutoff.fence * (quantile("bin", 0.5) - quantile("bin", 0.25))
-    limit = F.greatest(quantile("trusted_bin", cutoff.trusted_quantile), fence)
-    return binned.groupBy("language").agg(F.exp(limit / BINS_PER_NAT).alias("max_perplexity"))
+def _held_out(texts: DataFrame, order: int) -> DataFrame:
+    """The ``language`` and ``perplexity`` of distinct ``texts``, each under a model of the half that it is not in.
+
+    A language is divided in the middle of its range of digests, so neither half is empty. A lone text is cut in two.
+    """
+    texts = texts.withColumns({"language": F.xxhash64("lang"), "place": F.shiftright("digest", 2)})
+    ranges = texts.groupBy("language").agg(F.min("place").alias("low"), F.max("place").alias("high"))
+    text, is_alone = F.col("text"), F.col("low") == F.col("high")
+    middle = F.shiftright(F.length(text), 1)
+    pieces = F.when(is_alone, F.array(F.left(text, middle), F.substr(text, middle + 1))).otherwise(F.array(text))
+    cut = lookup_join(texts, ranges, ["language"], "digest").select("*", F.posexplode(pieces).alias("number", "piece"))
+    is_upper = (F.col("number") == 1) | (2 * F.col("place") > F.col("low") + F.col("high"))
+
+    def assigned(half: Column) -> DataFrame:
+        lang = F.struct("language", half.alias("half"))
+        return cut.select("doc_id", lang.alias("lang"), F.col("piece").alias("text"))
+
+    scored = LanguageModel.train(assigned(is_upper), order).perplexities(assigned(~is_upper))
+    return stage(scored.select("lang.language", "perplexity"))
+
+
+def _limits(seen: DataFrame, held_out: DataFrame, cutoff: Cutoff) -> DataFrame:
+    """Each ``language``'s ``max_perplexity``, from the two perplexities of each of its trusted texts."""
+
+    def quantile(scored: DataFrame, level: float) -> DataFrame:
+        binned = scored.withColumn("bin", F.ceil(F.log("perplexity") * BINS_PER_NAT))
+        return binned.groupBy("language").agg(F.expr(f"percentile_disc({level}) WITHIN GROUP (ORDER BY bin) AS bin"))
+
+    both = quantile(seen, cutoff.trusted_quantile).unionByName(quantile(held_out, cutoff.held_out_quantile))
+    return both.groupBy("language").agg(F.exp(F.max("bin") / BINS_PER_NAT).alias("max_perplexity"))
 
 
 def _verdicts(docs: DataFrame, trusted_ids: DataFrame, cutoff: Cutoff, order: int) -> DataFrame:
-    trusted = Lookup(trusted_ids.select("doc_id").dropna().distinct().withColumn("is_trusted", F.lit(True)))
+    trusted = Lookup(trusted_ids.select("doc_id").dropna().distinct())
     texts = docs.select("doc_id", "lang", "text")
-    model = LanguageModel.train(trusted.join(use_all_cores(texts), ["doc_id"], "text"), order)
-    flagged = trusted.join(stage(model.perplexities(texts)), ["doc_id"], "key", "left")
-    scored = flagged.withColumn("language", F.xxhash64("lang"))
-    limited = lookup_join(scored, _limits(scored, cutoff), ["language"], "key", "left")
+    training = _distinct_texts(trusted.join(use_all_cores(texts), ["doc_id"], "text"))
+    held_out = _held_out(training, order)
+    scored = stage(LanguageModel.train(training, order).perplexities(texts)).withColumn("language", F.xxhash64("lang"))
+    seen = trusted.join(scored, ["doc_id"], "key").select("language", "key.variant", "perplexity").distinct()
+    limited = lookup_join(scored, _limits(seen, held_out, cutoff), ["language"], "key", "left")
     keep = F.coalesce(F.col("perplexity") <= F.col("max_perplexity"), F.lit(True))
     return limited.select("key", "doc_id", "lang", "perplexity", "max_perplexity", keep.alias("keep"))
 
@@ -57,9 +85,10 @@ def classify_quality(
 ) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``lang``, ``perplexity``, its language's ``max_perplexity``, and ``keep``.
 
-    The model is trained on all documents whose ``doc_id`` is in ``trusted_ids``. A null language is one of its own. A
-    language without trusted text cannot be judged: its documents are kept, with null figures. A null text is judged
-    as the empty text, and documents with equal perplexities, such as repeated rows, share their verdict.
+    The model is trained on all documents whose ``doc_id`` is in ``trusted_ids``, each distinct text counting once. A
+    null language is one of its own. A language without trusted text cannot be judged: its documents are kept, with null
+    figures. A null text is judged as the empty text, and documents with equal perplexities, such as repeated rows,
+    share their verdict.
     """
     return _verdicts(docs, trusted_ids, cutoff, order).drop("key")
 

@@ -87,6 +87,40 @@ def test_each_language_has_its_own_limit_and_odd_rows_are_judged(spark):
     assert has_its_own_columns(result)
 
 
+def test_a_group_with_a_third_of_the_rows_changes_no_other_verdict(spark):
+    # The junk is made up for the test. Each language gets one kind of group.
+    junk = "$$$ ### !!! " * 20
+    groups = {
+        "junk": [junk] * 31,
+        "similar junk": [f"{junk}{number}" for number in range(31)],
+        "fluent junk": [f"{'kim ' * 200}{prose(number, 2)}" for number in range(31)],
+        "trusted": [prose(0, 150)] * 31,
+    }
+    texts = [prose(seed, 150) for seed in range(60)] + [junk, prose(61, 150).upper()]
+    rows = [(number, text, lang) for lang in groups for number, text in enumerate(texts)]
+    added = [(100 * n + at, text, lang) for n, lang in enumerate(groups, 1) for at, text in enumerate(groups[lang])]
+    ids = [*range(0, 60, 3), *(doc_id for doc_id, _, lang in added if lang == "trusted")]
+    trusted = spark.createDataFrame([(doc_id,) for doc_id in ids], "doc_id bigint")
+    before, after = (
+        classify_quality(spark.createDataFrame(table, SCHEMA), trusted, order=3).collect()
+        for table in (rows, rows + added + added[-1:])
+    )
+    assert unordered(row for row in after if row.doc_id < len(texts)) == unordered(before)
+    assert not any(row.keep for row in before if row.doc_id >= 60)
+    assert not any(row.keep for row in after if row.doc_id >= 60 and row.lang in ("junk", "similar junk"))
+
+
+def test_one_or_two_trusted_texts_give_a_held_out_limit(spark):
+    first, second = prose(1, 150), prose(2, 150)
+    halves = {"one": (first[: len(first) // 2], first[len(first) // 2 :]), "two": (first, second)}
+    docs = spark.createDataFrame([(1, first, "one"), (2, first, "two"), (3, second, "two")], SCHEMA)
+    limits = {row.lang: row.max_perplexity for row in classify_quality(docs, docs, order=3).collect()}
+    assert limits == {
+        lang: pytest.approx(max(KneserNey([a], 3).perplexity(b), KneserNey([b], 3).perplexity(a)), rel=2e-3)
+        for lang, (a, b) in halves.items()
+    }
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert classify_quality(empty, empty, order=2).collect() == []
