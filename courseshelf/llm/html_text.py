@@ -3,7 +3,7 @@
 Every line gets the ratio of its prose to its tags. The ratios are smoothed with a Gaussian, and a two-means
 threshold separates content from the rest. Ratios alone would lose an article's headings and short paragraphs and
 keep a long comment, so the markup is heard twice: link text and declared furniture do not count as prose, and the
-content region is widened to the element that holds most of it.
+content region is widened to the element that holds most of it, and to the siblings in which it goes on.
 """
 
 from collections import Counter, defaultdict
@@ -22,6 +22,8 @@ from courseshelf.operators.skew import use_all_cores
 SIGMA = 1.0
 # The share of the largest container's content that lets another count: an unnamed sibling, or one under the headline.
 FAIR_SHARE = 0.25
+# Beside an article, this much text without paragraph markup is taken for an advert or a notice.
+NOTICE_CHARACTERS = 300
 ARTICLES, WHOLE_PAGE = ("article", "main"), ("", "body", "main")
 
 
@@ -97,10 +99,54 @@ def _main_parts(content: list[Line], lead: Line | None) -> set[Element]:
     return {part for part in parts if part.classes or part.tag == "section" or part is leading or parts[part] >= least}
 
 
+def _branches(elements: list[Element], parent: Element) -> dict[Element, Element]:
+    """For each element inside ``parent``, the child of ``parent`` that it is or lies in."""
+    branches = {}
+    for element in elements:
+        if element.parent is parent or element.parent in branches:
+            branches[element] = branches.get(element.parent, element)
+    return branches
+
+
+def _is_running_text(content: list[Line]) -> bool:
+    """Whether the ``content`` of a box is neither a thread of like boxes nor just short, bare lines, as adverts are."""
+    boxes = {line.block.container for line in content if line.block is not line.block.container}
+    kinds = Counter((box.parent, box.tag, box.classes) for box in boxes)
+    if kinds:
+        return any(count == 1 or tag == "section" for (_, tag, _), count in kinds.items())
+    return sum(len(line.text) for line in content) > NOTICE_CHARACTERS
+
+
+def _widened(parts: set[Element], elements: list[Element], content: list[Line], title: Line | None) -> set[Element]:
+    """``parts``, their siblings of any class that hold running text, and what lies between the ``title`` and them."""
+    counts, holds_title = Counter(line.block for line in content), {title and title.block}
+    for element in reversed(elements):
+        counts[element.parent] += counts[element]
+        if element in holds_title:
+            holds_title.add(element.parent)
+    # A wrapper that adds no content stands for what it wraps, unless it has the title too and so is the whole article.
+    part, total = next(iter(parts)), sum(counts[one] for one in parts)
+    while part.parent not in holds_title and part.parent.tag not in WHOLE_PAGE and counts[part.parent] == total:
+        part = part.parent
+    branches, held = _branches(elements, part.parent), defaultdict(list)
+    for line in content:
+        if line.block in branches:
+            held[branches[line.block]].append(line)
+    own = {branches[one] for one in parts}
+    joined = own | {sibling for sibling in held if _is_running_text(held[sibling])}
+    siblings = [element for element in elements if element.parent is part.parent]
+    places = [at for at, one in enumerate(siblings) if one in joined or title and one is title.block]
+    span = siblings[places[0] : places[-1] + 1]
+    return parts | {one for one in span if one in held or one is not one.container} - own
+
+
 def _region(lines: list[Line], elements: list[Element], content: np.ndarray, headline: int) -> set[int]:
     """The lines of the article, given the numbers of the ``content`` lines and of the ``headline``."""
     lead = next((lines[index] for index in content if index > headline), None)
-    parts = _main_parts([lines[index] for index in content], lead)
+    dense = [lines[index] for index in content]
+    parts = _main_parts(dense, lead)
+    if not any(part.tag in ARTICLES + WHOLE_PAGE for part in parts):
+        parts = _widened(parts, elements, dense, lines[headline] if headline < len(lines) else None)
     inside = set(parts)
     for element in elements:
         if element.parent in inside:

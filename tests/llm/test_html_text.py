@@ -44,6 +44,31 @@ def test_the_whole_article_and_nothing_else_is_found(layout):
     assert main_text(page).split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("words", [30, 150, 2000])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<div class="intro">{}</div>{}<div class="body">{}</div>',
+        "<div>{}</div>{}<div>{}</div>",
+        '{}{}<div class="body">{}</div>',
+        '<section>{}</section><div class="ad">Buy this now</div>{}<div class="body">{}</div>',
+        '<div><div class="intro">{}</div></div>{}<div class="body"><div class="inner">{}</div></div>',
+    ],
+)
+def test_an_article_may_be_split_over_unlike_siblings(layout, words):
+    intro, body = prose(5, words), [prose(seed, 100) for seed in (6, 7, 8)]
+    article = layout.format(f"<p>{intro}</p>", "<h2>Part two</h2>", "".join(f"<p>{text}</p>" for text in body))
+    page = f'<body><div>{LINKS}</div><h1>Title</h1>{article}<div class="comments"><p>{CHATTER}</p></div><div>Site</div>'
+    assert main_text(page).split("\n") == ["Title", intro, "Part two", *body]
+
+
+def test_bare_text_beside_the_paragraphs_stays_unless_it_is_a_notice():
+    intro, rest, notice = prose(5, 20), prose(6, 100), f"<div>{prose(7, 12)}</div>"
+    article = f'<div class="intro">{intro}</div><div class="body"><p>{FIRST}<p>{SECOND}</div>'
+    article += f'<div class="more">{rest}</div>'
+    assert main_text(f"{notice}<h1>Title</h1>{article}{notice}").split("\n") == ["Title", intro, FIRST, SECOND, rest]
+
+
 def test_paragraphs_may_be_plain_boxes():
     boxes = "".join(f"<div>{text}</div>" for text in ["Brief.", FIRST, "Short.", SECOND])
     assert main_text(f"<ul>{LINKS}</ul><div>{boxes}</div><div>Site</div>") == f"Brief.\n{FIRST}\nShort.\n{SECOND}"
