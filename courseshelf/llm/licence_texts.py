@@ -63,6 +63,48 @@ OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR
     ),
 }
 
+# Long licences are known by the ``canonical_sha256`` of their texts in Debian's /usr/share/common-licenses. Copies may
+# lack the appendix after "END OF TERMS AND CONDITIONS", or that line too, which gives the second and third digest.
+FULL_DIGESTS = {
+    "Apache-2.0": (
+        "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2",
+        "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa",
+        "4a5c997f699d48a9d5d896407c9483ff173d598244ff0c434b9d500b0a6e23c1",
+    ),
+    "Artistic-1.0-Perl": ("e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c",),
+    "CC0-1.0": ("c61063825d06577bee1bbffaf864a7cb3636db3bb42b09c37fcbea6ed0da3572",),
+    "GFDL-1.2-only": ("9b397e9113f0abd5366afd5425d3a2bd37395d0cb87763e970c899927e780552",),
+    "GFDL-1.3-only": ("db7da6d545ee8eb702ff43c7f37197f09bdd69ba2d8c51c5b89b169414fa91ff",),
+    "GPL-1.0-only": (
+        "16e91b3c19b3e9e825d57834c75d5ebcbf7cf0fa05dc2697ef1e904212c0c644",
+        "a55397f8727ae7acc389584246534d95bed1ac7c8d39baeafa4eccdb4c20637b",
+        "04f488441b2c0a35f6545e2574f88e423ab9275e759fbfebe002fa4f0a55cf49",
+    ),
+    "GPL-2.0-only": (
+        "7583c68eb560fa9587035565eac8cd71aa855411f4756dc012b9b0c791b5ec68",
+        "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017",
+        "fb96b86006f6d79efd8f38a911265e2de1ea25b1493cb02fdd9439f51f3c58ce",
+    ),
+    "GPL-3.0-only": (
+        "4cbf3512a0b691bd4fb622d518113cf4fd518b613f2ed6d313325ce7b9bffba1",
+        "7fcd902aa0da0d6989674f01ac9882fb3e8c4fe407ed1a8282b525465b261903",
+        "f180150656555c7298c0b4d6353e372231e2ef93255a9ee8c45bc0b42e64d93a",
+    ),
+    "LGPL-2.0-only": (
+        "5428ef1d5d85c5a8ef03377ec089a724ab103ab5d423ae73c67300ef6a93e6af",
+        "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674",
+        "feb3c60773e0226adb30cc608bf465e4ac145a5a100bccf45efde6aedd90ea48",
+    ),
+    "LGPL-2.1-only": (
+        "d38a79c70db69398e128c1a15500d58eff24b661688f94307f29c8b6d614d59c",
+        "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9",
+        "0ec5ba3eab68c067edf446da812751954f31ff047b880d2916dc422818f47123",
+    ),
+    "LGPL-3.0-only": ("a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98",),
+    "MPL-1.1": ("cd0828ca197df301a180b07166d24f5f1589f29b3cdcbb064547da36b3897141",),
+    "MPL-2.0": ("e9af5613d12178ca32b91b2ade7529235ddbb410b0f44d3d1f6d47044bf9c363",),
+}
+
 # A notice is one of these openings followed by one of a licence's usual names.
 NOTICE_OPENINGS = ("Distributed under", "Licensed under", "Released under", "This work is licensed under")
 NAMES = {
@@ -126,3 +168,8 @@ def known_texts() -> list[tuple[str, str]]:
         works = "program", "library"
         texts += [(licence, GNU_HEADER.format(work=work, name=name, version=version)) for work in works]
     return texts + [(licence, f"SPDX-License-Identifier: {licence}") for licence in FULL_TEXTS | NAMES | GNU_LICENCES]
+
+
+def known_digests() -> list[tuple[str, str]]:
+    """The digest of every long wording with its licence."""
+    return [(licence, digest) for licence, digests in FULL_DIGESTS.items() for digest in digests]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courseshelf.llm.columns import or_empty
-from courseshelf.llm.licence_texts import known_texts
+from courseshelf.llm.licence_texts import known_digests, known_texts
 from courseshelf.operators.skew import lookup_join, use_all_cores
 
 # Spellings that mean the same in a licence. Words are joined without spaces, so hyphenated forms need no entry.
@@ -76,10 +76,14 @@ def _whole(lines: Column) -> Column:
 
 
 def built_in_licences(spark: SparkSession) -> DataFrame:
-    """The ``licence`` and ``text`` of some short licences, and of common notices and source file headers."""
-    licences, texts = zip(*known_texts())
-    pairs = F.arrays_zip(F.lit(list(licences)).alias("licence"), F.lit(list(texts)).alias("text"))
-    return spark.range(1, numPartitions=1).select(F.inline(pairs))
+    """Each ``licence`` with the ``text`` of a short one, a notice or a file header, or the ``digest`` of a long one."""
+
+    def table(rows: list[tuple[str, str]], name: str) -> DataFrame:
+        licences, values = zip(*rows)
+        pairs = F.arrays_zip(F.lit(list(licences)).alias("licence"), F.lit(list(values)).alias(name))
+        return spark.range(1, numPartitions=1).select(F.inline(pairs))
+
+    return table(known_texts(), "text").unionByName(table(known_digests(), "digest"), allowMissingColumns=True)
 
 
 def read_licences(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,10 +93,16 @@ def read_licences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def licence_digests(known: DataFrame) -> DataFrame:
-    """Each canonical ``digest`` of ``known`` with its ``licence``; the smallest name, if several have one wording."""
+    """Each canonical ``digest`` of ``known`` with its ``licence``; the smallest name, if several have one wording.
+
+    A row of ``known`` may bring its ``digest`` in place of a ``text``.
+    """
     lined = known.select("licence", canonical_lines(or_empty("text")).alias("lines"))
-    forms = lined.select("licence", _whole(F.col("lines")).alias("form")).where("form != '' AND licence IS NOT NULL")
-    return forms.groupBy(F.sha2("form", 256).alias("digest")).agg(F.min("licence").alias("licence"))
+    forms = lined.select("licence", _whole(F.col("lines")).alias("form")).where("form != ''")
+    digests = forms.select("licence", F.sha2("form", 256).alias("digest"))
+    if "digest" in known.columns:
+        digests = digests.unionByName(known.select("licence", "digest"))
+    return digests.dropna().groupBy("digest").agg(F.min("licence").alias("licence"))
 
 
 def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 import inspect
 import textwrap
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pyspark
+import pytest
 
 from courseshelf.llm import queries
 from courseshelf.llm.licence_texts import FULL_TEXTS, RESERVED, known_texts
@@ -11,6 +13,7 @@ from tests.helpers import plan_of
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
 MIT, BSD, ISC = (FULL_TEXTS[name][1] for name in ("MIT", "BSD-2-Clause", "ISC"))
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
 
 
 def scan(spark, texts, known=None):
@@ -22,6 +25,22 @@ def test_every_known_wording_is_its_own_licence(spark):
     assert scan(spark, [text for _, text in known_texts()]) == [(name, [name]) for name, _ in known_texts()]
 
 
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="needs the licence texts that Debian installs")
+def test_long_licences_are_known_as_entire_texts(spark):
+    names = "Apache-2.0 CC0-1.0 GPL-2.0-only GPL-3.0-only LGPL-2.1-only LGPL-3.0-only MPL-2.0".split()
+    files = (SYSTEM_LICENCES / name.removesuffix(".0-only").removesuffix("-only") for name in names)
+    cases = {file.read_text(): name for file, name in zip(files, names)}
+    apache = next(iter(cases))
+    cases |= {
+        textwrap.indent(apache.upper(), "# "): "Apache-2.0",
+        apache.partition("APPENDIX:")[0]: "Apache-2.0",
+        apache.partition("END OF TERMS")[0]: "Apache-2.0",
+        # This change of the terms is made up for the test.
+        apache.replace("irrevocable", "revocable"): None,
+    }
+    assert [licence for licence, _ in scan(spark, cases)] == list(cases.values())
+
+
 def test_form_does_not_matter_but_wording_does(spark):
     reworded = BSD.replace("HOLDER", "OWNER").replace("1.", "(a)")
     # The copyright holders are made up.
