@@ -194,3 +194,16 @@ def settings(spark, changes):
 
 def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_bytes(spark, query):
+    """How many bytes are shuffled while the DataFrame that ``query`` returns is built and computed."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    query().write.format("noop").mode("overwrite").save()
+    return so_far() - before
