@@ -30,18 +30,20 @@ def sharing_a_signature(tiles: TilePair) -> Iterator[tuple[np.ndarray, np.ndarra
     """Each pair of a left and a later right vector with a value in common in their ``signatures``, once."""
     signatures = tiles.rows["signatures"].combine_chunks()
     size, holders = len(signatures), pc.list_parent_indices(signatures).to_numpy()
-    codes = pc.list_flatten(signatures).dictionary_encode().indices.to_numpy().astype(np.int64) * size
-    index = np.sort(codes + holders)
-    indexed = index % size
+    codes = pc.list_flatten(signatures).dictionary_encode().indices.to_numpy().astype(np.int64)
+    right, width = slice(holders.searchsorted(tiles.right.start), None), len(tiles.right)
+    indexed = np.sort(codes[right] * size + holders[right]) % size - tiles.right.start
+    lengths = np.bincount(codes[right], minlength=codes.max() + 1)
+    starts = lengths.cumsum() - lengths
     for first in tiles.left[::OWNERS_AT_ONCE]:
         own = slice(*holders.searchsorted([first, min(first + OWNERS_AT_ONCE, tiles.left.stop)]))
-        starts = index.searchsorted(codes[own] + np.maximum(holders[own] + 1, tiles.right.start))
-        meets = np.zeros((OWNERS_AT_ONCE, size), bool)
-        for probes, entries in _expand(starts, index.searchsorted(codes[own] + size) - starts):
-            meets[holders[own][probes] - first, indexed[entries]] = True
-        owners, neighbors = np.divmod(np.flatnonzero(meets), size)
-        if len(owners):
-            yield owners + first, neighbors
+        meets, offsets = np.zeros(OWNERS_AT_ONCE * width, bool), (holders[own] - first) * width
+        for probes, entries in _expand(starts[codes[own]], lengths[codes[own]]):
+            meets[offsets[probes] + indexed[entries]] = True
+        owners, neighbors = np.divmod(np.flatnonzero(meets), width)
+        owners, neighbors = owners + first, neighbors + tiles.right.start
+        if (is_later := owners < neighbors).any():
+            yield owners[is_later], neighbors[is_later]
 
 
 def dot_products(tiles: TilePair) -> PairScores:

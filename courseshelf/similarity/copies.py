@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from courseshelf.functions.keys import digest
 from courseshelf.operators.features import non_zero
 from courseshelf.operators.skew import Lookup, lookup_join, partition_count, salted_join
-from courseshelf.scratch import measure
+from courseshelf.scratch import measure, stage
 
-COPIES_PER_SLICE = 256
+COPIES_PER_SLICE, COPIES_PER_BUNDLE = 256, 16
 
 
 class DistinctVectors:
@@ -56,7 +56,7 @@ class DistinctVectors:
         """
         on, members = [f"{side}key"], self.members.select(F.col("key").alias(f"{side}key"), *columns)
         if self._has_crowds:
-            members = self._sliced_members().select(F.col("key").alias(f"{side}key"), "slice", *columns)
+            members = self._sliced_members(COPIES_PER_SLICE).select(F.col("key").alias(f"{side}key"), "slice", *columns)
             slices = F.explode(F.sequence(F.lit(0), _slice_count(F.col(f"{side}copies")) - 1))
             on.append("slice")
             rows = rows.withColumn("slice", slices)
@@ -65,8 +65,20 @@ class DistinctVectors:
         joined = salted_join(rows, members, on, spread_by) if spread_by else rows.join(members.hint("merge"), on)
         return joined.drop("slice")
 
-    def _sliced_members(self) -> DataFrame:
-        crowds = self.vectors.select("key", _slice_count(F.col("copies")).alias("slices")).where("slices > 1")
+    def bundles(self, *columns: str) -> DataFrame:
+        """The vectors with the ``columns`` of their entries as ``members``, so that their pairs need no join.
+
+        A vector with many copies comes in several bundles, each with a ``key`` of its own and the same ``vector_key``.
+        """
+        members = self._sliced_members(COPIES_PER_BUNDLE).withColumnRenamed("key", "vector_key")
+        bundles = members.groupBy("vector_key", "slice").agg(
+            F.collect_list(F.struct(*columns)).alias("members"),
+            *(F.first(name).alias(name) for name in ("block", "buckets", "weights")),
+        )
+        return stage(non_zero(bundles).withColumn("key", digest("vector_key", "slice")).drop("slice"))
+
+    def _sliced_members(self, size: int) -> DataFrame:
+        crowds = self.vectors.select("key", F.ceil(F.col("copies") / size).alias("slices")).where("slices > 1")
         members = lookup_join(self.members, crowds, ["key"], spread_by="id", how="left")
         return members.withColumn("slice", F.pmod(F.xxhash64("id"), F.coalesce("slices", F.lit(1))))
 

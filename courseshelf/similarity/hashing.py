@@ -37,11 +37,11 @@ class Hashing(Protocol):
 def assign_cells(vectors: DataFrame, hashing: Hashing) -> DataFrame:
     """Add ``signatures``, and deal the blocks that are too large to tile into a ``cell`` per range of signatures.
 
-    Tiling copies a vector once per tile of its block, and dealing once per signature. Each block takes the cheaper
-    way; the same pairs meet in both.
+    Tiling reads a vector once per tile of its block. Dealing shuffles and stores it once per signature, which takes
+    that many times the disk, so it is for blocks with far more tiles than signatures. The same pairs meet in both.
     """
     signed = vectors.withColumn("signatures", F.array_distinct(hashing.signatures()))
-    sizes = vectors.groupBy("block").count().where(F.col("count") > hashing.tables * MAX_TILE_ROWS)
+    sizes = vectors.groupBy("block").count().where(F.col("count") > hashing.tables**2 * MAX_TILE_ROWS)
     large_blocks = Lookup(sizes, blocks=F.count("*"))
     if not large_blocks.metrics["blocks"]:
         return signed

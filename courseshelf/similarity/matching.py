@@ -117,11 +117,32 @@ def match_within(distinct: DistinctVectors, rules: Rules = Rules(), hashing: Has
     if hashing is None:
         found = _search(vectors, None, rules, mutual=True)
     else:
-        select = partial(hashed_pairs, min_score=rules.min_score, k=rules.k)
-        found = _counted(once_per_pair(scored_pairs(assign_cells(vectors, hashing), None, select)))
+        found = _counted(_hashed_search(vectors, rules, hashing))
     return Matches(ranked_pairs(found.unionByName(_copy_pairs(vectors, found)), rules.k), distinct, distinct)
 
 
+def entry_pairs(
+    distinct: DistinctVectors, columns: Sequence[str], max_distance: float, hashing: Hashing | None = None
+) -> DataFrame:
+    """All close pairs of entries: ``id`` and ``columns``, the same with the prefix ``neighbor_``, and ``score``.
+
+    Such pairs far outnumber the entries. So the entries travel with their vectors, and the pairs stay where they arise.
+    """
+    rules, names, vectors = Rules(None, max_distance), ["id", *columns], distinct.vectors.select("key", "copies")
+    bundles = distinct.bundles(*names)
+    if hashing is None:
+        found = scored_pairs(bundles, None, _selection(rules, mutual=True))
+    else:
+        found = _hashed_search(bundles, rules, hashing)
+    ends = found.where("vector_key != neighbor_vector_key").withColumn("own", F.explode("members"))
+    rows = ends.withColumn("other", F.explode("neighbor_members")).select(
+        "own.*", *(F.col("other")[name].alias(f"neighbor_{name}") for name in names), "score"
+    )
+    copies = Matches(_copy_pairs(vectors, vectors), distinct, distinct)
+    shown = [F.col(name).alias(f"neighbor_{name}") for name in columns]
+    return rows.where("id != neighbor_id").unionByName(copies.rows(columns, shown, ["score"]))
+
+
 def match_between(owners: DistinctVectors, neighbors: DistinctVectors, rules: Rules = Rules()) -> Matches:
     """Every owner's neighbors in another set of entries."""
     found = _search(owners.vectors, neighbors.vectors, rules, mutual=False)
@@ -172,6 +193,12 @@ def _search(left: DataFrame, right: DataFrame | None, rules: Rules, mutual: bool
     return _counted(found)
 
 
+def _hashed_search(vectors: DataFrame, rules: Rules, hashing: Hashing) -> DataFrame:
+    signed, select = assign_cells(vectors, hashing), partial(hashed_pairs, min_score=rules.min_score, k=rules.k)
+    found = scored_pairs(signed, None, select) if rules.k is None else nearest_pairs(signed, None, select, rules.k)
+    return once_per_pair(found) if "cell" in signed.columns else found
+
+
 def _selection(rules: Rules, mutual: bool) -> Callable:
     select = all_pairs if rules.k is None else partial(best_pairs, k=rules.k)
     return partial(select, min_score=rules.min_score, mutual=mutual)

@@ -15,7 +15,7 @@ from courseshelf.operators.skew import salted_join, with_group_totals
 from courseshelf.scratch import materialize, stage
 from courseshelf.similarity.copies import DistinctVectors
 from courseshelf.similarity.hashing import SEED, Hashing, RandomProjections
-from courseshelf.similarity.matching import MAX_DISTANCE, Matches, Rules, match_between, match_within
+from courseshelf.similarity.matching import MAX_DISTANCE, Matches, Rules, entry_pairs, match_between, match_within
 from courseshelf.similarity.ranking import top_neighbors
 from courseshelf.similarity.selection import best_pairs, spanning_pairs
 from courseshelf.similarity.tiles import scored_pairs
@@ -43,8 +43,7 @@ def similar_pairs(
     hashing: Hashing | None = None,
 ) -> DataFrame:
     """The ordered pairs of one ``block`` that are closer than ``max_distance``, with both categories."""
-    matches = match_within(DistinctVectors(vectors, block), Rules(None, max_distance), hashing)
-    pairs = matches.rows(own=["category"], shown=[F.col("category").alias("neighbor_category")], carried=["score"])
+    pairs = entry_pairs(DistinctVectors(vectors, block), ["category"], max_distance, hashing)
     return pairs.withColumn("distance", score_to_distance(F.col("score")))
 
 

@@ -226,8 +226,10 @@ def _read_strip(folder: str, is_self_join: bool, group: str, tile: int, others:
 
 def _group_sizes(rows: DataFrame, is_self_join: bool) -> Lookup:
     """How many tiles are on each side, for the groups that have anything to compare."""
-    lefts = F.count_if(F.col("side") == _LEFT)
-    rights = lefts if is_self_join else F.count_if(F.col("side") == _RIGHT)
+    # A bundle counts once per member, as its pairs are multiplied out in the task that finds them.
+    size = F.size("members") if "members" in rows.columns else F.lit(1)
+    lefts = F.sum(F.when(F.col("side") == _LEFT, size))
+    rights = lefts if is_self_join else F.sum(F.when(F.col("side") == _RIGHT, size))
     sizes = rows.groupBy(*_GROUP).agg(
         _tile_count(lefts).alias("left_tiles"),
         _tile_count(rights).alias("right_tiles"),

@@ -8,7 +8,9 @@ import pytest
 
 from courseshelf.similarity import screening, selection, tiles
 from courseshelf.similarity.copies import DistinctVectors
+from courseshelf.similarity.hashing import WeightedSampling
 from courseshelf.similarity.matching import match_between, match_within
+from courseshelf.similarity.recommenders import similar_pairs
 from courseshelf.similarity.scoring import TilePair
 from tests.helpers import random_vectors, shuffled_bytes, values, vector_frame
 
@@ -58,3 +60,12 @@ def test_screening_loses_no_pair(monkeypatch, filled, floor):
     found = screening.within_reach(TilePair.of(*sides), np.full(70, floor))
     expected = {(owner, neighbor + 70) for owner, neighbor in np.argwhere(left @ right.T > floor)}
     assert {pair for ends in found for pair in zip(*ends)} >= expected
+
+
+@pytest.mark.parametrize("scheme", [None, WeightedSampling()], ids=["exact", "hashed"])
+def test_all_pairs_of_entries_are_listed_without_being_shuffled(spark, scheme):
+    alike = unit(1 + np.random.default_rng(0).random((400, 6)))
+    vectors = vector_frame(spark, np.vstack([alike, alike[[0] * 50]]))
+    query = partial(similar_pairs, vectors, block=None, hashing=scheme)
+    assert shuffled_bytes(spark, query) < 4 * 450 * 449
+    assert values(query().toArrow(), "id", "neighbor_id") == [(a, b) for a in range(450) for b in range(450) if a != b]
