@@ -6,8 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from courseshelf.operators.stored_lists import recommendations_for
 from courseshelf.scratch import materialize
 from courseshelf.sources.tables import scratch_copy
+from tests.helpers import settings, shuffled_bytes, values
 
 
 def noise(*seeds, pieces=16):
@@ -28,3 +30,13 @@ def test_stored_rows_leave_no_shuffle_files_behind(spark, keep):
     while shuffle_files() - before and time.monotonic() < deadline:
         time.sleep(0.05)
     assert shuffle_files() <= before
+
+
+def test_long_lists_that_nobody_asked_for_are_not_shuffled(spark):
+    neighbors = F.transform(F.sequence(F.lit(1), F.col("id") % 100 + 1), lambda at: noise("id", at, pieces=1))
+    stored = spark.range(500).withColumn("neighbors", neighbors)
+    requests = spark.createDataFrame([(1, 2), (2, 99), (3, 99), (4, 777)], "request_id long, id long")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_bytes(spark, lambda: recommendations_for(requests, stored)) < 500 * 50 * 64 / 4
+    sizes = recommendations_for(requests, stored).withColumn("size", F.size("neighbors"))
+    assert values(sizes, "request_id", "size") == [(1, 3), (2, 100), (3, 100), (4, 0)]
