@@ -46,6 +46,26 @@ def sharing_a_signature(tiles: TilePair) -> Iterator[tuple[np.ndarray, np.ndarra
             yield owners[is_later], neighbors[is_later]
 
 
+def signature_test(tiles: TilePair) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """What tells, for given owners and neighbors, whether their lists of distinct ``signatures`` overlap."""
+    lengths = pc.list_value_length(tiles.rows["signatures"]).to_numpy()
+    flat, starts = pc.list_flatten(tiles.rows["signatures"]).to_numpy(), lengths.cumsum() - lengths
+    places = np.arange(lengths.max())
+
+    def padded(rows: np.ndarray) -> np.ndarray:
+        return flat.take(starts[rows, None] + np.minimum(places, lengths[rows, None] - 1))
+
+    def shares(owners: np.ndarray, neighbors: np.ndarray) -> np.ndarray:
+        different = np.ones(len(owners), np.int64)
+        for start in range(0, len(owners), OWNERS_AT_ONCE):
+            part = slice(start, start + OWNERS_AT_ONCE)
+            both = np.sort(np.hstack([padded(owners[part]), padded(neighbors[part])]))
+            different[part] += np.count_nonzero(both[:, 1:] != both[:, :-1], axis=1)
+        return different < lengths[owners] + lengths[neighbors]
+
+    return shares
+
+
 def dot_products(tiles: TilePair) -> PairScores:
     """Scores by dot product: a few owners are spread out densely, and each neighbor's cells looked up in them."""
     cells = SparseRows.of(tiles.rows["buckets"], tiles.rows["weights"])

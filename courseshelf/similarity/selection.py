@@ -10,13 +10,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from courseshelf.functions.scores import SCORE_STEPS, score_floor
-from courseshelf.similarity.candidates import PairScores, dot_products, sharing_a_signature
+from courseshelf.similarity.candidates import PairScores, dot_products, sharing_a_signature, signature_test
 from courseshelf.similarity.scoring import Block, TilePair, score_blocks
-from courseshelf.similarity.screening import MAX_WIDTH, within_reach
+from courseshelf.similarity.screening import MAX_WIDTH, Candidates, within_reach
 
 BATCH_PAIRS = 500_000
 # Screening pays for tiles of so many rows, unless more than this share of some trial pairs come near the threshold.
 MIN_SCREENED_ROWS, MAX_NEAR_SHARE, TRIAL_ROWS = 256, 0.08, 48
+# Scoring this share of the pairs one by one takes about as long as screening them all.
+MAX_UNSCREENED_SHARE = 0.015
 
 
 class Pairs(NamedTuple):
@@ -101,12 +103,18 @@ def hashed_pairs(
     k: int | None,
     one_per: str | None = None,
     scorer: Callable[[TilePair], PairScores] = dot_products,
+    screen: Callable[[TilePair, np.ndarray], Candidates] = within_reach,
     mutual: bool = True,
 ) -> Iterator[Pairs]:
-    """The ``best_pairs``, or ``all_pairs`` without a ``k``, where only pairs that share a signature are scored."""
-    score = scorer(tiles)
-    scored = (Pairs(*ends, score(*ends)) for ends in sharing_a_signature(tiles))
-    close = (pairs.take(pairs.scores > score_floor(min_score)) for pairs in scored)
+    """The ``best_pairs``, or ``all_pairs`` without a ``k``, among just the pairs that share a signature.
+
+    Where signatures leave many pairs, ``screen`` first drops those that cannot score enough. The result is the same.
+    """
+    score, shares, floors = scorer(tiles), signature_test(tiles), tiles.floors(score_floor(min_score))
+    if _can_screen(tiles, screen) and shares(*_trial_pairs(tiles)).mean() > MAX_UNSCREENED_SHARE:
+        close = (pairs.take(shares(*pairs[:2])) for pairs in _above(screen(tiles, floors), score, floors))
+    else:
+        close = _above(sharing_a_signature(tiles), score, floors)
     offers = (offer for pairs in close for offer in _directions(pairs, mutual))
     yield from _in_batches(offers) if k is None else _best_of(offers, k, _labels(tiles.rows, one_per))
 
@@ -130,16 +138,21 @@ def _trial_pairs(tiles: TilePair) -> tuple[np.ndarray, np.ndarray]:
     return owners.repeat(len(neighbors)), np.tile(neighbors, len(owners))
 
 
-def _above(candidates: Iterable[tuple], score: PairScores, floors: np.ndarray) -> Iterator[Pairs]:
+def _above(candidates: Candidates, score: PairScores, floors: np.ndarray) -> Iterator[Pairs]:
     for ends in candidates:
         pairs = Pairs(*ends, score(*ends))
         yield pairs.take(pairs.scores > floors[pairs.owners])
 
 
+def _can_screen(tiles: TilePair, screen: Callable = within_reach) -> bool:
+    if min(len(tiles.left), len(tiles.right)) < MIN_SCREENED_ROWS:
+        return False
+    return screen is not within_reach or pc.max(pc.list_flatten(tiles.rows["buckets"])).as_py() < MAX_WIDTH
+
+
 def _screened(tiles: TilePair, floor: float) -> Iterator[Pairs] | None:
     """The pairs above ``floor`` and their owner's bar, or None where scoring every pair finds them sooner."""
-    is_small = min(len(tiles.left), len(tiles.right)) < MIN_SCREENED_ROWS
-    if is_small or pc.max(pc.list_flatten(tiles.rows["buckets"])).as_py() >= MAX_WIDTH:
+    if not _can_screen(tiles):
         return None
     score, floors, trial = dot_products(tiles), tiles.floors(floor), _trial_pairs(tiles)
     if np.mean(score(*trial) > 0.8 * floors[trial[0]]) > MAX_NEAR_SHARE or floors.max() <= 0:

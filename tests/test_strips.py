@@ -7,8 +7,9 @@ import pyarrow as pa
 import pytest
 
 from courseshelf.similarity import screening, selection, tiles
+from courseshelf.similarity.candidates import dot_products
 from courseshelf.similarity.copies import DistinctVectors
-from courseshelf.similarity.hashing import WeightedSampling
+from courseshelf.similarity.hashing import RandomProjections, WeightedSampling
 from courseshelf.similarity.matching import match_between, match_within
 from courseshelf.similarity.recommenders import similar_pairs
 from courseshelf.similarity.scoring import TilePair
@@ -69,3 +70,20 @@ def test_all_pairs_of_entries_are_listed_without_being_shuffled(spark, scheme):
     query = partial(similar_pairs, vectors, block=None, hashing=scheme)
     assert shuffled_bytes(spark, query) < 4 * 450 * 449
     assert values(query().toArrow(), "id", "neighbor_id") == [(a, b) for a in range(450) for b in range(450) if a != b]
+
+
+def test_loose_signatures_give_their_pairs_without_scoring_the_hopeless_ones(spark):
+    matrix, scored = random_vectors(600, width=300), []
+    scheme = RandomProjections(tables=3, lines=3)
+    rows = vector_frame(spark, matrix).withColumn("signatures", scheme.signatures()).toArrow().sort_by("id")
+    signed = [set(signatures) for signatures in rows["signatures"].to_pylist()]
+
+    def counting(pair):
+        score = dot_products(pair)
+        return lambda owners, neighbors: scored.append(len(owners)) or score(owners, neighbors)
+
+    found = selection.hashed_pairs(TilePair(rows, range(600), range(600)), 0.395, None, scorer=counting)
+    close = [(a, b) for a, b in np.argwhere((matrix @ matrix.T).round(9) > 0.395) if a != b]
+    expected = [(a, b) for a, b in close if signed[a] & signed[b]]
+    assert sorted(pair for pairs in found for pair in zip(*pairs[:2])) == expected != close
+    assert sum(scored) < 0.05 * 600 * 599 / 2
