@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from courseshelf.learning import meanings
 from courseshelf.similarity import screening, selection, tiles
 from courseshelf.similarity.candidates import dot_products
 from courseshelf.similarity.copies import DistinctVectors
@@ -13,7 +14,7 @@ from courseshelf.similarity.hashing import RandomProjections, WeightedSampling
 from courseshelf.similarity.matching import match_between, match_within
 from courseshelf.similarity.recommenders import similar_pairs
 from courseshelf.similarity.scoring import TilePair
-from tests.helpers import random_vectors, shuffled_bytes, values, vector_frame
+from tests.helpers import entry, frame, random_vectors, shuffled_bytes, values, vector_frame
 
 
 def unit(matrix):
@@ -87,3 +88,15 @@ def test_loose_signatures_give_their_pairs_without_scoring_the_hopeless_ones(spa
     expected = [(a, b) for a, b in close if signed[a] & signed[b]]
     assert sorted(pair for pairs in found for pair in zip(*pairs[:2])) == expected != close
     assert sum(scored) < 0.05 * 600 * 599 / 2
+
+
+def test_semantic_contenders_do_not_grow_with_the_tiles(spark, monkeypatch):
+    titles = np.random.default_rng(0).choice(list("abcdefghijklmnopqrstuvwxyz"), size=(150, 4))
+    catalog = frame(spark, [entry(n, " ".join(words)) for n, words in enumerate(titles)])
+    monkeypatch.setattr(meanings, "one_neighbor_per_link", lambda found, *_: found)
+    contenders = []
+    for tile_rows in (1000, 15):
+        monkeypatch.setattr(tiles, "MAX_TILE_ROWS", tile_rows)
+        found = meanings.semantic_neighbors(catalog, [], dimensions=4, passes=1, width=512)
+        contenders.append(values(found, "first_id", "neighbor_first_id"))
+    assert contenders[0] == contenders[1] != []
