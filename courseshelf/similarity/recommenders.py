@@ -18,7 +18,7 @@ from courseshelf.similarity.hashing import SEED, Hashing, RandomProjections
 from courseshelf.similarity.matching import MAX_DISTANCE, Matches, Rules, entry_pairs, match_between, match_within
 from courseshelf.similarity.ranking import top_neighbors
 from courseshelf.similarity.selection import best_pairs, spanning_pairs
-from courseshelf.similarity.tiles import scored_pairs
+from courseshelf.similarity.tiles import nearest_pairs, scored_pairs
 from courseshelf.sources.feeds import BOOKS, COURSES
 
 SHOWN = ("title", "link")
@@ -55,8 +55,9 @@ def lsh_join(vectors: DataFrame, max_distance: float = MAX_DISTANCE, seed: int =
 def distinct_work_neighbors(vectors: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Each entry's best neighbors with one per link, none of them with a null link or its own."""
     distinct = DistinctVectors(vectors, apart=["link"])
-    select = partial(best_pairs, min_score=rules.min_score, mutual=True, k=rules.k, one_per="link")
-    return one_neighbor_per_link(scored_pairs(distinct.vectors, None, select), distinct, rules.k)
+    select = partial(best_pairs, min_score=rules.min_score)
+    found = nearest_pairs(distinct.vectors, None, select, rules.k, one_per="link")
+    return one_neighbor_per_link(found, distinct, rules.k)
 
 
 def one_neighbor_per_link(found: DataFrame, distinct: DistinctVectors, k: int) -> DataFrame:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from courseshelf.learning import meanings
-from courseshelf.similarity import screening, selection, tiles
+from courseshelf.similarity import recommenders, screening, selection, tiles
 from courseshelf.similarity.candidates import dot_products
 from courseshelf.similarity.copies import DistinctVectors
 from courseshelf.similarity.hashing import RandomProjections, WeightedSampling
@@ -100,3 +100,12 @@ def test_semantic_contenders_do_not_grow_with_the_tiles(spark, monkeypatch):
         found = meanings.semantic_neighbors(catalog, [], dimensions=4, passes=1, width=512)
         contenders.append(values(found, "first_id", "neighbor_first_id"))
     assert contenders[0] == contenders[1] != []
+
+
+def test_each_work_keeps_five_contenders_over_all_its_tiles(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "MAX_TILE_ROWS", 10)
+    monkeypatch.setattr(recommenders, "one_neighbor_per_link", lambda found, *_: found)
+    matrix, links = unit(np.random.default_rng(0).random((100, 20))), [f"l{n // 2}" for n in range(100)]
+    found = recommenders.distinct_work_neighbors(vector_frame(spark, matrix, link=links))
+    contenders = values(found, "first_id", "neighbor_link")
+    assert len(contenders) == len(set(contenders)) == 500
