@@ -7,14 +7,14 @@ import pyarrow as pa
 import pytest
 
 from courseshelf.learning import meanings
-from courseshelf.similarity import recommenders, screening, selection, tiles
+from courseshelf.similarity import matching, recommenders, screening, selection, tiles
 from courseshelf.similarity.candidates import dot_products
 from courseshelf.similarity.copies import DistinctVectors
 from courseshelf.similarity.hashing import RandomProjections, WeightedSampling
 from courseshelf.similarity.matching import match_between, match_within
 from courseshelf.similarity.recommenders import similar_pairs
 from courseshelf.similarity.scoring import TilePair
-from tests.helpers import entry, frame, random_vectors, shuffled_bytes, values, vector_frame
+from tests.helpers import entry, frame, plan_of, random_vectors, shuffled_bytes, values, vector_frame
 
 
 def unit(matrix):
@@ -109,3 +109,11 @@ def test_each_work_keeps_five_contenders_over_all_its_tiles(spark, monkeypatch):
     found = recommenders.distinct_work_neighbors(vector_frame(spark, matrix, link=links))
     contenders = values(found, "first_id", "neighbor_link")
     assert len(contenders) == len(set(contenders)) == 500
+
+
+@pytest.mark.parametrize("has_hub", [False, True])
+def test_many_pairs_are_salted_only_if_they_lead_to_one_neighbor(spark, monkeypatch, has_hub):
+    monkeypatch.setattr(matching, "UNSALTED_PAIRS", 40)
+    star = np.vstack([np.eye(61)[0], np.hstack([np.full((60, 1), 0.6), 0.8 * np.eye(60)])])
+    rows = match_within(DistinctVectors(vector_frame(spark, star if has_hub else np.eye(60).repeat(2, 0)))).rows()
+    assert ("_salt" in plan_of(rows)) == has_hub
