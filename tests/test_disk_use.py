@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from courseshelf.operators.ranked_search import rank_entries
 from courseshelf.operators.stored_lists import recommendations_for
 from courseshelf.scratch import materialize
 from courseshelf.sources.tables import scratch_copy
@@ -40,3 +41,11 @@ def test_long_lists_that_nobody_asked_for_are_not_shuffled(spark):
         assert shuffled_bytes(spark, lambda: recommendations_for(requests, stored)) < 500 * 50 * 64 / 4
     sizes = recommendations_for(requests, stored).withColumn("size", F.size("neighbors"))
     assert values(sizes, "request_id", "size") == [(1, 3), (2, 100), (3, 100), (4, 0)]
+
+
+def test_searches_for_a_common_term_do_not_shuffle_all_its_entries(spark):
+    searches = spark.range(100).selectExpr("string(id) AS search_text", "array('maps', string(id)) AS terms")
+    termed = spark.range(8000).selectExpr("id", "array(if(id % 2 = 0, 'maps', 'rivers')) AS terms")
+    assert shuffled_bytes(spark, lambda: rank_entries(searches, termed, 8000)) < 2 * 100 * 4000
+    best = rank_entries(searches, termed, 8000).where("search_text = '7'")
+    assert values(best, "rank", "id") == [(n + 1, 2 * n) for n in range(20)]
