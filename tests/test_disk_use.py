@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from courseshelf.operators.ranked_search import rank_entries
 from courseshelf.operators.stored_lists import recommendations_for
+from courseshelf.operators.title_search import match_titles
 from courseshelf.scratch import materialize
 from courseshelf.sources.tables import scratch_copy
 from tests.helpers import settings, shuffled_bytes, values
@@ -49,3 +50,10 @@ def test_searches_for_a_common_term_do_not_shuffle_all_its_entries(spark):
     assert shuffled_bytes(spark, lambda: rank_entries(searches, termed, 8000)) < 2 * 100 * 4000
     best = rank_entries(searches, termed, 8000).where("search_text = '7'")
     assert values(best, "rank", "id") == [(n + 1, 2 * n) for n in range(20)]
+
+
+def test_title_hits_come_once_without_being_shuffled(spark):
+    searches = spark.range(100).selectExpr("concat('maps|rivers|x', id) AS search_text")
+    entries = spark.range(2000).selectExpr("id", "'Maps, maps and rivers' AS title")
+    assert shuffled_bytes(spark, lambda: match_titles(searches, entries)) < 100 * 2000
+    assert match_titles(searches, entries.union(entries)).count() == 100 * 2000
