@@ -1,5 +1,6 @@
 """Wide rows stay out of shuffles that do not need them, and finished steps give their disk back."""
 
+import random
 import time
 from pathlib import Path
 
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from courseshelf.operators.ranked_search import rank_entries
 from courseshelf.operators.stored_lists import recommendations_for
 from courseshelf.operators.title_search import match_titles
+from courseshelf.plans import browse
 from courseshelf.scratch import materialize
 from courseshelf.sources.tables import scratch_copy
-from tests.helpers import settings, shuffled_bytes, values
+from tests.helpers import EPOCH, entry, settings, shuffled_bytes, values, write_tables
 
 
 def noise(*seeds, pieces=16):
@@ -57,3 +59,12 @@ def test_title_hits_come_once_without_being_shuffled(spark):
     entries = spark.range(2000).selectExpr("id", "'Maps, maps and rivers' AS title")
     assert shuffled_bytes(spark, lambda: match_titles(searches, entries)) < 100 * 2000
     assert match_titles(searches, entries.union(entries)).count() == 100 * 2000
+
+
+def test_browsing_shuffles_an_entry_once_however_many_searches_show_it(spark, tmp_path):
+    # The descriptions are made up of random digits, which compression cannot shorten much.
+    courses = [entry(n, "maps", random.Random(n).randbytes(5000).hex()) for n in range(20)]
+    requests = [{"request_id": n, "received_at": EPOCH, "search_text": f"maps|x{n}"} for n in range(50)]
+    folder = write_tables(tmp_path, courses=courses, browse_requests=requests)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_bytes(spark, lambda: browse.browse_catalog(spark, folder)) < 3 * 20 * 10_000
