@@ -11,6 +11,7 @@ from courseshelf.operators.pages import (
     BAD_RECORD,
     assign_ids,
     explode_records,
+    latest_pages_in_place,
     latest_responses,
     rejected_pages,
     unusable_records,
@@ -55,6 +56,10 @@ class Harvest:
         """Each task with its latest response, validated."""
         return latest_responses(self.tasks(), validate_pages(self.responses, self.feeds))
 
+    def whole_pages(self) -> DataFrame:
+        """The same rows as ``pages``, with far less shuffled where their entries are needed."""
+        return latest_pages_in_place(self.tasks(), self.responses, self.feeds)
+
     def entries(self) -> DataFrame:
         """One row per record on a usable page. One faulty record loses its page; see ``salvage``."""
         return explode_records(usable_pages(self.pages()))

@@ -55,7 +55,7 @@ def fetch_and_load(
     """
     harvest = fetch_runs(run_ids, subjects, transport, runs, landing, parallelism, courses, books)
     first_second = F.min(F.unix_seconds("fetched_at"))
-    pages, seen = measure(harvest.pages().drop("records", "body"), keep=stage, since=first_second)
+    pages, seen = measure(harvest.whole_pages().drop("records", "body"), keep=stage, since=first_second)
     entries = assign_ids(explode_records(usable_pages(pages)))
 
     def stored_ids() -> DataFrame:

@@ -71,7 +71,7 @@ def _send_all(requests: DataFrame, transport: Transport, parallelism: int | None
                 answers = [_attempt(send, request) for request in batch.slice(start, PAGES_PER_BATCH).to_pylist()]
                 yield pa.RecordBatch.from_pylist(answers, arrow_schema)
 
-    dealt = transport.prepare(requests).repartition(parallelism or partition_count(requests.sparkSession))
+    dealt = transport.deal(requests, parallelism or partition_count(requests.sparkSession))
     return dealt.mapInArrow(answer_all, schema)
 
 

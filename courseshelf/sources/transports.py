@@ -29,6 +29,10 @@ class Transport(ABC):
         """Add any columns that ``send`` needs."""
         return requests
 
+    def deal(self, requests: DataFrame, tasks: int) -> DataFrame:
+        """The prepared requests in at most so many ``tasks``."""
+        return self.prepare(requests).repartition(tasks)
+
     @abstractmethod
     def send(self, request: Mapping[str, Any]) -> Response:
         """Answer one request on an executor. An exception fails that request alone."""
@@ -67,6 +71,10 @@ class ReplayTransport(Transport):
         is_probe = F.col("page_offset").isNull()
         return self._with_pages(requests.where(~is_probe)).unionByName(self._with_probes(requests.where(is_probe)))
 
+    def deal(self, requests: DataFrame, tasks: int) -> DataFrame:
+        """The join has spread the recordings already, so they are not shuffled again."""
+        return self.prepare(requests).coalesce(tasks)
+
     def _with_pages(self, requests: DataFrame) -> DataFrame:
         recording = F.when(F.col("fetch_id").isNotNull(), F.struct(*Response._fields))
         return latest_responses(requests, self.recorded).select(*requests.columns, recording.alias("recording"))

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from courseshelf.operators.ranked_search import rank_entries
 from courseshelf.operators.stored_lists import recommendations_for
 from courseshelf.operators.title_search import match_titles
-from courseshelf.plans import browse
+from courseshelf.plans import browse, harvest
 from courseshelf.scratch import materialize
 from courseshelf.sources.tables import scratch_copy
-from tests.helpers import EPOCH, entry, settings, shuffled_bytes, values, write_tables
+from tests.helpers import EPOCH, entry, page, run, settings, shuffled_bytes, values, write_tables
 
 
 def noise(*seeds, pieces=16):
@@ -68,3 +68,19 @@ def test_browsing_shuffles_an_entry_once_however_many_searches_show_it(spark, tm
     folder = write_tables(tmp_path, courses=courses, browse_requests=requests)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert shuffled_bytes(spark, lambda: browse.browse_catalog(spark, folder)) < 3 * 20 * 10_000
+
+
+PAGES, PAGE_BYTES = 40, 50_000
+
+
+@pytest.fixture
+def wide_pages(tmp_path):
+    """One run whose first page was fetched twice. The descriptions are made up of random digits."""
+    texts = (random.Random(n).randbytes(PAGE_BYTES // 2).hex() for n in range(PAGES + 1))
+    bodies = ({"elements": [{"slug": f"w{n}", "description": text}]} for n, text in enumerate(texts))
+    pages = [page(n, body, page_offset=n % PAGES * 100) for n, body in enumerate(bodies)]
+    return write_tables(tmp_path, harvest_runs=[run(1, PAGES * 100)], course_pages=pages)
+
+
+def test_an_ingest_shuffles_replayed_pages_once(spark, wide_pages):
+    assert shuffled_bytes(spark, lambda: harvest.fetch_and_load_runs(spark, wide_pages)) < 1.5 * PAGES * PAGE_BYTES
