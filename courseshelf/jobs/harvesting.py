@@ -112,7 +112,7 @@ def merge(harvest: Harvest, catalog: Table, quarantine: Table) -> DataFrame:
     Records with a bare link cannot be told apart and go to ``quarantine``. Merging the same harvest
     again changes nothing.
     """
-    entries = stage(assign_ids(harvest.entries()))
+    entries = stage(assign_ids(explode_records(usable_pages(harvest.whole_pages()))))
     is_named = names_a_work(F.col("link"), harvest.feeds)
     quarantine.upsert(entries.where(~is_named))
     changes, seen = measure(merge_changes(catalog.read(), entries.where(is_named)), keep=stage, rows=F.count("*"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from courseshelf.operators.ranked_search import rank_entries
 from courseshelf.operators.stored_lists import recommendations_for
 from courseshelf.operators.title_search import match_titles
-from courseshelf.plans import browse, harvest
+from courseshelf.plans import browse, catalog, harvest
 from courseshelf.scratch import materialize
 from courseshelf.sources.tables import scratch_copy
 from tests.helpers import EPOCH, entry, page, run, settings, shuffled_bytes, values, write_tables
@@ -84,3 +84,9 @@ def wide_pages(tmp_path):
 
 def test_an_ingest_shuffles_replayed_pages_once(spark, wide_pages):
     assert shuffled_bytes(spark, lambda: harvest.fetch_and_load_runs(spark, wide_pages)) < 1.5 * PAGES * PAGE_BYTES
+
+
+def test_a_merge_shuffles_harvested_entries_only_to_find_their_works(spark, wide_pages):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
+        moved = shuffled_bytes(spark, lambda: catalog.upsert_catalog(spark, wide_pages).select("action"))
+    assert moved < 1.5 * PAGES * PAGE_BYTES
