@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from courseshelf.jobs import recommending
 from courseshelf.operators.features import vectorize
 from courseshelf.similarity import diagnostics, hashing, tiles
 from courseshelf.similarity.copies import DistinctVectors
@@ -78,3 +79,12 @@ def test_weights_survive_to_the_last_bit_with_large_counts_and_mixed_weightings(
 def test_replaced_weights_are_searched_as_given(vectors):
     halved = vectors.withColumn("weights", F.transform("weights", lambda weight: weight / 2))
     assert values(DistinctVectors(halved).vectors, "first_id", "weights") == values(halved, "id", "weights")
+
+
+def test_an_update_stores_each_vector_once_and_writes_only_changed_lists(spark, catalog, stored_rows, tmp_path):
+    index, is_new = recommending.RecommendationIndex.at(spark, str(tmp_path), []), F.col("title").endswith("0")
+    index.build(catalog.where(~is_new))
+    index.add(catalog.where(is_new))
+    assert stored_rows[1:] == [ENTRIES]
+    assert spark.read.parquet(index.lists.folders()[-1]).count() == 4 * ENTRIES // 10
+    assert values(index.lists.read().withColumn("size", F.size("neighbors")), "size") == [3] * ENTRIES
