@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from courseshelf.jobs import recommending
 from courseshelf.operators.features import vectorize
-from courseshelf.similarity import diagnostics, hashing, tiles
+from courseshelf.similarity import diagnostics, explanations, hashing, tiles
 from courseshelf.similarity.copies import DistinctVectors
 from courseshelf.similarity.hashing import WeightedSampling
 from courseshelf.similarity.matching import match_within
@@ -88,3 +88,7 @@ def test_an_update_stores_each_vector_once_and_writes_only_changed_lists(spark,
     assert stored_rows[1:] == [ENTRIES]
     assert spark.read.parquet(index.lists.folders()[-1]).count() == 4 * ENTRIES // 10
     assert values(index.lists.read().withColumn("size", F.size("neighbors")), "size") == [3] * ENTRIES
+
+
+def test_explanations_shuffle_no_text_per_pair(spark, vectors):
+    assert shuffled_bytes(spark, lambda: explanations.explain(vectors)) < 2 * VECTOR_BYTES
