@@ -92,3 +92,9 @@ def test_an_update_stores_each_vector_once_and_writes_only_changed_lists(spark,
 
 def test_explanations_shuffle_no_text_per_pair(spark, vectors):
     assert shuffled_bytes(spark, lambda: explanations.explain(vectors)) < 2 * VECTOR_BYTES
+
+
+def test_signatures_are_not_shuffled_into_their_tiles(spark, vectors):
+    distinct = DistinctVectors(vectors)
+    exact = shuffled_bytes(spark, lambda: match_within(distinct).pairs)
+    assert shuffled_bytes(spark, lambda: match_within(distinct, hashing=WeightedSampling()).pairs) < 1.05 * exact
