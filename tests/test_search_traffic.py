@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from courseshelf.jobs import recommending
 from courseshelf.operators.features import vectorize
+from courseshelf.schemas import RECOMMENDATIONS
 from courseshelf.similarity import diagnostics, explanations, hashing, tiles
 from courseshelf.similarity.copies import DistinctVectors
 from courseshelf.similarity.hashing import WeightedSampling
 from courseshelf.similarity.matching import match_within
+from courseshelf.sources.tables import scratch_table
 from tests.helpers import entry, frame, settings, shuffled_bytes, values
 
 ENTRIES, WORDS = 200, 200
@@ -98,3 +100,11 @@ def test_signatures_are_not_shuffled_into_their_tiles(spark, vectors):
     distinct = DistinctVectors(vectors)
     exact = shuffled_bytes(spark, lambda: match_within(distinct).pairs)
     assert shuffled_bytes(spark, lambda: match_within(distinct, hashing=WeightedSampling()).pairs) < 1.05 * exact
+
+
+def test_a_backfill_shuffles_no_weights(spark, catalog):
+    stored = scratch_table(spark, "lists", RECOMMENDATIONS)
+    stored.replace(frame(spark, [{"id": entry(0)["id"], "neighbors": [{"title": "old"}]}], RECOMMENDATIONS))
+    moved = shuffled_bytes(spark, lambda: recommending.backfill(catalog, stored, []) or stored.read())
+    assert moved < VECTOR_BYTES
+    assert stored.read().count() == ENTRIES
