@@ -108,3 +108,8 @@ def test_a_backfill_shuffles_no_weights(spark, catalog):
     moved = shuffled_bytes(spark, lambda: recommending.backfill(catalog, stored, []) or stored.read())
     assert moved < VECTOR_BYTES
     assert stored.read().count() == ENTRIES
+
+
+def test_a_sweep_counts_and_ranks_from_the_same_tiles(vectors, stored_rows):
+    assert values(diagnostics.limit_sweep(vectors), "pair_count", "kept_rows") == [(3 * ENTRIES, 3 * ENTRIES)] * 6
+    assert stored_rows == [ENTRIES]
