@@ -170,7 +170,7 @@ def match_stored(
     batch: DistinctVectors, stored: DistinctVectors, tiles: StoredTiles, rules: Rules = Rules()
 ) -> Matches:
     """``match_between`` for one of many small batches, which is sent to the ``tiles`` of the ``stored`` vectors."""
-    found = _counted(tiles.scored_pairs(batch.vectors, _selection(rules, mutual=False)))
+    found = _counted(tiles.scored_pairs(batch.vectors, _selection(rules, mutual=False), rules.k))
     matches = Matches(ranked_pairs(found, rules.k), batch, stored).materialized()
     return replace(matches, neighbors=stored.only(matches.pairs.select("neighbor_key")))
 

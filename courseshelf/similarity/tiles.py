@@ -11,6 +11,7 @@ import logging
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from enum import Enum
+from functools import cached_property
 from urllib.parse import quote
 
 import numpy as np
@@ -76,6 +77,7 @@ class Tiling:
     They have ``block``, a unique ``key`` and a vector. A search is one of the ``meetings``, by default the first.
     Unless they are given, ``left`` meets ``right``, or else itself. Of the vectors, pairs get the parts in ``keep``.
     A self-join's ``signatures`` outweigh its vectors, so they are computed only once those are in their tiles.
+    A ``right_folder`` already holds the groups of ``right`` that fill several tiles.
     """
 
     def __init__(
@@ -85,6 +87,7 @@ class Tiling:
         meetings: Sequence[Meeting] = (),
         keep: Sequence[str] = (),
         signatures: Column | None = None,
+        right_folder: str | None = None,
     ):
         self.has_cells, self._signatures = "cell" in left.columns, signatures
         self._meetings = meetings or [Meeting.WITHIN if right is None else Meeting.ACROSS]
@@ -99,10 +102,12 @@ class Tiling:
             rows = rows.withColumn("cell", F.lit(0))
         self._columns, self._sizes = rows.columns, _group_sizes(rows, self._meetings)
         self._sized = self._sizes.join(rows, _GROUP, spread_by="key")
-        self._folders = []
+        self._folders = [right_folder] if right_folder else []
         if any(self._sizes.metrics[f"{meeting.name}_strips"] for meeting in self._meetings):
             own_tiles = _tile_count(F.when(F.col("side") == _LEFT, F.col("rows_1")).otherwise(F.col("rows_2")))
             tiled = self._sized.where("is_tiled").select(*rows.columns, own_tiles.alias("tiles"))
+            if right_folder:
+                tiled = tiled.where((F.col("side") == _LEFT) | (F.col("tiles") == 1))
             self._folders.append(store(self._signed(_in_tiles(tiled)), "tile"))
 
     def scored_pairs(self, select: Callable[[TilePair], Iterator[Pairs]], meeting: Meeting | None = None) -> DataFrame:
@@ -193,37 +198,55 @@ def nearest_pairs(
 
 
 class StoredTiles:
-    """Vectors that are laid out in tiles once, and then searched by one batch after another without moving again."""
+    """Vectors that are laid out in tiles once, and then searched by one batch after another without moving again.
+
+    Small batches are sent to cached tiles, and large ones read tiles from files. Each kind is made on first use.
+    """
 
     def __init__(self, vectors: DataFrame):
-        self._vectors = vectors
-        self._counts = Lookup(vectors.groupBy("block").agg(_tile_count(F.count("*")).alias("tile")))
-        counted = self._counts.join(vectors, ["block"], spread_by="key")
-        tiled = counted.withColumn("tile", F.pmod(F.xxhash64("key"), "tile").cast("int"))
-        self._tiles = self._dealt(tiled).sortWithinPartitions("block", "tile").persist()
-        # The planner relies on a cache's partitioning only once the cache is filled.
-        self._tiles.count()
-
-    def scored_pairs(self, batch: DataFrame, select: Callable[[TilePair], Iterator[Pairs]]) -> DataFrame:
-        """As the function of this name. A batch with more than a tile's worth of one block is tiled as well."""
+        self._vectors, self._packing, self._cache = vectors, Packing.of(vectors), None
+        self._counts = Lookup(vectors.groupBy("block").agg(_tile_count(F.count("*")).alias("tiles")))
+        self._counted = self._counts.join(self._packing.pack(vectors), ["block"], spread_by="key")
+
+    def scored_pairs(self, batch: DataFrame, select: Callable, k: int | None = None) -> DataFrame:
+        """As the function of this name. A batch with more than a tile's worth of one block is tiled as well.
+
+        Given a ``k``, the pairs of such a batch are narrowed down as in ``nearest_pairs``.
+        """
         blocks = Lookup(batch.groupBy("block").count(), largest=F.max("count"))
         if (blocks.metrics["largest"] or 0) > MAX_TILE_ROWS:
-            return scored_pairs(batch, self._vectors, select)
+            tiling = Tiling(batch, self._vectors, right_folder=self._folder)
+            return tiling.scored_pairs(select) if k is None else tiling.nearest_pairs(select, k)
         carried, schema = _pair_schema(batch)
-        emit = _as_rows(select, carried, schema)
+        emit, arriving, stored = _as_rows(select, carried, schema), Packing.of(batch), self._packing
 
         def run(left: pa.Table, right: pa.Table) -> pa.Table:
-            found = list(emit(TilePair.of(left, right)))
+            found = left and right and list(emit(TilePair.of(arriving.unpack_tile(left), stored.unpack_tile(right))))
             return pa.Table.from_batches(found) if found else to_arrow_schema(schema).empty_table()
 
-        each_tile = F.explode(F.sequence(F.lit(0), F.col("tile") - 1))
-        copies = self._dealt(self._counts.join(batch, ["block"], spread_by="key").withColumn("tile", each_tile))
-        touched = blocks.join(self._tiles, ["block"], spread_by="key").drop("count")
+        each_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+        counted = self._counts.join(arriving.pack(batch), ["block"], spread_by="key")
+        copies = self._dealt(counted.withColumn("tile", each_tile).drop("tiles"))
+        touched = blocks.join(self._cached(), ["block"], spread_by="key").drop("count")
         return copies.groupBy("block", "tile").cogroup(touched.groupBy("block", "tile")).applyInArrow(run, schema)
 
     def close(self) -> None:
         """Free the cached tiles."""
-        self._tiles.unpersist()
+        if self._cache is not None:
+            self._cache.unpersist()
+
+    @cached_property
+    def _folder(self) -> str:
+        large = self._counted.where("tiles > 1").withColumns({"side": F.lit(_RIGHT), "cell": F.lit(0)})
+        return store(_in_tiles(large), "tile")
+
+    def _cached(self) -> DataFrame:
+        if self._cache is None:
+            tiled = self._counted.withColumn("tile", F.pmod(F.xxhash64("key"), "tiles").cast("int")).drop("tiles")
+            self._cache = self._dealt(tiled).sortWithinPartitions("block", "tile").persist()
+            # The planner relies on a cache's partitioning only once the cache is filled.
+            self._cache.count()
+        return self._cache
 
     @staticmethod
     def _dealt(rows: DataFrame) -> DataFrame:

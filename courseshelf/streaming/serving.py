@@ -30,7 +30,7 @@ DAILY_VIEWS = record(request_day=DateType(), id=STRING, category=STRING, title=S
 
 
 class ArrivalRecommender:
-    """Finds the neighbors of arriving records in a ``catalog`` that is vectorized and tiled once, at the start."""
+    """Finds the neighbors of arriving records in a ``catalog`` that is vectorized and tiled once for all batches."""
 
     def __init__(self, catalog: DataFrame, stop_words: Sequence[str], rules: Rules = Rules()):
         vectors, self._weights = fit_vectors(catalog, stop_words, keep=["category", *SHOWN])

@@ -1,6 +1,7 @@
 """Recommendation jobs move term counts instead of weights, and lay out, nest and explain each thing once."""
 
 import random
+from contextlib import closing
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from courseshelf.schemas import RECOMMENDATIONS
 from courseshelf.similarity import diagnostics, explanations, hashing, tiles
 from courseshelf.similarity.copies import DistinctVectors
 from courseshelf.similarity.hashing import WeightedSampling
-from courseshelf.similarity.matching import match_within
+from courseshelf.similarity.matching import match_stored, match_within
 from courseshelf.sources.tables import scratch_table
 from tests.helpers import entry, frame, settings, shuffled_bytes, values
 
@@ -113,3 +114,13 @@ def test_a_backfill_shuffles_no_weights(spark, catalog):
 def test_a_sweep_counts_and_ranks_from_the_same_tiles(vectors, stored_rows):
     assert values(diagnostics.limit_sweep(vectors), "pair_count", "kept_rows") == [(3 * ENTRIES, 3 * ENTRIES)] * 6
     assert stored_rows == [ENTRIES]
+
+
+def test_large_batches_do_not_store_the_catalog_again(vectors, stored_rows, monkeypatch):
+    monkeypatch.setattr(tiles, "MAX_TILE_ROWS", 15)
+    stored, size = DistinctVectors(vectors), ENTRIES // 10
+    with closing(tiles.StoredTiles(stored.vectors)) as laid_out:
+        for digit in "01":
+            batch = DistinctVectors(vectors.where(F.col("title").endswith(digit)))
+            assert match_stored(batch, stored, laid_out).pair_count == 4 * size
+    assert stored_rows == [ENTRIES, size, size]
