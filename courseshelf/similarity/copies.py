@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courseshelf.functions.keys import digest
-from courseshelf.operators.features import non_zero
 from courseshelf.operators.skew import Lookup, lookup_join, partition_count, salted_join
 from courseshelf.scratch import measure, stage
 from courseshelf.similarity.packing import Packing
@@ -74,12 +73,13 @@ class DistinctVectors:
 
         A vector with many copies comes in several bundles, each with a ``key`` of its own and the same ``vector_key``.
         """
-        members = self._sliced_members(COPIES_PER_BUNDLE).withColumnRenamed("key", "vector_key")
+        members = self._packing.pack(self._sliced_members(COPIES_PER_BUNDLE)).withColumnRenamed("key", "vector_key")
         bundles = members.groupBy("vector_key", "slice").agg(
             F.collect_list(F.struct(*columns)).alias("members"),
-            *(F.first(name).alias(name) for name in ("block", "buckets", "weights")),
+            *(F.first(name).alias(name) for name in ("block", *self._packing.columns)),
         )
-        return stage(non_zero(bundles).withColumn("key", digest("vector_key", "slice")).drop("slice"))
+        keyed = self._packing.non_zero(bundles).withColumn("key", digest("vector_key", "slice")).drop("slice")
+        return self._packing.unpack(stage(keyed))
 
     def _sliced_members(self, size: int) -> DataFrame:
         crowds = self.vectors.select("key", F.ceil(F.col("copies") / size).alias("slices")).where("slices > 1")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from courseshelf.jobs import recommending
 from courseshelf.operators.features import vectorize
 from courseshelf.schemas import RECOMMENDATIONS
-from courseshelf.similarity import diagnostics, explanations, hashing, tiles
+from courseshelf.similarity import diagnostics, explanations, hashing, recommenders, tiles
 from courseshelf.similarity.copies import DistinctVectors
 from courseshelf.similarity.hashing import WeightedSampling
 from courseshelf.similarity.matching import match_stored, match_within
@@ -124,3 +124,7 @@ def test_large_batches_do_not_store_the_catalog_again(vectors, stored_rows, monk
             batch = DistinctVectors(vectors.where(F.col("title").endswith(digit)))
             assert match_stored(batch, stored, laid_out).pair_count == 4 * size
     assert stored_rows == [ENTRIES, size, size]
+
+
+def test_similar_pairs_shuffle_no_weights(spark, vectors):
+    assert shuffled_bytes(spark, lambda: recommenders.similar_pairs(vectors)) < 0.8 * VECTOR_BYTES
