@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from courseshelf.functions.entries import FALLBACK_CATEGORY
 from courseshelf.functions.scores import comparable, score_to_distance
 from courseshelf.operators.features import group_profiles, vectorize
-from courseshelf.operators.graph import connected_components
 from courseshelf.operators.ordering import first_rows
 from courseshelf.operators.skew import salted_join, with_group_totals
 from courseshelf.scratch import materialize, stage
 from courseshelf.similarity.copies import DistinctVectors
+from courseshelf.similarity.forests import linked_roots
 from courseshelf.similarity.hashing import SEED, Hashing, RandomProjections
 from courseshelf.similarity.matching import MAX_DISTANCE, Matches, Rules, entry_pairs, match_between, match_within
 from courseshelf.similarity.ranking import top_neighbors
@@ -106,7 +106,7 @@ def similarity_groups(vectors: DataFrame, max_distance: float = MAX_DISTANCE) ->
     """Each entry's group under chains of same-category matches, named by its smallest id."""
     distinct = DistinctVectors(vectors)
     links = scored_pairs(distinct.vectors, None, partial(spanning_pairs, min_score=Rules(None, max_distance).min_score))
-    roots = connected_components(links.select("first_id", "neighbor_first_id")).toDF("first_id", "root")
+    roots = linked_roots(links.select("block", "first_id", "neighbor_first_id")).toDF("first_id", "root")
     grouped = (
         distinct.vectors.select("key", "copies", "first_id")
         .join(roots, "first_id", "left")

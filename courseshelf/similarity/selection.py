@@ -127,15 +127,21 @@ def spanning_pairs(tiles: TilePair, min_score: float) -> Iterator[Pairs]:
     """At most one pair per vector, which together connect just what ``all_pairs`` would. No scores."""
     root = np.arange(len(tiles.rows))
     for owners, neighbors, _ in all_pairs(tiles, min_score, mutual=False):
-        while (apart := root[owners] != root[neighbors]).any():
-            owners, neighbors = root[owners[apart]], root[neighbors[apart]]
-            np.minimum.at(root, np.maximum(owners, neighbors), np.minimum(owners, neighbors))
-            while (root != root[root]).any():
-                root = root[root]
+        root = merge_roots(root, owners, neighbors)
     linked = np.flatnonzero(root != np.arange(len(root)))
     yield Pairs(linked, root[linked], np.full(len(linked), np.nan))
 
 
+def merge_roots(root: np.ndarray, owners: np.ndarray, neighbors: np.ndarray) -> np.ndarray:
+    """Each row's ``root``, the smallest row that it is connected with, after linking the given pairs as well."""
+    while (apart := root[owners] != root[neighbors]).any():
+        owners, neighbors = root[owners[apart]], root[neighbors[apart]]
+        np.minimum.at(root, np.maximum(owners, neighbors), np.minimum(owners, neighbors))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _short_start(strip: Iterable[TilePair]) -> Iterator[TilePair]:
     """The strip with its first right tile in growing parts, so that few pairs are scored before there are bars."""
     for number, tiles in enumerate(strip):

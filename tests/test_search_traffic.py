@@ -3,6 +3,7 @@
 import random
 from contextlib import closing
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from courseshelf.similarity.copies import DistinctVectors
 from courseshelf.similarity.hashing import WeightedSampling
 from courseshelf.similarity.matching import match_stored, match_within
 from courseshelf.sources.tables import scratch_table
-from tests.helpers import entry, frame, settings, shuffled_bytes, values
+from tests.helpers import entry, frame, settings, shuffled_bytes, values, vector_frame
 
 ENTRIES, WORDS = 200, 200
 # About what the buckets and weights of all entries take.
@@ -128,3 +129,8 @@ def test_large_batches_do_not_store_the_catalog_again(vectors, stored_rows, monk
 
 def test_similar_pairs_shuffle_no_weights(spark, vectors):
     assert shuffled_bytes(spark, lambda: recommenders.similar_pairs(vectors)) < 0.8 * VECTOR_BYTES
+
+
+def test_a_long_chain_of_matches_is_not_shuffled_step_after_step(spark):
+    chain = np.random.default_rng(0).permutation((np.eye(500, 501) + np.eye(500, 501, 1)) / 2**0.5)
+    assert shuffled_bytes(spark, lambda: recommenders.similarity_groups(vector_frame(spark, chain))) < 500 * 600
