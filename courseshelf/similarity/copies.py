@@ -4,7 +4,7 @@ Repeated harvests store the same text again and again. Searching each distinct v
 group of copies, however large, cost as much as one entry.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from copy import copy
 
 from pyspark.sql import Column, DataFrame
@@ -57,17 +57,21 @@ class DistinctVectors:
         crowded key are cut into slices, and each slice is joined in a task of its own. Where very many
         rows may have one key, name a column to salt them by; ``rows`` is then read twice.
         """
-        on, members = [f"{side}key"], self.members.select(F.col("key").alias(f"{side}key"), *columns)
-        if self._has_crowds:
-            members = self._sliced_members(COPIES_PER_SLICE).select(F.col("key").alias(f"{side}key"), "slice", *columns)
-            slices = F.explode(F.sequence(F.lit(0), _slice_count(F.col(f"{side}copies")) - 1))
-            on.append("slice")
-            rows = rows.withColumn("slice", slices)
-            if not spread_by:
-                rows = rows.repartition(partition_count(rows.sparkSession), *on)
+        rows, members, on = self._in_slices(rows, columns, side)
+        if self._has_crowds and not spread_by:
+            rows = rows.repartition(partition_count(rows.sparkSession), *on)
         joined = salted_join(rows, members, on, spread_by) if spread_by else rows.join(members.hint("merge"), on)
         return joined.drop("slice")
 
+    def share(self, rows: DataFrame, gather: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
+        """Give each entry's ``id`` what ``gather`` makes of its key's rows, when told the columns to group them by.
+
+        The rows are gathered in the task that holds the entries, so the outcome is not shuffled.
+        """
+        rows, members, on = self._in_slices(rows, ["id"], "")
+        gathered = gather(rows.repartition(partition_count(rows.sparkSession), *on), on)
+        return gathered.join(members.hint("merge"), on).drop("slice")
+
     def bundles(self, *columns: str) -> DataFrame:
         """The vectors with the ``columns`` of their entries as ``members``, so that their pairs need no join.
 
@@ -81,6 +85,17 @@ class DistinctVectors:
         keyed = self._packing.non_zero(bundles).withColumn("key", digest("vector_key", "slice")).drop("slice")
         return self._packing.unpack(stage(keyed))
 
+    def _in_slices(
+        self, rows: DataFrame, columns: Sequence[Column | str], side: str
+    ) -> tuple[DataFrame, DataFrame, list[str]]:
+        """The rows once per slice of their key, the entries with their ``columns``, and what joins the two."""
+        key = F.col("key").alias(f"{side}key")
+        if not self._has_crowds:
+            return rows, self.members.select(key, *columns), [f"{side}key"]
+        members = self._sliced_members(COPIES_PER_SLICE).select(key, "slice", *columns)
+        slices = F.explode(F.sequence(F.lit(0), _slice_count(F.col(f"{side}copies")) - 1))
+        return rows.withColumn("slice", slices), members, [f"{side}key", "slice"]
+
     def _sliced_members(self, size: int) -> DataFrame:
         crowds = self.vectors.select("key", F.ceil(F.col("copies") / size).alias("slices")).where("slices > 1")
         members = lookup_join(self.members, crowds, ["key"], spread_by="id", how="left")

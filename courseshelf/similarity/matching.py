@@ -96,7 +96,7 @@ class Matches:
     def lists(self, fields: Sequence[str] = NEIGHBOR.names, length: int | None = None) -> DataFrame:
         """One row per entry with its ranked ``neighbors``, or the first ``length`` of them.
 
-        Copies share one list, which is built once; each copy then takes itself out.
+        Copies share one list, which is built once per slice of them; each copy then takes itself out.
         """
         if length is None:
             listed = self._with_neighbors(["score", "rank"], "title", "link")
@@ -105,7 +105,7 @@ class Matches:
             leading = leading.selectExpr("key AS neighbor_key", "id AS neighbor_id", "title", "link")
             listed = salted_join(self.materialized().pairs, leading, ["neighbor_key"], spread_by="key")
             listed = first_rows(listed, ["key"], ["rank", "neighbor_id"], length + 1, name="place")
-        lists = self.owners.expand(nest_neighbors(listed, by=["key", "copies"]), "id")
+        lists = self.owners.share(listed, nest_neighbors)
         neighbors = F.col("neighbors")
         if self.owners is self.neighbors:
             neighbors = F.filter(neighbors, lambda neighbor: neighbor["neighbor_id"] != F.col("id"))

@@ -134,3 +134,18 @@ def test_similar_pairs_shuffle_no_weights(spark, vectors):
 def test_a_long_chain_of_matches_is_not_shuffled_step_after_step(spark):
     chain = np.random.default_rng(0).permutation((np.eye(500, 501) + np.eye(500, 501, 1)) / 2**0.5)
     assert shuffled_bytes(spark, lambda: recommenders.similarity_groups(vector_frame(spark, chain))) < 500 * 600
+
+
+TITLE_BYTES = 2048
+LISTED_BYTES = 3 * ENTRIES * TITLE_BYTES
+
+
+@pytest.fixture
+def wide_matches(vectors):
+    """Matches whose titles are made up of digits that compression cannot shorten much."""
+    pieces = (F.sha2(F.concat("id", F.lit(piece)), 512) for piece in range(TITLE_BYTES // 128))
+    return match_within(DistinctVectors(vectors.withColumn("title", F.concat(*pieces)))).materialized()
+
+
+def test_lists_are_not_shuffled_once_they_are_nested(spark, wide_matches):
+    assert shuffled_bytes(spark, wide_matches.lists) < 1.5 * LISTED_BYTES
