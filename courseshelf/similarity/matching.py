@@ -70,12 +70,16 @@ class Matches:
         pairs, seen = measure(slim, pair_count=F.count("*"))
         return replace(self, pairs=pairs, **seen)
 
+    def _spread_by(self) -> str | None:
+        """The column to salt a join with the neighbors by, if these materialized pairs crowd on one of them."""
+        is_skewed = self.pair_count > UNSALTED_PAIRS and has_hot_key(self.pairs, ["neighbor_key"], UNSALTED_PAIRS)
+        return "key" if is_skewed else None
+
     def _with_neighbors(self, carried: Sequence[str], *shown: Column | str) -> DataFrame:
         """Each owning ``key`` with every entry behind its neighbors."""
         searched = self.materialized()
         pairs = searched.pairs.select("key", "copies", "neighbor_key", "neighbor_copies", *carried)
-        is_skewed = searched.pair_count > UNSALTED_PAIRS and has_hot_key(pairs, ["neighbor_key"], UNSALTED_PAIRS)
-        spread_by = "key" if is_skewed else None
+        spread_by = searched._spread_by()
         named = F.col("id").alias("neighbor_id")
         listed = self.neighbors.expand(pairs, named, *shown, side="neighbor_", spread_by=spread_by)
         return listed.drop("neighbor_key", "neighbor_copies")
@@ -103,9 +107,18 @@ class Matches:
         else:
             leading = first_rows(self.neighbors.members, ["key"], ["id"], length + 1)
             leading = leading.selectExpr("key AS neighbor_key", "id AS neighbor_id", "title", "link")
-            listed = salted_join(self.materialized().pairs, leading, ["neighbor_key"], spread_by="key")
-            listed = first_rows(listed, ["key"], ["rank", "neighbor_id"], length + 1, name="place")
-        lists = self.owners.share(listed, nest_neighbors)
+            searched = self.materialized()
+            if spread_by := searched._spread_by():
+                listed = salted_join(searched.pairs, leading, ["neighbor_key"], spread_by)
+            else:
+                listed = searched.pairs.join(leading.hint("merge"), "neighbor_key")
+
+        def nest(rows: DataFrame, by: list[str]) -> DataFrame:
+            if length is not None:
+                rows = first_rows(rows, by, ["rank", "neighbor_id"], length + 1, name="place")
+            return nest_neighbors(rows, by)
+
+        lists = self.owners.share(listed, nest)
         neighbors = F.col("neighbors")
         if self.owners is self.neighbors:
             neighbors = F.filter(neighbors, lambda neighbor: neighbor["neighbor_id"] != F.col("id"))

@@ -149,3 +149,7 @@ def wide_matches(vectors):
 
 def test_lists_are_not_shuffled_once_they_are_nested(spark, wide_matches):
     assert shuffled_bytes(spark, wide_matches.lists) < 1.5 * LISTED_BYTES
+
+
+def test_cut_lists_shuffle_each_listed_title_once(spark, wide_matches):
+    assert shuffled_bytes(spark, lambda: wide_matches.lists(length=5)) < 1.5 * LISTED_BYTES
