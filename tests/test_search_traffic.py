@@ -153,3 +153,9 @@ def test_lists_are_not_shuffled_once_they_are_nested(spark, wide_matches):
 
 def test_cut_lists_shuffle_each_listed_title_once(spark, wide_matches):
     assert shuffled_bytes(spark, lambda: wide_matches.lists(length=5)) < 1.5 * LISTED_BYTES
+
+
+def test_churn_shuffles_no_weights(spark, catalog):
+    stored = frame(spark, [], RECOMMENDATIONS)
+    moved = shuffled_bytes(spark, lambda: diagnostics.churn(recommenders.recommend(catalog, []), stored))
+    assert moved < 0.8 * VECTOR_BYTES
